@@ -11,7 +11,7 @@ SERVICE_END_HOUR = 1
 
 # The accepted spellings of a date and of a ping's time. The calendar has no year 0.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?Z?"
+_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?+Z?+"
 
 _UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _CALENDAR_START = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -19,7 +19,9 @@ _CALENDAR_START = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 def read_time(text: str) -> Column:
     """The time that a feed's text states, or null if it is in another form or impossible."""
-    return F.expr(rf"IF({text} RLIKE r'^{_TIME}\z', try_cast({text} AS TIMESTAMP_NTZ), NULL)")
+    # Given the Z, the cast would look up a time zone for every row, which takes most of its time.
+    time = f"try_cast(substring_index({text}, 'Z', 1) AS TIMESTAMP_NTZ)"
+    return F.expr(rf"IF({text} RLIKE r'^{_TIME}\z', {time}, NULL)")
 
 
 def read_date(text: str) -> Column:
@@ -27,14 +29,14 @@ def read_date(text: str) -> Column:
     return F.expr(rf"IF({text} RLIKE r'^{_DATE}\z', try_cast({text} AS DATE), NULL)")
 
 
-def seconds_between(start: str, end: str) -> Column:
-    """Elapsed seconds with their fraction."""
-    return F.expr(f"double(CAST({end} - {start} AS DECIMAL(18, 6)))")
-
-
 def micros_between(start: str, end: str) -> Column:
     """Elapsed whole microseconds, for sums and comparisons that must be exact."""
-    return F.expr(f"bigint(CAST({end} - {start} AS DECIMAL(18, 6)) * 1000000)")
+    return F.expr(f"({end} - {start}) DIV INTERVAL '0.000001' SECOND")
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """Elapsed seconds with their fraction."""
+    return micros_between(start, end) / 1e6
 
 
 def as_instant(time: str) -> Column:

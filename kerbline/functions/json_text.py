@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SEAL = "kerbline_end_of_text"
+_DEEPEST_CUT = 8
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', '_corrupt_record')"
@@ -18,6 +19,12 @@ _STRICT = (
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _ANY_STRING = rf'"(?:({_STRING_CONTENT})"(?=\s*:)|{_STRING_CONTENT}")'
 
+# Well-formed tokens. The last pattern runs from the previous match through the next string value or
+# number, and captures what lies before that value, then the closing quote if it is a string.
+_OPEN_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?![\d.eE+-])"
+_UP_TO_NEXT_VALUE = rf'\G((?:[^"\d-]++|{_OPEN_STRING}"\s*+:)*+)(?:{_OPEN_STRING}(")|{_NUMBER})'
+
 
 def is_object(text: str) -> Column:
     """Whether the text is one well-formed JSON object. Never null."""
@@ -30,12 +37,16 @@ def is_array(text: str) -> Column:
 
 
 def array_elements(text: str) -> Column:
-    """The JSON text of each element of an array, or null if the text is no well-formed array."""
-    hollow = f"from_json({_with_empty_strings(text)}, 'array<string>', {_STRICT})"
-    quoted = r"regexp_extract(to_json(array(element)), r'(?s)^\[(.*)\]\z', 1)"
+    """The JSON text of each element of an array, or null if the text is no well-formed array.
+
+    Elements are cut out of the text as they stand. Only if one nests too deeply for that are they
+    written anew from what the parser read, which may change their spelling.
+    """
+    cut_out = f"regexp_extract_all({text}, r'{_next_element(_DEEPEST_CUT)}', 1)"
+    rewritten = _encoded("found.parsed", text)
     return F.expr(
-        f"zip_with({_decoded_elements(text)}, {hollow}, (element, hollow) ->"
-        f" CASE WHEN element IS NULL THEN 'null' WHEN hollow = '' THEN {quoted} ELSE element END)"
+        f"transform(array(struct({_decoded_elements(text)} AS parsed, {cut_out} AS cut)), found ->"
+        f" IF(size(found.cut) = size(found.parsed), found.cut, {rewritten}))[0]"
     )
 
 
@@ -56,6 +67,15 @@ def object_fields(text: str, schema: str) -> Column:
     )
 
 
+def outline(text: str) -> Column:
+    """The text with every string value made "0" and every number 0. Keys stay.
+
+    A feed's texts have few outlines. From its first malformed token on, a text is left as it is,
+    so the outline is well-formed exactly if the text is.
+    """
+    return F.regexp_replace(F.expr(text), _UP_TO_NEXT_VALUE, r"$1$2\0$2")
+
+
 def field_types(text: str) -> Column:
     """The distinct (field, json_type) pairs at the top level of a well-formed object."""
     entries = f"map_entries(from_json({_with_empty_strings(text)}, 'map<string, string>'))"
@@ -80,6 +100,24 @@ def _decoded_elements(text: str) -> str:
     )
 
 
+def _encoded(elements: str, text: str) -> str:
+    """SQL for the JSON texts of the ``_decoded_elements`` of an array: strings are quoted again."""
+    hollow = f"from_json({_with_empty_strings(text)}, 'array<string>', {_STRICT})"
+    quoted = r"regexp_extract(to_json(array(element)), r'(?s)^\[(.*)\]\z', 1)"
+    return (
+        f"zip_with({elements}, {hollow}, (element, hollow) ->"
+        f" CASE WHEN element IS NULL THEN 'null' WHEN hollow = '' THEN {quoted} ELSE element END)"
+    )
+
+
+def _next_element(depth: int) -> str:
+    """A pattern for the next element of a well-formed array, if it nests at most ``depth`` deep."""
+    string = value = f'"{_STRING_CONTENT}"'
+    for _ in range(depth):
+        value = rf'{string}|[\[{{](?:[^"\[\]{{}}]++|{value})*+[\]}}]'
+    return rf'\G(?:\A\s*+\[|\s*+,)\s*+({value}|[^\s,"\[\]{{}}]++)'
+
+
 def _with_empty_strings(text: str) -> str:
     """SQL for the text with its string values emptied, so that "12" no longer reads like 12."""
     return f"""regexp_replace({text}, r'{_ANY_STRING}', '"$1"')"""

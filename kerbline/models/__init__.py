@@ -1 +1 @@
-"""What is learnt from the history. Training is aggregation, and a stored model is a set of tables."""
+"""What is learnt from history. Training is aggregation, and a stored model is a set of tables."""

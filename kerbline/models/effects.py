@@ -14,10 +14,10 @@ from kerbline.sources.tables import Table
 class EffectsModel:
     """Predicts a ``label`` from ``terms``, each a list of columns whose values form groups.
 
-    Terms are fitted in turn to what the earlier ones leave unexplained, so general terms should come
-    before specific ones. An effect is its group's mean residual, shrunk as if ``prior_rows`` more
-    rows had shown none. Thin groups thus lean on the general terms, and unseen groups rely on them
-    alone. Each term is a table, so the model can be as large as the network.
+    Terms are fitted in turn to what the earlier ones leave unexplained, so general terms should
+    come before specific ones. An effect is its group's mean residual, shrunk as if ``prior_rows``
+    more rows had shown none. Thin groups thus lean on the general terms, and unseen groups rely on
+    them alone. Each term is a table, so the model can be as large as the network.
     """
 
     location: Location

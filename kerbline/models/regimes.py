@@ -42,7 +42,8 @@ class RegimeModel:
 
         rows = [F.struct(*map(F.lit, (n, *centre, *scales))) for n, centre in enumerate(centres, 1)]
         listed = F.array(*rows).cast(f"ARRAY<STRUCT<{self.centres.schema}>>")
-        self.centres.overwrite(route_hours.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
+        one_row = route_hours.sparkSession.range(1, numPartitions=1)
+        self.centres.overwrite(one_row.select(F.inline(listed)))
 
     def with_regime(self, route_hours: DataFrame) -> DataFrame:
         """Label each row with the stored ``regime`` whose centre is nearest."""

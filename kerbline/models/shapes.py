@@ -24,8 +24,8 @@ def infer_shapes(
     """The ordered vertices of each observed trip's path, like the shapes of a GTFS feed.
 
     The trip's stops give its order, except those that no track comes near, which are taken to be
-    misplaced. Each track point is projected on the nearest leg between them and falls into a step of
-    about ``spacing_m``. A step with enough points gives a vertex at their median position, which
+    misplaced. Each track point is projected on the nearest leg between them and falls into a step
+    of about ``spacing_m``. A step with enough points gives a vertex at their median position, which
     ignores bad fixes and occasional detours; ``support`` counts them. Points outside the corridor
     belong to no leg. A vertex with a ``stop_id`` is the stop itself.
     """
@@ -41,16 +41,14 @@ def infer_shapes(
     fraction = geo.segment_fraction(geo.VEHICLE, LEG_START, LEG_END)
     step = F.when((fraction > 0) & (fraction < 1), F.floor(fraction * F.col("steps")))
     match = F.struct(leg_offset_m(), "leg", step.alias("step"), "trip_id", *geo.VEHICLE)
+    medians = (f"percentile_approx(match.{axis}, 0.5, 100) AS {axis}" for axis in geo.VEHICLE)
     between_stops = (
         join_legs_within(points, legs, corridor_m)
         .groupBy(*POINT_KEY)
         .agg(F.min(match).alias("match"))
         .where("match.step IS NOT NULL")
         .groupBy("match.trip_id", "match.leg", "match.step")
-        .agg(
-            *exprs(*(f"percentile_approx(match.{axis}, 0.5, 100) AS {axis}" for axis in geo.VEHICLE)),
-            F.expr("count(*) AS support"),
-        )
+        .agg(*exprs(*medians, "count(*) AS support"))
         .where(f"support >= {min_support}")
     )
     at_stops = legs.selectExpr(

@@ -41,6 +41,8 @@ class TripModel:
 
     def fit(self, points: DataFrame) -> None:
         """Learn from track points with a route and a trip, and store the model."""
+        # Certainty is the lead over all other trips, discounted where few points back it.
+        lead = "greatest(2 * max(count) - sum(count), 1e-3)"
         self.verdicts.overwrite(
             _with_situations(points)
             .selectExpr("route_id", "trip_id", "explode(situations) AS situation")
@@ -49,8 +51,7 @@ class TripModel:
             .groupBy("route_id", "situation")
             .agg(
                 F.expr("max(struct(count, trip_id)).trip_id AS likely_trip"),
-                # The lead over all other trips, discounted where few points back it.
-                F.expr("greatest(2 * max(count) - sum(count), 1e-3) / (sum(count) + 2) AS certainty"),
+                F.expr(f"{lead} / (sum(count) + 2) AS certainty"),
             )
         )
 
@@ -112,7 +113,7 @@ def suggest_missing_trips(pings: DataFrame, model: TripModel) -> DataFrame:
 
 
 def _along_track() -> WindowSpec:
-    # Hour by hour, so no task holds a whole vehicle. Points at an hour's edge have fewer neighbours.
+    # Hour by hour, so no task holds a whole vehicle. An hour's edges have fewer neighbours.
     return Window.partitionBy("slice", "vehicle_id", "route_id").orderBy("timestamp")
 
 

@@ -61,7 +61,9 @@ def cheapest_paths(lines: DataFrame, source: int) -> DataFrame:
     count the changes of line on a best path, not its links.
     """
     spark = lines.sparkSession
-    start = spark.range(1).selectExpr(f"{source}L AS node", "struct(0L AS cost, 0 AS links) AS best")
+    start = spark.range(1, numPartitions=1).selectExpr(
+        f"{source}L AS node", "struct(0L AS cost, 0 AS links) AS best"
+    )
     along_line = Window.partitionBy("line").orderBy("place")
     boarding = F.expr(
         "min(IF(best IS NULL, NULL,"

@@ -101,6 +101,7 @@ def _restore_interrupted(table: Table) -> int:
         progress = Ledger(copy.location)
         if "_verified" in progress and "_applied" not in progress:
             saved = copy.read()
-            restored += table.append(saved.exceptAll(table.read(dates_of(saved, table.date_column))))
+            present = table.read(dates_of(saved, table.date_column))
+            restored += table.append(saved.exceptAll(present))
             progress.record("_applied")
     return restored

@@ -38,7 +38,7 @@ def refresh_network(polls: DataFrame, bronze: Bronze) -> Counts:
         outcomes = responses.refresh_outcomes(checked).collect()
         skipped = sorted(outcome for outcome in outcomes if outcome.missing_feeds)
         for refresh_id, feeds in skipped:
-            log.warning("refresh %s skipped: no good response from %s", refresh_id, ", ".join(feeds))
+            log.warning("refresh %s skipped: no good answer from %s", refresh_id, ", ".join(feeds))
         latest = max((o.refresh_id for o in outcomes if not o.missing_feeds), default=None)
 
         def replace_edition() -> int:

@@ -83,7 +83,8 @@ def run_due_jobs(
         # Pings merged without a network would never give their arrivals, so those slots wait.
         if name == "silver" and lake.bronze.network.version() is None:
             break
-        due = [s for s in recurrence.slots(first_day, now) if s > last_served.get(name, datetime.min)]
+        done_until = last_served.get(name, datetime.min)
+        due = [slot for slot in recurrence.slots(first_day, now) if slot > done_until]
         if due:
             _log_run(lake, name, due, now, rows_written=jobs[name](due[0], due[-1]))
             served[name] = len(due)

@@ -1,10 +1,11 @@
 """From bronze to silver: dimensions, and the two facts by rebuild or load by load.
 
 A load only ever appends to the speed fact and to the stop contacts. The arrivals of a date are a
-function of the stored contacts, and are written anew whenever a load can have changed them. No step
+function of the contacts, and are written anew whenever a load can have changed them. No step
 overwrites what it reads, so repeating an interrupted load repairs it.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -15,9 +16,7 @@ from kerbline.plans.steps import Counts, report, side_by_side
 from kerbline.sources.lake import Silver
 from kerbline.sources.scratch import scratch_tables
 from kerbline.sources.tables import Table, dates_of, on_dates
-from kerbline.transit import arrivals, network, parsing, responses, speed
-
-_PING_IDENTITY = ("vehicle_id", "route_id", "trip_id", "latitude", "longitude", "speed", "ping_time")
+from kerbline.transit import arrivals, network, parsing, pings, responses, speed
 
 
 def bronze_to_silver(
@@ -36,13 +35,13 @@ def bronze_to_silver(
     if rebuild == (run_date is not None):
         raise ValueError("give either a run date or rebuild")
     counts = build_dimensions(bronze_network, silver)
-    trip_stops = network.trip_stops(
-        silver.dimensions["stop_times"].read(), silver.dimensions["stops"].read()
-    )
+    trip_stops = stored_trip_stops(silver)
     if rebuild:
         return counts | rebuild_facts(parsing.parse_pings(bronze_vehicles), trip_stops, silver)
-    pings = parsing.parse_pings(parsing.landed_before(bronze_vehicles, run_date, days))
-    return counts | merge_facts(pings, trip_stops, silver, load_id=int(f"{run_date:%Y%m%d}"))
+    with scratch_tables(bronze_vehicles.sparkSession) as store:
+        landed = parsing.landed_before(bronze_vehicles, run_date, days)
+        load = store(parsing.parse_pings(landed).selectExpr(*pings.PING_COLUMNS))
+        return counts | merge_facts(load, trip_stops, silver, load_id=int(f"{run_date:%Y%m%d}"))
 
 
 def build_dimensions(bronze_network: DataFrame, silver: Silver) -> Counts:
@@ -60,47 +59,74 @@ def build_dimensions(bronze_network: DataFrame, silver: Silver) -> Counts:
     return report("dimensions", {name: rows for counts in built for name, rows in counts.items()})
 
 
-def rebuild_facts(pings: DataFrame, trip_stops: DataFrame, silver: Silver) -> Counts:
+def stored_trip_stops(silver: Silver) -> DataFrame:
+    """The stops at which each trip can be detected, according to the stored dimensions."""
+    stops = silver.dimensions["stops"].read().distinct()
+    return network.trip_stops(silver.dimensions["stop_times"].read(), stops)
+
+
+def rebuild_facts(all_pings: DataFrame, trip_stops: DataFrame, silver: Silver) -> Counts:
     """Replace both facts. The pings are read, and so parsed, only once."""
-    speed_rows = silver.speed.overwrite(speed.speed_fact(pings).selectExpr("*", "0L AS load_id"))
-    silver.contacts.overwrite(_contacts_of(silver.speed.read(), trip_stops))
-    arrival_rows = silver.arrivals.overwrite(arrivals.arrivals_from_contacts(silver.contacts.read()))
-    return report("rebuild facts", {silver.speed.name: speed_rows, silver.arrivals.name: arrival_rows})
+    readings = silver.speed.overwrite(speed.speed_fact(all_pings).selectExpr("*", "0L AS load_id"))
+    stored_pings = silver.speed.read().withColumnRenamed("vehicle_id", "id")
+    silver.contacts.overwrite(arrivals.contacts(arrivals.sightings(stored_pings, trip_stops)))
+    visits = silver.arrivals.overwrite(arrivals.arrivals_from_contacts(silver.contacts.read()))
+    return report("rebuild facts", {silver.speed.name: readings, silver.arrivals.name: visits})
 
 
-def apply_load(pings: DataFrame, trip_stops: DataFrame, silver: Silver, load_id: int) -> Counts:
-    """Merge a load into both facts, unless it is recorded as finished."""
-    return {} if load_id in silver.loads else merge_facts(pings, trip_stops, silver, load_id)
+def apply_load(load: DataFrame, trip_stops: DataFrame, silver: Silver, load_id: int) -> Counts:
+    """Merge a load of pings into both facts, unless it is recorded as finished."""
+    return {} if load_id in silver.loads else merge_facts(load, trip_stops, silver, load_id)
 
 
-def merge_facts(pings: DataFrame, trip_stops: DataFrame, silver: Silver, load_id: int) -> Counts:
+def merge_facts(load: DataFrame, trip_stops: DataFrame, silver: Silver, load_id: int) -> Counts:
     """Merge pings, however late or repeated, so that both facts come out as in a rebuild."""
-    added, new_readings = add_unseen_pings(pings, silver.speed, load_id)
-    rewritten = merge_contacts(_contacts_of(new_readings, trip_stops), silver)
+    counts = side_by_side(
+        load.sparkSession,
+        fact_vehicle_speed=lambda: add_unseen_pings(load, silver.speed, load_id),
+        arrival_dates=lambda: len(merge_arrivals(load, trip_stops, silver)),
+    )
     silver.loads.record(load_id)
-    return report(f"load {load_id}", {silver.speed.name: added, "arrival_dates": len(rewritten)})
-
-
-def add_unseen_pings(pings: DataFrame, fact: Table, load_id: int) -> tuple[int, DataFrame]:
-    """Append the pings that the speed fact lacks.
+    return report(f"load {load_id}", counts)
+
+
+def add_unseen_pings(load: DataFrame, fact: Table, load_id: int) -> int:
+    """Append the pings that the speed fact lacks, and return their number."""
+    with scratch_tables(load.sparkSession) as store:
+        if fact.location.exists():
+            # A few late pings reach back to many dates; only their own hours are compared there.
+            hours = store(pings.vehicle_hours(load))
+            stored = fact.read(dates_of(hours, "date_key") | {None})
+            known = pings.within_hours(stored.withColumnRenamed("vehicle_id", "id"), hours)
+            unseen = pings.clean_without(load, known)
+        else:
+            unseen = pings.clean(load)
+        return fact.append(speed.as_readings(unseen).selectExpr("*", f"{load_id}L AS load_id"))
+
+
+def merge_arrivals(
+    load: DataFrame,
+    trip_stops: DataFrame,
+    silver: Silver,
+    after_rewrite: Callable[[set[date]], object] | None = None,
+) -> set[date]:
+    """Bring the arrival fact in line with a load, and return the dates that were rewritten.
 
-    Returns their number, and all rows of this load, including those of an interrupted attempt.
+    The load's contacts are stored last, so a stop before that, also in ``after_rewrite``, makes the
+    next attempt rewrite the same dates.
     """
-    with scratch_tables(pings.sparkSession) as store:
-        offered = store(speed.speed_fact(pings).selectExpr("*", f"{load_id}L AS load_id"))
-        dates = dates_of(offered, "date_key")
-        added = fact.append_missing(offered, _PING_IDENTITY, dates)
-    return added, fact.read(dates).where(f"load_id = {load_id}L")
-
-
-def merge_contacts(new_contacts: DataFrame, silver: Silver) -> set[date]:
-    """Store contacts, bring the arrival fact in line, and return the dates that were rewritten."""
-    with scratch_tables(new_contacts.sparkSession) as store:
-        new_contacts = store(new_contacts)
-        dates = _dates_affected_by(new_contacts, silver.contacts)
+    with scratch_tables(load.sparkSession) as store:
+        news = store(arrivals.contacts(arrivals.sightings(load, trip_stops)))
+        dates = dates_of(news, "date_key")
+        stored = silver.contacts.read()
+        if dates and silver.contacts.location.exists():
+            news = store(arrivals.not_covered(news, stored.where(on_dates("date_key", dates))))
+            dates = _affected_dates(news, stored.where(F.col("date_key") > min(dates)))
         if dates:
-            silver.contacts.append(new_contacts)
-            silver.arrivals.replace_dates(_arrivals_on(dates, silver.contacts.read()), dates)
+            silver.arrivals.replace_dates(_arrivals_on(dates, stored.unionByName(news)), dates)
+            if after_rewrite:
+                after_rewrite(dates)
+            silver.contacts.append(news)
     return dates
 
 
@@ -118,32 +144,23 @@ def merge_stop_history(network_polls: DataFrame, silver: Silver) -> Counts:
         history = network.extend_stop_history(
             silver.stop_history.read(), editions.select("refresh_id", "polled_at"), listed
         )
-        return report("stop history", {"stop_history": silver.stop_history.publish(history, latest)})
-
-
-def _contacts_of(speed_fact: DataFrame, trip_stops: DataFrame) -> DataFrame:
-    pings = speed_fact.withColumnRenamed("vehicle_id", "id")
-    return arrivals.contacts(arrivals.sightings(pings, trip_stops))
+        versions = silver.stop_history.publish(history, latest)
+    return report("stop history", {"stop_history": versions})
 
 
-def _dates_affected_by(new_contacts: DataFrame, stored: Table) -> set[date]:
+def _affected_dates(news: DataFrame, stored: DataFrame) -> set[date]:
     """The new contacts' dates, and each next date on which the same vehicle met the same stop."""
-    dates = dates_of(new_contacts, "date_key")
-    if not dates or not stored.location.exists():
-        return dates
-    pair_day = ["vehicle_id", "stop_id", "date_key"]
-    later = stored.read().where(F.col("date_key") > min(dates))
-    follows_new = F.lag("is_new").over(Window.partitionBy("vehicle_id", "stop_id").orderBy("date_key"))
-    following = (
-        later.join(new_contacts, ["vehicle_id", "stop_id"], "left_semi")
-        .selectExpr(*pair_day, "false AS is_new")
-        .union(new_contacts.selectExpr(*pair_day, "true AS is_new"))
-        .groupBy(*pair_day)
+    pair = ["vehicle_id", "stop_id"]
+    follows_new = F.lag("is_new").over(Window.partitionBy(*pair).orderBy("date_key"))
+    affected = (
+        stored.selectExpr(*pair, "date_key", "false AS is_new")
+        .union(news.selectExpr(*pair, "date_key", "true AS is_new"))
+        .groupBy(*pair, "date_key")
         .agg(F.expr("bool_or(is_new) AS is_new"))
         .withColumn("follows_new", follows_new)
-        .where("follows_new")
+        .where("is_new OR follows_new")
     )
-    return dates | dates_of(following, "date_key")
+    return dates_of(affected, "date_key")
 
 
 def _arrivals_on(dates: set[date], contacts: DataFrame) -> DataFrame:

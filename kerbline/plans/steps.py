@@ -21,7 +21,8 @@ def side_by_side(spark: SparkSession, **steps: Callable[[], Result]) -> dict[str
     """
     with ThreadPoolExecutor() as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
+            name: pool.submit(inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
         }
     return {name: step.result() for name, step in running.items()}
 

@@ -20,7 +20,7 @@ def land_vehicle_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_reference_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the network refreshes; return the four bronze tables as the last complete one left them."""
+    """Apply the network refreshes; return the four bronze tables of the last complete one."""
     bronze = empty_lake(spark).bronze
     landing.refresh_network(read_input(spark, data_dir, "reference_polls"), bronze)
     return bronze.network.read()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.plans import harvest
 from kerbline.queries.dataset import Dataset, empty_lake
 from kerbline.sources.inputs import read_input
 from kerbline.transit import sites
@@ -24,6 +25,7 @@ def pdf_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_timetable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each site's timetable files by name; return what is stored, with sizes for bytes."""
-    data, table = Dataset(spark, data_dir), empty_lake(spark).bronze.timetable_files
-    table.overwrite(sites.timetable_files(data["site_pages"], data["site_files"]))
-    return table.read().selectExpr("* EXCEPT (file_bytes)", "bigint(length(file_bytes)) size_bytes")
+    data, bronze = Dataset(spark, data_dir), empty_lake(spark).bronze
+    harvest.store_timetable_files(data["site_pages"], data["site_files"], bronze)
+    stored = bronze.timetable_files.read()
+    return stored.selectExpr("* EXCEPT (file_bytes)", "bigint(length(file_bytes)) AS size_bytes")

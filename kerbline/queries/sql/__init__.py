@@ -1,7 +1,7 @@
 """What each query should return, stated as plainly as possible in DuckDB's SQL.
 
 The statements share no logic with the Spark code and take no care of scale; the tests compare the
-two. A file may read the input tables, and the results of the files that its ``-- uses:`` line names.
+two. A file may read the input tables, and the results of the files named in its ``-- uses:`` line.
 """
 
 import re
@@ -9,7 +9,8 @@ from importlib.resources import files
 
 
 def names() -> set[str]:
-    return {f.name.removesuffix(".sql") for f in files(__name__).iterdir() if f.name.endswith(".sql")}
+    listed = (file.name for file in files(__name__).iterdir())
+    return {name.removesuffix(".sql") for name in listed if name.endswith(".sql")}
 
 
 def statement(name: str) -> str:

@@ -4,32 +4,37 @@ Where order matters, the table is replayed in several deliveries, and the job is
 restarted from its checkpoint between them.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.operators.joins import stored_bytes
 from kerbline.queries.dataset import Dataset, empty_lake
-from kerbline.sources.inputs import SCHEMAS, read_input, stream_input
-from kerbline.sources.scratch import materialize, new_folder
-from kerbline.streaming import buffering, live, upkeep
+from kerbline.sources.inputs import BATCH_BYTES_PER_CORE, SCHEMAS, read_input, stream_input
+from kerbline.sources.lake import Lake
+from kerbline.sources.scratch import materialize
+from kerbline.streaming import appending, buffering, upkeep
 from kerbline.streaming.feeds import Inbox
 from kerbline.streaming.runner import Runner
 
 _RECEIVED_AT = {"vehicle_pings": "ingest_ts", "vehicle_polls": "polled_at"}
+# About half a million pings, whose state takes some 150 MB of heap.
+_STATEFUL_BYTES_PER_CORE = 6 * 1024 * 1024
 
 
 def stream_buffered_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the polls in groups of 24; return one row per flush."""
-    bronze = empty_lake(spark).bronze
-    for feed, runner in _deliveries(spark, data_dir, "vehicle_polls"):
-        buffering.land_in_groups(feed, bronze, runner)
-    return bronze.flushes.read()
+    lake = empty_lake(spark)
+    for feed, runner in _deliveries(lake, data_dir, "vehicle_polls", BATCH_BYTES_PER_CORE):
+        buffering.land_in_groups(feed, lake.bronze, runner)
+    return lake.bronze.flushes.read()
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the speed fact current from landed JSON; return it."""
     lake = empty_lake(spark)
-    runner = Runner(lake.root / "checkpoints")
+    runner = Runner(lake.checkpoints)
     upkeep.keep_speed_fact(stream_input(spark, data_dir, "bronze_vehicles"), lake.silver, runner)
     runner.wait()
     return lake.silver.speed.read().drop("ping_time", "load_id")
@@ -37,29 +42,40 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vehicles_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely ping once; untimely ones go to a side table."""
-    return _appended(spark, data_dir, live.clean_pings, untimely=live.untimely_pings)
+    lake = empty_lake(spark)
+    for feed, runner in _deliveries(lake, data_dir):
+        appending.append_clean_pings(feed, lake.live, runner)
+    return lake.live.clean_pings.read()
 
 
 def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop arrivals of the timely pings."""
-    trip_stops = materialize(Dataset(spark, data_dir).trip_stops())
-    return _appended(spark, data_dir, lambda feed: live.stop_arrivals(feed, trip_stops))
+    lake, trip_stops = empty_lake(spark), materialize(Dataset(spark, data_dir).trip_stops())
+    for feed, runner in _deliveries(lake, data_dir):
+        appending.append_arrivals(feed, trip_stops, lake.live, runner)
+    return lake.live.arrivals.read()
 
 
 def stream_speed_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly route speeds of the timely pings."""
-    return _appended(spark, data_dir, live.hourly_speed).drop("min_speed", "max_speed")
+    lake = empty_lake(spark)
+    for feed, runner in _deliveries(lake, data_dir):
+        appending.append_hourly_speed(feed, lake.live, runner)
+    return lake.live.speed_hourly.read().drop("min_speed", "max_speed")
 
 
 def stream_silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time a vehicle in service fell silent for over five minutes."""
-    return _appended(spark, data_dir, live.silence_alerts)
+    lake = empty_lake(spark)
+    for feed, runner in _deliveries(lake, data_dir):
+        appending.append_silence_alerts(feed, lake.live, runner)
+    return lake.live.silence_alerts.read()
 
 
 def stream_arrivals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily arrival statistics current, late pings included; return them."""
     lake, trip_stops = empty_lake(spark), materialize(Dataset(spark, data_dir).trip_stops())
-    for feed, runner in _deliveries(spark, data_dir, "vehicle_pings"):
+    for feed, runner in _deliveries(lake, data_dir, "vehicle_pings", BATCH_BYTES_PER_CORE):
         upkeep.keep_daily_arrivals(feed, trip_stops, lake.silver, lake.gold, runner)
     return lake.gold.arrivals_daily.read()
 
@@ -67,30 +83,28 @@ def stream_arrivals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of where every vehicle last reported; return it."""
     lake = empty_lake(spark)
-    runner = Runner(lake.root / "checkpoints")
+    runner = Runner(lake.checkpoints)
     upkeep.keep_latest_positions(stream_input(spark, data_dir, "vehicle_pings"), lake.gold, runner)
     runner.wait()
     return lake.gold.latest_positions.read()
 
 
-def _deliveries(spark: SparkSession, data_dir: str, table: str):
+def _deliveries(
+    lake: Lake,
+    data_dir: str,
+    table: str = "vehicle_pings",
+    bytes_per_core: int = _STATEFUL_BYTES_PER_CORE,
+) -> Iterator[tuple[DataFrame, Runner]]:
     """Replay a table: after each delivery, yield to start the job, then wait for it to catch up."""
-    folder = new_folder(spark, "replay")
-    inbox, runner = Inbox(folder / "inbox", SCHEMAS[table]), Runner(folder / "checkpoints")
-    for _ in inbox.replay(read_input(spark, data_dir, table), _RECEIVED_AT[table]):
+    spark = lake.root.spark
+    rows = read_input(spark, data_dir, table)
+    # State is spread over no more cores than there are shuffle partitions.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = min(spark.sparkContext.defaultParallelism, partitions)
+    deliveries = max(2, math.ceil(stored_bytes(rows) / (cores * bytes_per_core)))
+
+    inbox = Inbox(lake.root / "inbox", SCHEMAS[table])
+    runner = Runner(lake.checkpoints, small_batches=bytes_per_core <= _STATEFUL_BYTES_PER_CORE)
+    for _ in inbox.replay(rows, _RECEIVED_AT[table], deliveries):
         yield inbox.stream(), runner
         runner.wait()
-
-
-def _appended(
-    spark: SparkSession,
-    data_dir: str,
-    result: Callable[[DataFrame], DataFrame],
-    **side_tables: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Append each transformation of the ping stream to a table of its own; return ``result``'s."""
-    folder = new_folder(spark, "live")
-    for feed, runner in _deliveries(spark, data_dir, "vehicle_pings"):
-        for name, transform in {"result": result, **side_tables}.items():
-            runner.append(name, transform(feed), folder / name)
-    return spark.read.schema(result(feed).schema).parquet((folder / "result").path)

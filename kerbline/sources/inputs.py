@@ -2,22 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LANDED = "ingest_ts TIMESTAMP_NTZ, ingest_date DATE"
+# One full file split.
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
+PING = (
+    "id BIGINT, route_id BIGINT, trip_id STRING, latitude DOUBLE, longitude DOUBLE, speed INT,"
+    " ping_time STRING"
+)
+LANDED = "ingest_ts TIMESTAMP_NTZ, ingest_date DATE"
 _RESPONSE = "polled_at TIMESTAMP_NTZ, http_status INT, body STRING"
 _FETCH = "url STRING, fetched_at TIMESTAMP_NTZ, http_status INT"
 
 SCHEMAS = {
-    "vehicle_pings": (
-        "id BIGINT, route_id BIGINT, trip_id STRING, latitude DOUBLE, longitude DOUBLE,"
-        f" speed INT, ping_time STRING, {_LANDED}"
-    ),
-    "bronze_vehicles": f"raw_json STRING, {_LANDED}",
+    "vehicle_pings": f"{PING}, {LANDED}",
+    "bronze_vehicles": f"raw_json STRING, {LANDED}",
     "vehicle_polls": f"poll_id BIGINT, run_id BIGINT, {_RESPONSE}",
     "stops": "stop_id BIGINT, stop_name STRING, stop_lat DOUBLE, stop_lon DOUBLE",
     "stop_times": "trip_id STRING, stop_id BIGINT, stop_sequence INT",
     "trips": "trip_id STRING, route_id BIGINT, direction_id INT, trip_headsign STRING",
     "routes": "route_id BIGINT, route_short_name STRING, route_long_name STRING, route_type INT",
-    "bronze_reference": f"feed STRING, raw_json STRING, {_LANDED}",
+    "bronze_reference": f"feed STRING, raw_json STRING, {LANDED}",
     "reference_polls": f"poll_id BIGINT, refresh_id BIGINT, feed STRING, {_RESPONSE}",
     "site_pages": f"page_id BIGINT, {_FETCH}, html STRING",
     "site_files": f"file_id BIGINT, {_FETCH}, file_bytes BINARY",
@@ -34,13 +38,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much of a backlog one streaming batch should take: one full file split per core."""
-    return 128 * 1024 * 1024 * spark.sparkContext.defaultParallelism
-
-
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, read in place and in no particular order."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
     # A stream takes a plain path for a folder; a pattern matches a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return stream_files(spark, f"{data_dir}/{{{name}}}.parquet", SCHEMAS[name])
+
+
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files as they appear. A backlog is worked off in batches that fill the cluster."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)

@@ -1,23 +1,20 @@
 """The layout of the lake: raw bronze, cleaned silver and aggregated gold."""
 
 from kerbline.sources.files import Location
-from kerbline.sources.inputs import SCHEMAS
+from kerbline.sources.inputs import LANDED, PING, SCHEMAS
 from kerbline.sources.tables import Ledger, Table, VersionedTable
 
-_LANDED = "ingest_ts TIMESTAMP_NTZ, ingest_date DATE"
 _CALL = (
     "vehicle_id BIGINT, route_id BIGINT, trip_id STRING, stop_id BIGINT, stop_name STRING,"
     " stop_sequence INT"
 )
+_ARRIVAL = f"{_CALL}, arrival_timestamp TIMESTAMP_NTZ, hour INT, date_key DATE, distance_m DOUBLE"
 
 SPEED_FACT = (
     "vehicle_id BIGINT, route_id BIGINT, trip_id STRING, latitude DOUBLE, longitude DOUBLE,"
     " speed INT, timestamp TIMESTAMP_NTZ, hour INT, date_key DATE"
 )
-ARRIVAL_FACT = (
-    f"{_CALL}, arrival_timestamp TIMESTAMP_NTZ, hour INT, date_key DATE, distance_m DOUBLE,"
-    " prev_arrival TIMESTAMP_NTZ"
-)
+ARRIVAL_FACT = f"{_ARRIVAL}, prev_arrival TIMESTAMP_NTZ"
 HOURLY_SPEED = (
     "route_id BIGINT, hour INT, date_key DATE, day_of_week INT, month INT, avg_speed DECIMAL(4,1),"
     " is_weekend INT, sample_count BIGINT, min_speed INT, max_speed INT"
@@ -30,7 +27,7 @@ class Bronze:
     def __init__(self, root: Location):
         self.vehicles = Table(
             root / "vehicles",
-            f"poll_id BIGINT, position INT, raw_json STRING, vehicle_id BIGINT, {_LANDED}",
+            f"poll_id BIGINT, position INT, raw_json STRING, vehicle_id BIGINT, {LANDED}",
             partition_by=("ingest_date",),
         )
         self.rejected_polls = Table(
@@ -44,12 +41,12 @@ class Bronze:
         self.flushes = Table(
             root / "flushes",
             "run_id BIGINT, flush_no INT, polls INT, row_count BIGINT,"
-            f" first_polled_at TIMESTAMP_NTZ, {_LANDED}",
+            f" first_polled_at TIMESTAMP_NTZ, {LANDED}",
         )
         # One table per network feed. They are versioned as one, so they always fit together.
         self.network = VersionedTable(
             root / "network",
-            f"feed STRING, position INT, refresh_id BIGINT, raw_json STRING, {_LANDED}",
+            f"feed STRING, position INT, refresh_id BIGINT, raw_json STRING, {LANDED}",
             partition_by=("feed", "ingest_date"),
         )
         self.rejected_network_polls = Table(
@@ -152,14 +149,36 @@ class Gold:
         )
 
 
-class Lake:
-    """The three layers under one folder, and the log of the scheduled jobs that keep them."""
+class Live:
+    """What the low-latency streams append. Unlike silver, it covers timely pings only."""
 
     def __init__(self, root: Location):
+        self.clean_pings = Table(root / "clean_pings", PING)
+        self.untimely_pings = Table(root / "untimely_pings", SCHEMAS["vehicle_pings"])
+        self.arrivals = Table(root / "arrivals", _ARRIVAL)
+        self.speed_hourly = Table(root / "speed_hourly", HOURLY_SPEED)
+        self.silence_alerts = Table(
+            root / "silence_alerts",
+            "vehicle_id BIGINT, last_seen TIMESTAMP_NTZ, alert_at TIMESTAMP_NTZ, trip_id STRING",
+        )
+
+
+class Lake:
+    """All tables and stream checkpoints under one folder. A layer may be placed elsewhere."""
+
+    def __init__(
+        self,
+        root: Location,
+        bronze: Location | None = None,
+        silver: Location | None = None,
+        gold: Location | None = None,
+    ):
         self.root = root
-        self.bronze = Bronze(root / "bronze")
-        self.silver = Silver(root / "silver")
-        self.gold = Gold(root / "gold")
+        self.bronze = Bronze(bronze or root / "bronze")
+        self.silver = Silver(silver or root / "silver")
+        self.gold = Gold(gold or root / "gold")
+        self.live = Live(root / "live")
+        self.checkpoints = root / "checkpoints"
         self.job_log = Table(
             root / "job_log",
             "job STRING, due_at TIMESTAMP_NTZ, ran_at TIMESTAMP_NTZ, caught_up BOOLEAN,"

@@ -14,15 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.sources.files import Location
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused path that every executor can reach."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not runs_on_one_machine(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = _single_machine_root()
     return Location(spark, root) / f"kerbline-{purpose}-{uuid.uuid4().hex}"

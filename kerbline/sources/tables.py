@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.operators.joins import without_rows_in
 from kerbline.sources.files import Location
+from kerbline.sources.inputs import stream_files
 
 Dates = Collection[date | None]
 
@@ -54,7 +55,13 @@ class Table:
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows of the given dates, or all rows; none if the table was never written."""
-        return self.scan(dates).selectExpr(*self.columns) if self.location.exists() else self._empty()
+        if not self.location.exists():
+            return self._empty()
+        return self.scan(dates).selectExpr(*self.columns)
+
+    def stream(self) -> DataFrame:
+        """The rows of the table's files as they appear. A compacted date comes a second time."""
+        return stream_files(self.location.spark, self.location.path, self.schema)
 
     def scan(self, dates: Dates | None = None) -> DataFrame:
         """The files of a written table as Spark lists them, with their ``_metadata`` column."""

@@ -1,4 +1,4 @@
-"""Landing a stream of polls in groups, so that bronze does not get a small file every 25 seconds."""
+"""Landing a stream of polls in groups, so that bronze does not get a file every 25 seconds."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ def land_in_groups(
     ``feed`` is an ``Inbox`` stream in order of ``polled_at`` and ``poll_id``. Closing the inbox
     flushes what remains; polling may go on afterwards.
 
-    The buffer is a table, so it survives a stop and never drops a poll. Besides the waiting polls it
-    holds, per run, one row without elements that marks the last poll flushed. It advances only after
-    a batch's rows are stored, and storing skips what is there, so a batch can safely be repeated.
+    The buffer is a table, so it survives a stop and never drops a poll. Besides the waiting polls
+    it holds, per run, one row without elements that marks the last poll flushed. It advances only
+    after a batch's rows are stored, and storing skips what is there, so a batch can be repeated.
     """
 
     def flush(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +74,8 @@ def _buffered(batch: DataFrame, held: DataFrame) -> DataFrame:
 
 def _in_flushes(polls: DataFrame, polls_per_flush: int) -> DataFrame:
     flush = Window.partitionBy("run_id", "flush_no")
-    return polls.selectExpr("*", f"int((place - 1) DIV {polls_per_flush} + 1) AS flush_no").withColumns(
+    numbered = polls.selectExpr("*", f"int((place - 1) DIV {polls_per_flush} + 1) AS flush_no")
+    return numbered.withColumns(
         {"polls": F.count("poll_id").over(flush), "flushed_at": F.max("polled_at").over(flush)}
     )
 

@@ -4,13 +4,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import time_slice
-from kerbline.operators.joins import stored_bytes
 from kerbline.sources.files import Location
-from kerbline.sources.inputs import batch_bytes
 
 
 @dataclass(frozen=True)
@@ -25,38 +24,39 @@ class Inbox:
     location: Location
     schema: str
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         self.location.make_folder()
         reader = self.location.spark.readStream.schema(f"{self.schema}, end_of_feed BOOLEAN")
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(self.location.path, recursiveFileLookup=True)
 
     def deliver(self, rows: DataFrame) -> None:
         rows.write.parquet(self.location.path, mode="append")
 
     def close(self) -> None:
-        self.deliver(self.location.spark.range(1, numPartitions=1).selectExpr("true AS end_of_feed"))
+        one_row = self.location.spark.range(1, numPartitions=1)
+        self.deliver(one_row.selectExpr("true AS end_of_feed"))
 
-    def replay(self, rows: DataFrame, time: str, deliveries: int | None = None) -> Iterator[int]:
+    def replay(self, rows: DataFrame, time: str, deliveries: int) -> Iterator[int]:
         """Feed a stored table into an empty inbox in order of ``time``, then close the feed.
 
-        Yields after each delivery, for the caller to let its job catch up. The table is cut into
-        equal spans of time in one pass without a shuffle; by default a larger table is cut finer.
+        Yields after each delivery, for the caller to let its job catch up. The table is cut into at
+        least two spans of time with about equally many rows, without a shuffle.
         """
-        if deliveries is None:
-            deliveries = 1 + math.ceil(stored_bytes(rows) / batch_bytes(rows.sparkSession))
-        second = time_slice(time, seconds=1)
-        first, last = rows.agg(F.min(second), F.max(second)).first()
-        delivery = F.width_bucket(second, F.lit(first or 0), F.lit((last or 0) + 1), deliveries)
+        timed = rows.withColumn("second", time_slice(time, seconds=1))
+        shares = [number / deliveries for number in range(1, deliveries)]
+        cuts = timed.agg(F.percentile_approx("second", shares, 10 * deliveries)).first()[0] or [0]
+        splits = [-math.inf, *sorted(set(cuts)), math.inf]
+        numbered = Bucketizer(splits=splits, inputCol="second", outputCol="span").transform(timed)
 
         # Streams do not look into folders whose name starts with an underscore.
         waiting = self.location / "_waiting"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
-        for number in range(1, deliveries + 1):
+        writer = numbered.selectExpr(*rows.columns, "int(span) + 1 AS delivery").write
+        writer.partitionBy("delivery").parquet(waiting.path)
+        last = len(splits) - 1
+        for number in range(1, last + 1):
             files = waiting / f"delivery={number}"
             if files.exists():
                 files.move_to(self.location / f"delivery-{number}")
-            if number == deliveries:
+            if number == last:
                 self.close()
             yield number

@@ -54,8 +54,9 @@ def stop_arrivals(
 ) -> DataFrame:
     """Each arrival, once its visit is over. A visit is a session window of detections."""
     seen = _watermarked(arrivals.sightings(timely(feed), trip_stops, radius_m), "detected_at", feed)
+    visit = F.session_window("event_time", f"{gap_minutes} minutes")
     return arrivals.as_arrivals(
-        seen.groupBy("vehicle_id", "stop_id", F.session_window("event_time", f"{gap_minutes} minutes"))
+        seen.groupBy("vehicle_id", "stop_id", visit)
         .agg(F.min(sort_key(arrivals.DETECTION_ORDER)).alias("opener"))
         .select("vehicle_id", "stop_id", "opener.*")
     )
@@ -64,8 +65,8 @@ def stop_arrivals(
 def silence_alerts(feed: DataFrame, silence_minutes: int = 5) -> DataFrame:
     """An alert for each in-service report that no other of its vehicle follows in time.
 
-    Such a report ends a session window. The rest of the fleet moves the watermark, so the alert does
-    not wait for the silent vehicle.
+    Such a report ends a session window. The rest of the feed moves the watermark, so the alert
+    does not wait for the silent vehicle.
     """
     reports = _watermarked(timely(feed.where("id IS NOT NULL")), "timestamp", feed)
     return (
@@ -88,11 +89,17 @@ def _first_copies(feed: DataFrame) -> DataFrame:
 
 
 def _watermarked(rows: DataFrame, time: str, feed: DataFrame) -> DataFrame:
-    """Add a watermarked ``event_time``, which the feed's closing row moves to the end of time."""
-    closing = feed.where("end_of_feed").selectExpr(f"{_END_OF_TIME} AS event_time")
+    """Add ``event_time``, with a watermark that follows the time at which the feed is received.
+
+    Every row of the feed is a tick of that clock, so time passes even while none of them counts.
+    """
+    now = F.when(F.col("end_of_feed"), F.expr(_END_OF_TIME)).otherwise(as_instant("ingest_ts"))
+    ticks = feed.select(now.alias("event_time"), F.lit(True).alias("is_tick"))
     return (
         rows.withColumn("event_time", as_instant(time))
-        .unionByName(closing, allowMissingColumns=True)
+        .unionByName(ticks, allowMissingColumns=True)
         .withWatermark("event_time", f"{LATE_MINUTES} minutes")
-        .where(f"event_time < {_END_OF_TIME}")
+        # Spark would move a filter that does not mention the event time ahead of the watermark.
+        .where("is_tick IS NULL OR event_time IS NULL")
+        .drop("is_tick")
     )

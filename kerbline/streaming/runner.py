@@ -1,4 +1,4 @@
-"""Starting streaming queries with a checkpoint, a trigger and settings that suit large state."""
+"""Starting streaming queries with a checkpoint, a trigger and settings that suit their state."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.sources.files import Location
+from kerbline.sources.tables import Table
 
-# Used unless the session says otherwise: state off the heap, and sessions merged before the shuffle
-# so that one busy vehicle does not flood a task.
-_STATE_SETTINGS = {
+# Sessions are merged before the shuffle, so that one busy vehicle does not flood a task.
+_SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -26,15 +26,21 @@ class Runner:
 
     With an ``interval`` such as "10 minutes" they run until stopped. Without one they work off what
     has arrived and end; started again, they continue from there.
+
+    State grows with the batch, and a backlog can make a batch of any size, so state is kept in
+    RocksDB. A caller that feeds ``small_batches`` gets Spark's faster store on the heap. Settings
+    made in the session take precedence either way.
     """
 
     checkpoints: Location
     interval: str | None = None
+    small_batches: bool = False
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
-    def append(self, name: str, rows: DataFrame, table: Location) -> None:
-        """Append a stream to a Parquet table, exactly once."""
-        self._start(name, rows.writeStream.format("parquet").option("path", table.path))
+    def append(self, rows: DataFrame, table: Table) -> None:
+        """Append a stream to a table, exactly once. The checkpoint is named after the table."""
+        writer = rows.selectExpr(*table.columns).writeStream.format("parquet")
+        self._start(table.name, writer.option("path", table.location.path))
 
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]
@@ -48,15 +54,19 @@ class Runner:
             while self.queries:
                 self.queries = [query for query in self.queries if not query.awaitTermination(1)]
         finally:
-            while self.queries:
-                self.queries.pop().stop()
+            self.stop()
+
+    def stop(self) -> None:
+        while self.queries:
+            self.queries.pop().stop()
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", (self.checkpoints / name).path)
+        settings = _SESSION_SETTINGS | ({} if self.small_batches else _DISK_STATE_SETTINGS)
         # A query copies the session's settings as it starts.
-        with _defaults(self.checkpoints.spark, _STATE_SETTINGS):
-            self.queries.append(writer.start())
+        with _defaults(self.checkpoints.spark, settings):
+            checkpoint = (self.checkpoints / name).path
+            self.queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
 
 
 @contextmanager

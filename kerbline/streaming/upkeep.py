@@ -4,17 +4,19 @@ No watermark can bound such lateness, so these jobs keep no streaming state. Eac
 into the tables themselves, touching only the dates that it concerns.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import as_instant
 from kerbline.operators.sequences import first_per_key
-from kerbline.plans.silver import add_unseen_pings, merge_contacts
+from kerbline.plans.silver import add_unseen_pings, merge_arrivals
 from kerbline.plans.steps import side_by_side
 from kerbline.sources.lake import Gold, Silver
 from kerbline.sources.scratch import scratch_tables
 from kerbline.streaming.runner import Runner
-from kerbline.transit import arrivals, parsing, pings, service, tracks
+from kerbline.transit import parsing, pings, service, tracks
 
 
 def keep_speed_fact(bronze_vehicles: DataFrame, silver: Silver, runner: Runner) -> None:
@@ -41,11 +43,12 @@ def keep_daily_arrivals(
 ) -> None:
     """Keep the arrival fact and its daily statistics equal to those of all pings so far."""
 
+    def recount(dates: set[date]) -> None:
+        days = service.daily_arrivals(silver.arrivals.read(dates))
+        gold.arrivals_daily.replace_dates(days, dates)
+
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        dates = merge_contacts(arrivals.contacts(arrivals.sightings(batch, trip_stops)), silver)
-        if dates:
-            days = service.daily_arrivals(silver.arrivals.read(dates))
-            gold.arrivals_daily.replace_dates(days, dates)
+        merge_arrivals(batch, trip_stops, silver, after_rewrite=recount)
 
     runner.for_each_batch("daily_arrivals", feed, merge)
 

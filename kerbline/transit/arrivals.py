@@ -59,6 +59,21 @@ def contacts(seen: DataFrame, gap_minutes: int = GAP_MINUTES, by: Sequence[str]
     )
 
 
+def not_covered(new_contacts: DataFrame, known: DataFrame) -> DataFrame:
+    """The contacts that can change an arrival: those that lie within no known contact."""
+    keys = ["vehicle_id", "stop_id", "date_key"]
+    spans = known.select(
+        *(F.col(name).alias(f"known_{name}") for name in (*keys, "last_seen")),
+        sort_key(DETECTION_ORDER).alias("known_opener"),
+    )
+    covers = (
+        F.expr(" AND ".join(f"{name} = known_{name}" for name in keys))
+        & F.expr("last_seen <= known_last_seen")
+        & (F.col("known_opener") <= sort_key(DETECTION_ORDER))
+    )
+    return new_contacts.join(spans, covers, "left_anti")
+
+
 def arrivals_from_contacts(
     stop_contacts: DataFrame, gap_minutes: int = GAP_MINUTES, by: Sequence[str] = ()
 ) -> DataFrame:

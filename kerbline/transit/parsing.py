@@ -63,14 +63,19 @@ def with_quarantine_reason(pings: DataFrame) -> DataFrame:
 
 
 def schema_drift(bronze_vehicles: DataFrame) -> DataFrame:
-    """Per ingest date, each top-level field and JSON type sent, its share, and whether it is new."""
+    """Per ingest date, each top-level field and JSON type sent, its share, and whether it is new.
+
+    Texts are counted by their outline, and only the distinct outlines are parsed.
+    """
     # Every object also counts under a null field, which yields the day's total in the same pass.
     whole_object = F.expr("array(struct(string(NULL) AS field, string(NULL) AS json_type))")
+    fields = F.concat(json_text.field_types("outline"), whole_object)
     counts = materialize(
-        bronze_vehicles.where(json_text.is_object("raw_json"))
-        .select("ingest_date", F.inline(F.concat(json_text.field_types("raw_json"), whole_object)))
+        bronze_vehicles.groupBy("ingest_date", json_text.outline("raw_json").alias("outline"))
+        .count()
+        .select("ingest_date", "count", F.inline(F.when(json_text.is_object("outline"), fields)))
         .groupBy("ingest_date", "field", "json_type")
-        .agg(F.expr("count(*) AS row_count"))
+        .agg(F.expr("sum(count) AS row_count"))
         .withColumn("since", F.min("ingest_date").over(Window.partitionBy("field", "json_type")))
     )
     days = counts.where("field IS NULL").selectExpr(

@@ -4,17 +4,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import geo
-from kerbline.functions.clock import in_operating_hours, read_time
+from kerbline.functions.clock import in_operating_hours, read_date, read_time
 from kerbline.functions.columns import evaluated_once
+from kerbline.operators.joins import join_matching_nulls
 from kerbline.operators.sequences import with_previous
 
 # What a vehicle reports. Two rows that agree in all of these are one report, polled twice.
 PING_COLUMNS = ("id", "route_id", "trip_id", "latitude", "longitude", "speed", "ping_time")
 
+_STATED_HOUR = "substring_index(ping_time, ':', 1) AS stated_hour"
+
+
+def in_service(pings: DataFrame) -> DataFrame:
+    return pings.where("trip_id IS NOT NULL")
+
 
 def clean(pings: DataFrame) -> DataFrame:
     """Each report of a vehicle in service, once however often it was polled."""
-    return pings.where("trip_id IS NOT NULL").selectExpr(*PING_COLUMNS).distinct()
+    return in_service(pings).selectExpr(*PING_COLUMNS).distinct()
+
+
+def clean_without(pings: DataFrame, known: DataFrame) -> DataFrame:
+    """The clean pings that are not among the ``known`` ones.
+
+    One grouping drops repeats and known pings alike, and merges copies before its shuffle.
+    """
+    return (
+        in_service(pings)
+        .selectExpr(*PING_COLUMNS, "false AS is_known")
+        .union(known.selectExpr(*PING_COLUMNS, "true AS is_known"))
+        .groupBy(*PING_COLUMNS)
+        .agg(F.expr("bool_or(is_known) AS is_known"))
+        .where("NOT is_known")
+        .drop("is_known")
+    )
+
+
+def vehicle_hours(pings: DataFrame) -> DataFrame:
+    """Each vehicle in service with each hour that it reported, as sent, and that hour's date."""
+    hours = in_service(pings).selectExpr("id", _STATED_HOUR).distinct()
+    return hours.withColumn("date_key", read_date("split(stated_hour, '[T ]')[0]"))
+
+
+def within_hours(pings: DataFrame, hours: DataFrame) -> DataFrame:
+    """The pings that fall into the given ``vehicle_hours``."""
+    keys = ["id", "stated_hour"]
+    return join_matching_nulls(pings.selectExpr("*", _STATED_HOUR), hours, keys, "left_semi")
 
 
 def with_timestamp(pings: DataFrame) -> DataFrame:

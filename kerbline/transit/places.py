@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.functions import geo
 from kerbline.functions.columns import exprs
 from kerbline.operators.graphs import connected_components
+from kerbline.operators.joins import broadcast_if_small
 from kerbline.operators.proximity import join_within, proximity_graph, with_nearest
 from kerbline.operators.sequences import first_per_key
 from kerbline.sources.scratch import materialize
@@ -28,7 +29,7 @@ def nearest_trip_stop(points: DataFrame, trip_stops: DataFrame) -> DataFrame:
         _TRIP_SEARCH_RADII_M,
         on=["trip_id"],
     )
-    return located.join(candidates, "trip_id", "left").selectExpr(
+    return located.join(broadcast_if_small(candidates, growth=1), "trip_id", "left").selectExpr(
         "vehicle_id",
         "timestamp",
         "trip_id",
@@ -63,8 +64,11 @@ def join_legs_within(
     margin = (corridor_m + geo.ROUNDING_MARGIN_M) / geo.METRES_PER_DEGREE
     south = f"floor((least(from_lat, to_lat) - {margin}D) * {_BANDS_PER_DEGREE})"
     north = f"floor((greatest(from_lat, to_lat) + {margin}D) * {_BANDS_PER_DEGREE})"
-    listed = legs.withColumnRenamed("trip_id", "leg_trip_id").selectExpr(
-        "*", f"explode(sequence({south}, {north})) AS band"
+    # A leg can span any number of bands. Stored, the list has a size for the planner to go by.
+    listed = materialize(
+        legs.withColumnRenamed("trip_id", "leg_trip_id").selectExpr(
+            "*", f"explode(sequence({south}, {north})) AS band"
+        )
     )
     same_band = F.expr(f"trip_id = leg_trip_id AND floor(latitude * {_BANDS_PER_DEGREE}) = band")
     near = same_band & (leg_offset_m() <= corridor_m)
@@ -78,7 +82,7 @@ def off_route(points: DataFrame, legs: DataFrame, corridor_m: float = 100) -> Da
     """
     return (
         join_legs_within(points, legs, corridor_m, "left_anti")
-        .join(legs, "trip_id")
+        .join(broadcast_if_small(legs, growth=2), "trip_id")
         .groupBy("vehicle_id", "timestamp", "route_id", "trip_id")
         .agg(F.min(leg_offset_m()).alias("offset_m"))
     )
@@ -126,7 +130,9 @@ def unlisted_halts(
     cell = ["cell_lat", "cell_lon"]
     # One number per cell that sorts like the pair, and whose neighbours are fixed steps away.
     row_width = 720 * cells_per_degree
-    standing = join_within(points.where("speed = 0"), locatable(stops), clear_of_stops_m, how="anti")
+    standing = join_within(
+        points.where("speed = 0"), locatable(stops), clear_of_stops_m, how="left_anti"
+    )
     stays = materialize(
         standing.withColumns(geo.map_cell(geo.VEHICLE, cells_per_degree))
         .groupBy(F.expr(f"cell_lat * {row_width}L + cell_lon AS node"), *cell, "vehicle_id")

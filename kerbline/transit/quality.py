@@ -43,18 +43,21 @@ def reconcile_facts(speed_fact: DataFrame, arrivals: DataFrame) -> DataFrame:
         *exprs("count(*) AS arrivals", "count(DISTINCT stop_id) AS stops_reached"),
         *exprs("min(arrival_timestamp) AS first_arrival", "max(arrival_timestamp) AS last_arrival"),
     )
-    return join_matching_nulls(speeds, reached, keys, "left").fillna(0, ["arrivals", "stops_reached"])
+    both = join_matching_nulls(speeds, reached, keys, "left")
+    return both.fillna(0, ["arrivals", "stops_reached"])
 
 
 def lateness(pings: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
     """Per ingest date, how much of the feed was repeated, unreadable, early, late or misdated."""
-    reports = pings.groupBy(*PING_COLUMNS).agg(
+    # The minimum of a struct is found by sorting. A leading hash settles nearly every comparison.
+    reports = pings.groupBy(F.xxhash64(*PING_COLUMNS), *PING_COLUMNS).agg(
         F.expr("min(struct(ingest_ts, ingest_date)) AS delivery")
     )
+    misdated = "count_if(date(timestamp) <> ingest_date) AS misdated"
     delays = materialize(
         with_timestamp(reports.selectExpr("ping_time", "delivery.*"))
         .groupBy("ingest_date", micros_between("timestamp", "ingest_ts").alias("value"))
-        .agg(*exprs("count(*) AS frequency", "count_if(date(timestamp) <> ingest_date) AS misdated"))
+        .agg(*exprs("count(*) AS frequency", misdated))
     )
     counts = delays.groupBy("ingest_date").agg(
         *exprs(

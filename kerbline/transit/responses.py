@@ -82,8 +82,9 @@ def polling_gaps(polls: DataFrame, longest_pause_seconds: int = 60) -> DataFrame
         .agg(*exprs("bool_or(good) AS good", "count(*) AS polls"))
     )
     counted = with_running_total(moments, ["run_id"], "polled_at", F.expr("IF(good, 0, polls)"))
+    answered = counted.where("good")
     return (
-        with_previous(counted.where("good"), ["run_id"], "polled_at", ["polled_at", "running_total"])
+        with_previous(answered, ["run_id"], "polled_at", ["polled_at", "running_total"])
         .withColumn("gap_seconds", seconds_between("previous.polled_at", "polled_at"))
         .where(f"gap_seconds > {longest_pause_seconds}")
         .selectExpr(

@@ -31,7 +31,7 @@ def _following(arrivals: DataFrame, line: str) -> DataFrame:
 
 
 def _headways(arrivals: DataFrame) -> DataFrame:
-    minutes = seconds_between("previous.arrival_timestamp", "arrival_timestamp") / 60
+    minutes = micros_between("previous.arrival_timestamp", "arrival_timestamp") / 60e6
     return _following(arrivals, "route_id").withColumn("headway", minutes)
 
 
@@ -158,7 +158,8 @@ def rollup(arrivals: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFram
     """
     line = ["route_id", "trip_id"]
     counted = ["vehicle_id", "stop_id", "date_key"]
-    distinct_values = arrivals.groupingSets([[*line, name] for name in counted], *line, *counted).agg(
+    each_by_itself = [[*line, name] for name in counted]
+    distinct_values = arrivals.groupingSets(each_by_itself, *line, *counted).agg(
         F.expr("IF(grouping(date_key) = 0, count(*), 0) AS arrivals")
     )
     level = "elt(bit_count(grouping_id()) + 1, 'direction', 'route', 'type', 'network') AS level"

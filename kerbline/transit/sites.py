@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import html, urls
 from kerbline.functions.columns import evaluated_once, exprs
-from kerbline.operators.sequences import last_per_key
+from kerbline.operators.sequences import first_per_key, last_per_key
 from kerbline.sources.scratch import materialize
 
 # How operator sites address their list pages and their route pages.
@@ -34,12 +34,15 @@ def anchors(pages: DataFrame) -> DataFrame:
 
 
 def links_with_first_seen(pages: DataFrame) -> DataFrame:
-    """Every link of every page; ``is_first`` marks where each target first appears."""
+    """Every link of every page; ``is_first`` marks where each target first appears.
+
+    The marks are joined back by page and position, so a target that every page links to does not
+    gather its links in one task.
+    """
     links = materialize(anchors(pages.select("page_id", "html")).drop("is_download"))
-    debuts = links.groupBy("href").agg(F.expr("min(struct(page_id, position)) AS debut"))
-    return links.join(debuts, "href").selectExpr(
-        "page_id", "position", "href", "struct(page_id, position) = debut AS is_first"
-    )
+    link = ["page_id", "position"]
+    debuts = first_per_key(links, ["href"], link).selectExpr(*link, "true AS is_first")
+    return links.join(debuts, link, "left").fillna(False, ["is_first"])
 
 
 def _current(fetches: DataFrame) -> DataFrame:

@@ -18,11 +18,16 @@ _STANDSTILL_SHARE = "count_if(speed = 0) / count(*) AS standstill_share"
 
 
 def speed_fact(pings: DataFrame) -> DataFrame:
-    """One row per clean ping with its ``timestamp``, ``hour`` and ``date_key``.
+    """One reading per clean ping."""
+    return as_readings(clean(pings))
+
+
+def as_readings(clean_pings: DataFrame) -> DataFrame:
+    """Give clean pings their ``timestamp``, ``hour`` and ``date_key``.
 
     ``ping_time`` stays, because it is the time as sent that tells a repeated ping from a new one.
     """
-    return with_timestamp(clean(pings)).selectExpr(
+    return with_timestamp(clean_pings).selectExpr(
         "id AS vehicle_id",
         *PING_COLUMNS[1:],
         "timestamp",

@@ -62,7 +62,9 @@ def fastest_from_hub(arrivals: DataFrame, stop_times: DataFrame) -> DataFrame:
     )
     hub = arrivals.groupBy("stop_id").count().orderBy(F.desc("count"), "stop_id").first()
     if hub is None:
-        return arrivals.selectExpr("stop_id", "stop_id AS hub_stop_id", "0D AS seconds", "0 AS links")
+        return arrivals.selectExpr(
+            "stop_id", "stop_id AS hub_stop_id", "0D AS seconds", "0 AS links"
+        )
 
     lines = _observed_lines(segment_times(hops(arrivals, stop_times)), stop_times)
     return cheapest_paths(lines, hub.stop_id).selectExpr(
