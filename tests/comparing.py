@@ -1,5 +1,7 @@
 """Comparing tables as multisets of rows, allowing for rounding in doubles."""
 
+import contextlib
+import io
 import math
 
 import duckdb
@@ -19,8 +21,25 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def expected_rows(name: str, data_dir: str) -> pa.Table:
-    return run_sql(sql.statement(name), data_dir)
+def expected_rows(name: str, data_dir: str, then: str = "FROM result") -> pa.Table:
+    """The ``result`` of the named statement, or what a further query makes of it."""
+    return run_sql(f"WITH result AS ({sql.statement(name)}) {then}", data_dir)
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def metres_between(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """Great-circle distance by way of the chord through the globe."""
+
+    def on_unit_sphere(place: tuple[float, float]) -> tuple[float, float, float]:
+        lat, lon = map(math.radians, place)
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    return 2 * 6_371_000 * math.asin(min(math.dist(on_unit_sphere(a), on_unit_sphere(b)) / 2, 1))
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
