@@ -15,6 +15,7 @@ from kerbline.session import build_session
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _INPUT = {"metavar": "DIR", "help": "folder of Parquet input tables"}
+_RESPONSES = {"metavar": "DIR", "help": "folder of responses saved as files"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -67,7 +68,8 @@ def build_parser() -> ArgumentParser:
 
     stream = command("stream", commands.stream, lake)
     stream.add_argument("job", choices=commands.STREAM_JOBS)
-    stream.add_argument("--inbox", metavar="DIR", help="folder in which the feed's files arrive")
+    stream.add_argument("--inbox", metavar="DIR", help="arriving Parquet files; default: bronze")
+    stream.add_argument("--responses", **_RESPONSES)
     stream.add_argument("--every", metavar="INTERVAL", help='such as "10 minutes"')
     command("close-feed", commands.close_feed).add_argument("--inbox", metavar="DIR", required=True)
 
@@ -99,7 +101,7 @@ def _poll_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", **_INPUT)
-    source.add_argument("--responses", metavar="DIR", help="folder of responses saved as files")
+    source.add_argument("--responses", **_RESPONSES)
     return options
 
 

@@ -19,7 +19,7 @@ from kerbline.sources.lake import Lake
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import Table
 from kerbline.streaming import appending, buffering, upkeep
-from kerbline.streaming.feeds import Inbox
+from kerbline.streaming.feeds import Inbox, landed_pings
 from kerbline.streaming.runner import Runner
 from kerbline.transit import serving
 
@@ -81,7 +81,8 @@ def run(spark: SparkSession, args: Namespace) -> Counts:
 def operate(spark: SparkSession, args: Namespace) -> Counts:
     """Run the jobs that are due by the calendar, catching up on missed slots."""
     polls = _vehicle_polls(spark, args), _network_polls(spark, args)
-    return operation.run_due_jobs(*polls, _lake(spark, args), args.since, args.now or _utc_now())
+    lake, database = _lake(spark, args), Database.configured(spark)
+    return operation.run_due_jobs(*polls, lake, args.since, args.now or _utc_now(), database)
 
 
 def compact(spark: SparkSession, args: Namespace) -> Counts:
@@ -110,9 +111,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     runner = Runner(lake.checkpoints, args.every)
 
     def feed(table: str = "vehicle_pings") -> DataFrame:
-        if not args.inbox:
-            raise SystemExit(f"the {args.job} job needs --inbox")
-        return Inbox(Location(spark, args.inbox), SCHEMAS[table]).stream()
+        if args.inbox:
+            return Inbox(Location(spark, args.inbox), SCHEMAS[table]).stream()
+        if table == "vehicle_pings":
+            _require(lake.bronze.vehicles)
+            return landed_pings(lake.bronze)
+        if not args.responses:
+            raise SystemExit("the land job needs --inbox or --responses")
+        return saved_responses.vehicle_poll_feed(spark, args.responses)
 
     match args.job:
         case "land":

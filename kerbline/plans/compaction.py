@@ -3,6 +3,7 @@
 import uuid
 from dataclasses import replace
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,11 +87,18 @@ def _in_files(table: Table, files: dict[date, int]) -> DataFrame:
     A row's task depends on where it is stored, so equal rows spread out, and a repeated task deals
     the same way as the lost one.
     """
-    per_date = ", ".join(f"DATE '{day}', {count}" for day, count in files.items())
-    count = f"try_element_at(map({per_date}), {table.date_column})"
-    share = F.expr(f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {count})")
-    rows = table.scan(files).withColumn("share", share)
-    return rows.repartition(sum(files.values()), table.date_column, "share")
+    first_tasks = accumulate(files.values(), initial=0)
+    tasks_by_date = ", ".join(
+        f"DATE '{day}', struct({first} AS first, {count} AS count)"
+        for (day, count), first in zip(files.items(), first_tasks)
+    )
+    share = "int(pmod(xxhash64(_metadata.file_name, _metadata.row_index), tasks.count))"
+    return (
+        table.scan(files)
+        .withColumn("tasks", F.expr(f"map({tasks_by_date})[{table.date_column}]"))
+        .withColumn("task", F.expr(f"tasks.first + {share}"))
+        .repartitionById(sum(files.values()), "task")
+    )
 
 
 def _restore_interrupted(table: Table) -> int:

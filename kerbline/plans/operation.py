@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import SERVICE_END_HOUR, SERVICE_START_HOUR, in_operating_hours
-from kerbline.plans.gold import silver_to_gold
+from kerbline.plans.gold import publish, silver_to_gold
 from kerbline.plans.landing import land_vehicles, refresh_network
 from kerbline.plans.silver import bronze_to_silver
+from kerbline.sources.database import Database
 from kerbline.sources.lake import Lake
 
 _SERVICE_DAY = timedelta(hours=24 + SERVICE_END_HOUR - SERVICE_START_HOUR)
@@ -45,15 +46,20 @@ CALENDAR = {
 
 
 def run_due_jobs(
-    vehicle_polls: DataFrame, network_polls: DataFrame, lake: Lake, first_day: date, now: datetime
+    vehicle_polls: DataFrame,
+    network_polls: DataFrame,
+    lake: Lake,
+    first_day: date,
+    now: datetime,
+    database: Database | None = None,
 ) -> dict[str, int]:
     """Run every job with slots between ``first_day`` and ``now`` that the log does not list.
 
-    Returns how many slots each job served.
+    Gold is also published if there is a ``database``. Returns how many slots each job served.
     """
 
-    def network_refresh(_first: datetime, last: datetime) -> int:
-        answered = network_polls.where(f"polled_at < TIMESTAMP_NTZ '{last + _NETWORK_FETCH}'")
+    def network_refresh(_first: datetime, _last: datetime) -> int:
+        answered = network_polls.where(f"polled_at <= TIMESTAMP_NTZ '{now}'")
         return refresh_network(answered, lake.bronze)["bronze_network"]
 
     def vehicle_polling(first: datetime, last: datetime) -> int:
@@ -69,7 +75,10 @@ def run_due_jobs(
         return counts[lake.silver.speed.name]
 
     def gold(_first: datetime, _last: datetime) -> int:
-        return sum(silver_to_gold(lake.silver, lake.gold).values())
+        counts = silver_to_gold(lake.silver, lake.gold)
+        if database:
+            publish(lake.gold, database)
+        return sum(counts.values())
 
     jobs: dict[str, Callable[[datetime, datetime], int]] = {
         "network_refresh": network_refresh,
@@ -80,13 +89,15 @@ def run_due_jobs(
     last_served = dict(lake.job_log.read().groupBy("job").agg(F.max("due_at")).collect())
     served = {}
     for name, recurrence in CALENDAR.items():
-        # Pings merged without a network would never give their arrivals, so those slots wait.
-        if name == "silver" and lake.bronze.network.version() is None:
-            break
         done_until = last_served.get(name, datetime.min)
         due = [slot for slot in recurrence.slots(first_day, now) if slot > done_until]
-        if due:
-            _log_run(lake, name, due, now, rows_written=jobs[name](due[0], due[-1]))
+        # Pings merged without a network would never give their arrivals, so those slots wait.
+        if not due or name in ("silver", "gold") and lake.bronze.network.version() is None:
+            continue
+        rows_written = jobs[name](due[0], due[-1])
+        # Until a first network has come, its refresh stays due.
+        if name != "network_refresh" or lake.bronze.network.version() is not None:
+            _log_run(lake, name, due, now, rows_written)
             served[name] = len(due)
     return served
 

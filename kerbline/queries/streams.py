@@ -45,7 +45,7 @@ def stream_vehicles_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = empty_lake(spark)
     for feed, runner in _deliveries(lake, data_dir):
         appending.append_clean_pings(feed, lake.live, runner)
-    return lake.live.clean_pings.read()
+    return lake.live.clean_pings.read().drop("load_id")
 
 
 def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,10 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python line of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads, batches and iterations repeat their plans, whose compiled code is then used again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -153,7 +153,7 @@ class Live:
     """What the low-latency streams append. Unlike silver, it covers timely pings only."""
 
     def __init__(self, root: Location):
-        self.clean_pings = Table(root / "clean_pings", PING)
+        self.clean_pings = Table(root / "clean_pings", f"{PING}, load_id BIGINT", ("load_id",))
         self.untimely_pings = Table(root / "untimely_pings", SCHEMAS["vehicle_pings"])
         self.arrivals = Table(root / "arrivals", _ARRIVAL)
         self.speed_hourly = Table(root / "speed_hourly", HOURLY_SPEED)

@@ -6,7 +6,8 @@ Each response is one file, moved into place once it is whole::
     <folder>/<feed>/<run>/<YYYYMMDD>T<HHMMSS>[.<status>].json
 
 ``feed`` is ``vehicles`` or one of the four network feeds, ``run`` numbers the polling run or the
-network refresh, and the time is that of the poll in UTC. Without a status, 200 is meant.
+network refresh, and the time is that of the poll in UTC. Without a status, 200 is meant. A poller
+that stops for the night may save any text with the status ``end``. Spark skips empty files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +16,29 @@ from pyspark.sql.types import StructType
 
 from kerbline.sources.inputs import SCHEMAS
 
-_PATH = r"/(\w+)/(\d{1,18})/(\d{8}T\d{6})(?:\.(\d{3}))?\.json\z"
+_PATH = r"/(\w+)/(\d{1,18})/(\d{8}T\d{6})(?:\.(\d{3}|end))?\.json\z"
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
 def vehicle_polls(spark: SparkSession, folder: str) -> DataFrame:
-    responses = _responses(spark, f"{folder}/vehicles")
-    return responses.select(StructType.fromDDL(SCHEMAS["vehicle_polls"]).names)
+    files = spark.read.text(f"{folder}/vehicles", **_WHOLE_FILES)
+    return _responses(files).where("NOT end_of_feed").select(_columns_of("vehicle_polls"))
+
+
+def vehicle_poll_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicle polls as a stream, with a row whose ``end_of_feed`` is true where they stop."""
+    files = spark.readStream.text(f"{folder}/vehicles", **_WHOLE_FILES)
+    return _responses(files).select(*_columns_of("vehicle_polls"), "end_of_feed")
 
 
 def network_polls(spark: SparkSession, folder: str) -> DataFrame:
-    responses = _responses(spark, f"{folder}/{{stops,stop_times,trips,routes}}")
-    refreshes = responses.withColumnRenamed("run_id", "refresh_id")
-    return refreshes.select(StructType.fromDDL(SCHEMAS["reference_polls"]).names)
+    files = spark.read.text(f"{folder}/{{stops,stop_times,trips,routes}}", **_WHOLE_FILES)
+    refreshes = _responses(files).withColumnRenamed("run_id", "refresh_id")
+    return refreshes.select(_columns_of("reference_polls"))
 
 
-def _responses(spark: SparkSession, folders: str) -> DataFrame:
+def _responses(files: DataFrame) -> DataFrame:
     """One row per file that is named as it should be. Its ``poll_id`` is a hash of that name."""
-    files = spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
     name, feed, run, time, status = (
         F.regexp_extract("_metadata.file_path", _PATH, group) for group in range(5)
     )
@@ -41,6 +48,11 @@ def _responses(spark: SparkSession, folders: str) -> DataFrame:
         feed.alias("feed"),
         run.try_cast("bigint").alias("run_id"),
         iso_time.try_cast("timestamp_ntz").alias("polled_at"),
-        F.coalesce(status.try_cast("int"), F.lit(200)).alias("http_status"),
+        F.when(status == "", 200).otherwise(status.try_cast("int")).alias("http_status"),
         F.col("value").alias("body"),
+        (status == "end").alias("end_of_feed"),
     ).where("polled_at IS NOT NULL")
+
+
+def _columns_of(table: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[table]).names

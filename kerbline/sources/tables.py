@@ -102,6 +102,11 @@ class Table:
                 self._empty().drop(self.date_column).write.parquet(partition.path, mode="overwrite")
         return written
 
+    def replace_load(self, rows: DataFrame, load_id: int) -> int:
+        """Make ``rows`` the content of one load, in a table that is partitioned by ``load_id``."""
+        labelled = rows.selectExpr("*", f"{load_id}L AS load_id")
+        return self.write(labelled, "overwrite", partitionOverwriteMode="dynamic")
+
     def write(self, rows: DataFrame, mode: str, **options: str) -> int:
         """Write the rows as they are distributed: one file per task and partition."""
         # With a work folder of its own, this write cannot commit the leftovers of a killed one.

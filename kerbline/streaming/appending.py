@@ -1,4 +1,4 @@
-"""The jobs that append the low-latency results of an ``Inbox`` of pings to the lake."""
+"""The jobs that append the low-latency results of a feed of pings to the lake."""
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,8 @@ from kerbline.streaming.runner import Runner
 
 def append_clean_pings(feed: DataFrame, tables: Live, runner: Runner) -> None:
     """Store each timely ping once, and the untimely ones in a side table."""
-    runner.append(live.clean_pings(feed), tables.clean_pings)
+    clean = tables.clean_pings
+    runner.for_each_batch(clean.name, live.clean_pings(feed), clean.replace_load, mode="update")
     runner.append(live.untimely_pings(feed), tables.untimely_pings)
 
 

@@ -20,8 +20,8 @@ def land_in_groups(
 ) -> None:
     """Buffer each run's good polls of operating hours, and flush every full group to bronze.
 
-    ``feed`` is an ``Inbox`` stream in order of ``polled_at`` and ``poll_id``. Closing the inbox
-    flushes what remains; polling may go on afterwards.
+    The feed must come in order of ``polled_at`` and ``poll_id``. Its end flushes what remains;
+    polling may go on afterwards.
 
     The buffer is a table, so it survives a stop and never drops a poll. Besides the waiting polls
     it holds, per run, one row without elements that marks the last poll flushed. It advances only

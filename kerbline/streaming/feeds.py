@@ -1,4 +1,8 @@
-"""Live feeds as folders that files arrive in, and the replay of a stored table as such a feed."""
+"""Feeds: streams of rows in the order in which they were received.
+
+A feed has one column more than its rows, ``end_of_feed``. It is true only in a row without content
+that marks the end, which jobs answer by emitting whatever they were still holding back.
+"""
 
 import math
 from collections.abc import Iterator
@@ -10,16 +14,21 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import time_slice
 from kerbline.sources.files import Location
+from kerbline.sources.lake import Bronze
+from kerbline.transit import parsing
+
+
+def landed_pings(bronze: Bronze) -> DataFrame:
+    """The pings as they land in bronze: a feed that never ends."""
+    table = bronze.vehicles
+    # The files of one write have no order among them, so a batch must not be cut short by size.
+    landed = table.location.spark.readStream.schema(table.schema).parquet(table.location.path)
+    return parsing.parse_pings(landed).selectExpr("*", "false AS end_of_feed")
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder of Parquet files that grows as a feed is received.
-
-    The stream has one column more than the feed, ``end_of_feed``. It is null in ordinary rows, and
-    true in the otherwise empty row that ``close`` sends. Jobs answer that row by emitting whatever
-    they were still holding back.
-    """
+    """A feed that arrives as Parquet files in a folder."""
 
     location: Location
     schema: str

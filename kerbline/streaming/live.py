@@ -4,17 +4,18 @@ Pings must arrive in order of ``ingest_ts``. Only *timely* ones count: their own
 not after ``ingest_ts`` and less than 30 minutes before it. A timely ping can therefore never fall
 behind a watermark of 30 minutes, and a wrong clock can never push the watermark ahead.
 
-The functions take an ``Inbox`` stream and return a stream for append mode. Closing the inbox moves
-the watermark to the end of time, which emits all that is open and ends the job for good.
+The functions take a feed (see ``feeds``) and return a stream, for append mode unless they say
+otherwise. The end of the feed moves the watermark to the end of time, which emits all that is open
+and ends the job for good.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import as_instant
 from kerbline.functions.columns import sort_key
 from kerbline.transit import arrivals, speed
-from kerbline.transit.pings import PING_COLUMNS, with_timestamp
+from kerbline.transit.pings import PING_COLUMNS, in_service, with_timestamp
 from kerbline.transit.quality import LATE_MINUTES
 
 _IS_TIMELY = f"timestamp <= ingest_ts AND ingest_ts - timestamp < INTERVAL {LATE_MINUTES} MINUTES"
@@ -27,19 +28,22 @@ def timely(feed: DataFrame) -> DataFrame:
 
 def untimely_pings(feed: DataFrame) -> DataFrame:
     """The in-service rows that the other streams leave out, for a side table."""
-    in_service = with_timestamp(feed.where("trip_id IS NOT NULL"))
-    return in_service.where(f"({_IS_TIMELY}) IS NOT TRUE").drop("timestamp", "end_of_feed")
+    timed = with_timestamp(in_service(feed))
+    return timed.where(f"({_IS_TIMELY}) IS NOT TRUE").drop("timestamp", "end_of_feed")
 
 
 def clean_pings(feed: DataFrame) -> DataFrame:
-    """Each timely ping of a vehicle in service, the first time it is polled."""
-    return _first_copies(feed).selectExpr(*PING_COLUMNS)
+    """Each timely ping of a vehicle in service, in the batch that first holds it. Update mode."""
+    # In a stream, the current time is that of the batch, also when the batch is repeated.
+    stamped = _timely_in_service(feed).withColumn("batch", F.current_timestamp())
+    return _copies(stamped).agg(F.expr("min(batch) = max(batch) AS is_new")).where("is_new")
 
 
 def hourly_speed(feed: DataFrame) -> DataFrame:
     """Each route's speed statistics for an hour, once no timely ping can add to it."""
     hours = (
-        _first_copies(feed)
+        _copies(_timely_in_service(feed))
+        .agg(F.expr("min(timestamp) AS timestamp"))
         .selectExpr("*", "id AS vehicle_id", "hour(timestamp) AS hour", "date(timestamp) date_key")
         .groupBy(F.window("event_time", "1 hour"), *speed.ROUTE_HOUR)
     )
@@ -83,9 +87,14 @@ def silence_alerts(feed: DataFrame, silence_minutes: int = 5) -> DataFrame:
     )
 
 
-def _first_copies(feed: DataFrame) -> DataFrame:
-    pings = timely(feed.where("trip_id IS NOT NULL")).selectExpr(*PING_COLUMNS, "timestamp")
-    return _watermarked(pings, "timestamp", feed).dropDuplicates([*PING_COLUMNS, "event_time"])
+def _timely_in_service(feed: DataFrame) -> DataFrame:
+    pings = timely(in_service(feed)).selectExpr(*PING_COLUMNS, "timestamp")
+    return _watermarked(pings, "timestamp", feed)
+
+
+def _copies(pings: DataFrame) -> GroupedData:
+    """Equal pings, grouped. ``dropDuplicates`` would send every copy through the shuffle."""
+    return pings.groupBy(*PING_COLUMNS, "event_time")
 
 
 def _watermarked(rows: DataFrame, time: str, feed: DataFrame) -> DataFrame:

@@ -43,10 +43,14 @@ class Runner:
         self._start(table.name, writer.option("path", table.location.path))
 
     def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], object],
+        mode: str = "append",
     ) -> None:
         """Hand each batch and its number to ``handle``, which must bear seeing a batch twice."""
-        self._start(name, rows.writeStream.foreachBatch(handle))
+        self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def wait(self) -> None:
         """Wait for the started queries to end. If one fails, stop the others and raise."""

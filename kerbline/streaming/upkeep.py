@@ -26,13 +26,11 @@ def keep_speed_fact(bronze_vehicles: DataFrame, silver: Silver, runner: Runner)
         with scratch_tables(batch.sparkSession) as store:
             unparsed_text = F.expr("IF(is_object, NULL, raw_json)")
             parsed = store(parsing.parse_pings(batch).withColumn("raw_json", unparsed_text))
-            malformed = parsed.where("NOT is_object").selectExpr("*", f"{batch_id}L AS load_id")
+            malformed = parsed.where("NOT is_object")
             side_by_side(
                 batch.sparkSession,
                 speed=lambda: add_unseen_pings(parsed, silver.speed, batch_id),
-                malformed=lambda: silver.malformed_pings.write(
-                    malformed, "overwrite", partitionOverwriteMode="dynamic"
-                ),
+                malformed=lambda: silver.malformed_pings.replace_load(malformed, batch_id),
             )
 
     runner.for_each_batch("speed_fact", bronze_vehicles, merge)

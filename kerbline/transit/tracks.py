@@ -9,7 +9,7 @@ from kerbline.functions.columns import exprs
 from kerbline.operators.sequences import first_per_key, with_previous, with_running_total
 from kerbline.sources.scratch import materialize
 from kerbline.transit.network import first_calls
-from kerbline.transit.pings import fixes
+from kerbline.transit.pings import fixes, in_service
 from kerbline.transit.speed import MAX_KMH
 
 # Decides which of a vehicle's simultaneous reports counts.
@@ -20,8 +20,8 @@ POINT_COLUMNS = ("vehicle_id", "timestamp", "route_id", "trip_id", "latitude", "
 
 def track_points(pings: DataFrame) -> DataFrame:
     """One position per vehicle in service and moment."""
-    in_service = fixes(pings.where("trip_id IS NOT NULL"))
-    return first_per_key(in_service, POINT_KEY, REPORT_ORDER).selectExpr(*POINT_COLUMNS)
+    reports = fixes(in_service(pings))
+    return first_per_key(reports, POINT_KEY, REPORT_ORDER).selectExpr(*POINT_COLUMNS)
 
 
 def with_steps(points: DataFrame, max_kmh: int = MAX_KMH) -> DataFrame:

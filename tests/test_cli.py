@@ -2,13 +2,14 @@
 
 import json
 import uuid
+from pathlib import Path
 
 import pytest
 
 from kerbline import cli
 from kerbline.sources.inputs import SCHEMAS
 from kerbline.streaming.feeds import Inbox
-from tests.building import as_sent, frame, network_feeds, ping
+from tests.building import as_sent, at, frame, network_feeds, ping
 
 
 @pytest.fixture
@@ -23,7 +24,7 @@ def kerbline(spark, capsys, tmp_path):
 
 
 @pytest.fixture
-def responses(tmp_path) -> None:
+def responses(tmp_path) -> Path:
     saved = {f"{feed}/1/20251101T010000": listed for feed, listed in network_feeds().items()}
     saved["vehicles/1/20251103T080010"] = [as_sent(ping("08:00", speed=10))]
     saved["vehicles/1/20251103T084010"] = [as_sent(ping("08:40", speed=15))]
@@ -31,6 +32,7 @@ def responses(tmp_path) -> None:
         file = tmp_path / "responses" / f"{name}.json"
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(json.dumps(elements))
+    return tmp_path / "responses"
 
 
 def test_job_by_job_from_responses_to_lookups(kerbline, responses, monkeypatch):
@@ -56,14 +58,28 @@ def test_job_by_job_from_responses_to_lookups(kerbline, responses, monkeypatch):
     assert kerbline("speed 8 --to 2025-11-03 --database --lake @/nowhere") == [hour]
 
 
-def test_named_stages_and_a_stream(kerbline, responses, spark, lake):
+def test_streams_from_saved_responses_through_bronze_to_arrivals(kerbline, responses, lake):
     for stage in ("network", "silver"):
         kerbline(f"run --name first --stage {stage} --responses @/responses --lake @/lake")
+    kerbline("stream land --responses @/responses --lake @/lake")
+    assert lake.bronze.vehicles.read().isEmpty()
+
+    between_stops = [as_sent(ping("10:00", 250))]
+    (responses / "vehicles/1/20251103T084035.end.json").write_text("end")
+    (responses / "vehicles/2").mkdir()
+    (responses / "vehicles/2/20251103T100010.json").write_text(json.dumps(between_stops))
+    kerbline("stream land --responses @/responses --lake @/lake")
+    kerbline("stream arrivals --lake @/lake")
+    # The ping of 08:00 was flushed 40 minutes later, too late for the live table.
+    assert [row.arrival_timestamp for row in lake.live.arrivals.read().collect()] == [at("08:40")]
+
+
+def test_closing_an_inbox_emits_what_is_open(kerbline, spark, lake):
     inbox = Inbox(lake.root / "inbox", SCHEMAS["vehicle_pings"])
     inbox.deliver(frame(spark, "vehicle_pings", [ping("08:00")]))
     kerbline("close-feed --inbox @/lake/inbox")
-    kerbline("stream arrivals --inbox @/lake/inbox --lake @/lake")
-    assert lake.live.arrivals.read().count() == 1
+    kerbline("stream hourly-speed --inbox @/lake/inbox --lake @/lake")
+    assert lake.live.speed_hourly.read().count() == 1
 
 
 def test_a_query_is_stored_in_the_format_asked_for(kerbline, spark, small_dir, tmp_path):

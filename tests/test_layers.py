@@ -119,11 +119,13 @@ def test_the_calendar_runs_each_slot_once_and_catches_up(spark, lake):
     times = ["03 08:00", "04 00:30", "04 03:00", "05 08:00", "09 08:00", "10 08:00"]
     reports = [ping(f"2025-11-{time}") for time in times]
     rows = [(n, 1, r["ingest_ts"], 200, json.dumps([as_sent(r)])) for n, r in enumerate(reports)]
-    polls = frame(spark, "vehicle_polls", rows), frame(spark, "reference_polls", refresh(1, "01:00"))
+    polls = frame(spark, "vehicle_polls", rows)
+    delayed_network = frame(spark, "reference_polls", refresh(1, "12:00"))
 
     def run_at(time: str) -> dict[str, int]:
-        return operation.run_due_jobs(*polls, lake, date(2025, 11, 3), at(time))
+        return operation.run_due_jobs(polls, delayed_network, lake, date(2025, 11, 3), at(time))
 
+    assert run_at("03:00") == {}
     first = run_at("2025-11-04 02:02")
     assert first == {"network_refresh": 1, "vehicle_polling": 1, "silver": 2, "gold": 1}
     assert run_at("2025-11-04 12:00") == {}

@@ -78,8 +78,8 @@ def test_with_running_total_equals_a_plain_window(series):
 
 
 def test_first_per_key_puts_nulls_last(spark):
-    rows = frame(spark, "k INT, a INT, b INT", [(1, None, 0), (1, 5, None), (1, 5, 9), (2, None, 1)])
-    firsts = sequences.first_per_key(rows, ["k"], ["a", "b"])
+    rows = [(1, None, 0), (1, 5, None), (1, 5, 9), (2, None, 1)]
+    firsts = sequences.first_per_key(frame(spark, "k INT, a INT, b INT", rows), ["k"], ["a", "b"])
     assert sorted(firsts.collect()) == [(1, 5, 9), (2, None, 1)]
 
 
@@ -103,7 +103,9 @@ def test_values_at_ranks_are_those_of_the_sorted_group(spark, bin_width):
 @pytest.mark.parametrize("radius_m", [20, 200])
 def test_join_within_finds_exactly_the_close_pairs(spark, radius_m):
     points, stops = scattered(5, 400), scattered(6, 200)
-    pairs = proximity.join_within(frame(spark, POINTS, points), frame(spark, STOPS, stops), radius_m)
+    pairs = proximity.join_within(
+        frame(spark, POINTS, points), frame(spark, STOPS, stops), radius_m
+    )
     close = [(p[0], s[0]) for p in points for s in stops if metres_between(p[1:], s[1:]) < radius_m]
     assert close
     assert sorted(pairs.select("point", "stop_id").collect()) == close

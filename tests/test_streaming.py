@@ -33,7 +33,7 @@ def test_live_results_survive_finer_cuts_and_restarts(spark, lake, runner, awkwa
         runner.wait()
 
     for name, stored in {
-        "stream_vehicles_clean": lake.live.clean_pings.read(),
+        "stream_vehicles_clean": lake.live.clean_pings.read().drop("load_id"),
         "stream_arrivals": lake.live.arrivals.read(),
         "stream_speed_hourly": lake.live.speed_hourly.read().drop("min_speed", "max_speed"),
         "stream_silent_vehicles": lake.live.silence_alerts.read(),
