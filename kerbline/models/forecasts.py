@@ -1,6 +1,5 @@
 """Forecasts of route speeds and of the time to the next stop, tested on days they never saw."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,20 +9,20 @@ from kerbline.functions import geo
 from kerbline.functions.clock import is_weekend
 from kerbline.functions.columns import exprs
 from kerbline.models.effects import EffectsModel
+from kerbline.models.scores import record_scores
 from kerbline.sources.files import Location
 from kerbline.sources.scratch import materialize, scratch_tables
 from kerbline.transit.network import LEG_END, LEG_START, locatable
 from kerbline.transit.speed import MAX_KMH
 from kerbline.transit.travel import LONGEST_HOP_SECONDS, SEGMENT
 
-log = logging.getLogger(__name__)
-
 
 class SpeedModel:
     """A route-hour's mean speed, from the city's daily rhythm, the route, and its own rhythm."""
 
     def __init__(self, location: Location):
         terms = [["is_weekend", "hour"], ["route_id"], ["route_id", "is_weekend", "hour"]]
+        self.location = location
         self._effects = EffectsModel(location, terms)
 
     def fit(self, route_hours: DataFrame) -> None:
@@ -49,6 +48,7 @@ class HopTimeModel:
 
     def __init__(self, location: Location, stops: DataFrame):
         terms = [["length_class"], ["is_weekend", "hour"], SEGMENT, ["trip_id", "hour"]]
+        self.location = location
         self._effects = EffectsModel(location, terms)
         self._positions = locatable(stops).select("stop_id", *geo.STOP)
 
@@ -89,7 +89,7 @@ def backtest_speed(route_hours: DataFrame, model: SpeedModel, test_from: date) -
             .withColumnRenamed("avg_speed", "actual_speed")
             .withColumn("baseline_speed", F.lit(baseline).cast("double"))
         )
-        return _reported(materialize(model.predict(later)), "speed")
+        return _scored(model.predict(later), model.location, "speed")
 
 
 def backtest_hop_times(hops: DataFrame, model: HopTimeModel, test_from: date) -> DataFrame:
@@ -104,20 +104,18 @@ def backtest_hop_times(hops: DataFrame, model: HopTimeModel, test_from: date) ->
             F.lit(baseline).cast("double").alias("baseline_seconds"),
             "predicted_seconds",
         )
-        return _reported(materialize(predicted), "seconds")
+        return _scored(predicted, model.location, "seconds")
 
 
-def mean_absolute_errors(backtest: DataFrame, quantity: str) -> dict[str, float | None]:
-    """The error of the ``predicted`` and of the ``baseline`` values in a backtest's result."""
-    errors = (
-        f"avg(abs({guess}_{quantity} - actual_{quantity})) AS {guess}"
-        for guess in ("predicted", "baseline")
+def _scored(backtest: DataFrame, model: Location, quantity: str) -> DataFrame:
+    """Store the backtest, and record the mean absolute error of the model and of the baseline."""
+    backtest = materialize(backtest)
+    record_scores(
+        backtest,
+        model,
+        model_error=f"avg(abs(predicted_{quantity} - actual_{quantity}))",
+        baseline_error=f"avg(abs(baseline_{quantity} - actual_{quantity}))",
     )
-    return backtest.selectExpr(*errors).first().asDict()
-
-
-def _reported(backtest: DataFrame, quantity: str) -> DataFrame:
-    log.info("mean absolute error in %s: %s", quantity, mean_absolute_errors(backtest, quantity))
     return backtest
 
 

@@ -1,6 +1,5 @@
 """Telling which of its route's trips a vehicle is on from where it is and which way it moves."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions import geo
 from kerbline.functions.clock import time_slice
 from kerbline.functions.columns import exprs
+from kerbline.models.scores import record_scores
 from kerbline.operators.sequences import first_per_key
 from kerbline.sources.files import Location
 from kerbline.sources.scratch import materialize, scratch_tables
@@ -16,8 +16,6 @@ from kerbline.sources.tables import Table
 from kerbline.transit.pings import fixes
 from kerbline.transit.tracks import POINT_KEY, REPORT_ORDER
 
-log = logging.getLogger(__name__)
-
 # A situation is a map cell and a heading, at these numbers of cells per degree: a street, a
 # district, and the route as a whole. Level 0 is the route without even a heading.
 _CELLS_PER_DEGREE = {3: 512, 2: 128, 1: 0}
@@ -35,8 +33,10 @@ class TripModel:
     """
 
     def __init__(self, location: Location):
+        self.location = location
         self.verdicts = Table(
-            location, "route_id BIGINT, situation BIGINT, likely_trip STRING, certainty DOUBLE"
+            location / "verdicts",
+            "route_id BIGINT, situation BIGINT, likely_trip STRING, certainty DOUBLE",
         )
 
     def fit(self, points: DataFrame) -> None:
@@ -90,14 +90,11 @@ def backtest(points: DataFrame, model: TripModel, test_from: date) -> DataFrame:
         predicted = materialize(
             model.predict(later.withColumnRenamed("trip_id", "actual_trip_id")).drop(*geo.VEHICLE)
         )
-    log.info("share of trips recognised: %s", accuracy(predicted))
+    accuracy = "avg(int(predicted_trip_id <=> actual_trip_id))"
+    record_scores(predicted, model.location, accuracy=accuracy)
     return predicted
 
 
-def accuracy(predicted: DataFrame) -> float | None:
-    return predicted.selectExpr("avg(int(predicted_trip_id <=> actual_trip_id))").first()[0]
-
-
 def suggest_missing_trips(pings: DataFrame, model: TripModel) -> DataFrame:
     """Learn from the positions that name a trip, and suggest one for those with only a route."""
     with scratch_tables(pings.sparkSession) as store:

@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         while not graphs[-1].isEmpty():
             graphs.append(store(_contracted(graphs[-1], _leaders(graphs[-1], len(graphs)))))
 
-        components = graphs.pop().selectExpr("node", "node AS component").limit(0)
+        components = graphs.pop().selectExpr("node", "node AS component").where("false")
         while graphs:
             seed = len(graphs)
             components = (

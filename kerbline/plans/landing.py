@@ -30,29 +30,34 @@ def refresh_network(polls: DataFrame, bronze: Bronze) -> Counts:
     """Replace the four network tables by the latest refresh in which all four feeds answered.
 
     Each complete refresh replaces everything, so only the last needs writing. The previous edition
-    stays readable until the new one is whole.
+    stays readable until the new one is whole. The counts are those of the tables afterwards.
     """
     with scratch_tables(polls.sparkSession) as store:
         checked = store(responses.with_elements(polls))
-        # One row per monthly refresh.
-        outcomes = responses.refresh_outcomes(checked).collect()
-        skipped = sorted(outcome for outcome in outcomes if outcome.missing_feeds)
-        for refresh_id, feeds in skipped:
-            log.warning("refresh %s skipped: no good answer from %s", refresh_id, ", ".join(feeds))
-        latest = max((o.refresh_id for o in outcomes if not o.missing_feeds), default=None)
-
-        def replace_edition() -> int:
-            if latest is None:
-                return 0
-            answers = responses.latest_answers(checked.where(F.col("refresh_id") == latest))
-            return bronze.network.publish(responses.one_row_per_element(answers), version=latest)
-
+        complete, skipped = _sorted_out(checked)
         rejected = checked.where("reason IS NOT NULL")
-        counts = side_by_side(
+        done = side_by_side(
             polls.sparkSession,
-            bronze_network=replace_edition,
-            rejected_network_polls=lambda: bronze.rejected_network_polls.append_missing(
-                rejected, ["poll_id"]
-            ),
+            tables=lambda: _replace_network(checked, complete, bronze),
+            rejected=lambda: bronze.rejected_network_polls.append_missing(rejected, ["poll_id"]),
         )
-    return report("refresh network", {**counts, "skipped_refreshes": len(skipped)})
+    others = {"rejected_network_polls": done["rejected"], "skipped_refreshes": len(skipped)}
+    return report("refresh network", done["tables"] | others)
+
+
+def _sorted_out(checked: DataFrame) -> tuple[list[int], list[int]]:
+    """The ids of the complete refreshes and of the others, which are logged. One comes a month."""
+    complete, skipped = [], []
+    for refresh_id, missing in sorted(responses.refresh_outcomes(checked).collect()):
+        (skipped if missing else complete).append(refresh_id)
+        if missing:
+            log.warning("refresh %s skipped: nothing good from %s", refresh_id, ", ".join(missing))
+    return complete, skipped
+
+
+def _replace_network(checked: DataFrame, complete: list[int], bronze: Bronze) -> Counts:
+    if complete:
+        answers = responses.latest_answers(checked.where(F.col("refresh_id") == complete[-1]))
+        bronze.network.publish(responses.one_row_per_element(answers), version=complete[-1])
+    stored = dict(bronze.network.read().groupBy("feed").count().collect())
+    return {f"bronze_{feed}": stored.get(feed, 0) for feed in responses.NETWORK_FEEDS}

@@ -18,6 +18,7 @@ from kerbline.plans.landing import land_vehicles, refresh_network
 from kerbline.plans.silver import bronze_to_silver
 from kerbline.sources.database import Database
 from kerbline.sources.lake import Lake
+from kerbline.transit.responses import NETWORK_FEEDS
 
 _SERVICE_DAY = timedelta(hours=24 + SERVICE_END_HOUR - SERVICE_START_HOUR)
 _NETWORK_FETCH = timedelta(hours=1)
@@ -60,7 +61,8 @@ def run_due_jobs(
 
     def network_refresh(_first: datetime, _last: datetime) -> int:
         answered = network_polls.where(f"polled_at <= TIMESTAMP_NTZ '{now}'")
-        return refresh_network(answered, lake.bronze)["bronze_network"]
+        counts = refresh_network(answered, lake.bronze)
+        return sum(counts[f"bronze_{feed}"] for feed in NETWORK_FEEDS)
 
     def vehicle_polling(first: datetime, last: datetime) -> int:
         polls = vehicle_polls.where(in_operating_hours("polled_at")).where(

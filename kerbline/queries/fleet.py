@@ -39,6 +39,12 @@ def nearest_trip_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.nearest_trip_stop(data.track_points(), data.trip_stops())
 
 
+def missed_stop_passings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated times at which vehicles drove past a stop between two reports."""
+    data = Dataset(spark, data_dir)
+    return places.missed_passings(data.track_points(), data.trip_stops())
+
+
 def off_duty_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position of a vehicle without a trip, with the nearest stop within 500 m."""
     data = Dataset(spark, data_dir)

@@ -104,7 +104,8 @@ def _deliveries(
     deliveries = max(2, math.ceil(stored_bytes(rows) / (cores * bytes_per_core)))
 
     inbox = Inbox(lake.root / "inbox", SCHEMAS[table])
-    runner = Runner(lake.checkpoints, small_batches=bytes_per_core <= _STATEFUL_BYTES_PER_CORE)
+    # Deliveries of bounded size let the state stay on the heap, which is faster than on disk.
+    runner = Runner(lake.checkpoints, settings={"spark.sql.shuffle.partitions": str(cores)})
     for _ in inbox.replay(rows, _RECEIVED_AT[table], deliveries):
         yield inbox.stream(), runner
         runner.wait()

@@ -121,7 +121,7 @@ class Table:
 
     def _empty(self) -> DataFrame:
         row = F.lit(None).cast(StructType.fromDDL(self.schema)).alias("row")
-        return self.location.spark.range(0).select(row).select("row.*").limit(0)
+        return self.location.spark.range(0).select(row).select("row.*").where("false")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows; Spark splits a large partition over several tasks."""

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kerbline.sources.files import Location
 from kerbline.sources.tables import Table
 
-# Sessions are merged before the shuffle, so that one busy vehicle does not flood a task.
-_SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-_DISK_STATE_SETTINGS = {
+# Session windows are merged before the shuffle, so that one busy vehicle does not flood a task.
+_EARLY_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# State grows with the batch, and a backlog can make a batch of any size.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,14 +28,12 @@ class Runner:
     With an ``interval`` such as "10 minutes" they run until stopped. Without one they work off what
     has arrived and end; started again, they continue from there.
 
-    State grows with the batch, and a backlog can make a batch of any size, so state is kept in
-    RocksDB. A caller that feeds ``small_batches`` gets Spark's faster store on the heap. Settings
-    made in the session take precedence either way.
+    The queries run with ``settings``, except where the session has made its own.
     """
 
     checkpoints: Location
     interval: str | None = None
-    small_batches: bool = False
+    settings: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
     def append(self, rows: DataFrame, table: Table) -> None:
@@ -66,9 +65,8 @@ class Runner:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = _SESSION_SETTINGS | ({} if self.small_batches else _DISK_STATE_SETTINGS)
         # A query copies the session's settings as it starts.
-        with _defaults(self.checkpoints.spark, settings):
+        with _defaults(self.checkpoints.spark, {**_EARLY_MERGE, **self.settings}):
             checkpoint = (self.checkpoints / name).path
             self.queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
 

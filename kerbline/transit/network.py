@@ -77,6 +77,7 @@ def extend_stop_history(history: DataFrame, editions: DataFrame, listed: DataFra
     """
     # Edition 0 stands for the stored history, which lists the versions that are still current.
     stored_edition = history.sparkSession.range(1).select(F.expr("bigint(NULL) AS refresh_id"))
+    # This window takes all editions into one task, which is a dozen rows for each year.
     in_order = Window.orderBy("refresh_id")
     timeline = editions.unionByName(stored_edition, allowMissingColumns=True).withColumns(
         {

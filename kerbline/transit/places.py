@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import geo
+from kerbline.functions.clock import seconds_between
 from kerbline.functions.columns import exprs
 from kerbline.operators.graphs import connected_components
 from kerbline.operators.joins import broadcast_if_small
 from kerbline.operators.proximity import join_within, proximity_graph, with_nearest
-from kerbline.operators.sequences import first_per_key
+from kerbline.operators.sequences import first_per_key, with_previous
 from kerbline.sources.scratch import materialize
+from kerbline.transit.arrivals import RADIUS_M
 from kerbline.transit.network import LEG_END, LEG_START, locatable
 from kerbline.transit.pings import fixes
 from kerbline.transit.tracks import POINT_KEY
@@ -49,6 +51,43 @@ def off_duty_locations(pings: DataFrame, stops: DataFrame, radius_m: float = 500
     )
 
 
+def missed_passings(
+    points: DataFrame,
+    trip_stops: DataFrame,
+    radius_m: float = RADIUS_M,
+    longest_step_m: float = 500,
+    longest_step_seconds: int = 120,
+) -> DataFrame:
+    """When vehicles passed a stop of their trip between two reports that were both too far from it.
+
+    At 30 km/h, reports lie 200 m apart, so a vehicle that does not halt is seldom detected. A short
+    step between two track points of one trip is taken to be straight and driven at even speed.
+    """
+    start = geo.Position("previous.latitude", "previous.longitude")
+    steps = (
+        with_previous(points, ["vehicle_id"], "timestamp", ["timestamp", "trip_id", *geo.VEHICLE])
+        .where("previous.trip_id = trip_id")
+        .where(f"timestamp - previous.timestamp <= INTERVAL {longest_step_seconds} SECONDS")
+        .where(geo.distance_m(start, geo.VEHICLE) <= longest_step_m)
+    )
+    nearer_end_m = F.least(geo.distance_m(start, geo.STOP), geo.distance_m(geo.VEHICLE, geo.STOP))
+    return (
+        join_within(steps, trip_stops, longest_step_m + radius_m, on=["trip_id"])
+        .withColumn("offset_m", geo.segment_offset_m(geo.STOP, start, geo.VEHICLE))
+        .where((F.col("offset_m") < radius_m) & (nearer_end_m >= radius_m))
+        .withColumn("share", geo.segment_fraction(geo.STOP, start, geo.VEHICLE))
+        .withColumn("seconds", seconds_between("previous.timestamp", "timestamp"))
+        .selectExpr(
+            "vehicle_id",
+            "route_id",
+            "trip_id",
+            "stop_id",
+            "previous.timestamp + floor(share * seconds) * INTERVAL 1 SECOND AS passed_at",
+            "offset_m",
+        )
+    )
+
+
 def leg_offset_m() -> Column:
     return geo.segment_offset_m(geo.VEHICLE, LEG_START, LEG_END)
 

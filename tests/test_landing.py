@@ -65,7 +65,7 @@ def test_only_a_complete_refresh_replaces_the_network(spark, lake):
         stops = lake.bronze.network.read().where("feed = 'stops'")
         return stops.groupBy("refresh_id").count().collect()
 
-    apply(refresh(1, "2025-09-01 01:00"))
+    assert apply(refresh(1, "2025-09-01 01:00"))["bronze_stop_times"] == 7
     assert apply(refresh(2, "2025-10-01 01:00", stops=STOPS[:2])[:3])["skipped_refreshes"] == 1
     assert stored_stops() == [(1, 3)]
 

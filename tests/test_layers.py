@@ -22,7 +22,7 @@ EARLY_LOAD = [
     ping("2025-11-05 09:00", 1000),
 ]
 # A repeat, a ping that bridges two visits over midnight, and one that precedes a stored arrival.
-LATE_LOAD = [ping("2025-11-01 10:00", 500), ping("2025-11-02 23:59"), ping("2025-11-04 07:00", 1000)]
+LATE_LOAD = [EARLY_LOAD[0], ping("2025-11-02 23:59"), ping("2025-11-04 07:00", 1000)]
 
 
 def test_nightly_runs_add_up_and_can_be_repeated(spark, lake):

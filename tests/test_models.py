@@ -6,13 +6,17 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import METRES_PER_DEGREE
+from kerbline.functions.geo import METRES_PER_DEGREE, VEHICLE
 from kerbline.models import forecasts, regimes, shapes, slots, trip_recognition
+from kerbline.models.scores import scores_of
 from kerbline.queries import learning
+from kerbline.queries.dataset import Dataset
 from kerbline.queries.learning import TEST_FROM
-from kerbline.transit import tracks
+from kerbline.sources.scratch import materialize
+from kerbline.transit import network, places, timetable, tracks
 from tests.building import LONGITUDE, STOP_TIMES, STOPS, at, frame, latitude_at, ping
 from tests.comparing import assert_same_rows, expected_rows
 
@@ -29,10 +33,16 @@ def journey(start: str, trip_id: str | None, metres: range) -> list[dict]:
     return [ping(str(time), north, trip_id=trip_id) for time, north in zip(times, metres)]
 
 
+def error_against_baseline(backtest: DataFrame, quantity: str) -> float:
+    model, baseline = (
+        f"avg(abs({guess}_{quantity} - actual_{quantity}))" for guess in ("predicted", "baseline")
+    )
+    return backtest.selectExpr(f"{model} / {baseline}").first()[0]
+
+
 def test_speed_forecast_beats_the_mean_on_later_days(spark, large_dir):
     forecast = learning.speed_forecast(spark, large_dir)
-    errors = forecasts.mean_absolute_errors(forecast, "speed")
-    assert errors["predicted"] < 0.8 * errors["baseline"]
+    assert error_against_baseline(forecast, "speed") < 0.8
     later = f"""SELECT route_id, date_key, hour, avg_speed AS actual_speed,
         (SELECT avg(avg_speed) FROM result WHERE date_key < '{TEST_FROM}') AS baseline_speed
         FROM result WHERE date_key >= '{TEST_FROM}'"""
@@ -56,8 +66,7 @@ def test_speed_forecast_ignores_later_speeds_and_covers_unseen_routes(spark, lak
 
 def test_next_stop_times_beat_the_mean_on_later_days(spark, medium_dir):
     predicted = learning.next_stop_time_prediction(spark, medium_dir)
-    errors = forecasts.mean_absolute_errors(predicted, "seconds")
-    assert errors["predicted"] < 0.9 * errors["baseline"]
+    assert error_against_baseline(predicted, "seconds") < 0.9
     later = f"""SELECT vehicle_id, from_stop_id, to_stop_id, started_at,
         micros / 1e6 AS actual_seconds, (SELECT avg(micros) / 1e6 FROM result
             WHERE started_at + to_microseconds(micros) < '{TEST_FROM}') AS baseline_seconds
@@ -75,6 +84,8 @@ def test_a_hop_that_ends_on_a_test_day_trains_nothing(spark, lake):
     model = forecasts.HopTimeModel(lake.root, frame(spark, "stops", STOPS))
     predicted = forecasts.backtest_hop_times(hops, model, TEST_FROM).collect()
     assert [row[-2:] for row in predicted] == [pytest.approx((60, 60))] * 2
+    recorded = {"rows": 2, "model_error": 447.5, "baseline_error": 447.5}
+    assert scores_of(model.location) == pytest.approx(recorded)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
@@ -113,7 +124,7 @@ def test_regimes_of_degenerate_points(spark, lake, points, expected):
 
 def test_trips_are_recognised_on_later_days(spark, large_dir):
     predicted = learning.trip_classifier(spark, large_dir)
-    assert trip_recognition.accuracy(predicted.where("predicted_trip_id IS NOT NULL")) > 0.9
+    assert predicted.selectExpr("avg(int(predicted_trip_id = actual_trip_id))").first()[0] > 0.9
 
 
 def test_a_recognised_trip_is_one_that_the_route_ran_in_training(spark, awkward_dir):
@@ -163,6 +174,38 @@ def test_the_shape_follows_a_bend_that_the_stops_do_not_show(spark):
     assert vertices[-1].distance_m == pytest.approx(1076, rel=0.02)
 
 
+def test_later_tracks_keep_closer_to_the_shapes_than_to_straight_lines(spark, large_dir):
+    data = Dataset(spark, large_dir)
+    points, is_later = materialize(data.track_points()), F.to_date("timestamp") >= TEST_FROM
+    shape = shapes.infer_shapes(points.where(~is_later), data["stop_times"], data["stops"])
+    onward = Window.partitionBy("trip_id").orderBy("point_no")
+    ends = [F.coalesce(F.lead(axis).over(onward), axis) for axis in VEHICLE]
+    learnt = shape.select("trip_id", *VEHICLE, *ends)
+
+    def strays_from(legs: DataFrame) -> int:
+        return places.off_route(points.where(is_later), materialize(legs), corridor_m=20).count()
+
+    straight = strays_from(network.legs(data["stop_times"], data["stops"]))
+    assert strays_from(learnt.toDF("trip_id", *network.LEG_START, *network.LEG_END)) < straight / 2
+
+
+def test_later_days_keep_to_the_slots_better_than_to_the_counted_timetable(spark, large_dir):
+    data, day_start = Dataset(spark, large_dir), timetable.SERVICE_DAY_START_HOUR
+    arrivals, is_later = materialize(data.arrivals()), F.col("date_key") >= TEST_FROM
+    later = timetable.arrivals_per_minute(arrivals.where(is_later), day_start)
+
+    def share_kept(entries: DataFrame, time: str) -> float:
+        """How often a vehicle came within three minutes of a listed time."""
+        error = F.expr(f"min(abs(minute - 60 * int(left({time}, 2)) - int(right({time}, 2))))")
+        listed = entries.join(later, list(timetable.TIMETABLE))
+        errors = listed.groupBy(*timetable.TIMETABLE, "day", time).agg(error.alias("error"))
+        return errors.selectExpr("avg(int(error <= 3))").first()[0]
+
+    counted = timetable.infer(arrivals.where(~is_later), data["stops"], day_start)
+    learnt = slots.learn_slots(arrivals.where(~is_later))
+    assert share_kept(learnt, "slot_time") > share_kept(counted, "avg_arrival_time") + 0.1
+
+
 def test_missed_and_extra_arrivals_do_not_shift_later_slots(spark):
     chance, rows = random.Random(13), []
     planned = [*range(8 * 60, 12 * 60, 30), 24 * 60 + 20]

@@ -5,12 +5,13 @@ from datetime import date
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.queries.catalogue import QUERIES
 from kerbline.sources import scratch
 from kerbline.sources.files import Location
-from kerbline.transit import parsing, serving, speed
-from tests.building import at, frame, ping
+from kerbline.transit import arrivals, parsing, serving, speed, tracks
+from tests.building import at, frame, ping, trip_stops
 from tests.comparing import plan_of
 
 SINGLE_PLAN_QUERIES = [
@@ -45,6 +46,22 @@ def test_a_small_network_is_sent_to_the_pings(spark, small_dir, name):
     assert re.search(r"PushedFilters: .*IsNotNull\(trip_id\)", plan)
 
 
+def test_one_vehicle_with_all_the_pings_is_spread_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Parked at the first stop for ten days. A third of the rows are copies of one ping.
+    time = "TIMESTAMP_NTZ '2025-11-03' + IF(id % 3 = 0, 0, id) * INTERVAL 10 SECONDS"
+    pings = session.range(86_400).selectExpr(
+        *("1L AS id", "8L AS route_id", "'A' AS trip_id", "47D AS latitude", "28.8D AS longitude"),
+        *("0 AS speed", f"string({time}) AS ping_time"),
+    )
+
+    steps = tracks.with_steps(tracks.track_points(pings))
+    sizes = [row["count"] for row in steps.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 5
+    assert arrivals.contacts(arrivals.sightings(pings, trip_stops(session))).count() < 600
+
+
 def test_a_filter_on_parsed_fields_does_not_parse_again(spark, small_dir):
     parsed = QUERIES["bronze_parse_full"](spark, small_dir)
     filtered = parsed.where("trip_id IS NOT NULL AND speed > 0")

@@ -11,6 +11,12 @@ from kerbline.queries.catalogue import QUERIES
 from tests.comparing import differences, expected_rows
 
 STATED = sorted(QUERIES.keys() & sql.names())
+# No result may depend on the session's time zone, on ANSI mode, or on a table being broadcast.
+SETTINGS = {
+    "awkward_dir": {"spark.sql.session.timeZone": "America/St_Johns"},
+    "small_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ansi.enabled": "false"},
+    "empty_dir": {},
+}
 # These store elements as they were sent, while DuckDB prints them in its own way.
 LANDING_JSON = ("land_vehicle_polls", "refresh_reference_feeds")
 
@@ -24,17 +30,17 @@ def with_json_respelt(table: pa.Table) -> pa.Table:
 def results(request, spark):
     """The selected tests' results as futures. Small queries mostly wait, so several run at once."""
 
-    def run(name: str, data_dir: str):
+    def run(name: str, data_dir: str, settings: dict[str, str]):
         session = spark.newSession()
-        # No result may depend on the session's zone, so this one has an odd offset and summer time.
-        session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+        for key, value in settings.items():
+            session.conf.set(key, value)
         return QUERIES[name](session, data_dir).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["tables"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["tables"])
+            run, case["name"], request.getfixturevalue(case["tables"]), SETTINGS[case["tables"]]
         )
         for case in cases
     }

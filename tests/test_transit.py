@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from kerbline.transit import arrivals, pings, service, serving, speed, timetable
+from kerbline.transit import arrivals, pings, places, service, serving, speed, timetable, tracks
 from tests.building import STOPS, at, frame, ping, trip_stops
 
 
@@ -54,6 +54,14 @@ def test_a_ring_trip_arrives_once_under_its_first_sequence(spark):
     assert found.select("stop_id", "stop_sequence").collect() == [(1, 2)]
 
 
+def test_a_stop_passed_between_two_reports_gets_an_estimated_time(spark):
+    # The vehicle halts at the first stop, drives past the second, and is silent around the third.
+    rows = [ping("08:00"), ping("08:01", 399), ping("08:02", 699), ping("08:10", 1100)]
+    points = tracks.track_points(frame(spark, "vehicle_pings", rows))
+    passings = places.missed_passings(points, trip_stops(spark))
+    assert passings.select("stop_id", "passed_at").collect() == [(2, at("08:01:20"))]
+
+
 def test_only_changes_of_position_are_kept(spark):
     rows = [ping("08:59"), ping("09:00"), ping("09:01", 50), ping("12:00"), ping("15:00")]
     kept = pings.position_changes(frame(spark, "vehicle_pings", rows)).collect()
