@@ -10,7 +10,9 @@ from kerbline.sources.scratch import materialize
 from kerbline.transit import network
 from kerbline.transit.network import LEG_END, LEG_START
 from kerbline.transit.places import join_legs_within, leg_offset_m
-from kerbline.transit.tracks import POINT_KEY
+
+# Spots lie about 3 m apart, which is finer than a GPS fix.
+_SPOTS_PER_DEGREE = 2**15
 
 
 def infer_shapes(
@@ -29,36 +31,20 @@ def infer_shapes(
     ignores bad fixes and occasional detours; ``support`` counts them. Points outside the corridor
     belong to no leg. A vertex with a ``stop_id`` is the stop itself.
     """
-    approached = join_within(points, network.trip_stops(stop_times, stops), corridor_m, ["trip_id"])
+    spots = materialize(_spots(points))
     call = ["trip_id", "stop_id"]
+    approached = join_within(spots, network.trip_stops(stop_times, stops), corridor_m, ["trip_id"])
     confirmed = stop_times.join(approached.select(call).distinct(), call, "left_semi")
-    legs = materialize(
-        network.legs(confirmed, stops).withColumn(
-            "steps", F.ceil(geo.distance_m(LEG_START, LEG_END) / spacing_m)
-        )
-    )
+    legs = materialize(network.legs(confirmed, stops))
 
-    fraction = geo.segment_fraction(geo.VEHICLE, LEG_START, LEG_END)
-    step = F.when((fraction > 0) & (fraction < 1), F.floor(fraction * F.col("steps")))
-    match = F.struct(leg_offset_m(), "leg", step.alias("step"), "trip_id", *geo.VEHICLE)
-    medians = (f"percentile_approx(match.{axis}, 0.5, 100) AS {axis}" for axis in geo.VEHICLE)
-    between_stops = (
-        join_legs_within(points, legs, corridor_m)
-        .groupBy(*POINT_KEY)
-        .agg(F.min(match).alias("match"))
-        .where("match.step IS NOT NULL")
-        .groupBy("match.trip_id", "match.leg", "match.step")
-        .agg(*exprs(*medians, "count(*) AS support"))
-        .where(f"support >= {min_support}")
-    )
     at_stops = legs.selectExpr(
         "trip_id", "leg", "-1L AS step", "from_lat AS latitude", "from_lon AS longitude", "stop_id"
     )
-
+    between = _step_medians(spots, legs, corridor_m, spacing_m).where(f"support >= {min_support}")
     along_shape = Window.partitionBy("trip_id").orderBy("leg", "step")
     from_previous = geo.distance_m(geo.Position("prior.latitude", "prior.longitude"), geo.VEHICLE)
     return (
-        at_stops.unionByName(between_stops, allowMissingColumns=True)
+        at_stops.unionByName(between, allowMissingColumns=True)
         .withColumn("prior", F.expr("lag(struct(latitude, longitude))").over(along_shape))
         .select(
             "trip_id",
@@ -69,3 +55,29 @@ def infer_shapes(
             "support",
         )
     )
+
+
+def _spots(points: DataFrame) -> DataFrame:
+    """Each trip's points counted on a fine grid, so that the rest grows with the streets only."""
+    rounded = (
+        f"rint({axis} * {_SPOTS_PER_DEGREE}) / {_SPOTS_PER_DEGREE} AS {axis}"
+        for axis in geo.VEHICLE
+    )
+    return points.groupBy("trip_id", *exprs(*rounded)).agg(F.expr("count(*) AS points"))
+
+
+def _step_medians(
+    spots: DataFrame, legs: DataFrame, corridor_m: float, spacing_m: float
+) -> DataFrame:
+    fraction = geo.segment_fraction(geo.VEHICLE, LEG_START, LEG_END)
+    steps = F.ceil(geo.distance_m(LEG_START, LEG_END) / spacing_m)
+    step = F.when((fraction > 0) & (fraction < 1), F.floor(fraction * steps))
+    medians = (f"percentile({axis}, 0.5, points) AS {axis}" for axis in geo.VEHICLE)
+    return (
+        join_legs_within(spots, legs, corridor_m)
+        .groupBy(*spots.columns)
+        .agg(F.min(F.struct(leg_offset_m(), "leg", step.alias("step"))).alias("nearest"))
+        .where("nearest.step IS NOT NULL")
+        .groupBy("trip_id", "nearest.leg", "nearest.step")
+        .agg(*exprs(*medians, "sum(points) AS support"))
+    )

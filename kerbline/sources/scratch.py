@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.sources.files import Location
 
+# Dictionaries take a third of the time of a write, and hide a table's size from the planner.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused path that every executor can reach."""
@@ -46,5 +49,5 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
 
 def _store(rows: DataFrame, location: Location) -> DataFrame:
-    rows.write.parquet(location.path)
+    rows.write.options(**SHORT_LIVED).parquet(location.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(location.path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import time_slice
 from kerbline.sources.files import Location
 from kerbline.sources.lake import Bronze
+from kerbline.sources.scratch import SHORT_LIVED
 from kerbline.transit import parsing
 
 
@@ -51,21 +52,30 @@ class Inbox:
         Yields after each delivery, for the caller to let its job catch up. The table is cut into at
         least two spans of time with about equally many rows, without a shuffle.
         """
-        timed = rows.withColumn("second", time_slice(time, seconds=1))
-        shares = [number / deliveries for number in range(1, deliveries)]
-        cuts = timed.agg(F.percentile_approx("second", shares, 10 * deliveries)).first()[0] or [0]
-        splits = [-math.inf, *sorted(set(cuts)), math.inf]
-        numbered = Bucketizer(splits=splits, inputCol="second", outputCol="span").transform(timed)
-
         # Streams do not look into folders whose name starts with an underscore.
         waiting = self.location / "_waiting"
-        writer = numbered.selectExpr(*rows.columns, "int(span) + 1 AS delivery").write
-        writer.partitionBy("delivery").parquet(waiting.path)
-        last = len(splits) - 1
+        last = _write_in_spans(rows, time, deliveries, waiting)
         for number in range(1, last + 1):
-            files = waiting / f"delivery={number}"
+            files = waiting / f"span={number}"
             if files.exists():
                 files.move_to(self.location / f"delivery-{number}")
             if number == last:
                 self.close()
             yield number
+
+
+def _write_in_spans(rows: DataFrame, time: str, spans: int, folder: Location) -> int:
+    """Store the rows by their ``span`` of time, from 1. Equal times can make for fewer spans."""
+    timed = rows.withColumn("second", time_slice(time, seconds=1))
+    shares = [number / spans for number in range(1, spans)]
+    size, cuts = timed.agg(F.count("*"), F.percentile_approx("second", shares, 10 * spans)).first()
+    splits = [-math.inf, *sorted(set(cuts or [0])), math.inf]
+    numbered = Bucketizer(splits=splits, inputCol="second", outputCol="index").transform(timed)
+
+    # In a table stored by time, a single task may write a whole span. Small row groups, and small
+    # files for a small table, let every core take part in reading it.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    pieces = {"parquet.block.size": 1024 * 1024, "maxRecordsPerFile": max(size // (2 * cores), 500)}
+    writer = numbered.selectExpr(*rows.columns, "int(index) + 1 AS span").write
+    writer.options(**pieces, **SHORT_LIVED).partitionBy("span").parquet(folder.path)
+    return len(splits) - 1
