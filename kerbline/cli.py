@@ -19,16 +19,20 @@ _RESPONSES = {"metavar": "DIR", "help": "folder of responses saved as files"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print its result as JSON."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
-    result = args.handler(build_session(), args)
+    result = args.handler(build_session(dict(args.conf)), args)
     if result is not None:
         print(json.dumps(result, default=_as_json, ensure_ascii=False))
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="kerbline", description="Public-transport analytics on Spark.")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="for Spark"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     lake, polls = _lake_options(), _poll_options()
 
@@ -112,5 +116,10 @@ def _route_options() -> ArgumentParser:
     return options
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _as_json(value: Decimal | date) -> float | str:
     return float(value) if isinstance(value, Decimal) else value.isoformat()

@@ -50,6 +50,7 @@ def time_slice(time: str, seconds: int = HOUR_SECONDS) -> Column:
 
 
 def in_operating_hours(time: str) -> Column:
+    """Whether the time lies from 06:00 up to, but not at, 01:00."""
     return F.expr(f"hour({time}) >= {SERVICE_START_HOUR} OR hour({time}) < {SERVICE_END_HOUR}")
 
 
@@ -59,6 +60,7 @@ def is_weekend(date: str) -> Column:
 
 
 def minute_of_day(time: str) -> Column:
+    """Whole minutes since midnight, seconds dropped."""
     return F.expr(f"hour({time}) * 60 + minute({time})")
 
 

@@ -26,7 +26,7 @@ class EffectsModel:
 
     def fit(self, rows: DataFrame) -> None:
         """Learn from the rows, which are read once per term, and store the model."""
-        self._overall().overwrite(rows.agg(F.expr("avg(label) AS mean")))
+        self._overall().overwrite(rows.agg(F.avg("label").alias("mean")))
         estimated = self._start(rows)
         for term in self.terms:
             effect = F.expr(f"sum(label - estimate) / (count(*) + {self.prior_rows}D) AS effect")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import geo
 from kerbline.functions.clock import is_weekend
-from kerbline.functions.columns import exprs
 from kerbline.models.effects import EffectsModel
 from kerbline.models.scores import record_scores
 from kerbline.sources.files import Location
@@ -100,7 +99,10 @@ def backtest_hop_times(hops: DataFrame, model: HopTimeModel, test_from: date) ->
         model.fit(training)
         baseline = training.agg(F.expr("avg(micros) / 1e6")).first()[0]
         predicted = model.predict(hops.where(F.to_date("started_at") >= test_from)).select(
-            *exprs("vehicle_id", *SEGMENT, "started_at", "micros / 1e6 AS actual_seconds"),
+            "vehicle_id",
+            *SEGMENT,
+            "started_at",
+            F.expr("micros / 1e6 AS actual_seconds"),
             F.lit(baseline).cast("double").alias("baseline_seconds"),
             "predicted_seconds",
         )

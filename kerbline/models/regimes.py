@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import exprs
 from kerbline.sources.files import Location
 from kerbline.sources.tables import Table
 
@@ -83,13 +82,11 @@ def _clusters(rows: DataFrame, assignment: Column, before: Column, distance: Col
         rows.withColumns({"cluster": assignment, "before": before, "distance": distance})
         .groupBy("cluster")
         .agg(
-            *exprs(
-                "struct(avg(avg_speed), avg(standstill_share)) AS mean",
-                "count(*) AS size",
-                "count_if(cluster <> before) AS moved",
-                f"min(struct({point})) <> max(struct({point})) AS is_divisible",
-                f"max(struct(distance, {point})) AS farthest",
-            )
+            F.expr("struct(avg(avg_speed), avg(standstill_share)) AS mean"),
+            F.count("*").alias("size"),
+            F.expr("count_if(cluster <> before) AS moved"),
+            F.expr(f"min(struct({point})) <> max(struct({point})) AS is_divisible"),
+            F.expr(f"max(struct(distance, {point})) AS farthest"),
         )
         .selectExpr("mean", "* EXCEPT (mean)")
     )

@@ -18,4 +18,5 @@ def record_scores(backtest: DataFrame, model: Location, **measures: str) -> None
 
 
 def scores_of(model: Location) -> dict[str, float | None]:
+    """The scores recorded for a stored model, and the ``rows`` that they rest on."""
     return model.spark.read.parquet((model / "scores").path).first().asDict()

@@ -63,7 +63,7 @@ def _spots(points: DataFrame) -> DataFrame:
         f"rint({axis} * {_SPOTS_PER_DEGREE}) / {_SPOTS_PER_DEGREE} AS {axis}"
         for axis in geo.VEHICLE
     )
-    return points.groupBy("trip_id", *exprs(*rounded)).agg(F.expr("count(*) AS points"))
+    return points.groupBy("trip_id", *exprs(*rounded)).agg(F.count("*").alias("points"))
 
 
 def _step_medians(
@@ -79,5 +79,5 @@ def _step_medians(
         .agg(F.min(F.struct(leg_offset_m(), "leg", step.alias("step"))).alias("nearest"))
         .where("nearest.step IS NOT NULL")
         .groupBy("trip_id", "nearest.leg", "nearest.step")
-        .agg(*exprs(*medians, "sum(points) AS support"))
+        .agg(*exprs(*medians), F.sum("points").alias("support"))
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import geo
 from kerbline.functions.clock import time_slice
-from kerbline.functions.columns import exprs
 from kerbline.models.scores import record_scores
 from kerbline.operators.sequences import first_per_key
 from kerbline.sources.files import Location
@@ -137,6 +136,6 @@ def _with_situations(points: DataFrame) -> DataFrame:
                 "east": change_in("longitude") * F.expr("cos(radians(latitude))"),
             }
         )
-        .select("*", *exprs(heading))
+        .selectExpr("*", heading)
         .selectExpr("*", f"array({', '.join(situations)}, 0L) AS situations")
     )

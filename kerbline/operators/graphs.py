@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import exprs
 from kerbline.sources.scratch import materialize, scratch_tables
 
 
@@ -79,7 +78,7 @@ def cheapest_paths(lines: DataFrame, source: int) -> DataFrame:
                 .withColumn("boarded", boarding.over(along_line))
                 .where("boarded IS NOT NULL")
                 .groupBy("node")
-                .agg(*exprs("min(best) AS before", f"min({alighting}) AS best"))
+                .agg(F.min("best").alias("before"), F.expr(f"min({alighting}) AS best"))
             )
             if reached.where("NOT best <=> before").isEmpty():
                 break

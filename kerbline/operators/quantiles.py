@@ -25,7 +25,7 @@ def values_at_ranks(
     group = Window.partitionBy(*keys)
     wanted_bins = (
         binned.groupBy(*keys, "bin")
-        .agg(F.expr("sum(frequency) AS in_bin"))
+        .agg(F.sum("frequency").alias("in_bin"))
         .withColumns(
             {
                 "size": F.sum("in_bin").over(group),

@@ -74,7 +74,7 @@ def with_running_total(
     # One extra row per slice brings the earlier slices' total. Having no time, it sorts first.
     brought_forward = (
         sliced.groupBy("slice", *keys)
-        .agg(F.expr("sum(amount) AS amount"))
+        .agg(F.sum("amount").alias("amount"))
         .withColumn("amount", F.sum("amount").over(earlier_slices))
     )
     so_far = (

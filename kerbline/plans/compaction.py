@@ -8,7 +8,6 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import exprs
 from kerbline.plans.steps import Counts, report
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import Ledger, Table, dates_of
@@ -23,7 +22,11 @@ def file_layout(table: Table) -> DataFrame:
         .groupBy(table.date_column, "_metadata.file_name", "_metadata.file_size")
         .count()
         .groupBy(table.date_column)
-        .agg(*exprs("count(*) AS files", "sum(file_size) AS bytes", "sum(count) AS rows"))
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("file_size").alias("bytes"),
+            F.sum("count").alias("rows"),
+        )
     )
 
 
@@ -61,13 +64,11 @@ def compact_and_audit(bronze: Table, target_bytes: int = TARGET_FILE_BYTES) -> D
     before = materialize(file_layout(bronze).selectExpr("ingest_date", "files AS files_before"))
     compact(bronze, target_bytes)
     totals = bronze.read().groupBy("ingest_date").agg(
-        *exprs(
-            "count(*) AS row_count",
-            "count(DISTINCT raw_json) AS distinct_texts",
-            "sum(octet_length(raw_json)) AS text_bytes",
-            "min(ingest_ts) AS first_ingest_ts",
-            "max(ingest_ts) AS last_ingest_ts",
-        )
+        F.count("*").alias("row_count"),
+        F.count_distinct("raw_json").alias("distinct_texts"),
+        F.expr("sum(octet_length(raw_json)) AS text_bytes"),
+        F.min("ingest_ts").alias("first_ingest_ts"),
+        F.max("ingest_ts").alias("last_ingest_ts"),
     )
     after = file_layout(bronze).selectExpr("ingest_date", "files AS files_after")
     return totals.join(before, "ingest_date").join(after, "ingest_date")

@@ -32,8 +32,9 @@ def refresh_network(polls: DataFrame, bronze: Bronze) -> Counts:
     Each complete refresh replaces everything, so only the last needs writing. The previous edition
     stays readable until the new one is whole. The counts are those of the tables afterwards.
     """
+    pending = responses.refreshes_after(polls, bronze.network.version())
     with scratch_tables(polls.sparkSession) as store:
-        checked = store(responses.with_elements(polls))
+        checked = store(responses.with_elements(pending))
         complete, skipped = _sorted_out(checked)
         rejected = checked.where("reason IS NOT NULL")
         done = side_by_side(

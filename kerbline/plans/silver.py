@@ -132,8 +132,7 @@ def merge_arrivals(
 
 def merge_stop_history(network_polls: DataFrame, silver: Silver) -> Counts:
     """Extend the stop history by the complete refreshes that are newer than the last one in it."""
-    applied = silver.stop_history.version()
-    pending = network_polls if applied is None else network_polls.where(f"refresh_id > {applied}L")
+    pending = responses.refreshes_after(network_polls, silver.stop_history.version())
     with scratch_tables(network_polls.sparkSession) as store:
         answers = responses.latest_answers(responses.with_elements(pending))
         editions = store(answers.where("complete AND feed = 'stops'"))
@@ -156,7 +155,7 @@ def _affected_dates(news: DataFrame, stored: DataFrame) -> set[date]:
         stored.selectExpr(*pair, "date_key", "false AS is_new")
         .union(news.selectExpr(*pair, "date_key", "true AS is_new"))
         .groupBy(*pair, "date_key")
-        .agg(F.expr("bool_or(is_new) AS is_new"))
+        .agg(F.bool_or("is_new").alias("is_new"))
         .withColumn("follows_new", follows_new)
         .where("is_new OR follows_new")
     )
@@ -174,7 +173,7 @@ def _arrivals_on(dates: set[date], contacts: DataFrame) -> DataFrame:
     last_seen_between = (
         contacts.where(~wanted & (F.col("date_key") < max(dates)))
         .groupBy("vehicle_id", "stop_id", stretch)
-        .agg(F.expr("max(last_seen) AS last_seen"))
+        .agg(F.max("last_seen").alias("last_seen"))
         .selectExpr("vehicle_id", "stop_id", "last_seen AS detected_at", "last_seen")
     )
     relevant = contacts.where(wanted).unionByName(last_seen_between, allowMissingColumns=True)

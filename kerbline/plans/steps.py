@@ -28,5 +28,6 @@ def side_by_side(spark: SparkSession, **steps: Callable[[], Result]) -> dict[str
 
 
 def report(job: str, counts: Counts) -> Counts:
+    """Log a job's counts and pass them on."""
     log.info("%s: %s", job, ", ".join(f"{name}={rows}" for name, rows in counts.items()))
     return counts

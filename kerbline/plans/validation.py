@@ -26,10 +26,12 @@ def validate_readings(pings: DataFrame, silver: Silver, max_kmh: int = speed.MAX
 
 
 def accepted(table: Table) -> DataFrame:
+    """The stored rows that passed their check."""
     return table.read().where("outcome = 'accepted'").drop("outcome", "reason", "raw_json")
 
 
 def rejected(table: Table) -> DataFrame:
+    """The stored rows that failed their check, with the ``reason``."""
     return table.read().where("outcome = 'rejected'").drop("outcome")
 
 

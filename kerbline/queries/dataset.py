@@ -40,4 +40,5 @@ class Dataset:
 
 
 def empty_lake(spark: SparkSession) -> Lake:
+    """A lake in a new folder under ``spark.checkpoint.dir``."""
     return Lake(new_folder(spark, "lake"))

@@ -9,6 +9,7 @@ from importlib.resources import files
 
 
 def names() -> set[str]:
+    """All statements: those named after a query, and the steps that they share."""
     listed = (file.name for file in files(__name__).iterdir())
     return {name.removesuffix(".sql") for name in listed if name.endswith(".sql")}
 

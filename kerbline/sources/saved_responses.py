@@ -21,6 +21,7 @@ _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
 def vehicle_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved responses of the vehicle feed."""
     files = spark.read.text(f"{folder}/vehicles", **_WHOLE_FILES)
     return _responses(files).where("NOT end_of_feed").select(_columns_of("vehicle_polls"))
 
@@ -32,6 +33,7 @@ def vehicle_poll_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def network_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved responses of the four network feeds."""
     files = spark.read.text(f"{folder}/{{stops,stop_times,trips,routes}}", **_WHOLE_FILES)
     refreshes = _responses(files).withColumnRenamed("run_id", "refresh_id")
     return refreshes.select(_columns_of("reference_polls"))

@@ -15,12 +15,15 @@ def append_clean_pings(feed: DataFrame, tables: Live, runner: Runner) -> None:
 
 
 def append_arrivals(feed: DataFrame, trip_stops: DataFrame, tables: Live, runner: Runner) -> None:
+    """Store each arrival once its visit is over."""
     runner.append(live.stop_arrivals(feed, trip_stops), tables.arrivals)
 
 
 def append_hourly_speed(feed: DataFrame, tables: Live, runner: Runner) -> None:
+    """Store each route-hour's speeds once the hour is complete."""
     runner.append(live.hourly_speed(feed), tables.speed_hourly)
 
 
 def append_silence_alerts(feed: DataFrame, tables: Live, runner: Runner) -> None:
+    """Store an alert whenever a vehicle in service has fallen silent."""
     runner.append(live.silence_alerts(feed), tables.silence_alerts)

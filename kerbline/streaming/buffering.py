@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import in_operating_hours
-from kerbline.functions.columns import exprs
 from kerbline.operators.sequences import last_per_key, with_running_total
 from kerbline.plans.steps import side_by_side
 from kerbline.sources.lake import Bronze
@@ -54,7 +53,8 @@ def land_in_groups(
 def _buffered(batch: DataFrame, held: DataFrame) -> DataFrame:
     """The waiting polls and the batch's new ones, with their ``place`` in their run."""
     seen = held.groupBy("run_id").agg(
-        *exprs("max(place) AS places_taken", "max(struct(polled_at, poll_id)) AS last_poll")
+        F.max("place").alias("places_taken"),
+        F.expr("max(struct(polled_at, poll_id)) AS last_poll"),
     )
     new = (
         responses.with_elements(batch.where(in_operating_hours("polled_at")))
@@ -82,13 +82,11 @@ def _in_flushes(polls: DataFrame, polls_per_flush: int) -> DataFrame:
 
 def _summaries(flushed: DataFrame) -> DataFrame:
     return flushed.groupBy("run_id", "flush_no").agg(
-        *exprs(
-            "int(count(*)) AS polls",
-            "sum(size(elements)) AS row_count",
-            "min(polled_at) AS first_polled_at",
-            "max(polled_at) AS ingest_ts",
-            "date(max(polled_at)) AS ingest_date",
-        )
+        F.expr("int(count(*)) AS polls"),
+        F.expr("sum(size(elements)) AS row_count"),
+        F.min("polled_at").alias("first_polled_at"),
+        F.max("polled_at").alias("ingest_ts"),
+        F.expr("date(max(polled_at)) AS ingest_date"),
     )
 
 

@@ -23,6 +23,7 @@ _END_OF_TIME = "TIMESTAMP '9999-12-31 00:00:00Z'"
 
 
 def timely(feed: DataFrame) -> DataFrame:
+    """The timely rows, with their ``timestamp``."""
     return with_timestamp(feed).where(_IS_TIMELY)
 
 
@@ -43,7 +44,7 @@ def hourly_speed(feed: DataFrame) -> DataFrame:
     """Each route's speed statistics for an hour, once no timely ping can add to it."""
     hours = (
         _copies(_timely_in_service(feed))
-        .agg(F.expr("min(timestamp) AS timestamp"))
+        .agg(F.min("timestamp").alias("timestamp"))
         .selectExpr("*", "id AS vehicle_id", "hour(timestamp) AS hour", "date(timestamp) date_key")
         .groupBy(F.window("event_time", "1 hour"), *speed.ROUTE_HOUR)
     )

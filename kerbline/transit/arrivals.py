@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import geo
 from kerbline.functions.clock import seconds_between, time_slice
-from kerbline.functions.columns import exprs, sort_key
+from kerbline.functions.columns import sort_key
 from kerbline.operators.proximity import join_within
 from kerbline.transit.pings import PING_COLUMNS, positioned, with_moved, with_timestamp
 
@@ -54,7 +54,10 @@ def contacts(seen: DataFrame, gap_minutes: int = GAP_MINUTES, by: Sequence[str]
     return (
         seen.withColumn("date_key", F.expr("date(detected_at)"))
         .groupBy(time_slice("detected_at", 60 * gap_minutes), *keys)
-        .agg(F.min(sort_key(DETECTION_ORDER)).alias("opener"), F.expr("max(detected_at) last_seen"))
+        .agg(
+            F.min(sort_key(DETECTION_ORDER)).alias("opener"),
+            F.max("detected_at").alias("last_seen"),
+        )
         .selectExpr(*keys, *(f"opener.{name}" for name in DETECTION_ORDER), "last_seen")
     )
 
@@ -117,18 +120,22 @@ def visits(stop_detections: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
     contacts_by_trip = stop_detections.groupBy(
         "vehicle_id", "stop_id", "trip_id", time_slice("detected_at", 60 * gap_minutes)
     ).agg(
-        *exprs("min(detected_at) AS detected_at", "max(detected_at) AS last_seen"),
-        *exprs("count(*) AS detections", "min(distance_m) AS closest_m"),
+        F.min("detected_at").alias("detected_at"),
+        F.max("detected_at").alias("last_seen"),
+        F.count("*").alias("detections"),
+        F.min("distance_m").alias("closest_m"),
     )
     return (
         contacts_by_trip.withColumn("prev_arrival", F.max("last_seen").over(earlier))
         .withColumn("visit", F.expr(f"count_if({_opens_visit(gap_minutes)})").over(in_order))
         .groupBy("vehicle_id", "stop_id", "visit")
         .agg(
-            *exprs("min(detected_at) AS first_detection", "max(last_seen) AS last_detection"),
-            *exprs("sum(detections) AS detections", "count(DISTINCT trip_id) AS trips"),
+            F.min("detected_at").alias("first_detection"),
+            F.max("last_seen").alias("last_detection"),
+            F.sum("detections").alias("detections"),
+            F.count_distinct("trip_id").alias("trips"),
             seconds_between("min(detected_at)", "max(last_seen)").alias("dwell_seconds"),
-            F.expr("min(closest_m) AS closest_m"),
+            F.min("closest_m").alias("closest_m"),
         )
         .drop("visit")
     )
@@ -153,8 +160,9 @@ def compare_rules(
         arrivals_from_contacts(contacts(seen, by=rule), by=rule)
         .groupBy(*rule, "route_id", "date_key")
         .agg(
-            *exprs("count(*) AS arrivals", "count(DISTINCT vehicle_id) AS vehicles"),
-            F.expr("count(DISTINCT stop_id) AS stops_reached"),
+            F.count("*").alias("arrivals"),
+            F.count_distinct("vehicle_id").alias("vehicles"),
+            F.count_distinct("stop_id").alias("stops_reached"),
         )
     )
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import geo
-from kerbline.functions.columns import exprs
 from kerbline.operators.sequences import first_per_key
 
 LEG_START = geo.Position("from_lat", "from_lon")
@@ -23,11 +22,13 @@ def first_calls(stop_times: DataFrame) -> DataFrame:
     Ring trips and repeated rows would otherwise multiply every match with a ping.
     """
     return stop_times.groupBy("trip_id", "stop_id").agg(
-        *exprs("min(stop_sequence) AS stop_sequence", "count(*) AS listings")
+        F.min("stop_sequence").alias("stop_sequence"),
+        F.count("*").alias("listings"),
     )
 
 
 def locatable(stops: DataFrame) -> DataFrame:
+    """The stops with a valid position."""
     return stops.where(geo.is_valid(geo.STOP))
 
 
@@ -38,7 +39,7 @@ def trip_stops(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
 
 def stop_names(stops: DataFrame) -> DataFrame:
     """One name per stop: the smallest, where a feed lists the stop twice."""
-    return stops.groupBy("stop_id").agg(F.expr("min(stop_name) AS stop_name"))
+    return stops.groupBy("stop_id").agg(F.min("stop_name").alias("stop_name"))
 
 
 def consecutive_stops(stop_times: DataFrame) -> DataFrame:
@@ -106,16 +107,14 @@ def extend_stop_history(history: DataFrame, editions: DataFrame, listed: DataFra
         .withColumn("nth", F.count_if("opens_version").over(by_edition))
         .groupBy("stop_id", "nth", *_STOP_DETAILS)
         .agg(
-            *exprs(
-                "min_by(coalesce(valid_from, polled_at), edition) AS valid_from",
-                "max_by(superseded_at, edition) AS valid_to",
-                "max_by(listed_next, edition) AS listed_next",
-            )
+            F.expr("min_by(coalesce(valid_from, polled_at), edition) AS valid_from"),
+            F.max_by("superseded_at", "edition").alias("valid_to"),
+            F.max_by("listed_next", "edition").alias("listed_next"),
         )
     )
 
     ended = history.where("ended_by IS NOT NULL")
-    ended_counts = ended.groupBy("stop_id").agg(F.expr("max(version) AS ended_versions"))
+    ended_counts = ended.groupBy("stop_id").agg(F.max("version").alias("ended_versions"))
     return ended.unionByName(
         versions.join(ended_counts, "stop_id", "left").selectExpr(
             "stop_id",

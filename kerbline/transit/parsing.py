@@ -75,7 +75,7 @@ def schema_drift(bronze_vehicles: DataFrame) -> DataFrame:
         .count()
         .select("ingest_date", "count", F.inline(F.when(json_text.is_object("outline"), fields)))
         .groupBy("ingest_date", "field", "json_type")
-        .agg(F.expr("sum(count) AS row_count"))
+        .agg(F.sum("count").alias("row_count"))
         .withColumn("since", F.min("ingest_date").over(Window.partitionBy("field", "json_type")))
     )
     days = counts.where("field IS NULL").selectExpr(

@@ -16,6 +16,7 @@ _STATED_HOUR = "substring_index(ping_time, ':', 1) AS stated_hour"
 
 
 def in_service(pings: DataFrame) -> DataFrame:
+    """The pings that name a trip, even an empty or unknown one."""
     return pings.where("trip_id IS NOT NULL")
 
 
@@ -34,7 +35,7 @@ def clean_without(pings: DataFrame, known: DataFrame) -> DataFrame:
         .selectExpr(*PING_COLUMNS, "false AS is_known")
         .union(known.selectExpr(*PING_COLUMNS, "true AS is_known"))
         .groupBy(*PING_COLUMNS)
-        .agg(F.expr("bool_or(is_known) AS is_known"))
+        .agg(F.bool_or("is_known").alias("is_known"))
         .where("NOT is_known")
         .drop("is_known")
     )

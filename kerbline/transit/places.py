@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import geo
 from kerbline.functions.clock import seconds_between
-from kerbline.functions.columns import exprs
 from kerbline.operators.graphs import connected_components
 from kerbline.operators.joins import broadcast_if_small
 from kerbline.operators.proximity import join_within, proximity_graph, with_nearest
@@ -89,6 +88,7 @@ def missed_passings(
 
 
 def leg_offset_m() -> Column:
+    """Metres from a row's vehicle position to its leg."""
     return geo.segment_offset_m(geo.VEHICLE, LEG_START, LEG_END)
 
 
@@ -133,8 +133,8 @@ def stop_areas(stops: DataFrame, arrivals: DataFrame, radius_m: float = 100) ->
     components = placed.join(connected_components(links), "node", "left").selectExpr(
         "stop_id", "coalesce(component, node) AS component"
     )
-    area_ids = components.groupBy("component").agg(F.expr("min(stop_id) AS area_id"))
-    per_route = arrivals.groupBy("stop_id", "route_id").agg(F.expr("count(*) AS arrivals"))
+    area_ids = components.groupBy("component").agg(F.min("stop_id").alias("area_id"))
+    per_route = arrivals.groupBy("stop_id", "route_id").agg(F.count("*").alias("arrivals"))
     served = materialize(
         stops.select("stop_id")
         .join(components.join(area_ids, "component"), "stop_id", "left")
@@ -147,12 +147,13 @@ def stop_areas(stops: DataFrame, arrivals: DataFrame, radius_m: float = 100) ->
         )
     )
     areas = served.groupBy("area_id").agg(
-        *exprs("count(DISTINCT stop_id) AS area_stops", "sum(arrivals) AS area_arrivals"),
-        F.expr("count(DISTINCT route_id) AS area_routes"),
+        F.count_distinct("stop_id").alias("area_stops"),
+        F.sum("arrivals").alias("area_arrivals"),
+        F.count_distinct("route_id").alias("area_routes"),
     )
     return (
         served.groupBy("stop_id", "area_id")
-        .agg(F.expr("sum(arrivals) AS stop_arrivals"))
+        .agg(F.sum("arrivals").alias("stop_arrivals"))
         .join(areas, "area_id")
         .select("stop_id", "area_id", "area_stops", "stop_arrivals", "area_arrivals", "area_routes")
     )
@@ -175,11 +176,15 @@ def unlisted_halts(
     stays = materialize(
         standing.withColumns(geo.map_cell(geo.VEHICLE, cells_per_degree))
         .groupBy(F.expr(f"cell_lat * {row_width}L + cell_lon AS node"), *cell, "vehicle_id")
-        .agg(*exprs("count(*) AS points", "sum(latitude) AS lat_sum", "sum(longitude) AS lon_sum"))
+        .agg(
+            F.count("*").alias("points"),
+            F.sum("latitude").alias("lat_sum"),
+            F.sum("longitude").alias("lon_sum"),
+        )
     )
     dense = (
         stays.groupBy("node")
-        .agg(F.expr("sum(points) AS cell_points"))
+        .agg(F.sum("points").alias("cell_points"))
         .where(f"cell_points >= {min_points}")
         .select("node")
     )
@@ -194,15 +199,13 @@ def unlisted_halts(
         .join(connected_components(touching), "node", "left")
         .groupBy(F.expr("coalesce(component, node) AS halt"))
         .agg(
-            *exprs(
-                "min_by(cell_lat, node) AS cell_lat",
-                "min_by(cell_lon, node) AS cell_lon",
-                "count(DISTINCT node) AS cells",
-                "sum(points) AS points",
-                "count(DISTINCT vehicle_id) AS vehicles",
-                "sum(lat_sum) / sum(points) AS latitude",
-                "sum(lon_sum) / sum(points) AS longitude",
-            )
+            F.min_by("cell_lat", "node").alias("cell_lat"),
+            F.min_by("cell_lon", "node").alias("cell_lon"),
+            F.count_distinct("node").alias("cells"),
+            F.sum("points").alias("points"),
+            F.count_distinct("vehicle_id").alias("vehicles"),
+            F.expr("sum(lat_sum) / sum(points) AS latitude"),
+            F.expr("sum(lon_sum) / sum(points) AS longitude"),
         )
         .drop("halt")
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import geo
 from kerbline.functions.clock import micros_between
-from kerbline.functions.columns import exprs
 from kerbline.operators.joins import join_matching_nulls
 from kerbline.operators.quantiles import values_at_ranks
 from kerbline.sources.scratch import materialize
@@ -19,10 +18,12 @@ LATE_MINUTES = 30
 def daily_health(speed_fact: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per date: pings, vehicles tracked, stops monitored, arrivals and arrivals per vehicle."""
     tracked = speed_fact.groupBy("date_key").agg(
-        *exprs("count(*) AS pings", "count(DISTINCT vehicle_id) AS unique_vehicles")
+        F.count("*").alias("pings"),
+        F.count_distinct("vehicle_id").alias("unique_vehicles"),
     )
     detected = arrivals.groupBy("date_key").agg(
-        *exprs("count(DISTINCT stop_id) AS stops_monitored", "count(*) AS arrivals")
+        F.count_distinct("stop_id").alias("stops_monitored"),
+        F.count("*").alias("arrivals"),
     )
     return (
         tracked.where("date_key IS NOT NULL")
@@ -36,12 +37,15 @@ def reconcile_facts(speed_fact: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Control totals of both facts per route and date, to compare one build with another."""
     keys = ["route_id", "date_key"]
     speeds = speed_fact.groupBy(*keys).agg(
-        *exprs("count(*) AS speed_rows", "count(DISTINCT vehicle_id) AS vehicles"),
-        F.expr("sum(speed) AS speed_sum"),
+        F.count("*").alias("speed_rows"),
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        F.sum("speed").alias("speed_sum"),
     )
     reached = arrivals.groupBy(*keys).agg(
-        *exprs("count(*) AS arrivals", "count(DISTINCT stop_id) AS stops_reached"),
-        *exprs("min(arrival_timestamp) AS first_arrival", "max(arrival_timestamp) AS last_arrival"),
+        F.count("*").alias("arrivals"),
+        F.count_distinct("stop_id").alias("stops_reached"),
+        F.min("arrival_timestamp").alias("first_arrival"),
+        F.max("arrival_timestamp").alias("last_arrival"),
     )
     both = join_matching_nulls(speeds, reached, keys, "left")
     return both.fillna(0, ["arrivals", "stops_reached"])
@@ -57,16 +61,14 @@ def lateness(pings: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
     delays = materialize(
         with_timestamp(reports.selectExpr("ping_time", "delivery.*"))
         .groupBy("ingest_date", micros_between("timestamp", "ingest_ts").alias("value"))
-        .agg(*exprs("count(*) AS frequency", misdated))
+        .agg(F.count("*").alias("frequency"), F.expr(misdated))
     )
     counts = delays.groupBy("ingest_date").agg(
-        *exprs(
-            "sum(frequency) AS new_reports",
-            "sum(IF(value IS NULL, frequency, 0)) AS unreadable",
-            "sum(IF(value < 0, frequency, 0)) AS early",
-            f"sum(IF(value >= {late_minutes * 60_000_000}, frequency, 0)) AS late",
-            "sum(misdated) AS other_date",
-        )
+        F.sum("frequency").alias("new_reports"),
+        F.expr("sum(IF(value IS NULL, frequency, 0)) AS unreadable"),
+        F.expr("sum(IF(value < 0, frequency, 0)) AS early"),
+        F.expr(f"sum(IF(value >= {late_minutes * 60_000_000}, frequency, 0)) AS late"),
+        F.sum("misdated").alias("other_date"),
     )
     middles = values_at_ranks(
         delays.where("value IS NOT NULL"),
@@ -76,7 +78,7 @@ def lateness(pings: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
     )
     return (
         pings.groupBy("ingest_date")
-        .agg(F.expr("count(*) AS row_count"))
+        .agg(F.count("*").alias("row_count"))
         .join(counts, "ingest_date", "left")
         .fillna(0)
         .join(middles, "ingest_date", "left")
@@ -136,7 +138,7 @@ def broken_links(
     return (
         reduce(DataFrame.union, (of_pings, of_calls, of_trips, of_stops))
         .groupBy("finding", "value")
-        .agg(F.expr("sum(count) AS row_count"))
+        .agg(F.sum("count").alias("row_count"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import json_text
 from kerbline.functions.clock import seconds_between
-from kerbline.functions.columns import evaluated_once, exprs
+from kerbline.functions.columns import evaluated_once
 from kerbline.operators.sequences import last_per_key, with_previous, with_running_total
 from kerbline.sources.scratch import materialize
 
@@ -47,6 +47,13 @@ def vehicle_rows(polls: DataFrame, stamp: str = "polled_at") -> DataFrame:
     return one_row_per_element(polls, stamp).withColumn("vehicle_id", vehicle_id)
 
 
+def refreshes_after(network_polls: DataFrame, refresh_id: int | None) -> DataFrame:
+    """The responses of the refreshes that follow the given one; all of them without one."""
+    if refresh_id is None:
+        return network_polls
+    return network_polls.where(F.col("refresh_id") > refresh_id)
+
+
 def latest_answers(responses: DataFrame) -> DataFrame:
     """Per refresh and network feed the latest good response, and if the refresh is ``complete``.
 
@@ -79,7 +86,7 @@ def polling_gaps(polls: DataFrame, longest_pause_seconds: int = 60) -> DataFrame
         polls.select("run_id", "polled_at", "poll_id", is_good.alias("good"))
         .distinct()
         .groupBy("run_id", "polled_at")
-        .agg(*exprs("bool_or(good) AS good", "count(*) AS polls"))
+        .agg(F.bool_or("good").alias("good"), F.count("*").alias("polls"))
     )
     counted = with_running_total(moments, ["run_id"], "polled_at", F.expr("IF(good, 0, polls)"))
     answered = counted.where("good")

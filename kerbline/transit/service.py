@@ -14,12 +14,10 @@ _SKETCH_BITS = 14
 def daily_arrivals(arrivals: DataFrame) -> DataFrame:
     """Arrivals, distinct vehicles and the first and last arrival per stop, route and date."""
     return arrivals.groupBy("stop_id", "route_id", F.expr("date_key AS arrival_date")).agg(
-        *exprs(
-            "count(*) AS actual_arrivals",
-            "count(DISTINCT vehicle_id) AS vehicles_serving",
-            "min(arrival_timestamp) AS first_arrival",
-            "max(arrival_timestamp) AS last_arrival",
-        )
+        F.count("*").alias("actual_arrivals"),
+        F.count_distinct("vehicle_id").alias("vehicles_serving"),
+        F.min("arrival_timestamp").alias("first_arrival"),
+        F.max("arrival_timestamp").alias("last_arrival"),
     )
 
 
@@ -41,14 +39,12 @@ def headway_statistics(arrivals: DataFrame) -> DataFrame:
         _headways(arrivals)
         .groupBy("route_id", "stop_id", "date_key")
         .agg(
-            *exprs(
-                "count(*) AS arrivals",
-                "avg(headway) AS avg_headway_minutes",
-                "min(headway) AS min_headway_minutes",
-                "max(headway) AS max_headway_minutes",
-                "stddev_samp(headway) AS stddev_headway_minutes",
-                "try_divide(sum(headway * headway), 2 * sum(headway)) AS expected_wait_minutes",
-            )
+            F.count("*").alias("arrivals"),
+            F.avg("headway").alias("avg_headway_minutes"),
+            F.min("headway").alias("min_headway_minutes"),
+            F.max("headway").alias("max_headway_minutes"),
+            F.stddev_samp("headway").alias("stddev_headway_minutes"),
+            F.expr("try_divide(sum(headway * headway), 2 * sum(headway)) AS expected_wait_minutes"),
         )
     )
 
@@ -60,7 +56,7 @@ def headway_percentiles(arrivals: DataFrame, accuracy: int = 1000) -> DataFrame:
         _headways(arrivals.where("route_id IS NOT NULL"))
         .where("previous IS NOT NULL")
         .groupBy("route_id", is_weekend("date_key").alias("is_weekend"))
-        .agg(*exprs("count(*) AS headways", estimates))
+        .agg(F.count("*").alias("headways"), F.expr(estimates))
         .selectExpr(
             "route_id",
             "is_weekend",
@@ -108,7 +104,7 @@ def transfer_waits(arrivals: DataFrame, max_wait_minutes: int = 30) -> DataFrame
     moments = (
         arrivals.where("route_id IS NOT NULL")
         .groupBy("stop_id", "route_id", F.expr("arrival_timestamp AS moment"))
-        .agg(F.expr("count(*) AS arriving"))
+        .agg(F.count("*").alias("arriving"))
         .withColumn("slice", time_slice("moment", max_wait))
     )
     place = ["stop_id", "slice"]
@@ -135,15 +131,13 @@ def transfer_waits(arrivals: DataFrame, max_wait_minutes: int = 30) -> DataFrame
         .where(f"from_route_id IS NOT NULL AND wait <= {max_wait}")
         .groupBy("stop_id", "from_route_id", "to_route_id")
         .agg(
-            *exprs(
-                "sum(arriving) AS connections",
-                "sum(arriving * wait) / sum(arriving) AS avg_wait_seconds",
-                "max(wait) AS max_wait_seconds",
-            )
+            F.sum("arriving").alias("connections"),
+            F.expr("sum(arriving * wait) / sum(arriving) AS avg_wait_seconds"),
+            F.max("wait").alias("max_wait_seconds"),
         )
     )
     totals = moments.groupBy("stop_id", F.expr("route_id AS from_route_id")).agg(
-        F.expr("sum(arriving) AS from_arrivals")
+        F.sum("arriving").alias("from_arrivals")
     )
     return waits.join(totals, ["stop_id", "from_route_id"]).select(
         "stop_id", "from_route_id", "to_route_id", "from_arrivals", *waits.columns[3:]
@@ -168,14 +162,12 @@ def rollup(arrivals: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFram
         .join(routes, "route_id", "left")
         .rollup("route_type", "route_id", "direction_id")
         .agg(
-            *exprs(
-                level,
-                "IF(grouping(route_id) = 0, max(route_short_name), NULL) AS route_short_name",
-                "sum(arrivals) AS arrivals",
-                "count(DISTINCT vehicle_id) AS vehicles",
-                "count(DISTINCT stop_id) AS stops_reached",
-                "count(DISTINCT date_key) AS service_days",
-            )
+            F.expr(level),
+            F.expr("IF(grouping(route_id) = 0, max(route_short_name), NULL) AS route_short_name"),
+            F.sum("arrivals").alias("arrivals"),
+            F.count_distinct("vehicle_id").alias("vehicles"),
+            F.count_distinct("stop_id").alias("stops_reached"),
+            F.count_distinct("date_key").alias("service_days"),
         )
     )
     return totals.selectExpr("level", "* EXCEPT (level)")
@@ -184,9 +176,13 @@ def rollup(arrivals: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFram
 def monthly_trend(readings: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each route's speed and arrivals per month, as ratios to the calendar month just before."""
     route_month = exprs("route_id", "trunc(date_key, 'month') AS month_start")
-    speeds = readings.groupBy(route_month).agg(*exprs("count(*) readings", "avg(speed) avg_speed"))
+    speeds = readings.groupBy(route_month).agg(
+        F.count("*").alias("readings"),
+        F.avg("speed").alias("avg_speed"),
+    )
     service = arrivals.groupBy(route_month).agg(
-        *exprs("count(*) AS arrivals", "count(DISTINCT date_key) AS service_days")
+        F.count("*").alias("arrivals"),
+        F.count_distinct("date_key").alias("service_days"),
     )
     by_month = Window.partitionBy("route_id").orderBy("month_start")
     follows = F.expr("lag(add_months(month_start, 1))").over(by_month) == F.col("month_start")
@@ -210,7 +206,7 @@ def service_days(arrivals: DataFrame, tolerance: float = 0.25) -> DataFrame:
     days = (
         arrivals.where("route_id IS NOT NULL")
         .groupBy("route_id", "date_key", is_weekend("date_key").alias("is_weekend"))
-        .agg(*exprs("count(*) AS arrivals", "min(arrival_timestamp) AS first_arrival"))
+        .agg(F.count("*").alias("arrivals"), F.min("arrival_timestamp").alias("first_arrival"))
     )
     days_of_a_kind = Window.partitionBy("route_id", "is_weekend")
     return days.withColumn("usual_arrivals", F.median("arrivals").over(days_of_a_kind)).selectExpr(
@@ -227,7 +223,8 @@ def on_normal_days(arrivals: DataFrame) -> DataFrame:
 def stop_day_summaries(arrivals: DataFrame) -> DataFrame:
     """Per stop and date, the arrivals and a HyperLogLog sketch of the vehicles."""
     return arrivals.groupBy("stop_id", "date_key").agg(
-        *exprs("count(*) AS arrivals", f"hll_sketch_agg(vehicle_id, {_SKETCH_BITS}) AS vehicles")
+        F.count("*").alias("arrivals"),
+        F.expr(f"hll_sketch_agg(vehicle_id, {_SKETCH_BITS}) AS vehicles"),
     )
 
 
@@ -237,7 +234,8 @@ def vehicles_per_period(summaries: DataFrame) -> DataFrame:
         summaries.withColumn("period", F.expr("explode(array('week', 'month'))"))
         .groupBy("stop_id", "period", F.expr("trunc(date_key, period) AS period_start"))
         .agg(
-            *exprs("sum(arrivals) AS arrivals", "count(*) AS service_days"),
+            F.sum("arrivals").alias("arrivals"),
+            F.count("*").alias("service_days"),
             F.expr("hll_sketch_estimate(hll_union_agg(vehicles)) AS vehicles_estimate"),
         )
     )

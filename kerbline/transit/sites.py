@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import html, urls
-from kerbline.functions.columns import evaluated_once, exprs
+from kerbline.functions.columns import evaluated_once
 from kerbline.operators.sequences import first_per_key, last_per_key
 from kerbline.sources.scratch import materialize
 
@@ -61,7 +61,10 @@ def _route_mentions(site_pages: DataFrame) -> DataFrame:
         anchors(list_pages)
         .where(F.col("href").contains(ROUTE_PAGE_MARK))
         .groupBy("site", "href")
-        .agg(*exprs("min(struct(list_page, url, position)) AS debut", "count(*) AS mentions"))
+        .agg(
+            F.expr("min(struct(list_page, url, position)) AS debut"),
+            F.count("*").alias("mentions"),
+        )
         .selectExpr("site", "href", "mentions", "debut.*")
     )
 
@@ -96,7 +99,10 @@ def pdf_links(site_pages: DataFrame) -> DataFrame:
         anchors(route_pages.where("site IS NOT NULL"))
         .where(r"is_download AND href RLIKE r'(?i)\.pdf'")
         .select(
-            *exprs("page_id", "url AS route_url", "position", "href"),
+            "page_id",
+            F.col("url").alias("route_url"),
+            "position",
+            "href",
             evaluated_once(urls.resolve("site", "href")).alias("file_url"),
             urls.file_name("href").alias("file_name"),
         )
@@ -109,7 +115,8 @@ def timetable_files(site_pages: DataFrame, site_files: DataFrame) -> DataFrame:
     Downloads are chosen by their ids; the bytes are joined on at the very end.
     """
     routes = _route_mentions(site_pages).select(
-        *exprs("site", "struct(list_page, url, position) AS listed_at"),
+        "site",
+        F.struct("list_page", "url", "position").alias("listed_at"),
         evaluated_once(urls.resolve("site", "href")).alias("route_url"),
     )
     good = site_files.where("http_status = 200 AND file_bytes IS NOT NULL")

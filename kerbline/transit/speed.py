@@ -45,6 +45,7 @@ def with_rejection_reason(fact: DataFrame, max_kmh: int = MAX_KMH) -> DataFrame:
 
 
 def valid_readings(fact: DataFrame, max_kmh: int = MAX_KMH) -> DataFrame:
+    """The readings with a vehicle, a time and a plausible speed."""
     return with_rejection_reason(fact, max_kmh).where("reason IS NULL").drop("reason")
 
 
@@ -56,8 +57,10 @@ def hourly_speed(fact: DataFrame, **further: Column) -> DataFrame:
 def hour_statistics(hours: GroupedData, **further: Column) -> DataFrame:
     """What ``hourly_speed`` returns, for readings that are already grouped by ``ROUTE_HOUR``."""
     statistics = hours.agg(
-        *exprs(_MEAN_SPEED, "count(vehicle_id) AS sample_count"),
-        *exprs("min(speed) AS min_speed", "max(speed) AS max_speed"),
+        F.expr(_MEAN_SPEED),
+        F.count("vehicle_id").alias("sample_count"),
+        F.min("speed").alias("min_speed"),
+        F.max("speed").alias("max_speed"),
         *(aggregate.alias(name) for name, aggregate in further.items()),
     )
     return statistics.withColumn("is_weekend", is_weekend("date_key")).selectExpr(
@@ -80,7 +83,7 @@ def hourly_speed_in_zone(fact: DataFrame, service_tz: str = SERVICE_TZ) -> DataF
     """
     return (
         fact.groupBy("route_id", F.window("timestamp", "1 hour"))
-        .agg(*exprs(_MEAN_SPEED, "count(vehicle_id) AS sample_count"))
+        .agg(F.expr(_MEAN_SPEED), F.count("vehicle_id").alias("sample_count"))
         .withColumn("local", F.convert_timezone(F.lit("UTC"), F.lit(service_tz), "window.start"))
         .withColumn("is_weekend", is_weekend("date(local)"))
         .selectExpr(
@@ -101,7 +104,11 @@ def route_hours(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     return (
         readings.where("route_id IS NOT NULL")
         .groupBy("route_id", "date_key", "hour")
-        .agg(*exprs("count(*) AS readings", "avg(speed) AS avg_speed", _STANDSTILL_SHARE))
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg("speed").alias("avg_speed"),
+            F.expr(_STANDSTILL_SHARE),
+        )
         .where(f"readings >= {min_readings}")
         .drop("readings")
     )
@@ -113,8 +120,11 @@ def congestion_profile(readings: DataFrame) -> DataFrame:
         readings.where("route_id IS NOT NULL")
         .groupBy("route_id", is_weekend("date_key").alias("is_weekend"), "hour")
         .agg(
-            *exprs("count(*) AS readings", "count(DISTINCT date_key) AS days"),
-            *exprs("avg(speed) AS avg_speed", _STANDSTILL_SHARE, "sum(speed) AS speed_sum"),
+            F.count("*").alias("readings"),
+            F.count_distinct("date_key").alias("days"),
+            F.avg("speed").alias("avg_speed"),
+            F.expr(_STANDSTILL_SHARE),
+            F.sum("speed").alias("speed_sum"),
         )
     )
     route = Window.partitionBy("route_id")
@@ -135,17 +145,19 @@ def congestion_grid(readings: DataFrame, cells_per_degree: int = 256) -> DataFra
         readings.where(geo.is_valid(geo.VEHICLE))
         .withColumns(geo.map_cell(geo.VEHICLE, cells_per_degree))
         .groupBy(*cell_hour, "vehicle_id", "route_id")
-        .agg(*exprs("count(*) AS seen", "count_if(speed > 0) AS moving", "sum(speed) AS speed_sum"))
+        .agg(
+            F.count("*").alias("seen"),
+            F.expr("count_if(speed > 0) AS moving"),
+            F.sum("speed").alias("speed_sum"),
+        )
     )
     return per_vehicle.groupBy(*cell_hour).agg(
-        *exprs(
-            "sum(seen) AS readings",
-            "count(DISTINCT vehicle_id) AS vehicles",
-            "count(DISTINCT route_id) AS routes_seen",
-            "sum(speed_sum) / sum(seen) AS avg_speed",
-            "try_divide(sum(speed_sum), sum(moving)) AS moving_speed",
-            "sum(seen - moving) / sum(seen) AS standstill_share",
-        )
+        F.sum("seen").alias("readings"),
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        F.count_distinct("route_id").alias("routes_seen"),
+        F.expr("sum(speed_sum) / sum(seen) AS avg_speed"),
+        F.expr("try_divide(sum(speed_sum), sum(moving)) AS moving_speed"),
+        F.expr("sum(seen - moving) / sum(seen) AS standstill_share"),
     )
 
 

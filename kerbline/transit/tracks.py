@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import geo
 from kerbline.functions.clock import seconds_between, time_slice
-from kerbline.functions.columns import exprs
 from kerbline.operators.sequences import first_per_key, with_previous, with_running_total
 from kerbline.sources.scratch import materialize
 from kerbline.transit.network import first_calls
@@ -45,15 +44,13 @@ def daily_distance(steps: DataFrame, longest_step_seconds: int = 300) -> DataFra
     """Kilometres and hours in service per vehicle and date, leaving out jumps and long silences."""
     counted = f"FILTER (WHERE NOT is_jump AND step_seconds <= {longest_step_seconds})"
     return steps.groupBy("vehicle_id", F.expr("date(timestamp) AS date_key")).agg(
-        *exprs(
-            "count(*) AS points",
-            "count_if(is_jump) AS jumps",
-            "count(DISTINCT route_id) AS routes_served",
-            "min(timestamp) AS first_seen",
-            "max(timestamp) AS last_seen",
-            f"coalesce(sum(step_m) {counted}, 0) / 1000 AS distance_km",
-            f"coalesce(sum(step_seconds) {counted}, 0) / 3600 AS service_hours",
-        )
+        F.count("*").alias("points"),
+        F.count_if("is_jump").alias("jumps"),
+        F.count_distinct("route_id").alias("routes_served"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.expr(f"coalesce(sum(step_m) {counted}, 0) / 1000 AS distance_km"),
+        F.expr(f"coalesce(sum(step_seconds) {counted}, 0) / 3600 AS service_hours"),
     )
 
 
@@ -81,8 +78,10 @@ def runs(points: DataFrame, gap_minutes: int = 25) -> DataFrame:
         .withColumn("piece", F.expr(f"count_if(NOT {continues})").over(in_hour))
         .groupBy(*hour, "piece", "trip_id")
         .agg(
-            *exprs("min_by(route_id, started_at) AS route_id", "count(*) AS points"),
-            *exprs("min(started_at) AS started_at", "max(started_at) AS ended_at"),
+            F.min_by("route_id", "started_at").alias("route_id"),
+            F.count("*").alias("points"),
+            F.min("started_at").alias("started_at"),
+            F.max("started_at").alias("ended_at"),
         )
     )
 
@@ -90,9 +89,11 @@ def runs(points: DataFrame, gap_minutes: int = 25) -> DataFrame:
     hours = (
         pieces.groupBy(*hour)
         .agg(
-            *exprs("min(started_at) AS started_at", "min_by(trip_id, piece) AS trip_id"),
-            *exprs("max(ended_at) AS ended_at", "max_by(trip_id, piece) AS last_trip"),
-            F.expr("count(*) AS pieces"),
+            F.min("started_at").alias("started_at"),
+            F.min_by("trip_id", "piece").alias("trip_id"),
+            F.max("ended_at").alias("ended_at"),
+            F.max_by("trip_id", "piece").alias("last_trip"),
+            F.count("*").alias("pieces"),
         )
         .withColumns(
             {
@@ -107,8 +108,10 @@ def runs(points: DataFrame, gap_minutes: int = 25) -> DataFrame:
         pieces.join(hours, hour)
         .groupBy("vehicle_id", F.expr("int(runs_before + piece) AS run_no"), "trip_id")
         .agg(
-            *exprs("min_by(route_id, started_at) AS route_id", "min(started_at) AS started_at"),
-            *exprs("max(ended_at) AS ended_at", "sum(points) AS points"),
+            F.min_by("route_id", "started_at").alias("route_id"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("points").alias("points"),
         )
         .withColumn("duration_seconds", seconds_between("started_at", "ended_at"))
     )
@@ -124,19 +127,20 @@ def peak_fleet(trip_runs: DataFrame) -> DataFrame:
             "stack(2, started_at, 1, ended_at + INTERVAL 1 MICROSECOND, -1) AS (moment, change)",
         )
         .groupBy("route_id", "moment")
-        .agg(*exprs("sum(change) AS change", "max(change) > 0 AS is_start"))
+        .agg(F.sum("change").alias("change"), F.expr("max(change) > 0 AS is_start"))
     )
     peaks = (
         with_running_total(changes, ["route_id"], "moment", F.col("change"))
         .where("is_start")
         .groupBy("route_id", F.expr("date(moment) AS date_key"))
         .agg(
-            F.expr("max(running_total) AS peak_vehicles"),
+            F.max("running_total").alias("peak_vehicles"),
             F.expr("min(struct(-running_total, moment)).moment AS peak_at"),
         )
     )
     started = routed.groupBy("route_id", F.expr("date(started_at) AS date_key")).agg(
-        *exprs("count(*) AS runs", "count(DISTINCT vehicle_id) AS vehicles")
+        F.count("*").alias("runs"),
+        F.count_distinct("vehicle_id").alias("vehicles"),
     )
     return started.join(peaks, ["route_id", "date_key"])
 
@@ -152,11 +156,16 @@ def detection_coverage(
     hours_covered = F.sequence(time_slice("started_at"), time_slice("ended_at"))
     starts = trip_runs.select(
         F.explode(hours_covered).alias("slice"),
-        *exprs("vehicle_id", "started_at AS moment", "struct(run_no, trip_id, ended_at) AS run"),
+        "vehicle_id",
+        F.col("started_at").alias("moment"),
+        F.struct("run_no", "trip_id", "ended_at").alias("run"),
     )
     sightings = detections.select(
         time_slice("detected_at").alias("slice"),
-        *exprs("vehicle_id", "detected_at AS moment", "trip_id", "stop_id"),
+        "vehicle_id",
+        F.col("detected_at").alias("moment"),
+        "trip_id",
+        "stop_id",
     ).distinct()
     starts_first = (
         Window.partitionBy("slice", "vehicle_id")
@@ -173,7 +182,7 @@ def detection_coverage(
     return (
         first_calls(stop_times)
         .drop("listings")
-        .join(trip_runs.groupBy("trip_id").agg(F.expr("count(*) AS runs")), "trip_id", "left")
+        .join(trip_runs.groupBy("trip_id").agg(F.count("*").alias("runs")), "trip_id", "left")
         .join(detected, ["trip_id", "stop_id"], "left")
         .fillna(0, ["runs", "runs_detected"])
         .withColumn("coverage", F.try_divide("runs_detected", "runs"))

@@ -38,7 +38,7 @@ def hops(arrivals: DataFrame, stop_times: DataFrame) -> DataFrame:
 def segment_times(rides: DataFrame) -> DataFrame:
     """The mean and the exact median and 90th percentile of the hops between each two stops."""
     durations = materialize(
-        rides.groupBy(*SEGMENT, F.expr("micros AS value")).agg(F.expr("count(*) AS frequency"))
+        rides.groupBy(*SEGMENT, F.expr("micros AS value")).agg(F.count("*").alias("frequency"))
     )
     ranks = {"median": "(size + 1) DIV 2", "p90": "(9 * size + 9) DIV 10"}
     totals = durations.groupBy(*SEGMENT).agg(F.expr("sum(value / 1e6 * frequency) AS seconds"))

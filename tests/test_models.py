@@ -43,10 +43,7 @@ def error_against_baseline(backtest: DataFrame, quantity: str) -> float:
 def test_speed_forecast_beats_the_mean_on_later_days(spark, large_dir):
     forecast = learning.speed_forecast(spark, large_dir)
     assert error_against_baseline(forecast, "speed") < 0.8
-    later = f"""SELECT route_id, date_key, hour, avg_speed AS actual_speed,
-        (SELECT avg(avg_speed) FROM result WHERE date_key < '{TEST_FROM}') AS baseline_speed
-        FROM result WHERE date_key >= '{TEST_FROM}'"""
-    expected = expected_rows("route_hours", large_dir, later)
+    expected = expected_rows("later_route_hours", large_dir)
     assert_same_rows(forecast.drop("predicted_speed"), expected)
 
 
@@ -67,11 +64,7 @@ def test_speed_forecast_ignores_later_speeds_and_covers_unseen_routes(spark, lak
 def test_next_stop_times_beat_the_mean_on_later_days(spark, medium_dir):
     predicted = learning.next_stop_time_prediction(spark, medium_dir)
     assert error_against_baseline(predicted, "seconds") < 0.9
-    later = f"""SELECT vehicle_id, from_stop_id, to_stop_id, started_at,
-        micros / 1e6 AS actual_seconds, (SELECT avg(micros) / 1e6 FROM result
-            WHERE started_at + to_microseconds(micros) < '{TEST_FROM}') AS baseline_seconds
-        FROM result WHERE started_at >= '{TEST_FROM}'"""
-    assert_same_rows(predicted.drop("predicted_seconds"), expected_rows("hops", medium_dir, later))
+    assert_same_rows(predicted.drop("predicted_seconds"), expected_rows("later_hops", medium_dir))
 
 
 def test_a_hop_that_ends_on_a_test_day_trains_nothing(spark, lake):
@@ -128,10 +121,11 @@ def test_trips_are_recognised_on_later_days(spark, large_dir):
 
 
 def test_a_recognised_trip_is_one_that_the_route_ran_in_training(spark, awkward_dir):
-    points = expected_rows("vehicle_tracks", awkward_dir, "FROM result WHERE route_id NOT NULL")
-    earlier = [row for row in points.to_pylist() if row["timestamp"].date() < TEST_FROM]
+    tracked = expected_rows("vehicle_tracks", awkward_dir).to_pylist()
+    points = [point for point in tracked if point["route_id"] is not None]
+    earlier = [point for point in points if point["timestamp"].date() < TEST_FROM]
     predicted = learning.trip_classifier(spark, awkward_dir).collect()
-    assert len(predicted) == points.num_rows - len(earlier)
+    assert len(predicted) == len(points) - len(earlier)
     for row in predicted:
         known = {point["trip_id"] for point in earlier if point["route_id"] == row.route_id}
         assert row.predicted_trip_id in (known or {None})
