@@ -42,7 +42,8 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(handler=handler)
         return subparser
 
-    command("land", commands.land, polls, lake)
+    land = command("land", commands.land, polls, lake)
+    land.add_argument("--since", help="spares reading the polls of earlier dates again", **_DATE)
     command("refresh", commands.refresh, polls, lake)
 
     silver = command("silver", commands.build_silver, lake)

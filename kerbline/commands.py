@@ -37,7 +37,10 @@ STREAM_JOBS = (
 
 def land(spark: SparkSession, args: Namespace) -> Counts:
     """Append polled vehicle responses to bronze."""
-    return landing.land_vehicles(_vehicle_polls(spark, args), _lake(spark, args).bronze)
+    polls = _vehicle_polls(spark, args)
+    if args.since:
+        polls = polls.where(f"polled_at >= TIMESTAMP_NTZ '{args.since}'")
+    return landing.land_vehicles(polls, _lake(spark, args).bronze)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> Counts:
@@ -143,7 +146,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def close_feed(spark: SparkSession, args: Namespace) -> None:
-    """Tell the jobs that read an inbox to emit all that they are holding back."""
+    """Have an inbox's jobs emit all they hold back. For the live tables, this ends the feed."""
     Inbox(Location(spark, args.inbox), SCHEMAS["vehicle_pings"]).close()
 
 

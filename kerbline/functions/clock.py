@@ -1,5 +1,7 @@
 """Times, dates and the service calendar. All timestamps are TIMESTAMP_NTZ on the UTC clock."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def read_date(text: str) -> Column:
     return F.expr(rf"IF({text} RLIKE r'^{_DATE}\z', try_cast({text} AS DATE), NULL)")
 
 
+def date_literals(*days: date) -> str:
+    """SQL for the dates. ``F.lit`` fails before the year 1000, which a reset clock can state."""
+    return ", ".join(f"DATE '{day}'" for day in days)
+
+
 def micros_between(start: str, end: str) -> Column:
     """Elapsed whole microseconds, for sums and comparisons that must be exact."""
     return F.expr(f"({end} - {start}) DIV INTERVAL '0.000001' SECOND")

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions.clock import date_literals
 from kerbline.plans.steps import Counts, report, side_by_side
 from kerbline.sources.lake import Silver
 from kerbline.sources.scratch import scratch_tables
@@ -121,7 +122,7 @@ def merge_arrivals(
         stored = silver.contacts.read()
         if dates and silver.contacts.location.exists():
             news = store(arrivals.not_covered(news, stored.where(on_dates("date_key", dates))))
-            dates = _affected_dates(news, stored.where(F.col("date_key") > min(dates)))
+            dates = _affected_dates(news, stored.where(f"date_key > {date_literals(min(dates))}"))
         if dates:
             silver.arrivals.replace_dates(_arrivals_on(dates, stored.unionByName(news)), dates)
             if after_rewrite:
@@ -169,9 +170,12 @@ def _arrivals_on(dates: set[date], contacts: DataFrame) -> DataFrame:
     stretch of them is reduced to that, reading three columns, before it meets the window.
     """
     wanted = on_dates("date_key", dates)
-    stretch = F.size(F.filter(F.lit(sorted(dates)), lambda day: day < F.col("date_key")))
+    numbers = {day.toordinal() for day in dates}
+    after_a_break = date_literals(*(day for day in dates if day.toordinal() - 1 not in numbers))
+    stretch = F.expr(f"size(filter(array({after_a_break}), day -> day < date_key))")
     last_seen_between = (
-        contacts.where(~wanted & (F.col("date_key") < max(dates)))
+        contacts.where(~wanted)
+        .where(f"date_key < {date_literals(max(dates))}")
         .groupBy("vehicle_id", "stop_id", stretch)
         .agg(F.max("last_seen").alias("last_seen"))
         .selectExpr("vehicle_id", "stop_id", "last_seen AS detected_at", "last_seen")

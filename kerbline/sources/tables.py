@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbline.functions.clock import date_literals
 from kerbline.operators.joins import without_rows_in
 from kerbline.sources.files import Location
 from kerbline.sources.inputs import stream_files
@@ -23,7 +24,7 @@ def dates_of(rows: DataFrame, column: str) -> set[date | None]:
 
 def on_dates(column: str, dates: Dates) -> Column:
     """A filter that Spark can prune partitions by. ``None`` selects the rows without a date."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, dates)))
+    listed = date_literals(*sorted(filter(None, dates)))
     dated = f"{column} IN ({listed})" if listed else "false"
     return F.expr(f"IF({column} IS NULL, {None in dates}, {dated})")
 

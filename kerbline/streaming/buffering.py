@@ -19,8 +19,8 @@ def land_in_groups(
 ) -> None:
     """Buffer each run's good polls of operating hours, and flush every full group to bronze.
 
-    The feed must come in order of ``polled_at`` and ``poll_id``. Its end flushes what remains;
-    polling may go on afterwards.
+    The feed must come in order of ``polled_at`` and ``poll_id``. A row that marks its end flushes
+    what remains of that row's run, or of all runs if it names none. Polling may go on afterwards.
 
     The buffer is a table, so it survives a stop and never drops a poll. Besides the waiting polls
     it holds, per run, one row without elements that marks the last poll flushed. It advances only
@@ -30,11 +30,11 @@ def land_in_groups(
     def flush(batch: DataFrame, batch_id: int) -> None:
         if bronze.poll_buffer.version() == batch_id:
             return
-        closing = not batch.where("end_of_feed").isEmpty()
         with scratch_tables(batch.sparkSession) as store:
             held = bronze.poll_buffer.read()
-            polls = store(_in_flushes(_buffered(batch, held), polls_per_flush))
-            is_due = F.expr(f"{closing} OR polls = {polls_per_flush}")
+            grouped = _in_flushes(_buffered(batch, held), polls_per_flush)
+            polls = store(_with_run_ended(grouped, batch))
+            is_due = F.expr(f"run_ended OR polls = {polls_per_flush}")
             due = polls.where(is_due)
             side_by_side(
                 batch.sparkSession,
@@ -80,6 +80,14 @@ def _in_flushes(polls: DataFrame, polls_per_flush: int) -> DataFrame:
     )
 
 
+def _with_run_ended(polls: DataFrame, batch: DataFrame) -> DataFrame:
+    ends = batch.where("end_of_feed").selectExpr("run_id", "true AS run_ended")
+    ends_all_runs = ends.agg(F.bool_or(F.isnull("run_id"))).first()[0]
+    if ends_all_runs is False:
+        return polls.join(ends.distinct(), "run_id", "left").fillna(False, ["run_ended"])
+    return polls.withColumn("run_ended", F.lit(bool(ends_all_runs)))
+
+
 def _summaries(flushed: DataFrame) -> DataFrame:
     return flushed.groupBy("run_id", "flush_no").agg(
         F.expr("int(count(*)) AS polls"),

@@ -146,18 +146,21 @@ def compare_rules(
 ) -> DataFrame:
     """Daily arrivals per route under each radius, with and without dropping unmoved pings.
 
-    Pings are matched to stops once, at the widest radius, and each match then counts under every
-    rule that it meets.
+    Pings are matched to stops once, at the widest radius. Sightings that meet the same rules are
+    summed up into contacts, and only then copied for each of those rules.
     """
     rule = ["radius_m", "thinned"]
-    seen = (
-        sightings(with_moved(pings), trip_stops, max(radii_m))
+    within = (F.when(F.col("distance_m") < radius, radius) for radius in sorted(radii_m))
+    seen = sightings(with_moved(pings), trip_stops, max(radii_m))
+    under_each_rule = (
+        contacts(seen.withColumn("within_m", F.coalesce(*within)), by=["within_m", "moved"])
+        .repartition("vehicle_id", "stop_id")
         .withColumn("radius_m", F.explode(F.lit(list(radii_m))))
-        .where("distance_m < radius_m")
+        .where("within_m <= radius_m")
         .withColumn("thinned", F.expr("explode(IF(moved, array(false, true), array(false)))"))
     )
     return (
-        arrivals_from_contacts(contacts(seen, by=rule), by=rule)
+        arrivals_from_contacts(under_each_rule, by=rule)
         .groupBy(*rule, "route_id", "date_key")
         .agg(
             F.count("*").alias("arrivals"),

@@ -53,13 +53,13 @@ def reconcile_facts(speed_fact: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def lateness(pings: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
     """Per ingest date, how much of the feed was repeated, unreadable, early, late or misdated."""
-    # The minimum of a struct is found by sorting. A leading hash settles nearly every comparison.
-    reports = pings.groupBy(F.xxhash64(*PING_COLUMNS), *PING_COLUMNS).agg(
+    # The minimum of a struct is found by sorting, which is fastest if the first key seldom ties.
+    reports = with_timestamp(pings).groupBy("timestamp", *PING_COLUMNS).agg(
         F.expr("min(struct(ingest_ts, ingest_date)) AS delivery")
     )
     misdated = "count_if(date(timestamp) <> ingest_date) AS misdated"
     delays = materialize(
-        with_timestamp(reports.selectExpr("ping_time", "delivery.*"))
+        reports.selectExpr("timestamp", "delivery.*")
         .groupBy("ingest_date", micros_between("timestamp", "ingest_ts").alias("value"))
         .agg(F.count("*").alias("frequency"), F.expr(misdated))
     )

@@ -78,6 +78,9 @@ _FLAWS = [
     {"ping_time": "1970-01-01T00:00:00Z"},
     {"ping_time": "1969-12-31T23:59:59.5Z"},
     {"ping_time": "2036-02-07 06:28:16"},
+    {"ping_time": "0001-01-01T00:00:00Z"},
+    {"ping_time": "1582-10-04T12:00:00Z"},
+    {"ping_time": "9999-12-30T23:59:59Z"},
 ]
 _ODD_ELEMENTS = [
     "null",

@@ -36,7 +36,9 @@ def responses(tmp_path) -> Path:
 
 
 def test_job_by_job_from_responses_to_lookups(kerbline, responses, monkeypatch):
-    assert kerbline("land --responses @/responses --lake @/lake")["bronze_vehicles"] == 2
+    land = "land --responses @/responses --lake @/lake"
+    assert kerbline(f"{land} --since 2025-11-04")["bronze_vehicles"] == 0
+    assert kerbline(land)["bronze_vehicles"] == 2
     assert kerbline("refresh --responses @/responses --lake @/lake")["stop_history"] == 3
     assert kerbline("compact --lake @/lake")["dates"] == 0
     assert kerbline("quarantine --lake @/lake")["accepted"] == 2
@@ -69,6 +71,10 @@ def test_streams_from_saved_responses_through_bronze_to_arrivals(kerbline, respo
     (responses / "vehicles/2").mkdir()
     (responses / "vehicles/2/20251103T100010.json").write_text(json.dumps(between_stops))
     kerbline("stream land --responses @/responses --lake @/lake")
+    assert lake.bronze.flushes.read().select("run_id", "polls").collect() == [(1, 2)]
+
+    (responses / "vehicles/2/20251103T100035.end.json").write_text("end")
+    kerbline("stream land --responses @/responses --lake @/lake")
     kerbline("stream arrivals --lake @/lake")
     # The ping of 08:00 was flushed 40 minutes later, too late for the live table.
     assert [row.arrival_timestamp for row in lake.live.arrivals.read().collect()] == [at("08:40")]
