@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from kerbline.functions import geo
 from kerbline.functions.columns import exprs
 from kerbline.operators.joins import broadcast_if_small
+from kerbline.operators.sequences import first_per_key
 from kerbline.sources.scratch import materialize
 
 # Smaller cubes would list each stop more often without sparing the points much work.
 _SMALLEST_CUBE_M = 150
 # A cube is wider than the search circle, which therefore reaches at most two cubes per axis.
 _MOST_CUBES_PER_STOP = 8
+_MEMBER = geo.Position("member.stop_lat", "member.stop_lon")
 
 
 def join_within(
@@ -64,6 +66,8 @@ def with_nearest(
     Points already partitioned by ``key`` are not shuffled again while the stops can be broadcast.
     """
     details = [name for name in stops.columns if name not in ("stop_id", *geo.STOP, *on)]
+    # Of a crowd of stops in one place, only the smallest id can win.
+    stops = first_per_key(stops, [*on, *geo.STOP], ["stop_id", *details])
     distance = geo.distance_m(geo.VEHICLE, geo.STOP).alias("distance_m")
     candidate = F.when(F.expr("stop_id IS NOT NULL"), F.struct(distance, "stop_id", *details))
     unchanged = exprs(*(f"first({name}) AS {name}" for name in points.columns if name not in key))
@@ -89,28 +93,7 @@ def proximity_graph(stops: DataFrame, radius_m: float) -> tuple[DataFrame, DataF
     """
     side_m = (radius_m - geo.ROUNDING_MARGIN_M) / math.sqrt(3) * 0.999
     placed = stops.withColumn("node", geo.cube_of(geo.STOP, side_m))
-    axes = dict(zip("xyz", exprs(*geo.cartesian(geo.STOP))))
-    spots = placed.selectExpr("node", *geo.STOP).distinct().withColumns(axes)
-    cubes = spots.groupBy(F.expr("node AS neighbour")).agg(
-        F.expr("min(struct(stop_lat, stop_lon)) AS member"),
-        *exprs(*(f"{end}({axis}) AS {end}_{axis}" for axis in axes for end in ("min", "max"))),
-    )
-
-    box_gap = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in axes)
-    member = geo.Position("member.stop_lat", "member.stop_lon")
-    in_reach = materialize(
-        spots.withColumn("neighbour", F.explode(geo.cubes_around(geo.STOP, radius_m, side_m)))
-        .join(cubes, "neighbour")
-        .where(f"node <> neighbour AND sqrt({box_gap}) < {radius_m + geo.ROUNDING_MARGIN_M}")
-        .withColumn("settled", geo.distance_m(geo.STOP, member) < radius_m)
-        .selectExpr(
-            "least(node, neighbour) AS node",
-            "greatest(node, neighbour) AS neighbour",
-            "node < neighbour AS in_node",
-            "settled",
-            *geo.STOP,
-        )
-    )
+    in_reach = materialize(_spots_in_reach(placed, radius_m))
 
     link = ["node", "neighbour"]
     settled = in_reach.where("settled").select(link).distinct()
@@ -119,7 +102,37 @@ def proximity_graph(stops: DataFrame, radius_m: float) -> tuple[DataFrame, DataF
         "node AS far_node", "neighbour AS far_neighbour", "struct(stop_lat, stop_lon) AS member"
     )
     touches = F.expr("node = far_node AND neighbour = far_neighbour") & (
-        geo.distance_m(geo.STOP, member) < radius_m
+        geo.distance_m(geo.STOP, _MEMBER) < radius_m
     )
     confirmed = still_open.where("in_node").join(far_side, touches, "left_semi").select(link)
     return placed, settled.union(confirmed)
+
+
+def _spots_in_reach(placed: DataFrame, radius_m: float) -> DataFrame:
+    """Each distinct position, once for every other cube whose members' box it comes close to.
+
+    The two cubes are ``node`` and ``neighbour``, the lower first; ``in_node`` tells which holds the
+    position. Their link is ``settled`` if it is close to the other cube's chosen member.
+    """
+    axes = dict(zip("xyz", exprs(*geo.cartesian(geo.STOP))))
+    spots = placed.selectExpr("node", *geo.STOP).distinct().withColumns(axes)
+    cubes = spots.groupBy(F.col("node").alias("neighbour")).agg(
+        F.min(F.struct(*geo.STOP)).alias("member"),
+        *exprs(*(f"{end}({axis}) AS {end}_{axis}" for axis in axes for end in ("min", "max"))),
+    )
+    # From member to member by way of a link are three steps, each shorter than the radius.
+    members = cubes.select("neighbour", "member.*").toDF("node", *geo.VEHICLE)
+    neighbours = join_within(members, cubes.select("*", "member.*"), 3 * radius_m)
+
+    box_gap = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in axes)
+    return (
+        spots.join(neighbours.drop(*geo.VEHICLE, *geo.STOP), "node")
+        .where(f"node <> neighbour AND sqrt({box_gap}) < {radius_m + geo.ROUNDING_MARGIN_M}")
+        .select(
+            F.least("node", "neighbour").alias("node"),
+            F.greatest("node", "neighbour").alias("neighbour"),
+            F.expr("node < neighbour AS in_node"),
+            (geo.distance_m(geo.STOP, _MEMBER) < radius_m).alias("settled"),
+            *geo.STOP,
+        )
+    )

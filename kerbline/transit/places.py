@@ -117,13 +117,16 @@ def join_legs_within(
 def off_route(points: DataFrame, legs: DataFrame, corridor_m: float = 100) -> DataFrame:
     """The track points farther than ``corridor_m`` from their trip's line, with that distance.
 
-    Only the few points that no nearby leg accounts for are measured against the whole line.
+    Only the few points that no short leg nearby accounts for are measured against the whole line.
     """
+    # A misplaced stop makes legs across half the globe, which would fill thousands of bands.
+    short_legs = legs.where("abs(to_lat - from_lat) < 0.1")
     return (
-        join_legs_within(points, legs, corridor_m, "left_anti")
+        join_legs_within(points, short_legs, corridor_m, "left_anti")
         .join(broadcast_if_small(legs, growth=2), "trip_id")
         .groupBy("vehicle_id", "timestamp", "route_id", "trip_id")
         .agg(F.min(leg_offset_m()).alias("offset_m"))
+        .where(F.col("offset_m") > corridor_m)
     )
 
 
