@@ -26,7 +26,7 @@ _STATEFUL_BYTES_PER_CORE = 6 * 1024 * 1024
 def stream_buffered_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the polls in groups of 24; return one row per flush."""
     lake = empty_lake(spark)
-    for feed, runner in _deliveries(lake, data_dir, "vehicle_polls", BATCH_BYTES_PER_CORE):
+    for feed, runner in _deliveries(lake, data_dir, "vehicle_polls", stateful=False):
         buffering.land_in_groups(feed, lake.bronze, runner)
     return lake.bronze.flushes.read()
 
@@ -75,7 +75,7 @@ def stream_silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_arrivals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily arrival statistics current, late pings included; return them."""
     lake, trip_stops = empty_lake(spark), materialize(Dataset(spark, data_dir).trip_stops())
-    for feed, runner in _deliveries(lake, data_dir, "vehicle_pings", BATCH_BYTES_PER_CORE):
+    for feed, runner in _deliveries(lake, data_dir, stateful=False):
         upkeep.keep_daily_arrivals(feed, trip_stops, lake.silver, lake.gold, runner)
     return lake.gold.arrivals_daily.read()
 
@@ -90,22 +90,20 @@ def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliveries(
-    lake: Lake,
-    data_dir: str,
-    table: str = "vehicle_pings",
-    bytes_per_core: int = _STATEFUL_BYTES_PER_CORE,
+    lake: Lake, data_dir: str, table: str = "vehicle_pings", stateful: bool = True
 ) -> Iterator[tuple[DataFrame, Runner]]:
-    """Replay a table: after each delivery, yield to start the job, then wait for it to catch up."""
+    """Replay a table: after each delivery, yield to start the job, then wait for it to catch up.
+
+    For a ``stateful`` job, deliveries are so small that each core's share of the state can stay on
+    the heap, which is faster than on disk.
+    """
     spark = lake.root.spark
-    rows = read_input(spark, data_dir, table)
-    # State is spread over no more cores than there are shuffle partitions.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = min(spark.sparkContext.defaultParallelism, partitions)
-    deliveries = max(2, math.ceil(stored_bytes(rows) / (cores * bytes_per_core)))
+    rows, cores = read_input(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    delivery_bytes = cores * (_STATEFUL_BYTES_PER_CORE if stateful else BATCH_BYTES_PER_CORE)
+    deliveries = max(2, math.ceil(stored_bytes(rows) / delivery_bytes))
 
     inbox = Inbox(lake.root / "inbox", SCHEMAS[table])
-    # Deliveries of bounded size let the state stay on the heap, which is faster than on disk.
-    runner = Runner(lake.checkpoints, settings={"spark.sql.shuffle.partitions": str(cores)})
+    runner = Runner(lake.checkpoints, defaults={}, state_partitions=cores if stateful else None)
     for _ in inbox.replay(rows, _RECEIVED_AT[table], deliveries):
         yield inbox.stream(), runner
         runner.wait()

@@ -28,12 +28,14 @@ class Runner:
     With an ``interval`` such as "10 minutes" they run until stopped. Without one they work off what
     has arrived and end; started again, they continue from there.
 
-    The queries run with ``settings``, except where the session has made its own.
+    The queries run with ``defaults``, except where the session has made its own settings. Their
+    state is spread over ``state_partitions``, or else over the session's shuffle partitions.
     """
 
     checkpoints: Location
     interval: str | None = None
-    settings: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
+    defaults: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
+    state_partitions: int | None = None
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
     def append(self, rows: DataFrame, table: Table) -> None:
@@ -65,19 +67,26 @@ class Runner:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        spark, checkpoint = self.checkpoints.spark, (self.checkpoints / name).path
+        defaults = {**_EARLY_MERGE, **self.defaults}
+        settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts.
-        with _defaults(self.checkpoints.spark, {**_EARLY_MERGE, **self.settings}):
-            checkpoint = (self.checkpoints / name).path
+        with _temporary_settings(spark, settings):
             self.queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -137,3 +137,16 @@ def test_an_older_report_never_replaces_a_newer_position(spark, lake):
 
     stored = lake.gold.latest_positions.read().select("vehicle_id", "timestamp", "in_service")
     assert sorted(stored.collect()) == [(1, at("09:00"), True), (2, at("09:30"), False)]
+
+
+def test_a_runner_leaves_the_session_as_it_found_it(spark, lake):
+    before, inbox = spark.conf.getAll, inbox_of(lake)
+    inbox.deliver(frame(spark, "vehicle_pings", [ping("08:00")]))
+    runner = Runner(lake.checkpoints, state_partitions=3)
+    appending.append_silence_alerts(inbox.stream(), lake.live, runner)
+    (query,) = runner.queries
+    runner.wait()
+
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3 and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.getAll == before
