@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.plans.steps import side_by_side
 from kerbline.queries.dataset import Dataset
 from kerbline.sources.scratch import materialize
-from kerbline.transit import network, places, tracks
+from kerbline.transit import network, places, service, tracks
 
 
 def vehicle_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,13 @@ def off_route_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring stops grouped into interchange areas, with their arrivals."""
     data = Dataset(spark, data_dir)
-    return places.stop_areas(data["stops"], data.arrivals())
+    # Finding the areas takes many small steps, which leave room for the pass over the pings.
+    found = side_by_side(
+        spark,
+        areas=lambda: materialize(places.interchange_areas(data["stops"])),
+        route_calls=lambda: materialize(service.route_calls(data.arrivals())),
+    )
+    return places.area_totals(**found)
 
 
 def unlisted_halts(spark: SparkSession, data_dir: str) -> DataFrame:

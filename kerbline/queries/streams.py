@@ -102,8 +102,9 @@ def _deliveries(
     delivery_bytes = cores * (_STATEFUL_BYTES_PER_CORE if stateful else BATCH_BYTES_PER_CORE)
     deliveries = max(2, math.ceil(stored_bytes(rows) / delivery_bytes))
 
-    inbox = Inbox(lake.root / "inbox", SCHEMAS[table])
     runner = Runner(lake.checkpoints, defaults={}, state_partitions=cores if stateful else None)
-    for _ in inbox.replay(rows, _RECEIVED_AT[table], deliveries):
-        yield inbox.stream(), runner
-        runner.wait()
+    with scratch_folder(spark) as folder:
+        inbox = Inbox(folder, SCHEMAS[table])
+        for _ in inbox.replay(rows, _RECEIVED_AT[table], deliveries):
+            yield inbox.stream(), runner
+            runner.wait()

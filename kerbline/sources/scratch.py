@@ -38,16 +38,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function like ``materialize`` whose files are removed when the block ends."""
+def scratch_folder(spark: SparkSession) -> Iterator[Location]:
+    """Yield a new folder that is removed when the block ends."""
     folder = new_folder(spark, "scratch")
     try:
-        yield lambda rows: _store(rows, folder / uuid.uuid4().hex)
+        yield folder
     finally:
         file_system, path = folder.hadoop()
         file_system.delete(path, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like ``materialize`` whose files are removed when the block ends."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: _store(rows, folder / uuid.uuid4().hex)
+
+
 def _store(rows: DataFrame, location: Location) -> DataFrame:
     rows.write.options(**SHORT_LIVED).parquet(location.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(location.path)

@@ -130,26 +130,25 @@ def off_route(points: DataFrame, legs: DataFrame, corridor_m: float = 100) -> Da
     )
 
 
-def stop_areas(stops: DataFrame, arrivals: DataFrame, radius_m: float = 100) -> DataFrame:
-    """Each stop with its interchange area, a chain of stops within the radius, and its arrivals."""
+def interchange_areas(stops: DataFrame, radius_m: float = 100) -> DataFrame:
+    """Each stop's ``area_id``: the smallest id among the stops chained to it within the radius."""
     placed, links = proximity_graph(locatable(stops), radius_m)
     components = placed.join(connected_components(links), "node", "left").selectExpr(
         "stop_id", "coalesce(component, node) AS component"
     )
     area_ids = components.groupBy("component").agg(F.min("stop_id").alias("area_id"))
-    per_route = arrivals.groupBy("stop_id", "route_id").agg(F.count("*").alias("arrivals"))
-    served = materialize(
-        stops.select("stop_id")
-        .join(components.join(area_ids, "component"), "stop_id", "left")
-        .join(per_route, "stop_id", "left")
-        .selectExpr(
-            "stop_id",
-            "coalesce(area_id, stop_id) AS area_id",
-            "route_id",
-            "coalesce(arrivals, 0) AS arrivals",
-        )
+    return stops.join(components.join(area_ids, "component"), "stop_id", "left").selectExpr(
+        "stop_id", "coalesce(area_id, stop_id) AS area_id"
     )
-    areas = served.groupBy("area_id").agg(
+
+
+def area_totals(areas: DataFrame, route_calls: DataFrame) -> DataFrame:
+    """Each stop with its own arrivals and its area's stops, arrivals and routes.
+
+    ``route_calls`` counts the ``arrivals`` per stop and route. Both inputs are read twice.
+    """
+    served = areas.join(route_calls, "stop_id", "left").fillna(0, ["arrivals"])
+    totals = served.groupBy("area_id").agg(
         F.count_distinct("stop_id").alias("area_stops"),
         F.sum("arrivals").alias("area_arrivals"),
         F.count_distinct("route_id").alias("area_routes"),
@@ -157,7 +156,7 @@ def stop_areas(stops: DataFrame, arrivals: DataFrame, radius_m: float = 100) ->
     return (
         served.groupBy("stop_id", "area_id")
         .agg(F.sum("arrivals").alias("stop_arrivals"))
-        .join(areas, "area_id")
+        .join(totals, "area_id")
         .select("stop_id", "area_id", "area_stops", "stop_arrivals", "area_arrivals", "area_routes")
     )
 

@@ -21,6 +21,11 @@ def daily_arrivals(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def route_calls(arrivals: DataFrame) -> DataFrame:
+    """The ``arrivals`` per stop and route, over all dates."""
+    return arrivals.groupBy("stop_id", "route_id").agg(F.count("*").alias("arrivals"))
+
+
 def _following(arrivals: DataFrame, line: str) -> DataFrame:
     """Each arrival with the ``previous`` one of the same ``line`` at its stop on that date."""
     keys, arrival = [line, "stop_id", "date_key"], ["arrival_timestamp", "vehicle_id"]

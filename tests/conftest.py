@@ -10,6 +10,13 @@ from kerbline.sources.lake import Lake
 from tests import awkward_city
 from tests.building import write_inputs
 
+JVM_OPTIONS = (
+    # Tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    f"-Dderby.stream.error.file={os.devnull}",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -17,8 +24,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",

@@ -2,14 +2,16 @@
 
 import json
 import uuid
+from operator import attrgetter
 from pathlib import Path
 
 import pytest
 
 from kerbline import cli
+from kerbline.plans import silver
 from kerbline.sources.inputs import SCHEMAS
 from kerbline.streaming.feeds import Inbox
-from tests.building import as_sent, at, frame, network_feeds, ping
+from tests.building import as_sent, at, frame, landed_network, network_feeds, ping
 
 
 @pytest.fixture
@@ -35,7 +37,12 @@ def responses(tmp_path) -> Path:
     return tmp_path / "responses"
 
 
-def test_job_by_job_from_responses_to_lookups(kerbline, responses, monkeypatch):
+@pytest.fixture
+def database(monkeypatch) -> None:
+    monkeypatch.setenv("KERBLINE_DB_URL", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+def test_job_by_job_from_responses_to_lookups(kerbline, responses, database):
     land = "land --responses @/responses --lake @/lake"
     assert kerbline(f"{land} --since 2025-11-04")["bronze_vehicles"] == 0
     assert kerbline(land)["bronze_vehicles"] == 2
@@ -55,7 +62,6 @@ def test_job_by_job_from_responses_to_lookups(kerbline, responses, monkeypatch):
     (hour,) = kerbline("speed 8 --to 2025-11-03 --lake @/lake")
     assert list(hour.values()) == [8, "2025-11-03", 12.5, 10, 15, 2]
 
-    monkeypatch.setenv("KERBLINE_DB_URL", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     assert kerbline("publish --lake @/lake")["agg_speed_hourly"] == 1
     assert kerbline("speed 8 --to 2025-11-03 --database --lake @/nowhere") == [hour]
 
@@ -80,12 +86,35 @@ def test_streams_from_saved_responses_through_bronze_to_arrivals(kerbline, respo
     assert [row.arrival_timestamp for row in lake.live.arrivals.read().collect()] == [at("08:40")]
 
 
-def test_closing_an_inbox_emits_what_is_open(kerbline, spark, lake):
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        ("clean-pings", "live.clean_pings"),
+        ("hourly-speed", "live.speed_hourly"),
+        ("silence-alerts", "live.silence_alerts"),
+        ("daily-arrivals", "gold.arrivals_daily"),
+        ("latest-positions", "gold.latest_positions"),
+    ],
+)
+def test_each_stream_fills_its_table_from_a_closed_inbox(kerbline, spark, lake, job, table):
+    silver.build_dimensions(frame(spark, "bronze_reference", landed_network()), lake.silver)
     inbox = Inbox(lake.root / "inbox", SCHEMAS["vehicle_pings"])
     inbox.deliver(frame(spark, "vehicle_pings", [ping("08:00")]))
     kerbline("close-feed --inbox @/lake/inbox")
-    kerbline("stream hourly-speed --inbox @/lake/inbox --lake @/lake")
-    assert lake.live.speed_hourly.read().count() == 1
+    kerbline(f"stream {job} --inbox @/lake/inbox --lake @/lake")
+    assert attrgetter(table)(lake).read().count() == 1
+
+
+def test_operating_by_the_calendar_also_publishes(kerbline, responses, database):
+    period = "--since 2025-11-03 --now 2025-11-05"
+    served = kerbline(f"operate {period} --responses @/responses --lake @")
+    assert served == {"network_refresh": 1, "vehicle_polling": 1, "silver": 2, "gold": 1}
+    assert kerbline("timetable 8 --database --lake @") == {"Stop 1": ["08:00", "08:40"]}
+
+
+def test_harvesting_counts_the_stored_files(kerbline, lake, small_dir):
+    counts = kerbline(f"harvest --input {small_dir} --lake @/lake")
+    assert counts["timetable_files"] == lake.bronze.timetable_files.read().count() > 0
 
 
 def test_a_query_is_stored_in_the_format_asked_for(kerbline, spark, small_dir, tmp_path):
