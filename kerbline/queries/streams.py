@@ -13,7 +13,7 @@ from kerbline.operators.joins import stored_bytes
 from kerbline.queries.dataset import Dataset, empty_lake
 from kerbline.sources.inputs import BATCH_BYTES_PER_CORE, SCHEMAS, read_input, stream_input
 from kerbline.sources.lake import Lake
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import materialize, scratch_folder
 from kerbline.streaming import appending, buffering, upkeep
 from kerbline.streaming.feeds import Inbox
 from kerbline.streaming.runner import Runner
