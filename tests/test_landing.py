@@ -5,6 +5,7 @@ import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbline.plans import compaction, landing, validation
@@ -117,6 +118,17 @@ def test_quarantine_and_accepted_pings_make_up_the_input(spark, lake):
     assert sorted(row.raw_json for row in rejected) == sorted(text for text, _, _ in bronze[1:])
 
 
+def test_implausible_readings_are_kept_with_their_first_reason(spark, lake):
+    rows = [ping("08:00", speed=speed) for speed in (0, 120, 120, 121, -1, None)]
+    rows += [ping("08:00", id=None, speed=500), ping("08:00", ping_time="n/a", speed=600)]
+    validation.validate_readings(frame(spark, "vehicle_pings", rows), lake.silver)
+
+    table = lake.silver.checked_readings
+    assert sorted(row.speed for row in validation.accepted(table).collect()) == [0, 120]
+    reasons = {500: "no_vehicle", 600: "bad_time"} | dict.fromkeys((121, -1, None), "bad_speed")
+    assert dict(validation.rejected(table).select("speed", "reason").collect()) == reasons
+
+
 def test_compaction_merges_files_of_closed_dates_and_keeps_every_row(fragmented, fragments):
     still_landing = files_of(fragmented, "ingest_date=2025-11-04")
     assert compaction.compact(fragmented, before=date(2025, 11, 4))["dates"] == 1
@@ -127,6 +139,17 @@ def test_compaction_merges_files_of_closed_dates_and_keeps_every_row(fragmented,
     assert compaction.compact(fragmented, target_bytes=100)["dates"] == 0
 
 
+def test_compaction_splits_a_large_date_evenly_even_if_its_rows_are_equal(spark, lake):
+    table = Table(lake.root / "copies", SCHEMAS["bronze_vehicles"], ("ingest_date",))
+    copies = frame(spark, "bronze_vehicles", [landed(ping("08:00"))] * 3000)
+    table.write(copies.repartition(12), "append")
+    size = sum(file.stat().st_size for file in files_of(table))
+
+    compaction.compact(table, target_bytes=size // 3 + 1)
+    rows = [pq.read_metadata(file).num_rows for file in files_of(table)]
+    assert sum(rows) == 3000 and rows == [pytest.approx(1000, rel=0.2)] * 3
+
+
 def test_compaction_restores_a_date_lost_while_it_was_replaced(fragmented, fragments):
     with crash_on_write(fragmented.name):
         compaction.compact(fragmented)
