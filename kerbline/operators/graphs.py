@@ -9,25 +9,29 @@ from kerbline.sources.scratch import materialize, scratch_tables
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that the links (``node``, ``neighbour``) mention.
 
-    A component is named after one of its nodes. The method is randomised contraction (Bögeholz,
-    Brand and Todor, 2020): each pass merges every node into the one with the smallest hash in its
-    neighbourhood. The graph only ever shrinks, by an expected constant share per pass, so a chain
-    of n nodes takes O(log n) passes.
+    A component is named after its smallest node. The method is randomised contraction (Bögeholz,
+    Brand and Todor, 2020): each pass merges every node into the first of its neighbourhood. Two
+    passes in three go by the nodes' own order, which ends stars and cliques at once. The third goes
+    by a hash and shrinks any graph by an expected constant share, so n nodes take O(log n) passes.
     """
     with scratch_tables(links.sparkSession) as store:
-        graphs = [store(_both_ways(links))]
-        while not graphs[-1].isEmpty():
-            graphs.append(store(_contracted(graphs[-1], _leaders(graphs[-1], len(graphs)))))
-
-        components = graphs.pop().selectExpr("node", "node AS component").where("false")
-        while graphs:
-            seed = len(graphs)
-            components = (
-                _leaders(graphs.pop(), seed)
-                .join(components.withColumnRenamed("node", "leader"), "leader", "left")
-                .selectExpr("node", "coalesce(component, leader) AS component")
+        graph, passes = store(_both_ways(links)), []
+        while not graph.isEmpty():
+            passes.append(store(_leaders(graph, len(passes) + 1)))
+            graph = store(_contracted(graph, passes[-1]))
+        if not passes:
+            return materialize(graph.toDF("node", "component"))
+
+        roots = passes.pop()
+        while passes:
+            roots = (
+                passes.pop()
+                .join(roots.toDF("leader", "root"), "leader", "left")
+                .selectExpr("node", "coalesce(root, leader) AS leader")
             )
-        return materialize(components)
+        roots = store(roots)
+        names = store(roots.groupBy("leader").agg(F.min("node").alias("component")))
+        return materialize(roots.join(names, "leader").select("node", "component"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -35,10 +39,12 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr(both).distinct()
 
 
-def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    lowest = F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS lowest")
-    leader = f"IF(xxhash64({seed}, lowest) < xxhash64({seed}, node), lowest, node) AS leader"
-    return graph.groupBy("node").agg(lowest).selectExpr("node", leader)
+def _leaders(graph: DataFrame, number: int) -> DataFrame:
+    """Stored before it is joined, since Spark splits a hub's links only between two shuffles."""
+    place = f"xxhash64({number}, {{}})" if number % 3 == 0 else "{}"
+    first = F.expr(f"min_by(neighbour, {place.format('neighbour')}) AS first")
+    leader = f"IF({place.format('first')} < {place.format('node')}, first, node) AS leader"
+    return graph.groupBy("node").agg(first).selectExpr("node", leader)
 
 
 def _contracted(graph: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The Spark session used by the command line and the tests."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the deployment's configuration, then ``DEFAULTS``, then ``settings``."""
     options = {**DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName("kerbline").config(map=options).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session until the block ends."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -3,11 +3,10 @@
 A written table outlives any executor, cuts the lineage, and gives the planner its true size.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,17 +18,17 @@ SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused path that every executor can reach."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _single_machine_root()
-    return Location(spark, root) / f"kerbline-{purpose}-{uuid.uuid4().hex}"
+    return Location(spark, _shared_root(spark)) / f"kerbline-{purpose}-{uuid.uuid4().hex}"
 
 
-@cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="kerbline-")
+def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; without one, ``KERBLINE_SCRATCH_DIR`` or the warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return os.environ.get("KERBLINE_SCRATCH_DIR") or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

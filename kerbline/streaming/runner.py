@@ -1,12 +1,12 @@
 """Starting streaming queries with a checkpoint, a trigger and settings that suit their state."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbline.session import temporary_settings
 from kerbline.sources.files import Location
 from kerbline.sources.tables import Table
 
@@ -73,20 +73,5 @@ class Runner:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts.
-        with _temporary_settings(spark, settings):
+        with temporary_settings(spark, settings):
             self.queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-
-
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
