@@ -106,6 +106,7 @@ def tokenised(texts: Sequence[str], matches: Sequence[Sequence[Span]]) -> Tokens
         (word == before, word == after),
         (own, before, gap_before),
         (own, earlier, before),
+        (own, earlier, shape_before, gap_before),
         (own, after, gap_after),
         (own, repeated, gap_before, shape_before),
         (own, repeated, gap_after, shape_after),
