@@ -11,7 +11,7 @@ from kerbline.llm.batches import Batches
 
 Parcels = Iterable[tuple[int, bytes]]
 
-_PARCELS = "address BIGINT, payload BINARY"
+PARCELS = "address BIGINT, payload BINARY"
 
 
 @dataclass(frozen=True)
@@ -22,40 +22,50 @@ class Exchange:
     which ``bucket // width`` is that address. No sender makes more than ``fan_out`` parcels of one
     load, so parcels stay large however many buckets there are: beyond ``fan_out`` buckets, they pass
     through relays that each narrow the width by that factor.
+
+    Every step gets its input in a fixed order, so that a task which is run again after a lost
+    executor sends what its first run sent.
     """
 
     buckets: int
     fan_out: int = 512
 
+    @property
+    def width(self) -> int:
+        """The width of the parcels that senders make."""
+        width = 1
+        while width * self.fan_out < self.buckets:
+            width *= self.fan_out
+        return width
+
+    def parcels(
+        self, documents: DataFrame, pack: Callable[[Batches, int], Iterable[Parcels]]
+    ) -> DataFrame:
+        """The loads of parcels that ``pack`` makes of documents, given the width."""
+
+        def packing(batches: Batches) -> Batches:
+            for load in pack(batches, self.width):
+                yield from as_table(load).to_batches()
+
+        return documents.sortWithinPartitions("doc_id", "text").mapInArrow(packing, PARCELS)
+
     def deliver(
         self,
-        documents: DataFrame,
-        pack: Callable[[Batches, int], Iterable[Parcels]],
+        parcels: DataFrame,
         relay: Callable[[list[bytes], int], Parcels],
         finish: Callable[[list[bytes]], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """What ``finish`` makes of the payloads of each bucket.
-
-        ``pack`` turns documents into loads of parcels of the given width, and ``relay`` repacks
-        about a bucket's worth of payloads. Both get their input in a fixed order, so that a task
-        which is run again after a lost executor sends what its first run sent.
-        """
-        widths = [1]
-        while widths[0] * self.fan_out < self.buckets:
-            widths.insert(0, widths[0] * self.fan_out)
-
-        def packing(batches: Batches) -> Batches:
-            for parcels in pack(batches, widths[0]):
-                yield from _as_table(parcels).to_batches()
+        """What ``finish`` makes of each bucket's payloads. ``relay`` repacks about as many."""
 
         def relaying(width: int) -> Callable:
-            return lambda group: _as_table(relay(_payloads(group), width))
+            return lambda group: as_table(relay(sorted(group["payload"].to_pylist()), width))
 
-        parcels = documents.sortWithinPartitions("doc_id", "text").mapInArrow(packing, _PARCELS)
-        for width, narrower in zip(widths, widths[1:]):
+        width = self.width
+        while width > 1:
             lanes = parcels.withColumn("lane", F.pmod(F.xxhash64("payload"), F.lit(width)))
-            parcels = lanes.groupBy("address", "lane").applyInArrow(relaying(narrower), _PARCELS)
+            width //= self.fan_out
+            parcels = lanes.groupBy("address", "lane").applyInArrow(relaying(width), PARCELS)
         by_bucket = parcels.repartitionById(self.buckets, F.col("address").cast("int"))
         return by_bucket.mapInArrow(lambda batches: _finished(batches, finish), schema)
 
@@ -66,11 +76,7 @@ def _finished(batches: Batches, finish: Callable[[list[bytes]], pa.Table]) -> Ba
         yield from finish(payloads).to_batches()
 
 
-def _payloads(group: pa.Table) -> list[bytes]:
-    return sorted(group["payload"].to_pylist())
-
-
-def _as_table(parcels: Parcels) -> pa.Table:
+def as_table(parcels: Parcels) -> pa.Table:
     listed = list(parcels)
     return pa.table(
         {

@@ -117,14 +117,10 @@ class JaccardJoin:
         """The copies, the sets that may have a link, and a seat for each in each of its cells."""
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes()).where("doc_id IS NOT NULL")
         copies, shared = ranked_sets(texts, self.words, store, self.bucket_size, self.fan_out)
-        count = F.expr("aggregate(pieces, 0L, (bytes, piece) -> bytes + length(piece))")
-        enough = (
-            count * self._ratio.denominator
-            >= F.col("size") * self._ratio.numerator * SHARED.itemsize
-        )
+        needed = F.col("size") * SHARED.itemsize * self._ratio.numerator
         sets = store(
             shared.join(copies.select("doc_id", "size"), "doc_id")
-            .where(enough)
+            .where(F.length("shared").cast("long") * self._ratio.denominator >= needed)
             .mapInArrow(
                 partial(_ordered_sets, self._ratio),
                 "doc_id BIGINT, size BIGINT, ranks BINARY, stored_in ARRAY<BIGINT>,"
@@ -231,13 +227,12 @@ def _ordered_sets(ratio: Fraction, batches: Batches) -> Batches:
     shares = {"stored_in": 2 * ratio / (1 + ratio), "probing_in": ratio}
     for batch in batches:
         ranks, cells = [], {name: [] for name in shares}
-        for pieces, size in zip(batch["pieces"].to_pylist(), batch["size"].to_pylist()):
-            shared = np.frombuffer(b"".join(pieces), SHARED)
-            ordered, places = np.unique(shared["rank"], return_index=True)
-            ranks.append(ordered.tobytes())
+        for records, size in zip(batch["shared"].to_pylist(), batch["size"].to_pylist()):
+            shared = np.frombuffer(records, SHARED)
+            ranks.append(shared["rank"].tobytes())
             for name, share in shares.items():
-                leading = places[: max(len(places) - math.ceil(size * share) + 1, 0)]
-                cells[name].append(sorted(set(shared["home"][leading].tolist())))
+                leading = shared[: max(len(shared) - math.ceil(size * share) + 1, 0)]
+                cells[name].append(sorted(set(leading["home"].tolist())))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

@@ -27,7 +27,7 @@ from kerbline.llm.batches import (
     shuffle_partitions,
     text_slices,
 )
-from kerbline.llm.exchange import Exchange, Parcels
+from kerbline.llm.exchange import PARCELS, Exchange, Parcels, as_table
 from kerbline.llm.hashing import combined, scrambled, span_hashes
 
 # An n-gram that several sets hold. Its ``home`` is the id of one of them, the same for all.
@@ -81,8 +81,8 @@ def ranked_sets(
     """Count the n-grams of all ``texts`` (``doc_id``, binary ``text``). Returns two tables.
 
     The first has each ``doc_id`` with the ``size`` of its set and its ``original``: the smallest id
-    with the same set. The second has, in several ``pieces`` per original, the ``SHARED`` records of
-    its n-grams that another original holds as well.
+    with the same set. The second has for each original the ``SHARED`` records, by rank, of its
+    n-grams that another original holds as well.
     """
     profiles = store(
         texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
@@ -119,12 +119,12 @@ def ranked_sets(
 
     needed = math.ceil(corpus.get["grams"] / bucket_size)
     buckets = max(needed, shuffle_partitions(texts.sparkSession))
-    census = _Census(words, buckets, *_frequent_grams(profiles))
-    pieces = Exchange(buckets, fan_out).deliver(
-        distinct, census.postings, census.relay, census.shared, "doc_id BIGINT, piece BINARY"
-    )
-    by_set = pieces.repartition("doc_id").groupBy("doc_id")
-    return copies.drop("only_text"), by_set.agg(F.collect_list("piece").alias("pieces"))
+    exchange = Exchange(buckets, fan_out)
+    census = _Census(words, exchange, *_frequent_grams(profiles))
+    postings = exchange.parcels(distinct, census.postings)
+    answers = store(exchange.deliver(postings, census.relay_postings, census.answers, PARCELS))
+    schema = "doc_id BIGINT, shared BINARY"
+    return copies.drop("only_text"), exchange.deliver(answers, census.relay_answers, _by_set, schema)
 
 
 def _profiles(words: int, batches: Batches) -> Batches:
@@ -151,8 +151,8 @@ def _profiles(words: int, batches: Batches) -> Batches:
         )
 
 
-def _frequent_grams(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent n-grams, sorted, with their ``SHARED`` records. Others are gathered."""
+def _frequent_grams(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent n-grams, sorted, with their counts and homes. Others are gathered."""
     frequent = (
         profiles.selectExpr("doc_id", "inline(repeated)")
         .groupBy("gram")
@@ -163,38 +163,33 @@ def _frequent_grams(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         .toArrow()
     )
     grams, sets, homes = (frequent[name].to_numpy() for name in frequent.column_names)
-    grams = grams.view(np.uint64)
-    order = np.argsort(grams)
-    return grams[order], _shared_records(grams, sets, homes)[order]
-
-
-def _shared_records(grams: np.ndarray, sets: np.ndarray, homes: np.ndarray) -> np.ndarray:
-    records = np.empty(len(grams), SHARED)
-    frequency_class = np.minimum(3 * np.log2(sets - 1), 63).astype(np.uint64)
-    records["rank"] = frequency_class << _HASH_BITS | grams >> 64 - _HASH_BITS
-    records["home"] = homes
-    return records
+    order = np.argsort(grams.view(np.uint64))
+    return grams[order].view(np.uint64), sets[order], homes[order]
 
 
 @dataclass(frozen=True)
 class _Census:
-    """The tasks that bring each n-gram's holders together, except for the ``frequent`` ones."""
+    """The tasks that bring each n-gram's holders together and answer those who are not alone.
+
+    A ``frequent`` n-gram would flood its bucket. Its answer is known, so it travels by holder.
+    """
 
     words: int
-    buckets: int
+    exchange: Exchange
     frequent: np.ndarray
-    frequent_records: np.ndarray
+    frequent_sets: np.ndarray
+    frequent_homes: np.ndarray
 
     def postings(self, batches: Batches, width: int) -> Iterator[Parcels]:
         for batch in text_slices(batches, _LOAD_BYTES):
             grams, bounds = shingle_sets(batch["text"].to_pylist(), self.words)
             holders = np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds))
-            yield self._parcels(grams, holders, width)
+            yield self._by_gram(width, grams, holders)
 
-    def relay(self, payloads: list[bytes], width: int) -> Parcels:
-        return self._parcels(*_opened(payloads), width)
+    def relay_postings(self, payloads: list[bytes], width: int) -> Parcels:
+        return self._by_gram(width, *_opened(payloads))
 
-    def shared(self, payloads: list[bytes]) -> pa.Table:
+    def answers(self, payloads: list[bytes]) -> pa.Table:
         grams, holders = _opened(payloads)
         order = np.argsort(grams)
         opens = opens_run(grams[order])
@@ -207,28 +202,40 @@ class _Census:
         starts = run_starts(grams)
         counts = np.diff(starts, append=len(grams))
         sets, homes = np.repeat(counts, counts), np.repeat(holders[starts], counts)
-        records = _shared_records(grams, np.maximum(sets, 2), homes)
         frequent = self._is_frequent(grams)
-        records[frequent] = self.frequent_records[np.searchsorted(self.frequent, grams[frequent])]
+        listed = np.searchsorted(self.frequent, grams[frequent])
+        sets[frequent], homes[frequent] = self.frequent_sets[listed], self.frequent_homes[listed]
 
-        rows = np.flatnonzero(frequent | (sets > 1))
+        rows = np.flatnonzero(sets > 1)
         rows = rows[np.argsort(holders[rows], kind="stable")]
-        starts = run_starts(holders[rows])
-        pieces = packed(records[rows], np.append(starts, len(rows)))
-        return pa.table({"doc_id": holders[rows[starts]], "piece": pieces})
+        frequency_class = np.minimum(3 * np.log2(sets[rows] - 1), 63).astype(np.uint64)
+        ranks = frequency_class << _HASH_BITS | grams[rows] >> (64 - _HASH_BITS)
+        return as_table(self._by_holder(self.exchange.width, ranks, holders[rows], homes[rows]))
 
-    def _parcels(self, grams: np.ndarray, holders: np.ndarray, width: int) -> Parcels:
-        routes = grams.copy()
-        frequent = self._is_frequent(grams)
+    def relay_answers(self, payloads: list[bytes], width: int) -> Parcels:
+        return self._by_holder(width, *_opened(payloads))
+
+    def _by_gram(self, width: int, grams: np.ndarray, holders: np.ndarray) -> Parcels:
+        routes, frequent = grams.copy(), self._is_frequent(grams)
         routes[frequent] = scrambled(holders[frequent])
-        addresses = (routes % self.buckets // width).astype(np.min_scalar_type(self.buckets))
+        return self._parcels(routes, width, grams, holders)
+
+    def _by_holder(self, width: int, ranks: np.ndarray, *ids: np.ndarray) -> Parcels:
+        return self._parcels(scrambled(ids[0]), width, ranks, *ids)
+
+    def _parcels(
+        self, routes: np.ndarray, width: int, hashes: np.ndarray, *ids: np.ndarray
+    ) -> Parcels:
+        """A payload holds its hashes as they are, and its ids as compressed steps, by byte plane."""
+        buckets = self.exchange.buckets
+        addresses = (routes % buckets // width).astype(np.min_scalar_type(buckets))
         order = np.argsort(addresses, kind="stable")
-        addresses, grams, holders = addresses[order], grams[order], holders[order]
         compressor = zstandard.ZstdCompressor(level=1)
-        for start, end in pairwise([*run_starts(addresses).tolist(), len(order)]):
-            steps = np.diff(holders[start:end], prepend=0).view(np.uint8).reshape(-1, 8)
-            parts = (end - start).to_bytes(8), grams[start:end].tobytes()
-            yield int(addresses[start]), b"".join([*parts, compressor.compress(steps.T.tobytes())])
+        for start, end in pairwise([*run_starts(addresses[order]).tolist(), len(order)]):
+            rows = order[start:end]
+            steps = np.stack([np.diff(column[rows], prepend=0) for column in ids], axis=1)
+            planes = compressor.compress(steps.view(np.uint8).T.tobytes())
+            yield int(addresses[rows[0]]), len(rows).to_bytes(8) + hashes[rows].tobytes() + planes
 
     def _is_frequent(self, grams: np.ndarray) -> np.ndarray:
         found = self._frequent_sieve[(grams >> 40).astype(np.int64)]
@@ -243,12 +250,22 @@ class _Census:
         return sieve
 
 
-def _opened(payloads: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    decompressor = zstandard.ZstdDecompressor()
-    grams, holders = [], []
+def _opened(payloads: list[bytes]) -> list[np.ndarray]:
+    """The hashes of the payloads, and each of their columns of ids."""
+    decompressor, parts = zstandard.ZstdDecompressor(), []
     for payload in payloads:
         count = int.from_bytes(payload[:8])
-        grams.append(np.frombuffer(payload, np.uint64, count, offset=8))
         planes = np.frombuffer(decompressor.decompress(payload[8 + 8 * count :]), np.uint8)
-        holders.append(np.cumsum(np.frombuffer(planes.reshape(8, -1).T.tobytes(), np.int64)))
-    return np.concatenate(grams), np.concatenate(holders)
+        steps = np.frombuffer(planes.reshape(-1, count).T.tobytes(), np.int64).reshape(count, -1)
+        parts.append((np.frombuffer(payload, np.uint64, count, offset=8), *steps.cumsum(axis=0).T))
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _by_set(payloads: list[bytes]) -> pa.Table:
+    ranks, holders, homes = _opened(payloads)
+    order = np.lexsort((ranks, holders))
+    order = order[opens_run(holders[order], ranks[order])]
+    starts = run_starts(holders[order])
+    records = np.rec.fromarrays([ranks[order], homes[order]], dtype=SHARED)
+    shared = packed(records, np.append(starts, len(order)))
+    return pa.table({"doc_id": holders[order[starts]], "shared": shared})

@@ -70,9 +70,9 @@ def remove_repeats(
         buckets = max(needed, shuffle_partitions(docs.sparkSession))
         hot = _hot_anchors(searched, sampling, capacity // 8)
         sort = _SuffixSort(sampling, buckets, capacity, hot)
-        spans = Exchange(buckets, fan_out).deliver(
-            searched, sort.first_runs, sort.relay, sort.repeats, "doc_id BIGINT, start INT, end INT"
-        )
+        exchange = Exchange(buckets, fan_out)
+        runs = exchange.parcels(searched, sort.first_runs)
+        spans = exchange.deliver(runs, sort.relay, sort.repeats, "doc_id BIGINT, start INT, end INT")
         found = F.collect_list(F.struct("start", "end")).alias("spans")
         repeats = materialize(spans.repartition("doc_id").groupBy("doc_id").agg(found))
 
