@@ -3,13 +3,15 @@
 Spark's parser stops after the first value and ignores whatever follows. Each text is therefore
 parsed inside an array that ends with a seal: the seal comes out in second place only if the text
 was exactly one well-formed value.
+
+The parser also spells numbers anew, so JSON text is never taken from it, but cut out of the source.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _SEAL = "kerbline_end_of_text"
-_DEEPEST_CUT = 8
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', '_corrupt_record')"
@@ -25,6 +27,17 @@ _OPEN_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?![\d.eE+-])"
 _UP_TO_NEXT_VALUE = rf'\G((?:[^"\d-]++|{_OPEN_STRING}"\s*+:)*+)(?:{_OPEN_STRING}(")|{_NUMBER})'
 
+# A fragment runs up to the next comma outside strings and innermost brackets, or up to the bracket
+# that ends the text. A nested value falls into several fragments.
+_STRING = f'"{_STRING_CONTENT}"'
+_INNERMOST = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
+_FRAGMENT = (
+    rf'\G\s*+[\[{{,]((?:[^",\[\]{{}}]++|{_STRING}|{_INNERMOST}|[\[\]{{}}](?!\s*+\z))*+)'
+)
+_MEMBER = rf"(?s)\A({_STRING})\s*+:\s*+(.*)"
+# What the parser may have made of a value that is no string.
+_PERHAPS_RESPELT = r'\A(?:[\[{"]|(?:0|-?\d+\.[\dE-]+)\z)'
+
 
 def is_object(text: str) -> Column:
     """Whether the text is one well-formed JSON object. Never null."""
@@ -37,35 +50,50 @@ def is_array(text: str) -> Column:
 
 
 def array_elements(text: str) -> Column:
-    """The JSON text of each element of an array, or null if the text is no well-formed array.
-
-    Elements are cut out of the text as they stand. Only if one nests too deeply for that are they
-    written anew from what the parser read, which may change their spelling.
-    """
-    cut_out = f"regexp_extract_all({text}, r'{_next_element(_DEEPEST_CUT)}', 1)"
-    rewritten = _encoded("found.parsed", text)
+    """The JSON text of each element as it was sent, or null if the text is no well-formed array."""
     return F.expr(
-        f"transform(array(struct({_decoded_elements(text)} AS parsed, {cut_out} AS cut)), found ->"
-        f" IF(size(found.cut) = size(found.parsed), found.cut, {rewritten}))[0]"
+        f"transform(array(array_size({_decoded_elements(text)})), count ->"
+        f" IF(count IS NULL, NULL, {_items(text, 'count')}))[0]"
     )
 
 
+def object_members(text: str) -> Column:
+    """A map from each key of a well-formed object to the JSON text of its value, as it was sent."""
+    return F.expr(_members(text))
+
+
+def as_text(value: str) -> Column:
+    """A JSON value as text: a string's content, null for null, and anything else as it stands."""
+    return F.expr(_as_text(value))
+
+
 def object_fields(text: str, schema: str) -> Column:
     """The declared top-level fields as a struct, or null if the text is no well-formed object.
 
-    A field of the wrong type is null and leaves the others intact. Clean text is parsed once;
-    only text that the parser objects to is read again, to tell bad syntax from a bad field.
+    A field of the wrong type is null and leaves the others intact, except that a text field takes
+    any value as it was sent. Clean text is parsed once; only text that the parser objects to is
+    read again, to tell bad syntax from a bad field.
     """
     sealed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
     sealed_schema = f"{_SEAL} ARRAY<STRUCT<{schema}, {_SEAL} BOOLEAN>>, _corrupt_record STRING"
     clean = f"read._corrupt_record IS NULL AND get(read.{_SEAL}, 1).{_SEAL}"
-    return F.expr(
+    parsed = (
         f"transform(array(from_json({sealed}, '{sealed_schema}', {_STRICT})), read ->"
         f" CASE WHEN {clean} THEN get(read.{_SEAL}, 0)"
         f" WHEN {_is_object(text)} THEN from_json({text}, '{schema}, {_SEAL} BOOLEAN', {_STRICT})"
-        " END)[0]"
+        " END)"
     )
 
+    def exact(field: StructField) -> str:
+        name = field.name
+        if field.dataType != StringType():
+            return f"parsed.{name}"
+        as_sent = f"transform(array({_members(text)}['{name}']), sent -> {_as_text('sent')})[0]"
+        return f"IF(parsed.{name} RLIKE r'{_PERHAPS_RESPELT}', {as_sent}, parsed.{name})"
+
+    fields = ", ".join(f"'{field.name}', {exact(field)}" for field in StructType.fromDDL(schema))
+    return F.expr(f"transform({parsed}, parsed -> nvl2(parsed, named_struct({fields}), NULL))[0]")
+
 
 def outline(text: str) -> Column:
     """The text with every string value made "0" and every number 0. Keys stay.
@@ -100,22 +128,49 @@ def _decoded_elements(text: str) -> str:
     )
 
 
-def _encoded(elements: str, text: str) -> str:
-    """SQL for the JSON texts of the ``_decoded_elements`` of an array: strings are quoted again."""
-    hollow = f"from_json({_with_empty_strings(text)}, 'array<string>', {_STRICT})"
-    quoted = r"regexp_extract(to_json(array(element)), r'(?s)^\[(.*)\]\z', 1)"
+def _items(text: str, count: str = "NULL") -> str:
+    """SQL for what stands between the top-level commas of a well-formed array or object.
+
+    Fragments are joined again while the running depth of their brackets is above zero. If there are
+    only as many as the known ``count`` of items, there is nothing to join.
+    """
+    brackets = rf"""regexp_replace(fragment, r'{_STRING}|[^"\[\]{{}}]++', '')"""
+    change = f"length({brackets}) - 2 * length(translate({brackets}, '[{{', ''))"
+    step = """(state, next) -> IF(
+        state.depth + next.change > 0,
+        named_struct('items', state.items, 'depth', state.depth + next.change,
+                     'open', concat(state.open, next.fragment, ',')),
+        named_struct('items', concat(state.items, array(state.open || next.fragment)),
+                     'depth', 0, 'open', ''))"""
+    joined = f"""aggregate(
+        transform(fragments, fragment -> named_struct('fragment', fragment, 'change', {change})),
+        named_struct('items', CAST(array() AS ARRAY<STRING>), 'depth', 0, 'open', ''),
+        {step}).items"""
+    items = (
+        f"transform(array(regexp_extract_all({text}, r'{_FRAGMENT}', 1)), fragments ->"
+        f" IF(size(fragments) = {count}, fragments, {joined}))[0]"
+    )
+    return rf"array_remove(transform({items}, item -> trim(BOTH ' \t\r\n' FROM item)), '')"
+
+
+def _members(text: str) -> str:
+    key = _unquoted(f"regexp_extract(member, r'{_MEMBER}', 1)")
+    entry = f"named_struct('key', {key}, 'value', regexp_extract(member, r'{_MEMBER}', 2))"
+    # Of a key that comes twice, the last value counts, as it does for the parser.
     return (
-        f"zip_with({elements}, {hollow}, (element, hollow) ->"
-        f" CASE WHEN element IS NULL THEN 'null' WHEN hollow = '' THEN {quoted} ELSE element END)"
+        f"transform(array(reverse(transform({_items(text)}, member -> {entry}))), entries ->"
+        " map_from_entries(filter(entries, (entry, place) ->"
+        " array_position(entries.key, entry.key) = place + 1)))[0]"
     )
 
 
-def _next_element(depth: int) -> str:
-    """A pattern for the next element of a well-formed array, if it nests at most ``depth`` deep."""
-    string = value = f'"{_STRING_CONTENT}"'
-    for _ in range(depth):
-        value = rf'{string}|[\[{{](?:[^"\[\]{{}}]++|{value})*+[\]}}]'
-    return rf'\G(?:\A\s*+\[|\s*+,)\s*+({value}|[^\s,"\[\]{{}}]++)'
+def _as_text(value: str) -> str:
+    content = _unquoted(value)
+    return f"""CASE WHEN {value} LIKE '"%' THEN {content} WHEN {value} <> 'null' THEN {value} END"""
+
+
+def _unquoted(string: str) -> str:
+    return f"from_json(concat('[', {string}, ']'), 'array<string>')[0]"
 
 
 def _with_empty_strings(text: str) -> str:

@@ -111,12 +111,28 @@ def test_array_elements_keep_their_value(spark):
         assert [json.loads(element) for element in elements] == json.loads(text), text
 
 
-def test_array_elements_keep_every_digit(spark):
-    elements = ['{"x": 0.12345678901234567890123, "s": "]}"}', "1e999", '"\\u0219"']
-    text = f" [ {' , '.join(elements)} ] "
+@pytest.mark.parametrize("depth", [0, 1, 2, 30])
+def test_array_elements_keep_every_digit_however_deep_a_sibling_nests(spark, depth):
+    nested = '[1.50, {"k": ' * depth + '"],{"' + " } ]" * depth
+    elements = ['{"x": 0.12345678901234567890123, "s": "]}"}', nested, '{"y":1e400}', '"\\u0219"']
+    text = f" [ {' , '.join(elements)} ]\n"
     assert evaluate(spark, [text, "[ ]"], json_text.array_elements("text")) == [elements, []]
 
 
+def test_a_text_field_keeps_any_other_value_as_it_was_sent(spark):
+    values = ["8.10", "1e2", "1762243200.5", "-0", "1e400", "-1E-2", '[1.0, {"s": [2.50, 3]}]']
+    texts = [f'{{"s": 1.0, "o": {{"s": 2.0}}, "\\u0073" : {value} , "S": 3.0}}' for value in values]
+    texts += ['{"s": "8.10"}', '{"s": "\\"\\u0219"}']
+    found = evaluate(spark, texts, json_text.object_fields("text", "s STRING")["s"])
+    assert found == [*values, "8.10", '"ș']
+
+
+def test_object_members_keep_their_value(spark):
+    texts = [t for t in ["{ }", *damaged_json(600)] if isinstance(strictly_parsed(t), dict)]
+    for text, members in zip(texts, evaluate(spark, texts, json_text.object_members("text"))):
+        assert {key: json.loads(value) for key, value in members.items()} == json.loads(text), text
+
+
 def test_outline_keeps_validity_keys_and_types(spark):
     def kinds(text: str) -> object:
         value = strictly_parsed(text)
