@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbline.functions import geo
-from kerbline.functions.clock import time_slice
 from kerbline.models.scores import record_scores
-from kerbline.operators.sequences import first_per_key
+from kerbline.operators.sequences import first_per_key, with_margins
 from kerbline.sources.files import Location
 from kerbline.sources.scratch import materialize, scratch_tables
 from kerbline.sources.tables import Table
@@ -18,10 +17,14 @@ from kerbline.transit.tracks import POINT_KEY, REPORT_ORDER
 # A situation is a map cell and a heading, at these numbers of cells per degree: a street, a
 # district, and the route as a whole. Level 0 is the route without even a heading.
 _CELLS_PER_DEGREE = {3: 512, 2: 128, 1: 0}
+_STREET_CELL = ("floor(latitude * 512) AS cell_lat", "floor(longitude * 512) AS cell_lon")
+_HIDDEN_ONE_IN = 10
 _HEADINGS = 8
 # Less movement than this, about 30 m, is the noise of a standing vehicle.
 _STANDING_DEGREES = 0.0003
 _VOTING_NEIGHBOURS = 3
+# Points further apart in time say nothing about each other's heading or trip.
+_LONGEST_PAUSE = "INTERVAL 10 MINUTES"
 
 
 class TripModel:
@@ -37,13 +40,17 @@ class TripModel:
             location / "verdicts",
             "route_id BIGINT, situation BIGINT, likely_trip STRING, certainty DOUBLE",
         )
+        self.streets = Table(
+            location / "streets", "cell_lat BIGINT, cell_lon BIGINT, predicted_trip_id STRING"
+        )
 
     def fit(self, points: DataFrame) -> None:
         """Learn from track points with a route and a trip, and store the model."""
         # Certainty is the lead over all other trips, discounted where few points back it.
         lead = "greatest(2 * max(count) - sum(count), 1e-3)"
         self.verdicts.overwrite(
-            _with_situations(points)
+            _with_situations(points, reach=0)
+            .where("NOT is_margin")
             .selectExpr("route_id", "trip_id", "explode(situations) AS situation")
             .groupBy("route_id", "situation", "trip_id")
             .count()
@@ -53,10 +60,17 @@ class TripModel:
                 F.expr(f"{lead} / (sum(count) + 2) AS certainty"),
             )
         )
+        driven = points.selectExpr(*_STREET_CELL, "trip_id AS predicted_trip_id").distinct()
+        for axis in ("cell_lat", "cell_lon"):
+            driven = driven.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
+        self.streets.overwrite(driven.distinct())
 
     def predict(self, points: DataFrame) -> DataFrame:
-        """Add ``predicted_trip_id``, null for an unknown route. No ``trip_id`` is looked at."""
-        judged, verdicts = _with_situations(points), self.verdicts.read()
+        """Add ``predicted_trip_id`` and its ``certainty`` from 0 to 1, null for an unknown route.
+
+        No ``trip_id`` is looked at.
+        """
+        judged, verdicts = _with_situations(points, _VOTING_NEIGHBOURS), self.verdicts.read()
         levels = range(len(_CELLS_PER_DEGREE) + 1)
         for level in levels:
             known = verdicts.selectExpr(
@@ -66,6 +80,8 @@ class TripModel:
             judged = judged.join(known, ["route_id", "situation"], "left")
 
         surest = f"greatest({', '.join(f'verdict_{level}' for level in levels)})"
+        vote = f"struct(timestamp AS time, {surest} AS verdict)"
+        counts = f"vote.verdict IS NOT NULL AND abs(vote.time - timestamp) <= {_LONGEST_PAUSE}"
         neighbours = _along_track().rowsBetween(-_VOTING_NEIGHBOURS, _VOTING_NEIGHBOURS)
         support = (
             "aggregate(votes, 0D, (total, vote) ->"
@@ -73,11 +89,25 @@ class TripModel:
         )
         winner = (
             "array_max(transform(array_distinct(votes.likely_trip),"
-            f" trip -> struct({support} AS support, trip AS trip))).trip"
+            f" trip -> struct({support} / size(votes) AS certainty, trip AS predicted_trip_id)))"
+        )
+        return (
+            judged.withColumn("votes", F.expr(f"collect_list({vote})").over(neighbours))
+            .where("NOT is_margin")
+            .withColumn("votes", F.expr(f"filter(votes, vote -> {counts}).verdict"))
+            .selectExpr(*points.columns, f"{winner} AS winner")
+            .selectExpr(*points.columns, "winner.predicted_trip_id", "winner.certainty")
+        )
+
+    def suggest(self, points: DataFrame) -> DataFrame:
+        """Like ``predict``, but null where training saw that trip in no cell around the point."""
+        predicted = self.predict(points).selectExpr("*", *_STREET_CELL)
+        driven = self.streets.read().withColumn("is_driven", F.lit(True))
+        return predicted.join(driven, self.streets.columns, "left").selectExpr(
+            *points.columns,
+            "IF(is_driven, predicted_trip_id, NULL) AS predicted_trip_id",
+            "IF(is_driven, certainty, NULL) AS certainty",
         )
-        return judged.withColumn(
-            "votes", F.expr(f"collect_list({surest})").over(neighbours)
-        ).selectExpr(*points.columns, f"{winner} AS predicted_trip_id")
 
 
 def backtest(points: DataFrame, model: TripModel, test_from: date) -> DataFrame:
@@ -86,39 +116,57 @@ def backtest(points: DataFrame, model: TripModel, test_from: date) -> DataFrame:
         points = store(points.where("route_id IS NOT NULL").drop("speed"))
         model.fit(points.where(F.to_date("timestamp") < test_from))
         later = points.where(F.to_date("timestamp") >= test_from)
-        predicted = materialize(
-            model.predict(later.withColumnRenamed("trip_id", "actual_trip_id")).drop(*geo.VEHICLE)
-        )
+        hidden = later.withColumnRenamed("trip_id", "actual_trip_id")
+        predicted = materialize(model.predict(hidden).drop(*geo.VEHICLE, "certainty"))
     accuracy = "avg(int(predicted_trip_id <=> actual_trip_id))"
     record_scores(predicted, model.location, accuracy=accuracy)
     return predicted
 
 
 def suggest_missing_trips(pings: DataFrame, model: TripModel) -> DataFrame:
-    """Learn from the positions that name a trip, and suggest one for those with only a route."""
+    """Learn from the positions that name a trip, and suggest one for those with only a route.
+
+    First the method is scored: a tenth of the vehicles' days are kept out of training, and the
+    suggestions for them are compared with the trips that they really name.
+    """
     with scratch_tables(pings.sparkSession) as store:
         routed = fixes(pings.where("route_id IS NOT NULL"))
         named = routed.withColumn("trip_id", F.expr("nullif(trip_id, '')"))
         points = store(first_per_key(named, POINT_KEY, REPORT_ORDER))
-        model.fit(points.where("trip_id IS NOT NULL"))
-        return materialize(
-            model.predict(points)
-            .where("trip_id IS NULL")
-            .select("vehicle_id", "timestamp", "route_id", *geo.VEHICLE, "predicted_trip_id")
+        labelled = points.where("trip_id IS NOT NULL")
+
+        hidden = F.expr(f"pmod(xxhash64(vehicle_id, date(timestamp)), {_HIDDEN_ONE_IN}) = 0")
+        model.fit(labelled.where(~hidden))
+        record_scores(
+            model.suggest(points.where(hidden)).where("trip_id IS NOT NULL"),
+            model.location,
+            answered="avg(int(predicted_trip_id IS NOT NULL))",
+            accuracy="avg(int(predicted_trip_id = trip_id))",
         )
 
+        model.fit(labelled)
+        columns = "vehicle_id", "timestamp", "route_id", *geo.VEHICLE
+        suggested = model.suggest(points).where("trip_id IS NULL")
+        return materialize(suggested.select(*columns, "predicted_trip_id", "certainty"))
+
 
 def _along_track() -> WindowSpec:
-    # Hour by hour, so no task holds a whole vehicle. An hour's edges have fewer neighbours.
     return Window.partitionBy("slice", "vehicle_id", "route_id").orderBy("timestamp")
 
 
-def _with_situations(points: DataFrame) -> DataFrame:
-    """Add ``situations``: a hash of the point's cell and heading for each level of detail."""
+def _with_situations(points: DataFrame, reach: int) -> DataFrame:
+    """Add ``situations``: a hash of the point's cell and heading for each level of detail.
+
+    Tracks come in slices, each with the ``reach`` points on either side as its margin.
+    """
+
+    def beside(axis: str, offset: int) -> Column:
+        time, place = (F.lead(name, offset).over(_along_track()) for name in ("timestamp", axis))
+        is_near = F.abs(time - F.col("timestamp")) <= F.expr(_LONGEST_PAUSE)
+        return F.when(is_near, place).otherwise(F.col(axis))
 
-    def change_in(axis: str):
-        after, before = F.lead(axis).over(_along_track()), F.lag(axis).over(_along_track())
-        return F.coalesce(after, axis) - F.coalesce(before, axis)
+    def change_in(axis: str) -> Column:
+        return beside(axis, 1) - beside(axis, -1)
 
     heading = (
         f"IF(hypot(north, east) < {_STANDING_DEGREES}, -1,"
@@ -129,7 +177,7 @@ def _with_situations(points: DataFrame) -> DataFrame:
         for level, cells in _CELLS_PER_DEGREE.items()
     )
     return (
-        points.withColumn("slice", time_slice("timestamp"))
+        with_margins(points, ["vehicle_id", "route_id"], "timestamp", reach + 1)
         .withColumns(
             {
                 "north": change_in("latitude"),

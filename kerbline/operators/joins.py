@@ -1,5 +1,6 @@
 """Join helpers."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,9 @@ def broadcast_if_small(rows: DataFrame, growth: int) -> DataFrame:
     takes the size of a join for the product of its inputs, so left alone it would shuffle the big
     side before it finds out. Beyond the threshold, the join is an ordinary shuffled one.
     """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    threshold = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
     return F.broadcast(rows) if stored_bytes(rows) * growth <= threshold else rows
 
 

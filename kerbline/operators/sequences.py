@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import time_slice
 from kerbline.functions.columns import sort_key
+from kerbline.operators.joins import join_matching_nulls
+from kerbline.sources.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,17 +36,27 @@ def with_previous(
     time: str,
     carry: Sequence[str],
     ties: Sequence[str] = (),
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``previous``: the ``carry`` columns of the key's preceding row, null for its first.
 
-    Rows are ordered by ``time``, then by ``ties`` with nulls last; that order must be total.
+    Rows are ordered by ``time``, then by ``ties`` with nulls last; that order must be total. The
+    slices that ``crowded`` lists, by keys and ``slice``, are cut further along that order.
     """
     order = [F.asc_nulls_last(name) for name in (time, *ties)]
-    in_slice = Window.partitionBy("slice", *keys).orderBy(*order)
+    in_slice = Window.partitionBy("slice", "part", *keys).orderBy(*order)
     in_series = Window.partitionBy(*keys).orderBy(*order)
     preceding = F.expr(f"lag(struct({', '.join(carry)}))")
 
-    linked = rows.withColumn("slice", time_slice(time)).withColumns(
+    sliced = rows.withColumns({"slice": time_slice(time), "part": F.lit(0)})
+    if crowded is not None and not crowded.isEmpty():
+        many, few = (
+            join_matching_nulls(sliced, crowded, [*keys, "slice"], how) for how in ("semi", "anti")
+        )
+        # Stored, since the ranges come from a sample and must be the same for every reader.
+        ranged = many.repartitionByRange(*keys, *order).withColumn("part", F.spark_partition_id())
+        sliced = few.union(materialize(ranged))
+    linked = sliced.withColumns(
         {"previous": preceding.over(in_slice), "next_time": F.lead(time).over(in_slice)}
     )
     slice_openers = (
@@ -53,7 +65,26 @@ def with_previous(
         .where("previous IS NULL")
         .selectExpr(*rows.columns, "across_slices AS previous")
     )
-    return linked.where("previous IS NOT NULL").drop("slice", "next_time").union(slice_openers)
+    return linked.where("previous IS NOT NULL").select(slice_openers.columns).union(slice_openers)
+
+
+def with_margins(rows: DataFrame, keys: Sequence[str], time: str, reach: int) -> DataFrame:
+    """Add ``slice``, and give each slice copies of the ``reach`` rows before and after it.
+
+    Copies are marked ``is_margin``. For all other rows, a window over keys and slice that looks no
+    further than ``reach`` sees what it would in the whole series. A key's times must differ.
+    """
+    nearby = Window.partitionBy("slice", *keys).orderBy(time)
+    first, last = (F.isnull(beyond(time, reach).over(nearby)) for beyond in (F.lag, F.lead))
+    sliced = rows.withColumn("slice", time_slice(time)).repartition("slice", *keys)
+    around = Window.partitionBy(*keys).orderBy(time).rowsBetween(-reach, reach)
+    margins = (
+        sliced.withColumn("is_margin", first | last)
+        .where("is_margin")
+        .withColumn("reached", F.collect_set("slice").over(around))
+        .withColumn("slice", F.expr("explode(array_remove(reached, slice))"))
+    )
+    return sliced.withColumn("is_margin", F.lit(False)).unionByName(margins.drop("reached"))
 
 
 def with_running_total(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.plans.steps import side_by_side
 from kerbline.queries.dataset import Dataset
 from kerbline.sources.scratch import materialize
-from kerbline.transit import network, places, service, tracks
+from kerbline.transit import arrivals, network, places, service, tracks
 
 
 def vehicle_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +41,10 @@ def nearest_trip_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_stop_passings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated times at which vehicles drove past a stop between two reports."""
+    """The visits to a stop that fell between two reports, each with its estimated time."""
     data = Dataset(spark, data_dir)
-    return places.missed_passings(data.track_points(), data.trip_stops())
+    sightings = arrivals.sightings(data["vehicle_pings"], data.trip_stops())
+    return places.missed_passings(data.track_points(), sightings, data.trip_stops())
 
 
 def off_duty_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import geo
-from kerbline.functions.clock import in_operating_hours, read_date, read_time
+from kerbline.functions.clock import in_operating_hours, read_date, read_time, time_slice
 from kerbline.functions.columns import evaluated_once
 from kerbline.operators.joins import join_matching_nulls
 from kerbline.operators.sequences import with_previous
+from kerbline.sources.scratch import materialize
 
 # What a vehicle reports. Two rows that agree in all of these are one report, polled twice.
 PING_COLUMNS = ("id", "route_id", "trip_id", "latitude", "longitude", "speed", "ping_time")
 
 _STATED_HOUR = "substring_index(ping_time, ':', 1) AS stated_hour"
+# Only a stuck clock puts this many pings of one vehicle into one hour.
+_CROWDED_HOUR = 100_000
 
 
 def in_service(pings: DataFrame) -> DataFrame:
@@ -75,14 +78,24 @@ def during_operating_hours(pings: DataFrame) -> DataFrame:
     return in_hours.selectExpr(*PING_COLUMNS, "hour(timestamp) AS hour")
 
 
-def with_moved(pings: DataFrame) -> DataFrame:
+def with_moved(pings: DataFrame, crowded_hour: int = _CROWDED_HOUR) -> DataFrame:
     """The clean pings with a vehicle and a time, and whether each ``moved`` since the one before.
 
-    A vehicle's first ping counts as moved.
+    A vehicle's first ping counts as moved. An hour with more than ``crowded_hour`` of a vehicle's
+    pings is shared among several tasks.
     """
+    crowded = materialize(
+        in_service(pings)
+        .groupBy("id", F.expr(_STATED_HOUR))
+        .count()
+        .where(f"count > {crowded_hour} AND id IS NOT NULL")
+        .withColumn("hour", read_time("stated_hour || ':00:00'"))
+        .where("hour IS NOT NULL")
+        .select("id", time_slice("hour").alias("slice"))
+    )
     timed = with_timestamp(clean(pings)).where("id IS NOT NULL AND timestamp IS NOT NULL")
     ties = ["latitude", "longitude", "trip_id", "route_id", "speed", "ping_time"]
-    return with_previous(timed, ["id"], "timestamp", geo.VEHICLE, ties).selectExpr(
+    return with_previous(timed, ["id"], "timestamp", geo.VEHICLE, ties, crowded).selectExpr(
         *PING_COLUMNS, "NOT previous <=> struct(latitude, longitude) AS moved"
     )
 

@@ -1,16 +1,17 @@
 """Where vehicles are in relation to the network, and which places belong together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import geo
-from kerbline.functions.clock import seconds_between
+from kerbline.functions.clock import seconds_between, time_slice
+from kerbline.functions.columns import exprs
 from kerbline.operators.graphs import connected_components
 from kerbline.operators.joins import broadcast_if_small
 from kerbline.operators.proximity import join_within, proximity_graph, with_nearest
 from kerbline.operators.sequences import first_per_key, with_previous
 from kerbline.sources.scratch import materialize
-from kerbline.transit.arrivals import RADIUS_M
+from kerbline.transit.arrivals import GAP_MINUTES, RADIUS_M
 from kerbline.transit.network import LEG_END, LEG_START, locatable
 from kerbline.transit.pings import fixes
 from kerbline.transit.tracks import POINT_KEY
@@ -52,37 +53,83 @@ def off_duty_locations(pings: DataFrame, stops: DataFrame, radius_m: float = 500
 
 def missed_passings(
     points: DataFrame,
+    sightings: DataFrame,
     trip_stops: DataFrame,
     radius_m: float = RADIUS_M,
-    longest_step_m: float = 500,
-    longest_step_seconds: int = 120,
+    gap_minutes: int = GAP_MINUTES,
+) -> DataFrame:
+    """The visits to a stop that no report shows, because the vehicle drove past between two.
+
+    A vehicle's ``passings`` and ``sightings`` at a stop form visits as detections do. One row for
+    each visit without a sighting: its first certain passing, or else its first.
+    """
+    pair = ["vehicle_id", "stop_id"]
+    passed = passings(points, trip_stops, radius_m)
+    details = (name for name in passed.columns if name not in (*pair, "passed_at"))
+    ranked = f"struct(NOT is_certain, passed_at, {', '.join(details)})"
+    events = passed.selectExpr(*pair, "passed_at AS time", f"{ranked} AS best").unionByName(
+        sightings.selectExpr(*pair, "detected_at AS time"), allowMissingColumns=True
+    )
+
+    # Events within one gap's length belong to one visit, which bounds the rows of the window.
+    stretches = events.groupBy(*pair, time_slice("time", 60 * gap_minutes)).agg(
+        *exprs("min(time) AS start", "max(time) AS end", "min(best) AS best"),
+        F.expr("bool_or(best IS NULL) AS seen"),
+    )
+    in_order = Window.partitionBy(*pair).orderBy("start")
+    opens_visit = f"count_if(start - end_before > INTERVAL {gap_minutes} MINUTES)"
+    return (
+        stretches.withColumn("end_before", F.lag("end").over(in_order))
+        .withColumn("visit", F.expr(opens_visit).over(in_order))
+        .groupBy(*pair, "visit")
+        .agg(*exprs("min(best) AS best", "bool_or(seen) AS seen"))
+        .where("NOT seen")
+        .select(*pair, "best.*")
+        .select(passed.columns)
+    )
+
+
+def passings(
+    points: DataFrame,
+    trip_stops: DataFrame,
+    radius_m: float = RADIUS_M,
+    certain_m: float = 500,
+    certain_seconds: int = 120,
 ) -> DataFrame:
     """When vehicles passed a stop of their trip between two reports that were both too far from it.
 
-    At 30 km/h, reports lie 200 m apart, so a vehicle that does not halt is seldom detected. A short
-    step between two track points of one trip is taken to be straight and driven at even speed.
+    At 30 km/h, reports lie 200 m apart, so a vehicle that does not halt is seldom detected. A step
+    between two track points of one trip is taken to be straight and driven at even speed. The
+    longer it is, the less that holds: beyond ``certain_m`` or ``certain_seconds``, ``is_certain``
+    is false.
     """
     start = geo.Position("previous.latitude", "previous.longitude")
     steps = (
         with_previous(points, ["vehicle_id"], "timestamp", ["timestamp", "trip_id", *geo.VEHICLE])
         .where("previous.trip_id = trip_id")
-        .where(f"timestamp - previous.timestamp <= INTERVAL {longest_step_seconds} SECONDS")
-        .where(geo.distance_m(start, geo.VEHICLE) <= longest_step_m)
+        .withColumn("step_m", geo.distance_m(start, geo.VEHICLE))
+        .withColumn("step_seconds", seconds_between("previous.timestamp", "timestamp"))
+    )
+    # A short step meets the stops around it, and one of the few long ones all stops of its trip.
+    short, long = (steps.where(f"step_m {side} {certain_m}") for side in ("<=", ">"))
+    candidates = join_within(short, trip_stops, certain_m + radius_m, on=["trip_id"]).unionByName(
+        long.join(broadcast_if_small(trip_stops, growth=1), "trip_id")
     )
     nearer_end_m = F.least(geo.distance_m(start, geo.STOP), geo.distance_m(geo.VEHICLE, geo.STOP))
     return (
-        join_within(steps, trip_stops, longest_step_m + radius_m, on=["trip_id"])
-        .withColumn("offset_m", geo.segment_offset_m(geo.STOP, start, geo.VEHICLE))
+        candidates.withColumn("offset_m", geo.segment_offset_m(geo.STOP, start, geo.VEHICLE))
         .where((F.col("offset_m") < radius_m) & (nearer_end_m >= radius_m))
         .withColumn("share", geo.segment_fraction(geo.STOP, start, geo.VEHICLE))
-        .withColumn("seconds", seconds_between("previous.timestamp", "timestamp"))
         .selectExpr(
             "vehicle_id",
             "route_id",
             "trip_id",
             "stop_id",
-            "previous.timestamp + floor(share * seconds) * INTERVAL 1 SECOND AS passed_at",
+            "previous.timestamp + floor(share * step_seconds) * INTERVAL 1 SECOND AS passed_at",
             "offset_m",
+            "step_m",
+            "step_seconds",
+            f"step_m <= {certain_m} AND step_seconds <= {certain_seconds} AS is_certain",
         )
     )
 

@@ -136,10 +136,30 @@ def test_a_missing_trip_is_told_from_the_direction_of_travel(spark, lake):
     rows = journey("08:00", "A", north) + journey("09:00", "B", south)
     rows += journey("10:00", None, south) + journey("11:00", "", north)
     rows.append(ping("12:00", trip_id=None, route_id=404))
+    rows += [ping(f"03:0{minute}", 50_000, trip_id=None) for minute in range(3)]
     model = trip_recognition.TripModel(lake.root)
     suggested = trip_recognition.suggest_missing_trips(frame(spark, "vehicle_pings", rows), model)
     per_hour = suggested.groupBy(F.hour("timestamp"), "predicted_trip_id").count()
-    assert sorted(per_hour.collect()) == [(10, "B", 10), (11, "A", 10), (12, None, 1)]
+    assert sorted(per_hour.collect()) == [(3, None, 3), (10, "B", 10), (11, "A", 10), (12, None, 1)]
+    assert suggested.where("isnull(certainty) <> isnull(predicted_trip_id)").isEmpty()
+
+
+def test_suggestions_are_scored_on_positions_whose_trip_was_hidden(spark, lake, medium_dir):
+    model = trip_recognition.TripModel(lake.root)
+    trip_recognition.suggest_missing_trips(Dataset(spark, medium_dir)["vehicle_pings"], model)
+    scores = scores_of(model.location)
+    assert scores["accuracy"] > 0.9 and scores["answered"] > 0.8
+
+
+def test_shifting_a_track_by_half_an_hour_changes_no_prediction(spark, lake, small_dir):
+    points = materialize(Dataset(spark, small_dir).track_points().where("route_id IS NOT NULL"))
+    model = trip_recognition.TripModel(lake.root)
+    model.fit(points)
+
+    def shifted(rows: DataFrame, minutes: int) -> DataFrame:
+        return rows.withColumn("timestamp", F.expr(f"timestamp + INTERVAL {minutes} MINUTES"))
+
+    assert_same_rows(shifted(model.predict(shifted(points, 30)), -30), model.predict(points))
 
 
 def test_the_shape_follows_a_bend_that_the_stops_do_not_show(spark):

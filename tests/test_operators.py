@@ -170,3 +170,15 @@ def test_a_broadcast_is_asked_for_only_below_the_threshold(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", 4 * joins.stored_bytes(rows))
     assert "strategy=broadcast" in plan_of(joins.broadcast_if_small(rows, growth=4), "extended")
     assert "strategy=broadcast" not in plan_of(joins.broadcast_if_small(rows, growth=5), "extended")
+
+
+def test_a_window_with_margins_sees_what_one_over_the_whole_series_does(series):
+    moments = series.groupBy("key", "time").agg(F.min("number").alias("number"))
+
+    def around(*keys: str):
+        window = Window.partitionBy(*keys).orderBy("time").rowsBetween(-2, 2)
+        return F.collect_list("number").over(window).alias("around")
+
+    sliced = sequences.with_margins(moments, ["key"], "time", reach=2)
+    own = sliced.select("is_margin", around("key", "slice")).where("NOT is_margin")
+    assert_same_rows(own.select("around"), moments.select(around("key")))
