@@ -50,6 +50,8 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
     """What tells the two tables apart; empty if nothing does."""
     if actual.column_names != expected.column_names:
         return f"columns {actual.column_names}, expected {expected.column_names}"
+    if mistyped := [(a, b) for a, b in zip(actual.schema, expected.schema) if _kind(a) != _kind(b)]:
+        return f"types differ: {mistyped}"
     got, wanted = _sorted_rows(actual), _sorted_rows(expected)
     unequal = [(a, b) for a, b in zip(got, wanted) if a != b and not all(map(_alike, a, b))]
     if unequal or len(got) != len(wanted):
@@ -57,6 +59,12 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
     return ""
 
 
+def _kind(field: pa.Field) -> object:
+    """A column's type, without the names and nullability of what is nested in it."""
+    nested = [_kind(field.type.field(number)) for number in range(field.type.num_fields)]
+    return (field.type.id, nested) if nested else field.type
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows in an order that rounding cannot upset: by the exact columns first, then the doubles."""
     doubles = [i for i, field in enumerate(table.schema) if pa.types.is_floating(field.type)]
