@@ -30,7 +30,7 @@ def refresh_network(polls: DataFrame, bronze: Bronze) -> Counts:
     """Replace the four network tables by the latest refresh in which all four feeds answered.
 
     Each complete refresh replaces everything, so only the last needs writing. The previous edition
-    stays readable until the new one is whole. The counts are those of the tables afterwards.
+    stays readable until the new one is whole. Without a complete one, no row is written.
     """
     pending = responses.refreshes_after(polls, bronze.network.version())
     with scratch_tables(polls.sparkSession) as store:
@@ -57,8 +57,9 @@ def _sorted_out(checked: DataFrame) -> tuple[list[int], list[int]]:
 
 
 def _replace_network(checked: DataFrame, complete: list[int], bronze: Bronze) -> Counts:
+    written = {}
     if complete:
         answers = responses.latest_answers(checked.where(F.col("refresh_id") == complete[-1]))
         bronze.network.publish(responses.one_row_per_element(answers), version=complete[-1])
-    stored = dict(bronze.network.read().groupBy("feed").count().collect())
-    return {f"bronze_{feed}": stored.get(feed, 0) for feed in responses.NETWORK_FEEDS}
+        written = dict(bronze.network.read().groupBy("feed").count().collect())
+    return {f"bronze_{feed}": written.get(feed, 0) for feed in responses.NETWORK_FEEDS}

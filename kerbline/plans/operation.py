@@ -3,11 +3,16 @@
 There is no resident scheduler. Cron or a workflow tool calls ``run_due_jobs`` as often as it likes;
 the job log says what has run. After downtime, each job makes up for all its missed slots in one
 Spark run, not one run per slot.
+
+The calendar follows the clock of the service's time zone. Everything else, the log too, is in UTC.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
+from itertools import count, takewhile
+from typing import NamedTuple
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +29,14 @@ _SERVICE_DAY = timedelta(hours=24 + SERVICE_END_HOUR - SERVICE_START_HOUR)
 _NETWORK_FETCH = timedelta(hours=1)
 
 
+class Slot(NamedTuple):
+    """A slot's start and end, and the start of the slot before it, all in UTC."""
+
+    start: datetime
+    end: datetime
+    previous_start: datetime
+
+
 @dataclass(frozen=True)
 class Recurrence:
     """Slots at a time of day, every so many days. A slot's job runs once it has ``lasted``."""
@@ -32,12 +45,24 @@ class Recurrence:
     every_days: int
     lasts: timedelta = timedelta(0)
 
-    def slots(self, first_day: date, now: datetime) -> list[datetime]:
-        first, period = datetime.combine(first_day, self.at), timedelta(days=self.every_days)
-        return [first + n * period for n in range((now - self.lasts - first) // period + 1)]
+    def slots(self, first_day: date, now: datetime, zone: str = "UTC") -> list[Slot]:
+        """The slots that have ended by ``now``.
+
+        A time that a change of clocks repeats counts the first time; one that it skips is shifted
+        forward with the clocks.
+        """
+        first = datetime.combine(first_day, self.at, ZoneInfo(zone))
+        period = timedelta(days=self.every_days)
 
+        def slot(number: int) -> Slot:
+            start = first + number * period
+            times = start, start + self.lasts, start - period
+            return Slot(*(local.astimezone(UTC).replace(tzinfo=None) for local in times))
 
-# In the order in which the jobs depend on each other, on the clock of the feeds.
+        return list(takewhile(lambda slot: slot.end <= now, map(slot, count())))
+
+
+# In the order in which the jobs depend on each other.
 CALENDAR = {
     "network_refresh": Recurrence(time(1, 0), every_days=30, lasts=_NETWORK_FETCH),
     "vehicle_polling": Recurrence(time(SERVICE_START_HOUR), every_days=1, lasts=_SERVICE_DAY),
@@ -53,69 +78,81 @@ def run_due_jobs(
     first_day: date,
     now: datetime,
     database: Database | None = None,
+    zone: str = "UTC",
 ) -> dict[str, int]:
-    """Run every job with slots between ``first_day`` and ``now`` that the log does not list.
+    """Run every job with slots between ``first_day`` and ``now`` that are not logged as served.
 
-    Gold is also published if there is a ``database``. Returns how many slots each job served.
+    Gold is also published if there is a ``database``. A network refresh that finds no complete
+    answer is logged as skipped and stays due. Returns how many slots each job served.
     """
 
-    def network_refresh(_first: datetime, _last: datetime) -> int:
-        answered = network_polls.where(f"polled_at <= TIMESTAMP_NTZ '{now}'")
-        counts = refresh_network(answered, lake.bronze)
+    def network_refresh(_first: Slot, last: Slot) -> int | None:
+        network, version = lake.bronze.network, lake.bronze.network.version()
+        counts = refresh_network(network_polls.where(f"polled_at <= {_sql(now)}"), lake.bronze)
+        # The slot's refresh may also have been applied by hand.
+        fresh = network.read().where(f"ingest_ts >= {_sql(last.start)}")
+        if network.version() == version and fresh.isEmpty():
+            return None
         return sum(counts[f"bronze_{feed}"] for feed in NETWORK_FEEDS)
 
-    def vehicle_polling(first: datetime, last: datetime) -> int:
-        polls = vehicle_polls.where(in_operating_hours("polled_at")).where(
-            f"polled_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last + _SERVICE_DAY}'"
-        )
-        return land_vehicles(polls, lake.bronze)["bronze_vehicles"]
+    def vehicle_polling(first: Slot, last: Slot) -> int:
+        polls = vehicle_polls.where(f"polled_at BETWEEN {_sql(first.start)} AND {_sql(last.end)}")
+        in_service = in_operating_hours(f"convert_timezone('UTC', '{zone}', polled_at)")
+        return land_vehicles(polls.where(in_service), lake.bronze)["bronze_vehicles"]
 
-    def silver(first: datetime, last: datetime) -> int:
+    def silver(first: Slot, last: Slot) -> int:
         vehicles, network = lake.bronze.vehicles.read(), lake.bronze.network.read()
-        days = (last - first).days + 1
-        counts = bronze_to_silver(vehicles, network, lake.silver, last.date(), days)
+        # Bronze is kept by UTC date. Across a change of clocks, two slots can lie two dates apart.
+        days = max((last.start.date() - first.previous_start.date()).days, 1)
+        counts = bronze_to_silver(vehicles, network, lake.silver, last.start.date(), days)
         return counts[lake.silver.speed.name]
 
-    def gold(_first: datetime, _last: datetime) -> int:
+    def gold(_first: Slot, _last: Slot) -> int:
         counts = silver_to_gold(lake.silver, lake.gold)
         if database:
             publish(lake.gold, database)
         return sum(counts.values())
 
-    jobs: dict[str, Callable[[datetime, datetime], int]] = {
+    jobs: dict[str, Callable[[Slot, Slot], int | None]] = {
         "network_refresh": network_refresh,
         "vehicle_polling": vehicle_polling,
         "silver": silver,
         "gold": gold,
     }
-    last_served = dict(lake.job_log.read().groupBy("job").agg(F.max("due_at")).collect())
+    logged = lake.job_log.read().where("outcome = 'served'")
+    last_served = dict(logged.groupBy("job").agg(F.max("due_at")).collect())
     served = {}
     for name, recurrence in CALENDAR.items():
         done_until = last_served.get(name, datetime.min)
-        due = [slot for slot in recurrence.slots(first_day, now) if slot > done_until]
+        due = [slot for slot in recurrence.slots(first_day, now, zone) if slot.start > done_until]
         # Pings merged without a network would never give their arrivals, so those slots wait.
         if not due or name in ("silver", "gold") and lake.bronze.network.version() is None:
             continue
         rows_written = jobs[name](due[0], due[-1])
-        # Until a first network has come, its refresh stays due.
-        if name != "network_refresh" or lake.bronze.network.version() is not None:
-            _log_run(lake, name, due, now, rows_written)
+        _log_run(lake, name, due, now, rows_written)
+        if rows_written is not None:
             served[name] = len(due)
     return served
 
 
-def _log_run(lake: Lake, job: str, due: list[datetime], now: datetime, rows_written: int) -> None:
+def _log_run(
+    lake: Lake, job: str, due: list[Slot], now: datetime, rows_written: int | None
+) -> None:
     """One row per slot. The latest carries the rows written; the others were caught up with it."""
-    slots = ", ".join(f"TIMESTAMP_NTZ '{slot}'" for slot in due)
-    caught_up = f"due_at < TIMESTAMP_NTZ '{due[-1]}'"
+    caught_up = f"due_at < {_sql(due[-1].start)}"
     lake.job_log.append(
         lake.root.spark.range(1, numPartitions=1)
-        .selectExpr(f"explode(array({slots})) AS due_at")
+        .selectExpr(f"explode(array({', '.join(_sql(slot.start) for slot in due)})) AS due_at")
         .selectExpr(
             f"'{job}' AS job",
             "due_at",
-            f"TIMESTAMP_NTZ '{now}' AS ran_at",
+            f"{_sql(now)} AS ran_at",
             f"{caught_up} AS caught_up",
-            f"IF({caught_up}, NULL, {rows_written}L) AS rows_written",
+            f"IF({caught_up}, NULL, {rows_written or 0}L) AS rows_written",
+            "'skipped' AS outcome" if rows_written is None else "'served' AS outcome",
         )
     )
+
+
+def _sql(moment: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{moment}'"

@@ -1,22 +1,20 @@
 """From bronze to silver: dimensions, and the two facts by rebuild or load by load.
 
-A load only ever appends to the speed fact and to the stop contacts. The arrivals of a date are a
-function of the contacts, and are written anew whenever a load can have changed them. No step
-overwrites what it reads, so repeating an interrupted load repairs it.
+A load only ever appends to the speed fact and to the stop contacts; ``arrival_merge`` derives the
+rest from those. Repeating an interrupted load repairs it.
 """
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import date_literals
+from kerbline.plans.arrival_merge import contact_months, merge_arrivals
 from kerbline.plans.steps import Counts, report, side_by_side
 from kerbline.sources.lake import Silver
 from kerbline.sources.scratch import scratch_tables
-from kerbline.sources.tables import Table, dates_of, on_dates
+from kerbline.sources.tables import Table, dates_of
 from kerbline.transit import arrivals, network, parsing, pings, responses, speed
 
 
@@ -46,7 +44,7 @@ def bronze_to_silver(
 
 
 def build_dimensions(bronze_network: DataFrame, silver: Silver) -> Counts:
-    """Overwrite the three dimensions with the JSON objects of their feeds."""
+    """Replace the three dimensions, all or none, by the JSON objects of their feeds."""
 
     def build(feed: str, table: Table) -> Counts:
         seen = Observation()
@@ -55,80 +53,65 @@ def build_dimensions(bronze_network: DataFrame, silver: Silver) -> Counts:
         written = table.overwrite(counted.where("is_object"))
         return {table.name: written, f"{table.name}_rejected": seen.get["rejected"]}
 
-    steps = {feed: partial(build, feed, table) for feed, table in silver.dimensions.items()}
-    built = side_by_side(bronze_network.sparkSession, **steps).values()
+    with silver.dimensions.replacing() as tables:
+        steps = {feed: partial(build, feed, table) for feed, table in tables.items()}
+        built = side_by_side(bronze_network.sparkSession, **steps).values()
     return report("dimensions", {name: rows for counts in built for name, rows in counts.items()})
 
 
 def stored_trip_stops(silver: Silver) -> DataFrame:
     """The stops at which each trip can be detected, according to the stored dimensions."""
-    stops = silver.dimensions["stops"].read().distinct()
-    return network.trip_stops(silver.dimensions["stop_times"].read(), stops)
+    tables = silver.dimensions.current()
+    return network.trip_stops(tables["stop_times"].read(), tables["stops"].read().distinct())
 
 
 def rebuild_facts(all_pings: DataFrame, trip_stops: DataFrame, silver: Silver) -> Counts:
-    """Replace both facts. The pings are read, and so parsed, only once."""
-    readings = silver.speed.overwrite(speed.speed_fact(all_pings).selectExpr("*", "0L AS load_id"))
-    stored_pings = silver.speed.read().withColumnRenamed("vehicle_id", "id")
-    silver.contacts.overwrite(arrivals.contacts(arrivals.sightings(stored_pings, trip_stops)))
-    visits = silver.arrivals.overwrite(arrivals.arrivals_from_contacts(silver.contacts.read()))
-    return report("rebuild facts", {silver.speed.name: readings, silver.arrivals.name: visits})
+    """Replace both facts, or neither. The pings are read, and so parsed, only once."""
+    with silver.facts.replacing() as facts:
+        fact = speed.speed_fact(all_pings).selectExpr("*", "0L AS load_id")
+        counts = {facts.speed.name: facts.speed.overwrite(fact)}
+        stored_pings = facts.speed.read().withColumnRenamed("vehicle_id", "id")
+        facts.contacts.overwrite(arrivals.contacts(arrivals.sightings(stored_pings, trip_stops)))
+        contacts = facts.contacts.read()
+        counts[facts.arrivals.name] = side_by_side(
+            all_pings.sparkSession,
+            visits=lambda: facts.arrivals.overwrite(arrivals.arrivals_from_contacts(contacts)),
+            months=lambda: facts.contact_months.overwrite(contact_months(contacts)),
+        )["visits"]
+    return report("rebuild facts", counts)
 
 
 def apply_load(load: DataFrame, trip_stops: DataFrame, silver: Silver, load_id: int) -> Counts:
     """Merge a load of pings into both facts, unless it is recorded as finished."""
-    return {} if load_id in silver.loads else merge_facts(load, trip_stops, silver, load_id)
+    if load_id in silver.facts.current().loads:
+        return {}
+    return merge_facts(load, trip_stops, silver, load_id)
 
 
 def merge_facts(load: DataFrame, trip_stops: DataFrame, silver: Silver, load_id: int) -> Counts:
     """Merge pings, however late or repeated, so that both facts come out as in a rebuild."""
+    facts = silver.facts.current()
     counts = side_by_side(
         load.sparkSession,
-        fact_vehicle_speed=lambda: add_unseen_pings(load, silver.speed, load_id),
-        arrival_dates=lambda: len(merge_arrivals(load, trip_stops, silver)),
+        fact_vehicle_speed=lambda: add_unseen_pings(load, facts.speed, load_id)[0],
+        arrival_dates=lambda: len(merge_arrivals(load, trip_stops, facts)),
     )
-    silver.loads.record(load_id)
+    facts.loads.record(load_id)
     return report(f"load {load_id}", counts)
 
 
-def add_unseen_pings(load: DataFrame, fact: Table, load_id: int) -> int:
-    """Append the pings that the speed fact lacks, and return their number."""
+def add_unseen_pings(load: DataFrame, fact: Table, load_id: int) -> tuple[int, set[date | None]]:
+    """Append the pings that the speed fact lacks. Return their number, and the load's dates."""
     with scratch_tables(load.sparkSession) as store:
+        dates, unseen = None, pings.clean(load)
         if fact.location.exists():
             # A few late pings reach back to many dates; only their own hours are compared there.
             hours = store(pings.vehicle_hours(load))
-            stored = fact.read(dates_of(hours, "date_key") | {None})
-            known = pings.within_hours(stored.withColumnRenamed("vehicle_id", "id"), hours)
-            unseen = pings.clean_without(load, known)
-        else:
-            unseen = pings.clean(load)
-        return fact.append(speed.as_readings(unseen).selectExpr("*", f"{load_id}L AS load_id"))
-
-
-def merge_arrivals(
-    load: DataFrame,
-    trip_stops: DataFrame,
-    silver: Silver,
-    after_rewrite: Callable[[set[date]], object] | None = None,
-) -> set[date]:
-    """Bring the arrival fact in line with a load, and return the dates that were rewritten.
-
-    The load's contacts are stored last, so a stop before that, also in ``after_rewrite``, makes the
-    next attempt rewrite the same dates.
-    """
-    with scratch_tables(load.sparkSession) as store:
-        news = store(arrivals.contacts(arrivals.sightings(load, trip_stops)))
-        dates = dates_of(news, "date_key")
-        stored = silver.contacts.read()
-        if dates and silver.contacts.location.exists():
-            news = store(arrivals.not_covered(news, stored.where(on_dates("date_key", dates))))
-            dates = _affected_dates(news, stored.where(f"date_key > {date_literals(min(dates))}"))
-        if dates:
-            silver.arrivals.replace_dates(_arrivals_on(dates, stored.unionByName(news)), dates)
-            if after_rewrite:
-                after_rewrite(dates)
-            silver.contacts.append(news)
-    return dates
+            dates = dates_of(hours, "date_key") | {None}
+            stored = fact.read(dates).withColumnRenamed("vehicle_id", "id")
+            unseen = pings.clean_without(load, pings.within_hours(stored, hours))
+        added = fact.append(speed.as_readings(unseen).selectExpr("*", f"{load_id}L AS load_id"))
+    return added, dates or fact.dates()
 
 
 def merge_stop_history(network_polls: DataFrame, silver: Silver) -> Counts:
@@ -146,39 +129,3 @@ def merge_stop_history(network_polls: DataFrame, silver: Silver) -> Counts:
         )
         versions = silver.stop_history.publish(history, latest)
     return report("stop history", {"stop_history": versions})
-
-
-def _affected_dates(news: DataFrame, stored: DataFrame) -> set[date]:
-    """The new contacts' dates, and each next date on which the same vehicle met the same stop."""
-    pair = ["vehicle_id", "stop_id"]
-    follows_new = F.lag("is_new").over(Window.partitionBy(*pair).orderBy("date_key"))
-    affected = (
-        stored.selectExpr(*pair, "date_key", "false AS is_new")
-        .union(news.selectExpr(*pair, "date_key", "true AS is_new"))
-        .groupBy(*pair, "date_key")
-        .agg(F.bool_or("is_new").alias("is_new"))
-        .withColumn("follows_new", follows_new)
-        .where("is_new OR follows_new")
-    )
-    return dates_of(affected, "date_key")
-
-
-def _arrivals_on(dates: set[date], contacts: DataFrame) -> DataFrame:
-    """The arrivals of the given dates.
-
-    Of the dates in between, all that matters is when each vehicle was last seen at each stop. Each
-    stretch of them is reduced to that, reading three columns, before it meets the window.
-    """
-    wanted = on_dates("date_key", dates)
-    numbers = {day.toordinal() for day in dates}
-    after_a_break = date_literals(*(day for day in dates if day.toordinal() - 1 not in numbers))
-    stretch = F.expr(f"size(filter(array({after_a_break}), day -> day < date_key))")
-    last_seen_between = (
-        contacts.where(~wanted)
-        .where(f"date_key < {date_literals(max(dates))}")
-        .groupBy("vehicle_id", "stop_id", stretch)
-        .agg(F.max("last_seen").alias("last_seen"))
-        .selectExpr("vehicle_id", "stop_id", "last_seen AS detected_at", "last_seen")
-    )
-    relevant = contacts.where(wanted).unionByName(last_seen_between, allowMissingColumns=True)
-    return arrivals.arrivals_from_contacts(relevant).where(wanted)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import exprs
 from kerbline.plans.steps import Counts, report
 from kerbline.sources.lake import Silver
-from kerbline.sources.tables import Table
+from kerbline.sources.tables import VersionedTable
 from kerbline.transit import parsing, speed
 
 
@@ -25,20 +25,21 @@ def validate_readings(pings: DataFrame, silver: Silver, max_kmh: int = speed.MAX
     return _split(checked, speed.REJECTION_REASONS, silver.checked_readings)
 
 
-def accepted(table: Table) -> DataFrame:
+def accepted(table: VersionedTable) -> DataFrame:
     """The stored rows that passed their check."""
     return table.read().where("outcome = 'accepted'").drop("outcome", "reason", "raw_json")
 
 
-def rejected(table: Table) -> DataFrame:
+def rejected(table: VersionedTable) -> DataFrame:
     """The stored rows that failed their check, with the ``reason``."""
     return table.read().where("outcome = 'rejected'").drop("outcome")
 
 
-def _split(checked: DataFrame, reasons: Sequence[str], table: Table) -> Counts:
+def _split(checked: DataFrame, reasons: Sequence[str], table: VersionedTable) -> Counts:
     counts = Observation()
     per_reason = (f"count_if(reason = '{reason}') AS {reason}" for reason in reasons)
     labelled = checked.selectExpr("*", "IF(reason IS NULL, 'accepted', 'rejected') AS outcome")
     counted = labelled.observe(counts, *exprs("count_if(reason IS NULL) AS accepted", *per_reason))
-    table.write(counted, "overwrite", partitionOverwriteMode="static")
+    with table.replacing() as edition:
+        edition.write(counted, "overwrite", partitionOverwriteMode="static")
     return report(table.name, counts.get)

@@ -16,12 +16,12 @@ def serve_infer_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrivals request, the route's daily arrivals and mean headway at each stop."""
     data, table = Dataset(spark, data_dir), empty_lake(spark).gold.arrivals_daily
-    table.overwrite(service.daily_arrivals(data.arrivals()))
+    table.overwrite(serving.with_headway(service.daily_arrivals(data.arrivals())))
     return serving.answer_arrivals_requests(data["api_requests"], table.read())
 
 
 def serve_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per speed request, the route's mean, lowest and highest speed in each hour."""
     data, table = Dataset(spark, data_dir), empty_lake(spark).gold.speed_hourly
-    table.overwrite(speed.hourly_speed(data.speed_fact()))
+    table.overwrite(serving.with_reading_count(speed.hourly_speed(data.speed_fact())))
     return serving.answer_speed_requests(data["api_requests"], table.read())

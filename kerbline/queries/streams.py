@@ -1,34 +1,29 @@
 """The streaming jobs, run over a stored table until it is used up.
 
-Where order matters, the table is replayed in several deliveries, and the job is stopped and
-restarted from its checkpoint between them.
+Where order matters, the table is first laid out as an ordered backlog, which the job works off in
+one run of bounded batches.
 """
 
-import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.operators.joins import stored_bytes
 from kerbline.queries.dataset import Dataset, empty_lake
-from kerbline.sources.inputs import BATCH_BYTES_PER_CORE, SCHEMAS, read_input, stream_input
+from kerbline.sources.inputs import read_input, stream_input
 from kerbline.sources.lake import Lake
 from kerbline.sources.scratch import materialize, scratch_folder
 from kerbline.streaming import appending, buffering, upkeep
 from kerbline.streaming.feeds import Inbox
 from kerbline.streaming.runner import Runner
 
-_RECEIVED_AT = {"vehicle_pings": "ingest_ts", "vehicle_polls": "polled_at"}
-# About half a million pings, whose state takes some 150 MB of heap.
-_STATEFUL_BYTES_PER_CORE = 6 * 1024 * 1024
-
 
 def stream_buffered_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the polls in groups of 24; return one row per flush."""
     lake = empty_lake(spark)
-    for feed, runner in _deliveries(lake, data_dir, "vehicle_polls", stateful=False):
+    with _replay(lake, data_dir, "vehicle_polls") as (feed, runner):
         buffering.land_in_groups(feed, lake.bronze, runner)
-    return lake.bronze.flushes.read()
+    return lake.bronze.flushes.read().drop("poll_ids", "batch_id")
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +38,7 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vehicles_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely ping once; untimely ones go to a side table."""
     lake = empty_lake(spark)
-    for feed, runner in _deliveries(lake, data_dir):
+    with _replay(lake, data_dir) as (feed, runner):
         appending.append_clean_pings(feed, lake.live, runner)
     return lake.live.clean_pings.read().drop("load_id")
 
@@ -51,7 +46,7 @@ def stream_vehicles_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop arrivals of the timely pings."""
     lake, trip_stops = empty_lake(spark), materialize(Dataset(spark, data_dir).trip_stops())
-    for feed, runner in _deliveries(lake, data_dir):
+    with _replay(lake, data_dir) as (feed, runner):
         appending.append_arrivals(feed, trip_stops, lake.live, runner)
     return lake.live.arrivals.read()
 
@@ -59,7 +54,7 @@ def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_speed_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly route speeds of the timely pings."""
     lake = empty_lake(spark)
-    for feed, runner in _deliveries(lake, data_dir):
+    with _replay(lake, data_dir) as (feed, runner):
         appending.append_hourly_speed(feed, lake.live, runner)
     return lake.live.speed_hourly.read().drop("min_speed", "max_speed")
 
@@ -67,7 +62,7 @@ def stream_speed_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time a vehicle in service fell silent for over five minutes."""
     lake = empty_lake(spark)
-    for feed, runner in _deliveries(lake, data_dir):
+    with _replay(lake, data_dir) as (feed, runner):
         appending.append_silence_alerts(feed, lake.live, runner)
     return lake.live.silence_alerts.read()
 
@@ -75,9 +70,9 @@ def stream_silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_arrivals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily arrival statistics current, late pings included; return them."""
     lake, trip_stops = empty_lake(spark), materialize(Dataset(spark, data_dir).trip_stops())
-    for feed, runner in _deliveries(lake, data_dir, stateful=False):
+    with _replay(lake, data_dir) as (feed, runner):
         upkeep.keep_daily_arrivals(feed, trip_stops, lake.silver, lake.gold, runner)
-    return lake.gold.arrivals_daily.read()
+    return lake.gold.arrivals_daily.read().drop("date_key", "avg_headway_minutes")
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,22 +84,16 @@ def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.latest_positions.read()
 
 
-def _deliveries(
-    lake: Lake, data_dir: str, table: str = "vehicle_pings", stateful: bool = True
+@contextmanager
+def _replay(
+    lake: Lake, data_dir: str, table: str = "vehicle_pings"
 ) -> Iterator[tuple[DataFrame, Runner]]:
-    """Replay a table: after each delivery, yield to start the job, then wait for it to catch up.
-
-    For a ``stateful`` job, deliveries are so small that each core's share of the state can stay on
-    the heap, which is faster than on disk.
-    """
+    """Yield a table as a closed feed to start jobs on, and then wait for them to reach its end."""
     spark = lake.root.spark
-    rows, cores = read_input(spark, data_dir, table), spark.sparkContext.defaultParallelism
-    delivery_bytes = cores * (_STATEFUL_BYTES_PER_CORE if stateful else BATCH_BYTES_PER_CORE)
-    deliveries = max(2, math.ceil(stored_bytes(rows) / delivery_bytes))
-
-    runner = Runner(lake.checkpoints, defaults={}, state_partitions=cores if stateful else None)
+    runner = Runner(lake.checkpoints, state_partitions=spark.sparkContext.defaultParallelism)
     with scratch_folder(spark) as folder:
-        inbox = Inbox(folder, SCHEMAS[table])
-        for _ in inbox.replay(rows, _RECEIVED_AT[table], deliveries):
-            yield inbox.stream(), runner
-            runner.wait()
+        inbox = Inbox(folder, table)
+        inbox.deliver(read_input(spark, data_dir, table))
+        inbox.close()
+        yield inbox.stream(), runner
+        runner.wait()

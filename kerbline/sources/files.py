@@ -35,6 +35,16 @@ class Location:
         file_system, path = self.hadoop()
         file_system.create(path, True).close()
 
+    def modified_ms(self) -> int:
+        file_system, path = self.hadoop()
+        return file_system.getFileStatus(path).getModificationTime()
+
+    def set_modified_ms(self, time: int) -> None:
+        file_system, path = self.hadoop()
+        file_system.setTimes(path, time, -1)
+        if self.modified_ms() != time:
+            raise OSError(f"the file system of {self.path} does not let modification times be set")
+
     def move_to(self, target: "Location") -> None:
         file_system, path = self.hadoop()
         if not file_system.rename(path, target.hadoop()[1]):

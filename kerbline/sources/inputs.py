@@ -1,6 +1,7 @@
 """The input tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder of files)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # One full file split.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -45,6 +46,11 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Parquet files as they appear. A backlog is worked off in batches that fill the cluster."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    """Parquet files as they appear."""
+    return bounded_reader(spark).schema(schema).parquet(path)
+
+
+def bounded_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """Works off a backlog oldest file first, in batches that by default just fill the cluster."""
+    most = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", most)

@@ -2,7 +2,7 @@
 
 from kerbline.sources.files import Location
 from kerbline.sources.inputs import LANDED, PING, SCHEMAS
-from kerbline.sources.tables import Ledger, Table, VersionedTable
+from kerbline.sources.tables import Editions, Ledger, SideTable, Table, VersionedTable
 
 _CALL = (
     "vehicle_id BIGINT, route_id BIGINT, trip_id STRING, stop_id BIGINT, stop_name STRING,"
@@ -10,6 +10,7 @@ _CALL = (
 )
 _ARRIVAL = f"{_CALL}, arrival_timestamp TIMESTAMP_NTZ, hour INT, date_key DATE, distance_m DOUBLE"
 
+DIMENSION_FEEDS = ("stops", "trips", "stop_times")
 SPEED_FACT = (
     "vehicle_id BIGINT, route_id BIGINT, trip_id STRING, latitude DOUBLE, longitude DOUBLE,"
     " speed INT, timestamp TIMESTAMP_NTZ, hour INT, date_key DATE"
@@ -41,7 +42,8 @@ class Bronze:
         self.flushes = Table(
             root / "flushes",
             "run_id BIGINT, flush_no INT, polls INT, row_count BIGINT,"
-            f" first_polled_at TIMESTAMP_NTZ, {LANDED}",
+            f" first_polled_at TIMESTAMP_NTZ, {LANDED}, poll_ids ARRAY<BIGINT>, batch_id BIGINT",
+            partition_by=("ingest_date",),
         )
         # One table per network feed. They are versioned as one, so they always fit together.
         self.network = VersionedTable(
@@ -53,7 +55,7 @@ class Bronze:
             root / "rejected_network_polls", f"{SCHEMAS['reference_polls']}, reason STRING"
         )
         # Names come from the web, so they are keys of a table rather than paths of loose files.
-        self.timetable_files = Table(
+        self.timetable_files = VersionedTable(
             root / "timetable_files",
             "site STRING, file_name STRING, route_url STRING, file_url STRING, file_id BIGINT,"
             " file_bytes BINARY",
@@ -61,14 +63,10 @@ class Bronze:
         )
 
 
-class Silver:
-    """Typed dimensions and facts. Facts are partitioned by the date that the ping itself states."""
+class Facts:
+    """One edition of the facts. They are partitioned by the date that the ping itself states."""
 
     def __init__(self, root: Location):
-        self.dimensions = {
-            feed: Table(root / f"dim_{feed}", SCHEMAS[feed])
-            for feed in ("stops", "trips", "stop_times")
-        }
         # ping_time completes a ping's identity; load_id names the load that first held it.
         self.speed = Table(
             root / "fact_vehicle_speed",
@@ -83,41 +81,72 @@ class Silver:
             " date_key DATE",
             partition_by=("date_key",),
         )
+        # When a vehicle was last seen at a stop on each date of a month, and on the first and last.
+        self.contact_months = Table(
+            root / "contact_months",
+            "vehicle_id BIGINT, stop_id BIGINT, opening TIMESTAMP_NTZ, closing TIMESTAMP_NTZ,"
+            " days ARRAY<TIMESTAMP_NTZ>, month DATE",
+            partition_by=("month",),
+        )
         self.arrivals = Table(root / "fact_stop_arrival", ARRIVAL_FACT, partition_by=("date_key",))
+
+
+def _dimensions(root: Location) -> dict[str, Table]:
+    return {feed: Table(root / f"dim_{feed}", SCHEMAS[feed]) for feed in DIMENSION_FEEDS}
+
+
+class Silver:
+    """Typed dimensions and facts. Loads add to the current facts; a rebuild makes a new edition."""
+
+    def __init__(self, root: Location):
+        self.dimensions = Editions(root / "dimensions", _dimensions)
+        self.inferred_dimensions = Editions(
+            root / "inferred_dimensions",
+            lambda side: {feed: side / f"dim_{feed}" for feed in DIMENSION_FEEDS},
+        )
+        self.facts = Editions(root / "facts", Facts)
         self.stop_history = VersionedTable(
             root / "stop_history",
             "stop_id BIGINT, version INT, stop_name STRING, stop_lat DOUBLE, stop_lon DOUBLE,"
             " valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, ended_by STRING",
         )
-        self.malformed_pings = Table(
-            root / "malformed_pings",
-            f"{SCHEMAS['bronze_vehicles']}, load_id BIGINT",
-            partition_by=("load_id",),
-        )
+        self.malformed_pings = SideTable(root / "malformed_pings", SCHEMAS["bronze_vehicles"])
         # These two hold a folder of accepted rows and one of rejected rows, written in one pass.
-        self.checked_pings = Table(
+        self.checked_pings = VersionedTable(
             root / "checked_pings",
             f"{SCHEMAS['vehicle_pings']}, raw_json STRING, reason STRING, outcome STRING",
             partition_by=("outcome",),
         )
-        self.checked_readings = Table(
+        self.checked_readings = VersionedTable(
             root / "checked_readings",
             f"{SPEED_FACT}, reason STRING, outcome STRING",
             partition_by=("outcome",),
         )
 
+    @property
+    def speed(self) -> Table:
+        return self.facts.current().speed
 
-class Gold:
-    """The aggregates that are served. Files are sorted by route, which every lookup names."""
+    @property
+    def arrivals(self) -> Table:
+        return self.facts.current().arrivals
+
+
+class Served:
+    """One edition of the served tables. Files are sorted by route, which every lookup names."""
 
     def __init__(self, root: Location):
         self.speed_hourly = Table(
-            root / "agg_speed_hourly", HOURLY_SPEED, ("date_key",), sort_by=("route_id",)
+            root / "agg_speed_hourly",
+            f"{HOURLY_SPEED}, reading_count BIGINT",
+            partition_by=("date_key",),
+            sort_by=("route_id",),
         )
         self.arrivals_daily = Table(
             root / "agg_arrivals_daily",
             "stop_id BIGINT, route_id BIGINT, arrival_date DATE, actual_arrivals BIGINT,"
-            " vehicles_serving BIGINT, first_arrival TIMESTAMP_NTZ, last_arrival TIMESTAMP_NTZ",
+            " vehicles_serving BIGINT, first_arrival TIMESTAMP_NTZ, last_arrival TIMESTAMP_NTZ,"
+            " date_key DATE, avg_headway_minutes DOUBLE",
             partition_by=("arrival_date",),
             sort_by=("route_id",),
         )
@@ -129,15 +158,24 @@ class Gold:
         )
         self.tables = (self.speed_hourly, self.arrivals_daily, self.schedule)
 
-        # The hourly speeds again, kept current load by load rather than rebuilt every week.
+
+class Gold:
+    """The aggregates. The three that are served are replaced together."""
+
+    def __init__(self, root: Location):
+        self.served = Editions(root / "served", Served)
+        self.attempts = Ledger(root / "served" / "_attempts")
+        # The hourly speeds again, as sums that each load adds to.
         self.merged_speed_hourly = Table(
             root / "merged_speed_hourly",
-            f"{HOURLY_SPEED}, first_load BIGINT, last_load BIGINT",
+            "route_id BIGINT, hour INT, date_key DATE, speed_sum BIGINT, speed_count BIGINT,"
+            " sample_count BIGINT, min_speed INT, max_speed INT, loads ARRAY<BIGINT>,"
+            " avg_speed DECIMAL(4,1)",
             partition_by=("date_key",),
             sort_by=("route_id",),
         )
         self.loads = Ledger(self.merged_speed_hourly.location / "_loads")
-        self.stop_days = Table(
+        self.stop_days = VersionedTable(
             root / "stop_days",
             "stop_id BIGINT, date_key DATE, arrivals BIGINT, vehicles BINARY",
             partition_by=("date_key",),
@@ -148,13 +186,25 @@ class Gold:
             " latitude DOUBLE, longitude DOUBLE, speed INT, in_service BOOLEAN",
         )
 
+    @property
+    def speed_hourly(self) -> Table:
+        return self.served.current().speed_hourly
+
+    @property
+    def arrivals_daily(self) -> Table:
+        return self.served.current().arrivals_daily
+
+    @property
+    def schedule(self) -> Table:
+        return self.served.current().schedule
+
 
 class Live:
     """What the low-latency streams append. Unlike silver, it covers timely pings only."""
 
     def __init__(self, root: Location):
         self.clean_pings = Table(root / "clean_pings", f"{PING}, load_id BIGINT", ("load_id",))
-        self.untimely_pings = Table(root / "untimely_pings", SCHEMAS["vehicle_pings"])
+        self.untimely_pings = SideTable(root / "untimely_pings", SCHEMAS["vehicle_pings"])
         self.arrivals = Table(root / "arrivals", _ARRIVAL)
         self.speed_hourly = Table(root / "speed_hourly", HOURLY_SPEED)
         self.silence_alerts = Table(
@@ -182,5 +232,5 @@ class Lake:
         self.job_log = Table(
             root / "job_log",
             "job STRING, due_at TIMESTAMP_NTZ, ran_at TIMESTAMP_NTZ, caught_up BOOLEAN,"
-            " rows_written BIGINT",
+            " rows_written BIGINT, outcome STRING",
         )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.sources.inputs import SCHEMAS
+from kerbline.sources.inputs import SCHEMAS, bounded_reader
 
 _PATH = r"/(\w+)/(\d{1,18})/(\d{8}T\d{6})(?:\.(\d{3}|end))?\.json\z"
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
@@ -28,7 +28,7 @@ def vehicle_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_poll_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The vehicle polls as a stream, with a row whose ``end_of_feed`` is true where they stop."""
-    files = spark.readStream.text(f"{folder}/vehicles", **_WHOLE_FILES)
+    files = bounded_reader(spark).text(f"{folder}/vehicles", **_WHOLE_FILES)
     return _responses(files).select(*_columns_of("vehicle_polls"), "end_of_feed")
 
 

@@ -1,20 +1,25 @@
 """Parquet tables whose writes can all be repeated after a failure. One writer at a time."""
 
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from typing import Generic, TypeVar
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.functions.clock import date_literals
 from kerbline.operators.joins import without_rows_in
 from kerbline.sources.files import Location
 from kerbline.sources.inputs import stream_files
 
 Dates = Collection[date | None]
+Content = TypeVar("Content")
+
+# What Spark calls the partition of the rows without a value.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def dates_of(rows: DataFrame, column: str) -> set[date | None]:
@@ -22,18 +27,11 @@ def dates_of(rows: DataFrame, column: str) -> set[date | None]:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def on_dates(column: str, dates: Dates) -> Column:
-    """A filter that Spark can prune partitions by. ``None`` selects the rows without a date."""
-    listed = date_literals(*sorted(filter(None, dates)))
-    dated = f"{column} IN ({listed})" if listed else "false"
-    return F.expr(f"IF({column} IS NULL, {None in dates}, {dated})")
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared schema. Writes return the rows they wrote.
 
-    Methods that take dates need the table to be partitioned by one date column.
+    Methods that take dates need the table to be partitioned by a date column first.
     """
 
     location: Location
@@ -51,12 +49,19 @@ class Table:
 
     @property
     def date_column(self) -> str:
-        (column,) = self.partition_by
-        return column
+        return self.partition_by[0]
+
+    def dates(self) -> set[date | None]:
+        """The dates that have a folder. No file is opened."""
+        prefix = f"{self.date_column}="
+        days = (name[len(prefix) :] for name in self.location.names() if name.startswith(prefix))
+        return {None if day == _NO_DATE else date.fromisoformat(day) for day in days}
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows of the given dates, or all rows; none if the table was never written."""
-        if not self.location.exists():
+        if dates is not None:
+            dates = self.dates().intersection(dates)
+        if dates == set() or not self.location.exists():
             return self._empty()
         return self.scan(dates).selectExpr(*self.columns)
 
@@ -65,11 +70,16 @@ class Table:
         return stream_files(self.location.spark, self.location.path, self.schema)
 
     def scan(self, dates: Dates | None = None) -> DataFrame:
-        """The files of a written table as Spark lists them, with their ``_metadata`` column."""
-        rows = self.location.spark.read.schema(self.schema).parquet(self.location.path)
-        return rows if dates is None else rows.where(on_dates(self.date_column, dates))
+        """The files of all dates or of some stored ones, with their ``_metadata`` column.
+
+        The folders of other dates are not even listed.
+        """
+        folders = [self.location] if dates is None else map(self._folder_of, dates)
+        reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.path)
+        return reader.parquet(*sorted(folder.path for folder in folders))
 
     def overwrite(self, rows: DataFrame) -> int:
+        """Delete the rows and then write others. Tables with readers do so inside ``Editions``."""
         return self.write(self._clustered(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> int:
@@ -90,17 +100,20 @@ class Table:
         return self.append(rows)
 
     def replace_dates(self, rows: DataFrame, dates: Dates) -> int:
-        """Make ``rows`` the whole content of the given dates and leave other dates untouched."""
+        """Make ``rows`` the whole content of the given dates and leave other dates untouched.
+
+        The rows may come from these dates themselves. Afterwards each of them has a folder; only a
+        stop in the moment in which Spark exchanges one leaves it without.
+        """
         filled = Observation()
-        folder = f"coalesce(string({self.date_column}), '__HIVE_DEFAULT_PARTITION__')"
+        folder = f"coalesce(string({self.date_column}), '{_NO_DATE}')"
         rows = self._clustered(rows).observe(filled, F.expr(f"collect_set({folder}) AS folders"))
         written = self.write(rows, "overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over dates that are left without rows.
-        wanted = {str(day or "__HIVE_DEFAULT_PARTITION__") for day in dates}
-        for emptied in wanted.difference(filled.get["folders"]):
-            partition = self.location / f"{self.date_column}={emptied}"
-            if partition.exists():
-                self._empty().drop(self.date_column).write.parquet(partition.path, mode="overwrite")
+        folders = set(filled.get["folders"])
+        for emptied in (day for day in dates if str(day or _NO_DATE) not in folders):
+            nothing = self._empty().drop(self.date_column)
+            nothing.write.parquet(self._folder_of(emptied).path, mode="overwrite")
         return written
 
     def replace_load(self, rows: DataFrame, load_id: int) -> int:
@@ -120,6 +133,9 @@ class Table:
         writer.partitionBy(*self.partition_by).parquet(self.location.path, mode=mode)
         return written.get["rows"]
 
+    def _folder_of(self, day: date | None) -> Location:
+        return self.location / f"{self.date_column}={day or _NO_DATE}"
+
     def _empty(self) -> DataFrame:
         row = F.lit(None).cast(StructType.fromDDL(self.schema)).alias("row")
         return self.location.spark.range(0).select(row).select("row.*").where("false")
@@ -129,43 +145,95 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
 
-@dataclass(frozen=True)
-class VersionedTable:
-    """A table that is replaced in one step, so its next version can be built from the current one.
+class Editions(Generic[Content]):
+    """Tables that are replaced together and in one step. ``layout`` places them in a folder.
 
-    Versions alternate between two folders, and count only once a marker follows their files.
+    Editions alternate between two folders, and count only once a marker follows their files. So the
+    current one stays readable while the next is written, also from it, and after that has failed.
     """
 
-    location: Location
-    schema: str
-    partition_by: tuple[str, ...] = ()
+    def __init__(self, location: Location, layout: Callable[[Location], Content]):
+        self.location, self._layout = location, layout
 
     def version(self) -> int | None:
-        return self._current()[0]
+        """The number of the current edition; None before the first."""
+        return self._latest()[0]
+
+    def current(self) -> Content:
+        return self._layout(self.location / self._latest()[1])
+
+    @contextmanager
+    def replacing(self, version: int | None = None) -> Iterator[Content]:
+        """Yield tables to overwrite. They become the current edition if the block ends well."""
+        current_version, current_side = self._latest()
+        spare = self.location / ("b" if current_side == "a" else "a")
+        yield self._layout(spare)
+        number = (current_version or 0) + 1 if version is None else version
+        (spare / "_version" / str(number)).touch()
+
+    def _latest(self) -> tuple[int | None, str]:
+        published = [
+            (int(version), side)
+            for side in ("a", "b")
+            for version in (self.location / side / "_version").names()
+        ]
+        return max(published, default=(None, "b"))
+
+
+class VersionedTable(Editions[Table]):
+    """A single table that is replaced in one step."""
+
+    def __init__(
+        self,
+        location: Location,
+        schema: str,
+        partition_by: tuple[str, ...] = (),
+        sort_by: tuple[str, ...] = (),
+    ):
+        super().__init__(location, lambda side: Table(side, schema, partition_by, sort_by))
+        self.name = location.path.rpartition("/")[2]
 
     def read(self) -> DataFrame:
-        return self._side(self._current()[1]).read()
+        return self.current().read()
+
+    def overwrite(self, rows: DataFrame) -> int:
+        with self.replacing() as table:
+            return table.overwrite(rows)
 
     def publish(self, rows: DataFrame, version: int) -> int:
         """Replace the content, unless this version or a later one is already published."""
-        current_version, current_side = self._current()
-        if current_version is not None and version <= current_version:
+        published = self.version()
+        if published is not None and version <= published:
             return 0
-        spare = self._side("b" if current_side == "a" else "a")
-        written = spare.overwrite(rows)
-        (spare.location / "_version" / str(version)).touch()
-        return written
+        with self.replacing(version) as table:
+            return table.overwrite(rows)
 
-    def _current(self) -> tuple[int | None, str]:
-        published = [
-            (int(version), side)
-            for side in ("a", "b")
-            for version in (self.location / side / "_version").names()
-        ]
-        return max(published, default=(None, "unpublished"))
 
-    def _side(self, name: str) -> Table:
-        return Table(self.location / name, self.schema, self.partition_by)
+class SideTable:
+    """Rows that a stream sets aside, batch by batch.
+
+    A row that names its place in bronze is stored once, also if it is delivered again after bronze
+    was compacted. Rows from elsewhere have no such identity, and are all kept.
+    """
+
+    _PLACE = ("poll_id", "position")
+
+    def __init__(self, location: Location, schema: str):
+        schema = f"{schema}, poll_id BIGINT, position INT, load_id BIGINT"
+        self._table = Table(location, schema, ("ingest_date", "load_id"))
+        self.name = self._table.name
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def add_batch(self, rows: DataFrame, batch_id: int) -> int:
+        """Store a batch, in place of whatever an earlier attempt at it left."""
+        if set(self._PLACE) <= set(rows.columns):
+            stored = self._table.read(dates_of(rows, "ingest_date")).where(f"load_id < {batch_id}")
+            rows = rows.distinct().join(stored, list(self._PLACE), "left_anti")
+        else:
+            rows = rows.selectExpr("*", "bigint(NULL) AS poll_id", "int(NULL) AS position")
+        return self._table.replace_load(rows.hint("rebalance", "ingest_date"), batch_id)
 
 
 @dataclass(frozen=True)

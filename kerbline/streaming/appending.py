@@ -9,9 +9,9 @@ from kerbline.streaming.runner import Runner
 
 def append_clean_pings(feed: DataFrame, tables: Live, runner: Runner) -> None:
     """Store each timely ping once, and the untimely ones in a side table."""
-    clean = tables.clean_pings
+    clean, untimely = tables.clean_pings, tables.untimely_pings
     runner.for_each_batch(clean.name, live.clean_pings(feed), clean.replace_load, mode="update")
-    runner.append(live.untimely_pings(feed), tables.untimely_pings)
+    runner.for_each_batch(untimely.name, live.untimely_pings(feed), untimely.add_batch)
 
 
 def append_arrivals(feed: DataFrame, trip_stops: DataFrame, tables: Live, runner: Runner) -> None:

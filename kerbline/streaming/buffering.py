@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import in_operating_hours
-from kerbline.operators.sequences import last_per_key, with_running_total
+from kerbline.operators.sequences import with_running_total
 from kerbline.plans.steps import side_by_side
 from kerbline.sources.lake import Bronze
 from kerbline.sources.scratch import scratch_tables
+from kerbline.sources.tables import Table
 from kerbline.streaming.runner import Runner
 from kerbline.transit import responses
 
@@ -19,11 +20,12 @@ def land_in_groups(
 ) -> None:
     """Buffer each run's good polls of operating hours, and flush every full group to bronze.
 
-    The feed must come in order of ``polled_at`` and ``poll_id``. A row that marks its end flushes
-    what remains of that row's run, or of all runs if it names none. Polling may go on afterwards.
+    Polls are grouped in order of ``polled_at`` and ``poll_id``; one that comes late joins the group
+    that is open then. Repeats are told by ``poll_id``. A row that marks the feed's end flushes what
+    remains of that row's run, or of all runs if it names none. Polling may go on afterwards.
 
     The buffer is a table, so it survives a stop and never drops a poll. Besides the waiting polls
-    it holds, per run, one row without elements that marks the last poll flushed. It advances only
+    it holds, per run, one row without elements that marks the last place flushed. It advances only
     after a batch's rows are stored, and storing skips what is there, so a batch can be repeated.
     """
 
@@ -32,16 +34,18 @@ def land_in_groups(
             return
         with scratch_tables(batch.sparkSession) as store:
             held = bronze.poll_buffer.read()
-            grouped = _in_flushes(_buffered(batch, held), polls_per_flush)
+            new = _unseen(batch, held, _flushed_since(batch, batch_id, bronze.flushes))
+            grouped = _in_flushes(_buffered(new, held), polls_per_flush)
             polls = store(_with_run_ended(grouped, batch))
             is_due = F.expr(f"run_ended OR polls = {polls_per_flush}")
             due = polls.where(is_due)
+            summaries = _summaries(due).selectExpr("*", f"{batch_id}L AS batch_id")
             side_by_side(
                 batch.sparkSession,
                 rows=lambda: bronze.vehicles.append_missing(
                     responses.vehicle_rows(due, stamp="flushed_at"), ["poll_id", "position"]
                 ),
-                log=lambda: bronze.flushes.append_missing(_summaries(due), ["run_id", "flush_no"]),
+                log=lambda: bronze.flushes.append_missing(summaries, ["run_id", "flush_no"]),
             )
             marks = _marks(held, due, polls_per_flush)
             waiting = polls.where(~is_due).unionByName(marks, allowMissingColumns=True)
@@ -50,20 +54,30 @@ def land_in_groups(
     runner.for_each_batch("land_in_groups", feed, flush)
 
 
-def _buffered(batch: DataFrame, held: DataFrame) -> DataFrame:
-    """The waiting polls and the batch's new ones, with their ``place`` in their run."""
-    seen = held.groupBy("run_id").agg(
-        F.max("place").alias("places_taken"),
-        F.expr("max(struct(polled_at, poll_id)) AS last_poll"),
-    )
-    new = (
+def _flushed_since(batch: DataFrame, batch_id: int, flushes: Table) -> DataFrame:
+    """The flushes of earlier batches that are recent enough to hold a poll of this one."""
+    dates = flushes.dates()
+    earliest = dates and batch.agg(F.min(F.to_date("polled_at"))).first()[0]
+    recent = flushes.read({day for day in dates if earliest and day >= earliest})
+    return recent.where(f"batch_id < {batch_id}")
+
+
+def _unseen(batch: DataFrame, held: DataFrame, flushes: DataFrame) -> DataFrame:
+    """The batch's good polls of operating hours that are neither waiting nor flushed, once each."""
+    known = held.select("poll_id").union(flushes.select(F.explode("poll_ids")))
+    return (
         responses.with_elements(batch.where(in_operating_hours("polled_at")))
         .where("reason IS NULL")
         .select("run_id", "poll_id", "polled_at", "elements")
         .distinct()
-        .join(seen, "run_id", "left")
-        .where("last_poll IS NULL OR struct(polled_at, poll_id) > last_poll")
+        .join(known, "poll_id", "left_anti")
     )
+
+
+def _buffered(new: DataFrame, held: DataFrame) -> DataFrame:
+    """The waiting polls and the new ones, with their ``place`` in their run."""
+    taken = held.groupBy("run_id").agg(F.max("place").alias("places_taken"))
+    new = new.join(taken, "run_id", "left")
     return (
         with_running_total(new, ["run_id"], "polled_at", F.lit(1), ties=["poll_id"])
         .withColumn("place", F.expr("coalesce(places_taken, 0) + running_total"))
@@ -95,12 +109,12 @@ def _summaries(flushed: DataFrame) -> DataFrame:
         F.min("polled_at").alias("first_polled_at"),
         F.max("polled_at").alias("ingest_ts"),
         F.expr("date(max(polled_at)) AS ingest_date"),
+        F.collect_list("poll_id").alias("poll_ids"),
     )
 
 
 def _marks(held: DataFrame, flushed: DataFrame, polls_per_flush: int) -> DataFrame:
-    """Each run's last flushed poll, placed at the end of its group even if that was not full."""
-    poll = ["run_id", "poll_id", "polled_at"]
-    earlier = held.where("elements IS NULL").select(*poll, "place")
-    now = flushed.selectExpr(*poll, f"flush_no * {polls_per_flush}L AS place")
-    return last_per_key(earlier.union(now), ["run_id"], ["polled_at", "poll_id"])
+    """Each run's last flushed place: the end of its last group, even if that was not full."""
+    earlier = held.where("elements IS NULL").select("run_id", "place")
+    now = flushed.selectExpr("run_id", f"flush_no * {polls_per_flush}L AS place")
+    return earlier.union(now).groupBy("run_id").agg(F.max("place").alias("place"))

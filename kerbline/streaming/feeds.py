@@ -4,78 +4,81 @@ A feed has one column more than its rows, ``end_of_feed``. It is true only in a
 that marks the end, which jobs answer by emitting whatever they were still holding back.
 """
 
-import math
-from collections.abc import Iterator
+import re
+import time
+import uuid
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import time_slice
 from kerbline.sources.files import Location
+from kerbline.sources.inputs import SCHEMAS, bounded_reader
 from kerbline.sources.lake import Bronze
 from kerbline.sources.scratch import SHORT_LIVED
 from kerbline.transit import parsing
 
+# The order in which the rows of each kind of feed were received.
+_ORDER = {
+    "vehicle_pings": ("ingest_ts",),
+    "bronze_vehicles": ("ingest_ts",),
+    "vehicle_polls": ("polled_at", "poll_id"),
+}
+_ROWS_PER_FILE = 2_000_000
 
-def landed_pings(bronze: Bronze) -> DataFrame:
-    """The pings as they land in bronze: a feed that never ends."""
+
+def landed_pings(bronze: Bronze, in_order: bool = True) -> DataFrame:
+    """The pings as they land in bronze: a feed that never ends.
+
+    The files of one write have no order among them. So for a job that needs the pings ``in_order``,
+    a batch takes all files that are there; for any other, batches are bounded.
+    """
     table = bronze.vehicles
-    # The files of one write have no order among them, so a batch must not be cut short by size.
-    landed = table.location.spark.readStream.schema(table.schema).parquet(table.location.path)
+    whole_writes = table.location.spark.readStream.schema(table.schema)
+    landed = whole_writes.parquet(table.location.path) if in_order else table.stream()
     return parsing.parse_pings(landed).selectExpr("*", "false AS end_of_feed")
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A feed that arrives as Parquet files in a folder."""
+    """A feed with the rows of the input table ``kind``, arriving as Parquet files in a folder.
+
+    The files' modification times must follow the order of their rows, as ``deliver`` sees to. A
+    backlog of any size can then be cut into batches of ``batch_bytes`` without losing that order.
+    """
 
     location: Location
-    schema: str
+    kind: str
+    batch_bytes: int | None = None
 
     def stream(self) -> DataFrame:
         self.location.make_folder()
-        reader = self.location.spark.readStream.schema(f"{self.schema}, end_of_feed BOOLEAN")
+        reader = bounded_reader(self.location.spark, self.batch_bytes)
+        reader.schema(f"{SCHEMAS[self.kind]}, end_of_feed BOOLEAN")
         return reader.parquet(self.location.path, recursiveFileLookup=True)
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.parquet(self.location.path, mode="append")
+        """Add rows that were received after all earlier ones.
 
-    def close(self) -> None:
-        one_row = self.location.spark.range(1, numPartitions=1)
-        self.deliver(one_row.selectExpr("true AS end_of_feed"))
+        Each file gets one span of their order, so even rows of a single moment fill several.
+        """
+        order = [*_ORDER[self.kind], F.xxhash64(*rows.columns)]
+        self._add(rows.repartitionByRange(*order).sortWithinPartitions(*_ORDER[self.kind]))
 
-    def replay(self, rows: DataFrame, time: str, deliveries: int) -> Iterator[int]:
-        """Feed a stored table into an empty inbox in order of ``time``, then close the feed.
+    def close(self) -> None:
+        self._add(self.location.spark.range(1, numPartitions=1).selectExpr("true AS end_of_feed"))
 
-        Yields after each delivery, for the caller to let its job catch up. The table is cut into at
-        least two spans of time with about equally many rows, without a shuffle.
-        """
+    def _add(self, ordered: DataFrame) -> None:
+        """Write the rows aside, date the files in order, and move them in with one rename."""
         # Streams do not look into folders whose name starts with an underscore.
-        waiting = self.location / "_waiting"
-        last = _write_in_spans(rows, time, deliveries, waiting)
-        for number in range(1, last + 1):
-            files = waiting / f"span={number}"
-            if files.exists():
-                files.move_to(self.location / f"delivery-{number}")
-            if number == last:
-                self.close()
-            yield number
-
-
-def _write_in_spans(rows: DataFrame, time: str, spans: int, folder: Location) -> int:
-    """Store the rows by their ``span`` of time, from 1. Equal times can make for fewer spans."""
-    timed = rows.withColumn("second", time_slice(time, seconds=1))
-    shares = [number / spans for number in range(1, spans)]
-    size, cuts = timed.agg(F.count("*"), F.percentile_approx("second", shares, 10 * spans)).first()
-    splits = [-math.inf, *sorted(set(cuts or [0])), math.inf]
-    numbered = Bucketizer(splits=splits, inputCol="second", outputCol="index").transform(timed)
-
-    # In a table stored by time, a single task may write a whole span. Small row groups, and small
-    # files for a small table, let every core take part in reading it.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    pieces = {"parquet.block.size": 1024 * 1024, "maxRecordsPerFile": max(size // (2 * cores), 500)}
-    writer = numbered.selectExpr(*rows.columns, "int(index) + 1 AS span").write
-    writer.options(**pieces, **SHORT_LIVED).partitionBy("span").parquet(folder.path)
-    return len(splits) - 1
+        waiting = self.location / f"_{uuid.uuid4().hex}"
+        ordered.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **SHORT_LIVED).parquet(waiting.path)
+
+        # A delivery is named after the time of its last file.
+        delivered = (re.fullmatch(r"delivery-(\d+)", name) for name in self.location.names())
+        stamp = max([time.time_ns() // 1_000_000, *(int(name[1]) for name in delivered if name)])
+        files = (re.fullmatch(r"part-(\d+)-.*c(\d+)\..*", name) for name in waiting.names())
+        for file in sorted(filter(None, files), key=lambda file: (int(file[1]), int(file[2]))):
+            stamp += 1
+            (waiting / file[0]).set_modified_ms(stamp)
+        waiting.move_to(self.location / f"delivery-{stamp}")

@@ -1,6 +1,6 @@
 """Starting streaming queries with a checkpoint, a trigger and settings that suit their state."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -10,14 +10,16 @@ from kerbline.session import temporary_settings
 from kerbline.sources.files import Location
 from kerbline.sources.tables import Table
 
-# Session windows are merged before the shuffle, so that one busy vehicle does not flood a task.
-_EARLY_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-# State grows with the batch, and a backlog can make a batch of any size.
-STATE_ON_DISK = {
+_DEFAULTS = {
+    # Session windows are merged before the shuffle, so that one busy vehicle does not flood a task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # State grows with the batch, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -28,13 +30,12 @@ class Runner:
     With an ``interval`` such as "10 minutes" they run until stopped. Without one they work off what
     has arrived and end; started again, they continue from there.
 
-    The queries run with ``defaults``, except where the session has made its own settings. Their
-    state is spread over ``state_partitions``, or else over the session's shuffle partitions.
+    Their state is kept in RocksDB, unless the session has made its own settings. It is
+    spread over ``state_partitions``, or else over the session's shuffle partitions.
     """
 
     checkpoints: Location
     interval: str | None = None
-    defaults: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
     state_partitions: int | None = None
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
@@ -68,8 +69,7 @@ class Runner:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         spark, checkpoint = self.checkpoints.spark, (self.checkpoints / name).path
-        defaults = {**_EARLY_MERGE, **self.defaults}
-        settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+        settings = {key: spark.conf.get(key, value) for key, value in _DEFAULTS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts.

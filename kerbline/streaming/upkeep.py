@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import as_instant
 from kerbline.operators.sequences import first_per_key
-from kerbline.plans.silver import add_unseen_pings, merge_arrivals
+from kerbline.plans.arrival_merge import merge_arrivals
+from kerbline.plans.silver import add_unseen_pings
 from kerbline.plans.steps import side_by_side
 from kerbline.sources.lake import Gold, Silver
 from kerbline.sources.scratch import scratch_tables
 from kerbline.streaming.runner import Runner
-from kerbline.transit import parsing, pings, service, tracks
+from kerbline.transit import parsing, pings, service, serving, tracks
 
 
 def keep_speed_fact(bronze_vehicles: DataFrame, silver: Silver, runner: Runner) -> None:
@@ -30,7 +31,7 @@ def keep_speed_fact(bronze_vehicles: DataFrame, silver: Silver, runner: Runner)
             side_by_side(
                 batch.sparkSession,
                 speed=lambda: add_unseen_pings(parsed, silver.speed, batch_id),
-                malformed=lambda: silver.malformed_pings.replace_load(malformed, batch_id),
+                malformed=lambda: silver.malformed_pings.add_batch(malformed, batch_id),
             )
 
     runner.for_each_batch("speed_fact", bronze_vehicles, merge)
@@ -43,10 +44,10 @@ def keep_daily_arrivals(
 
     def recount(dates: set[date]) -> None:
         days = service.daily_arrivals(silver.arrivals.read(dates))
-        gold.arrivals_daily.replace_dates(days, dates)
+        gold.arrivals_daily.replace_dates(serving.with_headway(days), dates)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_arrivals(batch, trip_stops, silver, after_rewrite=recount)
+        merge_arrivals(batch, trip_stops, silver.facts.current(), after_rewrite=recount)
 
     runner.for_each_batch("daily_arrivals", feed, merge)
 

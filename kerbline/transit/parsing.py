@@ -33,8 +33,12 @@ def with_fields(rows: DataFrame, schema: str) -> DataFrame:
 
 
 def parse_pings(bronze_vehicles: DataFrame) -> DataFrame:
-    """One typed ping per bronze row. Text that is no JSON object gives a row of nulls."""
-    landed = bronze_vehicles.select("raw_json", "ingest_ts", "ingest_date")
+    """One typed ping per bronze row. Text that is no JSON object gives a row of nulls.
+
+    A row's ``poll_id`` and ``position`` stay with it, where the table has them.
+    """
+    place = (name for name in ("poll_id", "position") if name in bronze_vehicles.columns)
+    landed = bronze_vehicles.select("raw_json", "ingest_ts", "ingest_date", *place)
     return with_fields(landed, VEHICLE_FIELDS).withColumnRenamed("timestamp", "ping_time")
 
 

@@ -49,19 +49,18 @@ def valid_readings(fact: DataFrame, max_kmh: int = MAX_KMH) -> DataFrame:
     return with_rejection_reason(fact, max_kmh).where("reason IS NULL").drop("reason")
 
 
-def hourly_speed(fact: DataFrame, **further: Column) -> DataFrame:
-    """Speed statistics per route and hour, with calendar columns and ``further`` aggregates."""
-    return hour_statistics(fact.groupBy(*ROUTE_HOUR), **further)
+def hourly_speed(fact: DataFrame) -> DataFrame:
+    """Speed statistics per route and hour, with calendar columns."""
+    return hour_statistics(fact.groupBy(*ROUTE_HOUR))
 
 
-def hour_statistics(hours: GroupedData, **further: Column) -> DataFrame:
+def hour_statistics(hours: GroupedData) -> DataFrame:
     """What ``hourly_speed`` returns, for readings that are already grouped by ``ROUTE_HOUR``."""
     statistics = hours.agg(
         F.expr(_MEAN_SPEED),
         F.count("vehicle_id").alias("sample_count"),
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),
-        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
     return statistics.withColumn("is_weekend", is_weekend("date_key")).selectExpr(
         *ROUTE_HOUR,
@@ -72,7 +71,33 @@ def hour_statistics(hours: GroupedData, **further: Column) -> DataFrame:
         "sample_count",
         "min_speed",
         "max_speed",
-        *further,
+    )
+
+
+def hour_sums(fact: DataFrame) -> DataFrame:
+    """Per route, hour and ``load_id``, figures that ``added_up`` can merge with those of others."""
+    return fact.groupBy(*ROUTE_HOUR, "load_id").agg(
+        *exprs(
+            "sum(speed) AS speed_sum",
+            "count(speed) AS speed_count",
+            "count(vehicle_id) AS sample_count",
+            "min(speed) AS min_speed",
+            "max(speed) AS max_speed",
+            "array(load_id) AS loads",
+        )
+    )
+
+
+def added_up(sums: DataFrame) -> DataFrame:
+    """One row of sums per route and hour, with the ``loads`` in it and its ``avg_speed``."""
+    return sums.groupBy(*ROUTE_HOUR).agg(
+        *(F.sum(name).alias(name) for name in ("speed_sum", "speed_count", "sample_count")),
+        *exprs(
+            "min(min_speed) AS min_speed",
+            "max(max_speed) AS max_speed",
+            "array_sort(flatten(collect_list(loads))) AS loads",
+            "try_cast(try_divide(sum(speed_sum), sum(speed_count)) AS DECIMAL(4, 1)) AS avg_speed",
+        ),
     )
 
 

@@ -29,3 +29,14 @@ def crash_on_write(table_name: str, after: bool = False) -> Iterator[None]:
 def files_of(table: Table, folder: str = "") -> set[Path]:
     """The table's data files. Every write gives its files new names."""
     return set(Path(table.location.path, folder).rglob("*.parquet"))
+
+
+@contextmanager
+def unreadable(*files: Path) -> Iterator[None]:
+    """Spoil the files until the block ends, so that a job which opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"no Parquet")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)

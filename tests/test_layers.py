@@ -1,19 +1,32 @@
 """The silver and gold jobs when they are repeated, interrupted, or fed late pings."""
 
 import json
+import shutil
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from kerbline.plans import gold, operation, silver, stages
 from kerbline.queries import layers
-from kerbline.sources.database import Database, open_database
+from kerbline.sources.database import Database, Spread, open_database
 from kerbline.sources.inputs import read_input
 from kerbline.transit import arrivals
-from tests.building import as_sent, at, frame, landed, landed_network, ping, refresh, trip_stops
+from kerbline.transit.speed import SERVICE_TZ
+from tests.building import (
+    STOPS,
+    as_sent,
+    at,
+    frame,
+    landed,
+    landed_network,
+    ping,
+    refresh,
+    trip_stops,
+)
 from tests.comparing import assert_same_rows, expected_rows
-from tests.crashing import crash_on_write, files_of
+from tests.crashing import crash_on_write, files_of, unreadable
 
 EARLY_LOAD = [
     ping("2025-11-01 10:00", 500),
@@ -34,7 +47,7 @@ def test_nightly_runs_add_up_and_can_be_repeated(spark, lake):
     first = silver.bronze_to_silver(vehicles, network, lake.silver, date(2025, 11, 4))
     assert (first["dim_stops"], first["dim_stop_times"], first["fact_vehicle_speed"]) == (3, 7, 2)
     silver.bronze_to_silver(vehicles, network, lake.silver, date(2025, 11, 5))
-    tables = (lake.silver.speed, lake.silver.contacts, lake.silver.arrivals)
+    tables = (lake.silver.speed, lake.silver.facts.current().contacts, lake.silver.arrivals)
     before = [files_of(table) for table in tables]
     silver.bronze_to_silver(vehicles, network, lake.silver, date(2025, 11, 4))
 
@@ -46,11 +59,12 @@ def test_nightly_runs_add_up_and_can_be_repeated(spark, lake):
 
 def test_rebuilding_leaves_nothing_of_the_old_silver_and_gold(spark, lake):
     network = frame(spark, "bronze_reference", landed_network())
-    for rows in (EARLY_LOAD, [ping("2025-11-08 12:00")]):
+    for rows in (EARLY_LOAD, LATE_LOAD, [ping("2025-11-08 12:00")]):
         vehicles = frame(spark, "bronze_vehicles", map(landed, rows))
         silver.bronze_to_silver(vehicles, network, lake.silver, rebuild=True)
         gold.silver_to_gold(lake.silver, lake.gold)
-    tables = (lake.silver.speed, lake.silver.contacts, lake.silver.arrivals, *lake.gold.tables)
+    facts = lake.silver.facts.current()
+    tables = (facts.speed, facts.contacts, facts.arrivals, *lake.gold.served.current().tables)
     assert [table.read().count() for table in tables] == [1] * 6
 
 
@@ -75,23 +89,67 @@ def test_an_interrupted_late_load_ends_as_a_rebuild_would(spark, lake, table, af
     assert silver.apply_load(late, stops, lake.silver, load_id=2) == {}
 
 
+def test_a_failed_rebuild_leaves_dimensions_facts_and_gold_as_they_were(spark, lake):
+    def rebuild(rows: list[dict], stops: list[tuple]) -> None:
+        vehicles = frame(spark, "bronze_vehicles", map(landed, rows))
+        network = frame(spark, "bronze_reference", landed_network(stops=stops))
+        silver.bronze_to_silver(vehicles, network, lake.silver, rebuild=True)
+        gold.silver_to_gold(lake.silver, lake.gold)
+
+    rebuild(EARLY_LOAD, STOPS)
+    with crash_on_write("dim_stops", after=True):
+        rebuild([], [])
+    assert lake.silver.dimensions.current()["stops"].read().count() == 3
+    with crash_on_write("fact_stop_arrival"):
+        rebuild([], STOPS)
+    assert lake.silver.speed.read().count() == 4
+    with crash_on_write("inferred_schedule"):
+        rebuild([], STOPS)
+    assert [table.read().count() for table in lake.gold.served.current().tables] == [4, 4, 4]
+    assert gold.attempts(lake.gold) == {1: "published", 2: "failed"}
+
+
+def test_an_ordinary_load_opens_no_file_of_another_date(spark, lake):
+    stops, facts = trip_stops(spark), lake.silver.facts.current()
+    old, today = [ping("2025-09-30 10:00"), *EARLY_LOAD], [ping("2025-12-02 08:00")]
+    for load_id, rows in enumerate((old, today)):
+        tables = (facts.speed, facts.contacts, facts.arrivals, lake.gold.merged_speed_hourly)
+        with unreadable(*(file for table in tables for file in files_of(table))):
+            load = frame(spark, "vehicle_pings", rows)
+            gold.merge_hourly_speed(load, lake.silver, lake.gold, load_id)
+            silver.apply_load(load, stops, lake.silver, load_id)
+    everything = frame(spark, "vehicle_pings", old + today)
+    assert_same_rows(facts.arrivals.read(), arrivals.stop_arrivals(everything, stops))
+
+
+def test_a_load_restores_what_a_stop_during_an_exchange_of_folders_lost(spark, lake):
+    stops, facts = trip_stops(spark), lake.silver.facts.current()
+    early, late = (frame(spark, "vehicle_pings", rows) for rows in (EARLY_LOAD, LATE_LOAD))
+    silver.apply_load(early, stops, lake.silver, load_id=1)
+    shutil.rmtree(Path(facts.arrivals.location.path, "date_key=2025-11-01"))
+    shutil.rmtree(Path(facts.contact_months.location.path, "month=2025-11-01"))
+    silver.apply_load(late, stops, lake.silver, load_id=2)
+    assert_same_rows(facts.arrivals.read(), arrivals.stop_arrivals(early.union(late), stops))
+
+
 def test_loads_can_be_cut_anywhere(spark, awkward_dir):
     cuts = [date(2025, 10, 24), date(2025, 10, 25), date(2025, 11, 1), date(2025, 11, 11)]
     merged = layers.silver_incremental_merge(spark, awkward_dir, cuts)
     assert_same_rows(merged, expected_rows("fact_stop_arrival", awkward_dir))
 
 
-def test_an_interrupted_hourly_merge_resumes_and_spares_other_dates(spark, lake):
+@pytest.mark.parametrize("after", [False, True])
+def test_an_interrupted_hourly_merge_resumes_and_spares_other_dates(spark, lake, after):
     early, late = (frame(spark, "vehicle_pings", rows) for rows in (EARLY_LOAD, LATE_LOAD))
     hourly = lake.gold.merged_speed_hourly
     gold.merge_hourly_speed(early, lake.silver, lake.gold, load_id=1)
     unaffected = files_of(hourly, "date_key=2025-11-01")
-    with crash_on_write(hourly.name):
+    with crash_on_write(hourly.name, after):
         gold.merge_hourly_speed(late, lake.silver, lake.gold, load_id=2)
     gold.merge_hourly_speed(late, lake.silver, lake.gold, load_id=2)
 
-    stored = hourly.read().selectExpr("day(date_key)", "sample_count", "first_load", "last_load")
-    expected = [(1, 1, 1, 1), (2, 2, 1, 2), (3, 1, 1, 1), (4, 1, 2, 2), (5, 1, 1, 1)]
+    stored = hourly.read().selectExpr("day(date_key)", "sample_count", "loads")
+    expected = [(1, 1, [1]), (2, 2, [1, 2]), (3, 1, [1]), (4, 1, [2]), (5, 1, [1])]
     assert sorted(stored.collect()) == expected
     assert files_of(hourly, "date_key=2025-11-01") == unaffected
     assert gold.merge_hourly_speed(late, lake.silver, lake.gold, load_id=2) == {}
@@ -111,7 +169,8 @@ def test_a_stopped_run_resumes_with_the_stage_that_failed(spark, lake, awkward_d
     counts = stages.feeds_to_gold(*polls, lake, "first")
 
     assert "bronze_vehicles" not in counts and counts["fact_stop_arrival"] > 0
-    assert_same_rows(lake.gold.arrivals_daily.read(), expected_rows("feeds_to_gold", awkward_dir))
+    expected = expected_rows("feeds_to_gold", awkward_dir)
+    assert_same_rows(lake.gold.arrivals_daily.read().select(expected.column_names), expected)
     assert stages.feeds_to_gold(*polls, lake, "first") == {}
 
 
@@ -135,22 +194,53 @@ def test_the_calendar_runs_each_slot_once_and_catches_up(spark, lake):
     assert lake.bronze.vehicles.read().count() == 4
 
 
+def test_a_skipped_refresh_logs_no_rows_and_stays_due(spark, lake):
+    answers = refresh(1, "01:00") + refresh(2, "2025-12-03 01:00")[:3]
+    answers += refresh(3, "2025-12-04 01:00")
+    polls = frame(spark, "vehicle_polls", []), frame(spark, "reference_polls", answers)
+    for now in ("2025-11-03 02:00", "2025-12-03 02:00", "2025-12-04 02:00"):
+        operation.run_due_jobs(*polls, lake, date(2025, 11, 3), at(now))
+
+    log = lake.job_log.read().where("job = 'network_refresh'").orderBy("ran_at")
+    logged = log.selectExpr("month(due_at)", "outcome", "rows_written").collect()
+    assert logged == [(11, "served", 10), (12, "skipped", 0), (12, "served", 10)]
+    assert lake.bronze.network.version() == 3
+
+
+def test_the_calendar_keeps_local_time_and_skips_no_date_when_clocks_go_back(spark, lake):
+    # Service starts at 03:00 UTC until 25 October, and at 04:00 UTC from the next day on.
+    reports = [ping(f"2025-10-{time}") for time in ("24 03:30", "25 03:30", "26 03:30", "26 04:30")]
+    rows = [(n, 1, r["ingest_ts"], 200, json.dumps([as_sent(r)])) for n, r in enumerate(reports)]
+    polls = frame(spark, "vehicle_polls", rows)
+    network = frame(spark, "reference_polls", refresh(1, "2025-10-24 00:00"))
+    for now in ("2025-10-25 23:02", "2025-10-27 00:02"):
+        operation.run_due_jobs(polls, network, lake, date(2025, 10, 24), at(now), zone=SERVICE_TZ)
+
+    nightly = lake.job_log.read().where("job = 'silver'").orderBy("due_at").collect()
+    assert [f"{row.due_at:%d %H:%M}" for row in nightly[-2:]] == ["25 23:02", "27 00:02"]
+    stored = sorted(f"{row.timestamp:%d %H}" for row in lake.silver.speed.read().collect())
+    assert stored == ["24 03", "25 03", "26 04"]
+
+
 def test_publishing_twice_leaves_one_exact_copy(spark, lake):
     moment, day = at("23:59:59.999999"), date(1970, 1, 1)
     contents = (
-        [(2**60, 23, day, 5, 1, Decimal("-999.9"), 0, 3, -1, 1023), (None,) * 10],
-        [(2**40, None, day, 2, 1, at("2025-03-30 03:30"), moment)],
+        [(2**60, 23, day, 5, 1, Decimal("-999.9"), 0, 3, -1, 1023, 3), (None,) * 11],
+        [(2**40, None, day, 2, 1, at("2025-03-30 03:30"), moment, day, 1 / 3)],
         [(None, 1, "Piața 🚎 " * 500, 1, 0, "08:05", 2, 0.7), (8, 2, " ", 1, 1, "23:59", 1, None)],
     )
-    for table, rows in zip(lake.gold.tables, contents):
+    for table, rows in zip(lake.gold.served.current().tables, contents):
         table.overwrite(frame(spark, table.schema, rows))
 
     with open_database(spark) as database:
         gold.publish(lake.gold, database)
         counts = gold.publish(lake.gold, database)
         assert list(counts.values()) == [2, 1, 2]
-        for table in lake.gold.tables:
+        for table in lake.gold.served.current().tables:
             assert_same_rows(database.read(table.name), table.read())
+        spread = database.read("agg_speed_hourly", Spread("hour", 0, 24))
+        assert spread.rdd.getNumPartitions() == database.max_connections
+        assert_same_rows(spread, lake.gold.speed_hourly.read())
 
 
 def test_a_failed_publication_changes_no_table(spark):

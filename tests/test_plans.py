@@ -11,8 +11,9 @@ from kerbline.queries.catalogue import QUERIES
 from kerbline.sources import scratch
 from kerbline.sources.files import Location
 from kerbline.transit import arrivals, parsing, serving, speed, tracks
+from kerbline.transit.pings import with_moved
 from tests.building import at, frame, ping, trip_stops
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 
 SINGLE_PLAN_QUERIES = [
     "agg_speed_hourly",
@@ -62,6 +63,22 @@ def test_one_vehicle_with_all_the_pings_is_spread_over_the_tasks(spark):
     assert arrivals.contacts(arrivals.sightings(pings, trip_stops(session))).count() < 600
 
 
+def test_a_vehicle_with_a_stuck_clock_is_spread_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    time = "CASE id WHEN 0 THEN '07:59:00' WHEN 5999 THEN '09:00:00' ELSE '08:00:00' END"
+    pings = session.range(6000).selectExpr(
+        *("1L AS id", "8L AS route_id", "'A' AS trip_id", "47D AS latitude"),
+        *("id DIV 3 / 1e4 AS longitude", "int(id % 3) AS speed"),
+        f"'2025-11-03 ' || {time} AS ping_time",
+    )
+
+    split = with_moved(pings, crowded_hour=1000)
+    sizes = [row["count"] for row in split.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 3000
+    assert_same_rows(split, with_moved(pings))
+
+
 def test_a_filter_on_parsed_fields_does_not_parse_again(spark, small_dir):
     parsed = QUERIES["bronze_parse_full"](spark, small_dir)
     filtered = parsed.where("trip_id IS NOT NULL AND speed > 0")
@@ -77,7 +94,7 @@ def test_the_nightly_job_prunes_bronze_by_date(spark, lake):
 
 def test_a_lookup_prunes_dates_and_pushes_the_route_down(spark, lake):
     readings = speed.speed_fact(frame(spark, "vehicle_pings", [ping("08:00")]))
-    lake.gold.speed_hourly.overwrite(speed.hourly_speed(readings))
+    lake.gold.speed_hourly.overwrite(serving.with_reading_count(speed.hourly_speed(readings)))
     plan = plan_of(serving.speed_of_route(lake.gold.speed_hourly.read(), 8, date_to="2025-11-05"))
     assert re.search(r"PartitionFilters: .*date_key\S* <= 2025-11-05", plan)
     assert "EqualTo(route_id,8)" in plan

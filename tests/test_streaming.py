@@ -1,9 +1,12 @@
 """The streaming jobs under other cuts of the feed, restarts and crashes."""
 
+from datetime import datetime
+from itertools import pairwise
+
 import pytest
 
 from kerbline.queries.dataset import Dataset
-from kerbline.sources.inputs import SCHEMAS
+from kerbline.session import temporary_settings
 from kerbline.streaming import appending, buffering, upkeep
 from kerbline.streaming.feeds import Inbox
 from kerbline.streaming.runner import Runner
@@ -20,12 +23,21 @@ def runner(lake):
 
 
 def inbox_of(lake, table: str = "vehicle_pings") -> Inbox:
-    return Inbox(lake.root / "inbox", SCHEMAS[table])
+    return Inbox(lake.root / "inbox", table)
 
 
 def test_live_results_survive_finer_cuts_and_restarts(spark, lake, runner, awkward_dir):
-    data, inbox = Dataset(spark, awkward_dir), inbox_of(lake)
-    for _ in inbox.replay(data["vehicle_pings"], "ingest_ts", deliveries=5):
+    data, inbox = Dataset(spark, awkward_dir), Inbox(lake.root / "inbox", "vehicle_pings", 1)
+    pings = data["vehicle_pings"]
+    times = sorted(row.ingest_ts for row in pings.select("ingest_ts").collect())
+    cuts = [datetime.min, *times[len(times) // 5 :: len(times) // 5][:4], datetime.max]
+    spans = [f"ingest_ts >= '{start}' AND ingest_ts < '{end}'" for start, end in pairwise(cuts)]
+    # Every file is a batch of its own, and the jobs are restarted after the second delivery.
+    for backlog in (spans[:2], spans[2:]):
+        for span in backlog:
+            inbox.deliver(pings.where(span))
+        if backlog[-1] == spans[-1]:
+            inbox.close()
         appending.append_clean_pings(inbox.stream(), lake.live, runner)
         appending.append_arrivals(inbox.stream(), data.trip_stops(), lake.live, runner)
         appending.append_hourly_speed(inbox.stream(), lake.live, runner)
@@ -41,6 +53,32 @@ def test_live_results_survive_finer_cuts_and_restarts(spark, lake, runner, awkwa
         assert_same_rows(stored, expected_rows(name, awkward_dir))
 
 
+def test_a_backlog_comes_in_bounded_batches_in_order_even_if_it_is_a_burst(spark, lake, runner):
+    rows = [ping("08:00", id=n, received=f"09:{max(n % 60, 40)}") for n in range(1200)]
+    inbox, batches = Inbox(lake.root / "inbox", "vehicle_pings", batch_bytes=1), []
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        inbox.deliver(frame(spark, "vehicle_pings", rows))
+
+    def note(batch, _number) -> None:
+        batches.append(sorted(row.ingest_ts for row in batch.collect()))
+
+    runner.for_each_batch("noting", inbox.stream(), note)
+    runner.wait()
+    assert sum(batches, []) == sorted(row["ingest_ts"] for row in rows)
+    assert max(map(len, batches)) < 300
+
+
+def test_a_late_poll_lands_once(spark, lake, runner):
+    inbox = Inbox(lake.root / "inbox", "vehicle_polls", batch_bytes=1)
+    for numbers in ([1, 3], [2, 1], [2, 3]):
+        polls = [(number, 1, at(f"08:0{number}"), 200, "[1]") for number in numbers]
+        inbox.deliver(frame(spark, "vehicle_polls", polls))
+    inbox.close()
+    buffering.land_in_groups(inbox.stream(), lake.bronze, runner, polls_per_flush=2)
+    runner.wait()
+    assert sorted(row.poll_id for row in lake.bronze.vehicles.read().collect()) == [1, 2, 3]
+
+
 def test_results_appear_once_final_and_wrong_clocks_do_no_harm(spark, lake, runner):
     inbox = inbox_of(lake)
 

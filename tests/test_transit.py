@@ -54,12 +54,22 @@ def test_a_ring_trip_arrives_once_under_its_first_sequence(spark):
     assert found.select("stop_id", "stop_sequence").collect() == [(1, 2)]
 
 
-def test_a_stop_passed_between_two_reports_gets_an_estimated_time(spark):
-    # The vehicle halts at the first stop, drives past the second, and is silent around the third.
-    rows = [ping("08:00"), ping("08:01", 399), ping("08:02", 699), ping("08:10", 1100)]
-    points = tracks.track_points(frame(spark, "vehicle_pings", rows))
-    passings = places.missed_passings(points, trip_stops(spark))
-    assert passings.select("stop_id", "passed_at").collect() == [(2, at("08:01:20"))]
+@pytest.mark.parametrize(
+    "track, missed",
+    [
+        pytest.param([0, 399, 699], [(2, "08:01:20", True)], id="between two reports"),
+        pytest.param([299, 899], [(2, "08:00:20", False)], id="in a long step"),
+        pytest.param([469, 529, 469, 529], [(2, "08:00:31", True)], id="to and fro"),
+        pytest.param([470, 530, 470, 500], [], id="in a visit that has a detection"),
+    ],
+)
+def test_a_stop_that_was_passed_unseen_gets_an_estimated_time(spark, track, missed):
+    rows = [ping(f"08:0{minute}", metres - 0.1) for minute, metres in enumerate(track)]
+    reports, stops = frame(spark, "vehicle_pings", rows), trip_stops(spark)
+    points, sightings = tracks.track_points(reports), arrivals.sightings(reports, stops)
+    found = places.missed_passings(points, sightings, stops)
+    expected = [(stop, at(time), is_certain) for stop, time, is_certain in missed]
+    assert found.select("stop_id", "passed_at", "is_certain").collect() == expected
 
 
 def test_only_changes_of_position_are_kept(spark):
@@ -102,7 +112,8 @@ def test_trimming_goes_on_until_nothing_is_dropped(spark):
 
 def test_lookups_take_either_date_bound(spark, lake):
     rows = [ping(f"2025-11-0{day} {hour}:00") for day in (3, 4, 5) for hour in (10, 11, 13)]
-    lake.gold.arrivals_daily.overwrite(service.daily_arrivals(arrivals_of(spark, rows)))
+    daily = service.daily_arrivals(arrivals_of(spark, rows))
+    lake.gold.arrivals_daily.overwrite(serving.with_headway(daily))
 
     def days(route_id: int = 8, **bounds: str) -> list[int]:
         answer = serving.arrivals_of_route(lake.gold.arrivals_daily.read(), route_id, **bounds)
