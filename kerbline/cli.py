@@ -52,6 +52,7 @@ def build_parser() -> ArgumentParser:
     scope.add_argument("--rebuild", action="store_true")
     silver.add_argument("--days", type=int, default=1, help="days before the run date to add")
 
+    command("infer-dimensions", commands.infer_dimensions, lake)
     command("gold", commands.build_gold, lake)
     command("publish", commands.publish, lake)
 
@@ -62,6 +63,7 @@ def build_parser() -> ArgumentParser:
     operate = command("operate", commands.operate, polls, lake)
     operate.add_argument("--since", required=True, help="first day of the calendar", **_DATE)
     operate.add_argument("--now", type=datetime.fromisoformat, help="in UTC; default: the clock")
+    operate.add_argument("--zone", default="UTC", help="of the calendar, such as Europe/Bucharest")
 
     compact = command("compact", commands.compact, lake)
     compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // 1024**2)
@@ -71,6 +73,12 @@ def build_parser() -> ArgumentParser:
     harvest = command("harvest", commands.harvest_files, lake)
     harvest.add_argument("--input", required=True, **_INPUT)
 
+    export = command("export-gtfs", commands.export_gtfs)
+    export.add_argument("--input", required=True, **_INPUT)
+    export.add_argument("--output", required=True, metavar="DIR")
+    export.add_argument("--agency", required=True, help="the operator's name")
+    export.add_argument("--agency-url", required=True, metavar="URL")
+
     stream = command("stream", commands.stream, lake)
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--inbox", metavar="DIR", help="arriving Parquet files; default: bronze")

@@ -8,20 +8,32 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.plans import compaction, gold, harvest, landing, operation, silver, stages, validation
+from kerbline.plans import (
+    compaction,
+    gold,
+    gtfs,
+    harvest,
+    inference,
+    landing,
+    operation,
+    silver,
+    stages,
+    validation,
+)
 from kerbline.plans.steps import Counts
 from kerbline.queries.catalogue import QUERIES
+from kerbline.queries.dataset import Dataset
 from kerbline.sources import saved_responses
 from kerbline.sources.database import Database
 from kerbline.sources.files import Location
-from kerbline.sources.inputs import SCHEMAS, read_input
+from kerbline.sources.inputs import read_input
 from kerbline.sources.lake import Lake
 from kerbline.sources.scratch import materialize
-from kerbline.sources.tables import Table
+from kerbline.sources.tables import Editions, Table
 from kerbline.streaming import appending, buffering, upkeep
 from kerbline.streaming.feeds import Inbox, landed_pings
 from kerbline.streaming.runner import Runner
-from kerbline.transit import serving
+from kerbline.transit import serving, tracks
 
 STREAM_JOBS = (
     "land",
@@ -61,6 +73,13 @@ def build_silver(spark: SparkSession, args: Namespace) -> Counts:
     )
 
 
+def infer_dimensions(spark: SparkSession, args: Namespace) -> Counts:
+    """Store the network dimensions with every field that their feeds send."""
+    lake = _lake(spark, args)
+    _require(lake.bronze.network.current())
+    return inference.build_inferred_dimensions(lake.bronze.network.read(), lake.silver)
+
+
 def build_gold(spark: SparkSession, args: Namespace) -> Counts:
     """Overwrite the three gold tables from silver."""
     lake = _lake(spark, args)
@@ -71,7 +90,7 @@ def build_gold(spark: SparkSession, args: Namespace) -> Counts:
 def publish(spark: SparkSession, args: Namespace) -> Counts:
     """Replace the gold tables in the database named by KERBLINE_DB_URL."""
     lake = _lake(spark, args)
-    _require(*lake.gold.tables)
+    _require(*lake.gold.served.current().tables)
     return gold.publish(lake.gold, _database(spark))
 
 
@@ -85,7 +104,8 @@ def operate(spark: SparkSession, args: Namespace) -> Counts:
     """Run the jobs that are due by the calendar, catching up on missed slots."""
     polls = _vehicle_polls(spark, args), _network_polls(spark, args)
     lake, database = _lake(spark, args), Database.configured(spark)
-    return operation.run_due_jobs(*polls, lake, args.since, args.now or _utc_now(), database)
+    now = args.now or _utc_now()
+    return operation.run_due_jobs(*polls, lake, args.since, now, database, args.zone)
 
 
 def compact(spark: SparkSession, args: Namespace) -> Counts:
@@ -108,17 +128,26 @@ def harvest_files(spark: SparkSession, args: Namespace) -> Counts:
     return harvest.store_timetable_files(pages, files, _lake(spark, args).bronze)
 
 
+def export_gtfs(spark: SparkSession, args: Namespace) -> dict[str, int | str]:
+    """Export the journeys that really ran as a GTFS timetable, and name its folder."""
+    data, exports = Dataset(spark, args.input), Editions(Location(spark, args.output), gtfs.Feed)
+    network = {name: data[name] for name in ("stops", "trips", "routes")}
+    runs, agency = tracks.runs(data.track_points()), gtfs.Agency(args.agency, args.agency_url)
+    counts = gtfs.export(runs, data.detections(), network, exports, agency)
+    return counts | {"folder": exports.current().location.path}
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job: until stopped with --every, otherwise until it has caught up."""
     lake = _lake(spark, args)
     runner = Runner(lake.checkpoints, args.every)
 
-    def feed(table: str = "vehicle_pings") -> DataFrame:
+    def feed(table: str = "vehicle_pings", in_order: bool = True) -> DataFrame:
         if args.inbox:
-            return Inbox(Location(spark, args.inbox), SCHEMAS[table]).stream()
+            return Inbox(Location(spark, args.inbox), table).stream()
         if table == "vehicle_pings":
             _require(lake.bronze.vehicles)
-            return landed_pings(lake.bronze)
+            return landed_pings(lake.bronze, in_order)
         if not args.responses:
             raise SystemExit("the land job needs --inbox or --responses")
         return saved_responses.vehicle_poll_feed(spark, args.responses)
@@ -138,16 +167,16 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         case "silence-alerts":
             appending.append_silence_alerts(feed(), lake.live, runner)
         case "daily-arrivals":
-            trip_stops = _network_snapshot(lake)
-            upkeep.keep_daily_arrivals(feed(), trip_stops, lake.silver, lake.gold, runner)
+            pings, trip_stops = feed(in_order=False), _network_snapshot(lake)
+            upkeep.keep_daily_arrivals(pings, trip_stops, lake.silver, lake.gold, runner)
         case "latest-positions":
-            upkeep.keep_latest_positions(feed(), lake.gold, runner)
+            upkeep.keep_latest_positions(feed(in_order=False), lake.gold, runner)
     runner.wait()
 
 
 def close_feed(spark: SparkSession, args: Namespace) -> None:
     """Have an inbox's jobs emit all they hold back. For the live tables, this ends the feed."""
-    Inbox(Location(spark, args.inbox), SCHEMAS["vehicle_pings"]).close()
+    Inbox(Location(spark, args.inbox), "vehicle_pings").close()
 
 
 def timetable(spark: SparkSession, args: Namespace) -> dict[str, list[str]]:
@@ -204,7 +233,7 @@ def _network_polls(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _network_snapshot(lake: Lake) -> DataFrame:
     """A copy for a long-running stream, which the nightly overwrite of the dimensions leaves be."""
-    _require(*lake.silver.dimensions.values())
+    _require(*lake.silver.dimensions.current().values())
     return materialize(silver.stored_trip_stops(lake.silver))
 
 

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.plans import gtfs
 from kerbline.queries.dataset import Dataset
-from kerbline.transit import service, timetable
+from kerbline.sources.scratch import new_folder
+from kerbline.sources.tables import Editions
+from kerbline.transit import service, timetable, tracks
 
 
 def arrival_trip_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +47,11 @@ def schedule_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each arrival lies from the nearest time of its timetable."""
     return timetable.deviations(Dataset(spark, data_dir).arrivals())
+
+
+def export_observed_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the journeys that really ran as GTFS; return their calls as read back."""
+    data, exports = Dataset(spark, data_dir), Editions(new_folder(spark, "gtfs"), gtfs.Feed)
+    network = {name: data[name] for name in ("stops", "trips", "routes")}
+    gtfs.export(tracks.runs(data.track_points()), data.detections(), network, exports)
+    return exports.current().timetable()

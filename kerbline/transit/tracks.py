@@ -145,10 +145,8 @@ def peak_fleet(trip_runs: DataFrame) -> DataFrame:
     return started.join(peaks, ["route_id", "date_key"])
 
 
-def detection_coverage(
-    trip_runs: DataFrame, detections: DataFrame, stop_times: DataFrame
-) -> DataFrame:
-    """For each stop of each trip, the share of the trip's runs that were detected there.
+def during_runs(trip_runs: DataFrame, detections: DataFrame) -> DataFrame:
+    """The distinct detections that lie in a run of their vehicle and trip, each with that ``run``.
 
     A vehicle's runs never overlap, so a detection can only lie in the run that started last. That
     run is found by sorting, hour by hour, rather than by pairing detections with runs.
@@ -158,7 +156,7 @@ def detection_coverage(
         F.explode(hours_covered).alias("slice"),
         "vehicle_id",
         F.col("started_at").alias("moment"),
-        F.struct("run_no", "trip_id", "ended_at").alias("run"),
+        F.struct("run_no", "trip_id", "started_at", "ended_at").alias("run"),
     )
     sightings = detections.select(
         time_slice("detected_at").alias("slice"),
@@ -166,18 +164,29 @@ def detection_coverage(
         F.col("detected_at").alias("moment"),
         "trip_id",
         "stop_id",
+        "stop_sequence",
     ).distinct()
     starts_first = (
         Window.partitionBy("slice", "vehicle_id")
         .orderBy("moment", F.isnull("run"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    detected = (
+    return (
         starts.unionByName(sightings, allowMissingColumns=True)
-        .withColumn("during", F.last("run", ignorenulls=True).over(starts_first))
-        .where("trip_id = during.trip_id AND moment <= during.ended_at")
+        .withColumn("run", F.last("run", ignorenulls=True).over(starts_first))
+        .where("trip_id = run.trip_id AND moment <= run.ended_at")
+        .drop("slice")
+    )
+
+
+def detection_coverage(
+    trip_runs: DataFrame, detections: DataFrame, stop_times: DataFrame
+) -> DataFrame:
+    """For each stop of each trip, the share of the trip's runs that were detected there."""
+    detected = (
+        during_runs(trip_runs, detections)
         .groupBy("trip_id", "stop_id")
-        .agg(F.expr("count(DISTINCT vehicle_id, during.run_no) AS runs_detected"))
+        .agg(F.expr("count(DISTINCT vehicle_id, run.run_no) AS runs_detected"))
     )
     return (
         first_calls(stop_times)
@@ -187,3 +196,15 @@ def detection_coverage(
         .fillna(0, ["runs", "runs_detected"])
         .withColumn("coverage", F.try_divide("runs_detected", "runs"))
     )
+
+
+def calls(trip_runs: DataFrame, detections: DataFrame) -> DataFrame:
+    """Each run's calls, numbered from 1 as ``call_no``: its consecutive detections of one stop."""
+    run, ties = ["vehicle_id", "run_no"], ["stop_sequence", "stop_id"]
+    seen = during_runs(trip_runs, detections).select("vehicle_id", "run.run_no", "moment", *ties)
+    linked = materialize(with_previous(seen, run, "moment", ["stop_id"], ties))
+    return (
+        with_running_total(linked, run, "moment", F.expr("NOT previous.stop_id <=> stop_id"), ties)
+        .groupBy(*run, F.expr("int(running_total) AS call_no"), "stop_id")
+        .agg(F.min("moment").alias("arrived_at"), F.max("moment").alias("departed_at"))
+    )

@@ -9,7 +9,6 @@ import pytest
 
 from kerbline import cli
 from kerbline.plans import silver
-from kerbline.sources.inputs import SCHEMAS
 from kerbline.streaming.feeds import Inbox
 from tests.building import as_sent, at, frame, landed_network, network_feeds, ping
 
@@ -47,6 +46,7 @@ def test_job_by_job_from_responses_to_lookups(kerbline, responses, database):
     assert kerbline(f"{land} --since 2025-11-04")["bronze_vehicles"] == 0
     assert kerbline(land)["bronze_vehicles"] == 2
     assert kerbline("refresh --responses @/responses --lake @/lake")["stop_history"] == 3
+    assert kerbline("infer-dimensions --lake @/lake")["dim_stop_times"] == 7
     assert kerbline("compact --lake @/lake")["dates"] == 0
     assert kerbline("quarantine --lake @/lake")["accepted"] == 2
     # Pings that the stream has stored first must still give their arrivals at night.
@@ -98,13 +98,30 @@ def test_streams_from_saved_responses_through_bronze_to_arrivals(kerbline, respo
 )
 def test_each_stream_fills_its_table_from_a_closed_inbox(kerbline, spark, lake, job, table):
     silver.build_dimensions(frame(spark, "bronze_reference", landed_network()), lake.silver)
-    inbox = Inbox(lake.root / "inbox", SCHEMAS["vehicle_pings"])
+    inbox = Inbox(lake.root / "inbox", "vehicle_pings")
     inbox.deliver(frame(spark, "vehicle_pings", [ping("08:00")]))
     kerbline("close-feed --inbox @/lake/inbox")
     kerbline(f"stream {job} --inbox @/lake/inbox --lake @/lake")
     assert attrgetter(table)(lake).read().count() == 1
 
 
+def test_compaction_doubles_no_row_of_the_side_tables(kerbline, responses, lake):
+    late = as_sent(ping("06:00"))
+    for minute in ("00", "01"):
+        (responses / f"vehicles/1/20251103T09{minute}00.json").write_text(json.dumps([late, 7]))
+        kerbline("land --responses @/responses --lake @/lake")
+
+    def set_aside() -> list[int]:
+        kerbline("stream speed-fact --lake @/lake")
+        kerbline("stream clean-pings --lake @/lake")
+        tables = lake.silver.malformed_pings, lake.live.untimely_pings
+        return [table.read().count() for table in tables]
+
+    assert set_aside() == [2, 2]
+    assert kerbline("compact --before 2025-11-04 --lake @/lake")["dates"] == 1
+    assert set_aside() == [2, 2]
+
+
 def test_operating_by_the_calendar_also_publishes(kerbline, responses, database):
     period = "--since 2025-11-03 --now 2025-11-05"
     served = kerbline(f"operate {period} --responses @/responses --lake @")
