@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given,
-whatever these are. What they make of null and repeated values is stated with their operators.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were
+given, whatever these are. What they make of null and repeated values is stated with their
+operators.
 """
 
 from pyspark.sql import DataFrame, SparkSession
