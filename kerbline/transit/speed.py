@@ -1,6 +1,6 @@
 """The speed fact and the statistics of traffic that rest on it."""
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import geo
