@@ -39,15 +39,15 @@ class Exchange:
         return width
 
     def parcels(
-        self, documents: DataFrame, pack: Callable[[Batches, int], Iterable[Parcels]]
+        self, rows: DataFrame, pack: Callable[[Batches, int], Iterable[Parcels]]
     ) -> DataFrame:
-        """The loads of parcels that ``pack`` makes of documents, given the width."""
+        """The loads of parcels that ``pack`` makes of the rows, given the width."""
 
         def packing(batches: Batches) -> Batches:
             for load in pack(batches, self.width):
                 yield from as_table(load).to_batches()
 
-        return documents.sortWithinPartitions("doc_id", "text").mapInArrow(packing, PARCELS)
+        return rows.sortWithinPartitions(*rows.columns).mapInArrow(packing, PARCELS)
 
     def deliver(
         self,

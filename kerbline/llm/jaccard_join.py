@@ -118,10 +118,9 @@ class JaccardJoin:
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes()).where("doc_id IS NOT NULL")
         copies, shared = ranked_sets(texts, self.words, store, self.bucket_size, self.fan_out)
         needed = F.col("size") * SHARED.itemsize * self._ratio.numerator
+        enough = F.length("shared").cast("long") * self._ratio.denominator >= needed
         sets = store(
-            shared.join(copies.select("doc_id", "size"), "doc_id")
-            .where(F.length("shared").cast("long") * self._ratio.denominator >= needed)
-            .mapInArrow(
+            shared.where(enough).mapInArrow(
                 partial(_ordered_sets, self._ratio),
                 "doc_id BIGINT, size BIGINT, ranks BINARY, stored_in ARRAY<BIGINT>,"
                 " probing_in ARRAY<BIGINT>",

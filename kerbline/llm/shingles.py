@@ -36,6 +36,8 @@ SHARED = np.dtype([("rank", "<u8"), ("home", "<i8")])
 _LOAD_BYTES = 8 << 20
 _BLOCK_BYTES = 1 << 18
 _HASH_BITS = 58
+# A set's size joins its answers as one more record, with this rank, so no join is needed for it.
+_SIZE_RANK = np.uint64(2**64 - 1)
 # N-grams in this many documents are counted where they are found instead of being gathered.
 _FREQUENT = 256
 _MOST_FREQUENT = 500_000
@@ -81,8 +83,8 @@ def ranked_sets(
     """Count the n-grams of all ``texts`` (``doc_id``, binary ``text``). Returns two tables.
 
     The first has each ``doc_id`` with the ``size`` of its set and its ``original``: the smallest id
-    with the same set. The second has for each original the ``SHARED`` records, by rank, of its
-    n-grams that another original holds as well.
+    with the same set. The second has each original's ``size`` and the ``SHARED`` records, by rank,
+    of its n-grams that another original holds as well.
     """
     profiles = store(
         texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
@@ -123,8 +125,11 @@ def ranked_sets(
     census = _Census(words, exchange, *_frequent_grams(profiles))
     postings = exchange.parcels(distinct, census.postings)
     answers = store(exchange.deliver(postings, census.relay_postings, census.answers, PARCELS))
-    schema = "doc_id BIGINT, shared BINARY"
-    return copies.drop("only_text"), exchange.deliver(answers, census.relay_answers, _by_set, schema)
+    sizes = copies.where("original = doc_id AND size > 0").select("doc_id", "size")
+    answers = answers.union(exchange.parcels(sizes, census.sizes))
+    schema = "doc_id BIGINT, size BIGINT, shared BINARY"
+    shared = exchange.deliver(answers, census.relay_answers, _by_set, schema)
+    return copies.drop("only_text"), shared
 
 
 def _profiles(words: int, batches: Batches) -> Batches:
@@ -212,6 +217,11 @@ class _Census:
         ranks = frequency_class << _HASH_BITS | grams[rows] >> (64 - _HASH_BITS)
         return as_table(self._by_holder(self.exchange.width, ranks, holders[rows], homes[rows]))
 
+    def sizes(self, batches: Batches, width: int) -> Iterator[Parcels]:
+        for batch in batches:
+            holders, sizes = batch["doc_id"].to_numpy(), batch["size"].to_numpy()
+            yield self._by_holder(width, np.full(len(holders), _SIZE_RANK), holders, sizes)
+
     def relay_answers(self, payloads: list[bytes], width: int) -> Parcels:
         return self._by_holder(width, *_opened(payloads))
 
@@ -265,7 +275,8 @@ def _by_set(payloads: list[bytes]) -> pa.Table:
     ranks, holders, homes = _opened(payloads)
     order = np.lexsort((ranks, holders))
     order = order[opens_run(holders[order], ranks[order])]
-    starts = run_starts(holders[order])
-    records = np.rec.fromarrays([ranks[order], homes[order]], dtype=SHARED)
-    shared = packed(records, np.append(starts, len(order)))
-    return pa.table({"doc_id": holders[order[starts]], "shared": shared})
+    is_size = ranks[order] == _SIZE_RANK
+    sizes, grams = order[is_size], order[~is_size]
+    records = np.rec.fromarrays([ranks[grams], homes[grams]], dtype=SHARED)
+    shared = packed(records, np.append(np.searchsorted(holders[grams], holders[sizes]), len(grams)))
+    return pa.table({"doc_id": holders[sizes], "size": homes[sizes], "shared": shared})
