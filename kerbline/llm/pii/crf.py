@@ -11,8 +11,6 @@ import numpy as np
 
 from kerbline.llm.batches import run_starts
 
-FEATURE_SLOTS = 1 << 18
-
 
 class Edges(NamedTuple):
     """Edges that share one table of potentials. ``left`` is sorted; no node is ``right`` twice.
@@ -35,15 +33,19 @@ class Graph(NamedTuple):
 
 @dataclass(frozen=True)
 class RandomField:
-    """Log potentials: ``weights[label, feature]`` and ``couplings[kind of edge, left, right]``."""
+    """Log potentials: ``weights[label, feature]`` and ``couplings[kind of edge, left, right]``.
+
+    The columns of ``weights`` follow the sorted ``features``. A last one of zeros is for others.
+    """
 
+    features: np.ndarray
     weights: np.ndarray
     couplings: np.ndarray
     sweeps: int = 4
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label (rows) at each node (columns)."""
-        return _normalised(self._propagate(graph)[0])
+        return _normalised(self._propagate(self._numbered(graph))[0])
 
     @staticmethod
     def fit(graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 60) -> "RandomField":
@@ -51,36 +53,41 @@ class RandomField:
 
         A feature of fewer than three documents gets no weight, or names would be learnt by heart.
         """
-        slots, compact = np.unique(graph.features, return_inverse=True)
-        graph = graph._replace(features=compact.reshape(graph.features.shape))
-        sightings = np.unique(graph.document * len(slots) + graph.features)
-        common = np.bincount(sightings % max(len(slots), 1), minlength=len(slots)) >= 3
+        features, which = np.unique(graph.features, return_inverse=True)
+        sightings = np.unique(graph.document * len(features) + which.reshape(graph.features.shape))
+        common = features[np.bincount(sightings % len(features)) >= 3]
         field = RandomField(
-            np.zeros((n_labels, len(slots)), np.float32),
+            common,
+            np.zeros((n_labels, len(common) + 1), np.float32),
             np.zeros((len(graph.edges), n_labels, n_labels), np.float32),
         )
+        graph = field._numbered(graph)
         parameters = field.weights, field.couplings
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
         truth = np.eye(n_labels, dtype=np.float32)[:, labels]
         for step in range(1, steps + 1):
             rate = 0.5 * (1 - step / (steps + 1))
-            by_feature, by_pair = field._gradient(graph, truth)
-            slopes = by_feature * common, by_pair
+            slopes = field._gradient(graph, truth)
             for values, mean, square, slope in zip(parameters, means, squares, slopes):
                 slope -= 0.1 * values
                 mean += 0.3 * (slope - mean)
                 square += 0.1 * (slope**2 - square)
                 spread = np.sqrt(square / (1 - 0.9**step)) + 0.2
                 values += rate * mean / (1 - 0.7**step) / spread
+            field.weights[:, -1] = 0
+        return field
 
-        weights = np.zeros((n_labels, FEATURE_SLOTS), np.float32)
-        weights[:, slots] = field.weights
-        return RandomField(weights, field.couplings)
+    def _numbered(self, graph: Graph) -> Graph:
+        """The graph with each feature replaced by its column of the weights."""
+        columns = np.searchsorted(self.features, graph.features)
+        columns[np.pad(self.features, (0, 1))[columns] != graph.features] = len(self.features)
+        return graph._replace(features=columns)
 
     def _propagate(self, graph: Graph) -> tuple[np.ndarray, list[np.ndarray]]:
         """Log beliefs, and for each kind of edge the messages to its left and right ends.
 
-        The number of sweeps is fixed, so that no document's result depends on the others in a batch.
+        The number of sweeps is fixed, so that no document's result depends on the others in a
+        batch.
         """
         beliefs = sum(self.weights.take(template, axis=1) for template in graph.features)
         messages = [np.zeros((2, len(beliefs), len(e.left)), np.float32) for e in graph.edges]

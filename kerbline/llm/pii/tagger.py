@@ -65,7 +65,7 @@ class Tagger:
         return Tagger.fit(teaching.taught(carriers, seed))
 
     def findings(self, docs: DataFrame) -> DataFrame:
-        """For each row ``doc_id`` and its ``spans``, by kind in the order of ``LABELS``, then start.
+        """For each row ``doc_id`` and its ``spans``, by kind as in ``LABELS``, then start.
 
         A span is ``matched`` if a pattern found it. Added spans overlap no other.
         """

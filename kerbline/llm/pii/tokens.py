@@ -1,7 +1,7 @@
 """Texts as skip-chain graphs.
 
-A token is a run of letters and digits. Plain lower-case words, and runs of capitalised ones that are
-too long for a name, serve as context only; every other token is a node. Chain edges join
+A token is a run of letters and digits. Plain lower-case words, and runs of capitalised ones that
+are too long for a name, serve as context only; every other token is a node. Chain edges join
 neighbouring nodes. Skip edges join each node to the first similar one of its document, however far
 away: words that are equal but for case and accents, and numbers that end in the same four digits.
 """
@@ -15,7 +15,7 @@ import numpy as np
 
 from kerbline.llm.batches import opens_run
 from kerbline.llm.hashing import combined, span_hashes
-from kerbline.llm.pii.crf import FEATURE_SLOTS, Edges, Graph
+from kerbline.llm.pii.crf import Edges, Graph
 from kerbline.llm.pii.patterns import KINDS
 from kerbline.llm.spans import Span
 
@@ -29,7 +29,7 @@ _LONGEST_NAME = 6
 
 @dataclass(frozen=True)
 class Tokens:
-    """The nodes of some texts. ``starts`` and ``ends`` count through all of them, from ``offsets``."""
+    """The nodes of some texts. Positions count through all texts, each from its offset."""
 
     offsets: np.ndarray
     starts: np.ndarray
@@ -112,8 +112,7 @@ def tokenised(texts: Sequence[str], matches: Sequence[Sequence[Span]]) -> Tokens
         (own, repeated, gap_after, shape_after),
     ]
     features = [combined(np.full(len(nodes), n), *parts) for n, parts in enumerate(templates)]
-    slots = (np.array(features) & FEATURE_SLOTS - 1).astype(np.int64)
-    return Tokens(offsets, starts, ends, spaced | joined, Graph(text, slots, edges))
+    return Tokens(offsets, starts, ends, spaced | joined, Graph(text, np.array(features), edges))
 
 
 def _nodes(shape: np.ndarray, text: np.ndarray, matched: np.ndarray) -> np.ndarray:
@@ -157,7 +156,7 @@ def _labels(
 
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    """For each code point of the basic plane: its class, and a byte that ignores case and accents."""
+    """Per code point of the basic plane: its class, and a byte that ignores case and accents."""
     classes, folded = np.zeros((2, 1 << 16), np.uint8)
     for point in range(1 << 16):
         character = chr(point)

@@ -74,7 +74,8 @@ def test_patterns_cope_with_very_long_runs():
 @pytest.mark.parametrize("looped, tolerance", [(False, 1e-5), (True, 0.02)])
 def test_message_passing_agrees_with_summing_over_all_labellings(looped, tolerance):
     chance = np.random.default_rng(0)
-    field = RandomField(chance.normal(size=(3, 4)), chance.normal(size=(2, 3, 3)) / 2, sweeps=8)
+    weights, couplings = chance.normal(size=(3, 4)), chance.normal(size=(2, 3, 3)) / 2
+    field = RandomField(np.arange(4), weights, couplings, sweeps=8)
     skips = np.array([[0], [3]])[:, : int(looped)]
     edges = [Edges(np.arange(3), np.arange(1, 4), False), Edges(*skips, True)]
 
