@@ -1,9 +1,9 @@
 """Operators that prepare a text corpus for training language models.
 
 Documents are rows with an integer ``doc_id`` and a string ``text``. Throughout, a null text counts
-as empty, bytes that are not UTF-8 count as U+FFFD, an empty table gives an empty result, and columns
-that an operator does not name have no effect on it, whatever they are called. Each operator states
-what it makes of null and repeated ids.
+as empty, bytes that are not UTF-8 count as U+FFFD, an empty table gives an empty result, and
+columns that an operator does not name have no effect on it, whatever they are called. Each operator
+states what it makes of null and repeated ids.
 
 Nothing else in the library imports this package.
 """

@@ -37,9 +37,9 @@ _SLICE_BYTES = 2 << 20
 class ByteBpe:
     """A vocabulary, as the content of its rank file, which travels to the executors with the tasks.
 
-    Texts are encoded in parts of about ``part_chars``, cut only where that cannot change the result.
-    Rows are encoded one by one, so ids may be null or repeated. An empty text has no tokens. There
-    are no special tokens: their spelling is ordinary text.
+    Texts are encoded in parts of about ``part_chars``, cut only where that cannot change the
+    result. Rows are encoded one by one, so ids may be null or repeated. An empty text has no
+    tokens. There are no special tokens: their spelling is ordinary text.
     """
 
     ranks: bytes = field(repr=False)
@@ -68,7 +68,7 @@ class ByteBpe:
         )
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
-        """``encode`` and ``decode`` in one pass, with both the ``ids`` and the ``decoded`` bytes."""
+        """``encode`` and ``decode`` in one pass, with the ``ids`` and the ``decoded`` bytes."""
         texts = docs.select(F.col("doc_id").cast("long"), whole_text())
         return texts.mapInArrow(
             lambda batches: self._decoded(self._encoded(batches)),
@@ -114,4 +114,6 @@ class ByteBpe:
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("own", pat_str=_PLAIN_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding(
+        "local", pat_str=_PLAIN_PATTERN, mergeable_ranks=table, special_tokens={}
+    )

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +14,8 @@ from kerbline.llm.batches import Batches
 Parcels = Iterable[tuple[int, bytes]]
 
 PARCELS = "address BIGINT, payload BINARY"
+# Beyond this many buckets, a task takes several in turn.
+_MOST_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -20,8 +24,8 @@ class Exchange:
 
     A parcel is an address and a payload. It holds records of the ``width`` neighbouring buckets for
     which ``bucket // width`` is that address. No sender makes more than ``fan_out`` parcels of one
-    load, so parcels stay large however many buckets there are: beyond ``fan_out`` buckets, they pass
-    through relays that each narrow the width by that factor.
+    load, so parcels stay large however many buckets there are: beyond ``fan_out`` buckets, they
+    pass through relays that each narrow the width by that factor.
 
     Every step gets its input in a fixed order, so that a task which is run again after a lost
     executor sends what its first run sent.
@@ -66,14 +70,15 @@ class Exchange:
             lanes = parcels.withColumn("lane", F.pmod(F.xxhash64("payload"), F.lit(width)))
             width //= self.fan_out
             parcels = lanes.groupBy("address", "lane").applyInArrow(relaying(width), PARCELS)
-        by_bucket = parcels.repartitionById(self.buckets, F.col("address").cast("int"))
+        tasks, address = min(self.buckets, _MOST_TASKS), F.col("address").cast("int")
+        by_bucket = parcels.repartitionById(tasks, address).sortWithinPartitions("address")
         return by_bucket.mapInArrow(lambda batches: _finished(batches, finish), schema)
 
 
 def _finished(batches: Batches, finish: Callable[[list[bytes]], pa.Table]) -> Batches:
-    payloads = sorted(payload for batch in batches for payload in batch["payload"].to_pylist())
-    if payloads:
-        yield from finish(payloads).to_batches()
+    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
+    for _, bucket in groupby(parcels, itemgetter("address")):
+        yield from finish(sorted(parcel["payload"] for parcel in bucket)).to_batches()
 
 
 def as_table(parcels: Parcels) -> pa.Table:

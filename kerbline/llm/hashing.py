@@ -29,7 +29,7 @@ def combined(*columns: np.ndarray) -> np.ndarray:
 
 
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
-    """For every position of a byte array, the next eight bytes as an integer; zeros past the end."""
+    """For each position of the bytes, the next eight bytes as an integer; zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 

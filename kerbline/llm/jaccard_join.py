@@ -3,8 +3,8 @@
 1. Documents with equal sets are folded into one, and all n-grams are ordered from rare to frequent
    (``shingles``). Two similar sets must then agree on one of their first few n-grams. For most
    documents nobody else holds any of those, and they are done.
-2. Each other set goes to the *cells* named by the homes of its first n-grams, so that any two similar
-   sets meet in a cell. A cell that is too large for a task is cut into *tiles*.
+2. Each other set goes to the *cells* named by the homes of its first n-grams, so that any two
+   similar sets meet in a cell. A cell that is too large for a task is cut into *tiles*.
 3. In a tile, the sets are stored in a prefix tree and probed against it (``prefix_tree``).
 
 N-grams are compared by 58 bits of a hash: two different ones pass for equal once in 3e17 times.
@@ -107,7 +107,8 @@ class JaccardJoin:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that have the least id of their group, or no id."""
         surplus = self.groups(docs).where("doc_id <> component_id").select("doc_id")
-        return docs.join(materialize(surplus.hint("rebalance")), "doc_id", "left_anti").to(docs.schema)
+        kept = docs.join(materialize(surplus.hint("rebalance")), "doc_id", "left_anti")
+        return kept.to(docs.schema)
 
     @property
     def _ratio(self) -> Fraction:
@@ -147,7 +148,8 @@ class JaccardJoin:
         return copies, sets, store(seats.join(store(cells), "cell").drop("first_cell", "needed"))
 
     def _tiles_for(self, which: str) -> Column:
-        return F.expr(f"least(ceil(sum(IF({which}, load, 0)) / {self.tile_size}), count_if({which}))")
+        by_load = f"ceil(sum(IF({which}, load, 0)) / {self.tile_size})"
+        return F.expr(f"least({by_load}, count_if({which}))")
 
     def _facing_tiles(self, seats: DataFrame, store: Store) -> DataFrame:
         """Tiles in which each stored set meets each probe, unless both are ``settled``.
@@ -243,7 +245,7 @@ def _ordered_sets(ratio: Fraction, batches: Batches) -> Batches:
 
 
 def _own_tiles(seats: DataFrame) -> DataFrame:
-    """Tiles that are joined with themselves. A crowded cell is dealt twice, so its tiles overlap."""
+    """Tiles to join with themselves. A crowded cell is dealt twice, so its tiles overlap."""
     dealt = seats.selectExpr("*", "explode(IF(tiles > 1, array(0L, 1L), array(0L))) AS `column`")
     return dealt.selectExpr(
         "cell",

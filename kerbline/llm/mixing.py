@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import exprs
 from kerbline.llm.batches import Store, stored_steps
 from kerbline.operators.joins import join_matching_nulls
 from kerbline.sources.scratch import materialize
@@ -46,7 +47,8 @@ def repeating_weights(cycle: Sequence[float]) -> Weights:
         ranged = materialize(ranged)
         earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
         offsets = ranged.groupBy("range").count().select("range", earlier.alias("earlier"))
-        number = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy(in_order))
+        in_range = Window.partitionBy("range").orderBy(in_order)
+        number = F.col("earlier") + F.row_number().over(in_range)
         weight = F.lit([float(value) for value in cycle])[((number - 1) % len(cycle)).cast("int")]
         return ranged.join(offsets, "range").select(*sources.columns, weight.alias("weight"))
 
@@ -57,15 +59,15 @@ def repeating_weights(cycle: Sequence[float]) -> Weights:
 class Mixture:
     """Shares ``budget`` times the size of the corpus among its sources by their ``weights``.
 
-    No source is asked for more than ``max_epochs`` times its size. What a full source cannot take is
-    shared among the others by weight, until none is above its limit or all are at it.
+    No source is asked for more than ``max_epochs`` times its size. What a full source cannot take
+    is shared among the others by weight, until none is above its limit or all are at it.
 
     All documents of a source are repeated equally often, as far as whole epochs go. For the rest,
     they are taken once more in an order that ``seed`` fixes, passing over those that no longer fit.
     So a source misses its target by at most half of a small document, and reruns agree.
 
-    The null source is a source like any other. A null size is 0, and a null or negative weight is 0.
-    Every row counts as a document; a source's rows with one id, or none, are taken together.
+    The null source is a source like any other. A null size is 0, and a null or negative weight is
+    0. Every row counts as a document; a source's rows with one id, or none, are taken together.
     """
 
     weights: Weights
@@ -74,11 +76,13 @@ class Mixture:
     seed: int = 0
 
     def plan(self, docs: DataFrame, size: Column) -> DataFrame:
-        """For each row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``repeats``."""
+        """Each row's id, source, ``size`` and ``repeats``, and its source's size and target."""
         sizes = self._sizes(docs, size)
         planned = join_matching_nulls(sizes, self._quotas(sizes), ["source"])
         repeats = _repeats(F.col("quota"), F.col("draw")).alias("repeats")
-        return planned.select("doc_id", "source", "size", "quota.source_size", "quota.target", repeats)
+        return planned.select(
+            "doc_id", "source", "size", "quota.source_size", "quota.target", repeats
+        )
 
     def apply(self, docs: DataFrame, size: Column) -> DataFrame:
         """The rows of ``docs``, each as often as the mixture takes it."""
@@ -99,7 +103,7 @@ class Mixture:
         """Each ``source`` with the ``quota`` that tells how often any of its documents is taken."""
         with stored_steps(sizes.sparkSession) as store:
             slices = f"least(ceil(count(*) / {_SLICE_DOCUMENTS}), {_MOST_SLICES}) AS slices"
-            sources = sizes.groupBy("source").agg(F.expr("sum(size) AS source_size"), F.expr(slices))
+            sources = sizes.groupBy("source").agg(*exprs("sum(size) AS source_size", slices))
             weighted = self.weights(store(sources))
             weighted = store(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))))
             whole = "IF(source_size > 0, floor(target / source_size), 0L)"

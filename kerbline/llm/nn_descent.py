@@ -1,9 +1,9 @@
 """Near-duplicate vectors by NN-descent (Dong, Charikar and Li, 2011).
 
 Every vector keeps a list of its nearest known neighbours. Random projections give the first lists.
-In each round, the neighbours of a vector and those that list it *meet* and are compared, since a
+In each pass, the neighbours of a vector and those that list it *meet* and are compared, since a
 neighbour's neighbour is likely to be a neighbour. A list that holds nothing but links is saturated:
-it may hide more of them, and is doubled until it does not. Rounds go on until they find no more
+it may hide more of them, and is doubled until it does not. Passes go on until they find no more
 links and an audit against brute force confirms the recall.
 
 Equal vectors are folded into one before the search. Other links are all kept, so a group of n
@@ -49,22 +49,22 @@ _CODE_BITS = 40
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The outcome of a search. ``recall`` is the audited one; None if no audited vector has links."""
+    """The outcome of a search. Its audited ``recall`` is None if the audit met no link."""
 
     members: DataFrame
     lists: DataFrame
     threshold: float
-    rounds: int
+    passes: int
     recall: float | None
 
     def links(self) -> DataFrame:
-        """``vec_id`` < ``other_id`` and their ``cosine``. Of equal vectors, the first stands for all."""
+        """``vec_id`` < ``other_id`` and ``cosine``. The first of equal vectors stands for all."""
         found = self.lists.mapInArrow(partial(_links, self.threshold), f"{LINKS}, cosine DOUBLE")
         equal = self.members.where("node <> vec_id").selectExpr("node", "vec_id", "1D")
         return found.union(equal).toDF("vec_id", "other_id", "cosine")
 
     def groups(self) -> DataFrame:
-        """Each ``vec_id`` with ``n_links``, the least id that links reach, and whether it is that."""
+        """Each ``vec_id`` with ``n_links``, the least id that links reach, and if it is that."""
         spanning = self.lists.mapInArrow(partial(_spanning, self.threshold), LINKS)
         counted = self.members.join(self.lists.select("node", "n_links"), "node", "left")
         placed = in_components(counted, connected_components(spanning))
@@ -83,8 +83,8 @@ class NeighbourDescent:
     Lists start with room for ``neighbours``. They are seeded from ``trees`` random partitions into
     leaves of about ``leaf_size``. A task compares at most about ``tile_size`` vectors with as many.
     The audit compares ``audit_size`` vectors, drawn by hash, with all. While it finds less than
-    ``target_recall`` of their links and rounds gain nothing, lists are made longer. If ``max_rounds``
-    do not suffice, a warning is logged, and the graph says what recall it reached.
+    ``target_recall`` of their links and passes gain nothing, lists are made longer. If
+    ``max_passes`` do not suffice, a warning is logged, and the graph says what recall it reached.
     """
 
     threshold: float = 0.93
@@ -94,7 +94,7 @@ class NeighbourDescent:
     tile_size: int = 256
     audit_size: int = 2048
     target_recall: float = 0.98
-    max_rounds: int = 16
+    max_passes: int = 16
     seed: int = 0
 
     def search(self, vectors: DataFrame) -> NeighbourGraph:
@@ -110,10 +110,10 @@ class NeighbourDescent:
                 {"entries": F.lit(b""), "floor": F.lit(-2.0)}
             )
             graph, progress = self._refined(graph, self._leaves(graph, store), 0, store)
-            search, rounds = self, 0
-            while rounds < self.max_rounds:
-                rounds += 1
-                graph, progress = search._refined(graph, _meetings(graph), rounds, store)
+            search, passes = self, 0
+            while passes < self.max_passes:
+                passes += 1
+                graph, progress = search._refined(graph, _meetings(graph), passes, store)
                 if progress["gaining"] <= progress["linked"] / 1000:
                     if self._confirmed(progress["recall"]):
                         break
@@ -123,7 +123,7 @@ class NeighbourDescent:
                 log.warning("NN-descent ended at an audited recall of %.3f", progress["recall"])
             lists = graph.selectExpr("node", "entries", "linked_copies + copies - 1 AS n_links")
             lists = materialize(lists.where("n_links > 0"))
-            return NeighbourGraph(members, lists, self.threshold, rounds, progress["recall"])
+            return NeighbourGraph(members, lists, self.threshold, passes, progress["recall"])
 
     def _confirmed(self, recall: float | None) -> bool:
         return recall is None or recall >= self.target_recall
@@ -303,7 +303,7 @@ class NeighbourDescent:
 
 
 def _folded(vectors: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Each ``vec_id`` with its ``node``, and the nodes: the distinct vectors that can have links."""
+    """Each ``vec_id`` with its ``node``, and the nodes: the distinct vectors that can link."""
     finite = "x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf')"
     usable = f"label IS NOT NULL AND forall(vector, x -> {finite}) AND exists(vector, x -> x <> 0)"
     rows = store(

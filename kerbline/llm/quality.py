@@ -66,10 +66,12 @@ class QualityRules:
     A document fails the word rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in three-word windows that occur twice. It fails the bands if its
     ratio lies outside the one for its length (interpolated between ``bands``), or if more than
-    ``max_odd_chunks`` of its chunks of ``chunk_bytes`` lie outside theirs. Chunks catch documents in
-    which repetition and noise cancel out. The last chunk ends with the text, so all are equally long.
+    ``max_odd_chunks`` of its chunks of ``chunk_bytes`` lie outside theirs. Chunks catch documents
+    in which repetition and noise cancel out. The last chunk ends with the text, so all are equally
+    long.
 
-    Rows are judged one by one, so ids may be null or repeated. An empty text has no ratio and fails.
+    Rows are judged one by one, so ids may be null or repeated. An empty text has no ratio and
+    fails.
     """
 
     min_words: int = 50
@@ -80,7 +82,7 @@ class QualityRules:
     level: int = 3
 
     def report(self, docs: DataFrame) -> DataFrame:
-        """For each row ``doc_id``, its measures, whether it is ``kept``, and if not the ``reason``."""
+        """For each row ``doc_id``, its measures, and whether it is ``kept`` or the ``reason``."""
         return docs.select("doc_id", self._judged().alias("report")).select("doc_id", "report.*")
 
     def keep(self, docs: DataFrame) -> DataFrame:

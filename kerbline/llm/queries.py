@@ -3,6 +3,8 @@
 Where an operator returns texts or token ids, the query reports their sizes and SHA-256 digests.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from kerbline.llm.pii.tagger import Tagger
 from kerbline.llm.quality import QualityRules
 from kerbline.llm.secret_scan import BASE_PATTERNS, SecretScan
 from kerbline.llm.sharding import ShardTable
+from kerbline.llm.shipping import ship_library
 from kerbline.llm.suffix_dedup import remove_repeats
 from kerbline.llm.url_filter import judge_urls, rule_table
+from kerbline.operators.joins import stored_bytes
 from kerbline.sources.scratch import new_folder
 
 URL_RULES = (
@@ -31,14 +35,25 @@ MIXTURE = Mixture(repeating_weights([3, 1, 2]), budget=1.5, max_epochs=2)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 64
 
+_LEAST_BYTES_PER_CORE = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, in a session whose executors are ready to run the operators on it."""
+    ship_library(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents. So few that a scan would leave cores idle are first dealt out to them."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = stored_bytes(docs) < cores * _LEAST_BYTES_PER_CORE
+    return docs.repartition(cores, "doc_id") if is_small else docs
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that also start earlier."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=100).selectExpr(
+    return remove_repeats(read_documents(spark, data_dir), min_bytes=100).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -56,14 +71,14 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         found = F.filter(secrets, lambda secret: secret.verdict == verdict)
         return F.size(found).cast("long").alias(f"n_{verdict}")
 
-    findings = SecretScan().findings(read_table(spark, data_dir, "documents"))
+    findings = SecretScan().findings(read_documents(spark, data_dir))
     summary = _span_summary(secrets, base, BASE_PATTERNS)
     return findings.select("doc_id", *summary, judged("live"), judged("example"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document, by patterns and a field trained on the corpus."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     base = F.filter("spans", lambda span: span.matched)
     findings = Tagger.self_taught(docs).findings(docs)
     return findings.select("doc_id", *_span_summary(F.col("spans"), base, patterns.KINDS))
@@ -78,7 +93,7 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by five-word shingles and a similarity of 0.8."""
-    return JaccardJoin().groups(read_table(spark, data_dir, "documents"))
+    return JaccardJoin().groups(read_documents(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,15 +103,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mixture takes from each document, beside its source's size and target."""
-    plan = MIXTURE.plan(read_table(spark, data_dir, "documents"), word_count())
+    plan = MIXTURE.plan(read_documents(spark, data_dir), word_count())
     return plan.selectExpr(
         "doc_id", "size", "source_size", "target", "size * repeats AS taken", "repeats", "source"
     )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the bytes decoded from them."""
-    tokens = ByteBpe.from_file(RANK_FILE).round_trip(read_table(spark, data_dir, "documents"))
+    """Each document's number of tokens, with digests of its ids and of their decoding."""
+    tokens = ByteBpe.from_file(RANK_FILE).round_trip(read_documents(spark, data_dir))
     return tokens.selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
@@ -107,17 +122,34 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of quality, and whether the rules keep it."""
-    return QualityRules().report(read_table(spark, data_dir, "documents"))
+    return QualityRules().report(read_documents(spark, data_dir))
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards; return each one's shard and size as read back from them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     stored = ShardTable(range(SHARDS)).write(docs, new_folder(spark, "shards").path)
-    return stored.selectExpr("doc_id", "shard", "bigint(coalesce(octet_length(text), 0)) AS n_bytes")
+    return stored.selectExpr("doc_id", "shard", "coalesce(octet_length(text), 0L) AS n_bytes")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        suffix_dedup,
+        secret_scan,
+        personal_data,
+        embedding_dedup,
+        jaccard_groups,
+        url_verdicts,
+        source_mixing,
+        bpe_round_trip,
+        quality_report,
+        shard_placement,
+    )
+}
 
 
-def _span_summary(found: Column, base: Column, kinds) -> list[Column]:
+def _span_summary(found: Column, base: Column, kinds: Iterable[str]) -> list[Column]:
     return [
         *(spans.count_of(base, kind) for kind in kinds),
         F.sha2(spans.listed(base), 256).alias("base_sha256"),

@@ -128,10 +128,10 @@ class SecretScan:
             F.sum("held").alias("repositories"),
             F.max("held").alias("most_held"),
         )
-        widely_copied = (F.col("owners") >= self.example_owners) & (
+        is_copied = (F.col("owners") >= self.example_owners) & (
             F.col("most_held") < self.dominant_share * F.col("repositories")
         )
-        verdict = F.when(widely_copied, "example").when(F.col("plausible"), "live").otherwise("weak")
+        verdict = F.when(is_copied, "example").when(F.col("plausible"), "live").otherwise("weak")
         return spread.select("digest", "owners", "repositories", verdict.alias("verdict"))
 
 

@@ -62,7 +62,7 @@ class ShardTable:
         return placed.withColumn("shard", place.shard).drop(name)
 
     def moves(self, docs: DataFrame, to: "ShardTable") -> DataFrame:
-        """The keys whose shard differs under another table, with ``from_shard`` and ``to_shard``."""
+        """The keys that another table places elsewhere, with ``from_shard`` and ``to_shard``."""
         before = self.place(docs.select(self.key)).withColumnRenamed("shard", "from_shard")
         after = to.place(before).withColumnRenamed("shard", "to_shard")
         return after.where("from_shard <> to_shard")

@@ -236,7 +236,7 @@ class _Census:
     def _parcels(
         self, routes: np.ndarray, width: int, hashes: np.ndarray, *ids: np.ndarray
     ) -> Parcels:
-        """A payload holds its hashes as they are, and its ids as compressed steps, by byte plane."""
+        """A payload holds hashes as they are, and ids as compressed steps, by byte plane."""
         buckets = self.exchange.buckets
         addresses = (routes % buckets // width).astype(np.min_scalar_type(buckets))
         order = np.argsort(addresses, kind="stable")

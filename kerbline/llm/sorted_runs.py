@@ -40,14 +40,14 @@ def merge(runs: Sequence[Run], width: int) -> tuple[np.ndarray, np.ndarray, np.n
     """The strings of all runs in order, their common prefixes, and their numbers in the input.
 
     This is the loser tree of Bingmann, Eberle and Sanders (2017). Every string in the tree has a
-    code that says where it first differs from the string it last lost to, and by which byte; a run's
-    front coding supplies the same against the string just sent out. The smaller code wins without a
-    look at the strings. With equal codes, the comparison resumes after the byte that they name, so
-    no byte that is known to be equal is compared again.
+    code that says where it first differs from the string it last lost to, and by which byte; a
+    run's front coding supplies the same against the string just sent out. The smaller code wins
+    without a look at the strings. With equal codes, the comparison resumes after the byte that they
+    name, so no byte that is known to be equal is compared again.
     """
     size = len(runs)
-    firsts = accumulate((len(run.shared) for run in runs), initial=0)
-    readers = [_read(run, first, leaf, width) for leaf, (run, first) in enumerate(zip(runs, firsts))]
+    firsts = list(accumulate((len(run.shared) for run in runs), initial=0))
+    readers = [_read(run, firsts[leaf], leaf, width) for leaf, run in enumerate(runs)]
     paths = [[leaf >> up for up in range(1, leaf.bit_length())] for leaf in range(size, 2 * size)]
     loser_codes, losers = [_UNFILLED] * size, [None] * size
     keys, codes, numbers = [], [], []

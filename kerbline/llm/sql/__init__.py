@@ -1,4 +1,4 @@
-"""What some of the queries should return, stated plainly in DuckDB's SQL. The tests compare them."""
+"""What some queries should return, stated plainly in DuckDB's SQL. The tests compare them."""
 
 from importlib.resources import files
 

@@ -1,9 +1,10 @@
 """Removing repeated passages with a sparse suffix array that a distributed merge sort builds.
 
 Each task sorts the sampled suffixes of its documents (``suffix_sample``) and sends them out as
-front-coded runs, one for each bucket of the array. A bucket's task merges its runs with a loser tree
-(``sorted_runs``), which yields the common prefix of all neighbours for free. Repeats are read off
-those. Hashes only choose and route suffixes; what is removed is decided on the bytes themselves.
+front-coded runs, one for each bucket of the array. A bucket's task merges its runs with a loser
+tree (``sorted_runs``), which yields the common prefix of all neighbours for free. Repeats are read
+off those. Hashes only choose and route suffixes; what is removed is decided on the bytes
+themselves.
 """
 
 import math
@@ -33,6 +34,7 @@ from kerbline.llm.suffix_sample import SPAN, Sampling, Suffixes, coalesced
 from kerbline.sources.scratch import materialize
 
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
+_SPAN_ROWS = "doc_id BIGINT, start INT, end INT"
 _SLICE_BYTES = 4 << 20
 _HEADER = struct.Struct("<2I")
 # A parcel's columns: shared prefix, document, position and bucket.
@@ -49,8 +51,8 @@ def remove_repeats(
 
     Earlier means in a document with a smaller id, or further up in the same one. Strings are judged
     on the input, may overlap, and never cross documents. Returns, for each row, ``doc_id``,
-    ``n_bytes``, the maximal ``removed`` byte ranges in order, and the ``kept`` bytes. A cut may fall
-    inside a character, so those are binary.
+    ``n_bytes``, the maximal ``removed`` byte ranges in order, and the ``kept`` bytes. A cut may
+    fall inside a character, so those are binary.
 
     A task sorts or merges about ``task_bytes`` of keys at a time, and cuts them into at most
     ``fan_out`` runs.
@@ -72,7 +74,7 @@ def remove_repeats(
         sort = _SuffixSort(sampling, buckets, capacity, hot)
         exchange = Exchange(buckets, fan_out)
         runs = exchange.parcels(searched, sort.first_runs)
-        spans = exchange.deliver(runs, sort.relay, sort.repeats, "doc_id BIGINT, start INT, end INT")
+        spans = exchange.deliver(runs, sort.relay, sort.repeats, _SPAN_ROWS)
         found = F.collect_list(F.struct("start", "end")).alias("spans")
         repeats = materialize(spans.repartition("doc_id").groupBy("doc_id").agg(found))
 
@@ -82,7 +84,7 @@ def remove_repeats(
 
 @dataclass(frozen=True)
 class _SuffixSort:
-    """The three kinds of task of the sort. A suffix's ``route`` here is the number of its bucket."""
+    """The three kinds of task of the sort. A suffix's ``route`` here is its bucket."""
 
     sampling: Sampling
     buckets: int

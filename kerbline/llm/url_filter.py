@@ -33,9 +33,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """For each row of ``page_id`` and ``url``: its ``host``, ``path``, ``rule`` and ``verdict``.
 
     The host follows the first ``://`` and has A-Z in lower case; the path ends at ``?`` or ``#``. A
-    null URL, or one without ``://``, has both empty. A rule (``verdict``, ``host``, ``path``) fits its
-    host and all subdomains where the path starts with its own. The longest rule wins, then the one
-    with the longer host, and ``block`` beats ``allow``. Without a rule, the verdict is ``default``.
+    null URL, or one without ``://``, has both empty. A rule (``verdict``, ``host``, ``path``) fits
+    its host and all subdomains where the path starts with its own. The longest rule wins, then the
+    one with the longer host, and ``block`` beats ``allow``. Without a rule, the verdict is
+    ``default``.
 
     Rules without host or verdict are ignored, and a null path is empty. Every row is judged by
     itself, so ids may be null or repeated.
@@ -79,9 +80,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 def prefix_join(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Each ``point`` with all ``prefixes`` whose ``key`` starts its own, shortest first, if any.
 
-    ``points`` has a ``key`` and a ``point`` of any type, and is read twice. ``prefixes`` has distinct
-    keys and a ``prefix``. The key space is cut into ranges of equally many points, through the middle
-    of a frequent key if need be, and a prefix is sent to every range that its interval touches.
+    ``points`` has a ``key`` and a ``point`` of any type, and is read twice. ``prefixes`` has
+    distinct keys and a ``prefix``. The key space is cut into ranges of equally many points, through
+    the middle of a frequent key if need be, and a prefix is sent to every range that its interval
+    touches.
     """
     ranges = shuffle_partitions(points.sparkSession)
     key = F.col("key").cast("binary")

@@ -34,7 +34,8 @@ def stored_rows(data_dir: str, table: str = "documents") -> list[dict]:
 def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
     syllables = "ka lo mi né ru sta the ing on er al que zu ß".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -27,12 +27,16 @@ def bpe() -> ByteBpe:
 def whole(bpe):
     pairs = map(bytes.split, bpe.ranks.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    plain = tiktoken.Encoding("all", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return plain.encode_ordinary
+    return tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @settings(deadline=None, max_examples=1500)
-@given(st.text("   \n\r\t\x1c\x85\xa0\u3000\u200b'stle1²._!中。😀\u0301", max_size=30), st.integers(0, 4))
+@given(
+    st.text("   \n\r\t\x1c\x85\xa0\u3000\u200b'stle1²._!中。😀\u0301", max_size=30),
+    st.integers(0, 4),
+)
 def test_no_cut_changes_the_tokens(bpe, whole, text, part_chars):
     assert replace(bpe, part_chars=part_chars).ids_of(text).tolist() == whole(text)
 

@@ -50,7 +50,7 @@ def texts() -> list[str | None]:
     return [
         *(None, "", " \n", "", "one two", "ONE\tTwo", "two one", "É", "é", "a\xa0b", "a b"),
         # Similarities of exactly 0.8 and just under it.
-        *(" ".join(counted[start:end]) for start, end in ((0, 44), (0, 54), (100, 143), (100, 154))),
+        *(" ".join(counted[a:b]) for a, b in ((0, 44), (0, 54), (100, 143), (100, 154))),
         # A chain in which only neighbours are alike.
         *(" ".join(counted[start : start + 54]) for start in range(200, 340, 5)),
         *(edited(base, seed, seed % 4) for seed in range(300)),
@@ -96,7 +96,7 @@ def test_spanning_links_lead_each_node_to_the_least_of_its_group(links):
 def test_groups_equal_brute_force(spark, texts, join):
     least = smallest_reachable(range(len(texts)), all_links(texts))
     groups = join.groups(with_clashing_columns(documents(spark, texts)))
-    assert sorted(groups.collect()) == [(n, len(shingles(t)), least[n]) for n, t in enumerate(texts)]
+    assert sorted(groups.collect()) == [(n, len(shingles(texts[n])), least[n]) for n in least]
 
 
 def test_pairs_lose_no_link_between_different_sets(spark, texts):

@@ -33,7 +33,7 @@ def search(spark, points: np.ndarray, **settings):
     return graph, {row[:2] for row in graph.links().collect()}
 
 
-def test_rounds_make_up_for_poor_seeds_and_grow_saturated_lists(spark, planted):
+def test_passes_make_up_for_poor_seeds_and_grow_saturated_lists(spark, planted):
     graph, links = search(spark, planted, trees=2, leaf_size=16, tile_size=64)
     truth = true_links(planted)
     assert links <= truth and len(links) >= 0.99 * len(truth) and graph.recall >= 0.98
@@ -47,7 +47,7 @@ def test_rounds_make_up_for_poor_seeds_and_grow_saturated_lists(spark, planted):
 
 
 def test_the_audit_reports_the_true_recall_of_an_unfinished_search(spark, planted, caplog):
-    graph, links = search(spark, planted, trees=1, leaf_size=16, max_rounds=0)
+    graph, links = search(spark, planted, trees=1, leaf_size=16, max_passes=0)
     assert graph.recall <= len(links) / len(true_links(planted)) + 1e-9 < 0.9
     assert "audited recall" in caplog.text
 

@@ -23,7 +23,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path, monkeyp
         (7, third, None),
         (None, fourth, None),
     ]
-    docs = with_clashing_columns(frame(spark, DOCUMENTS, rows)).withColumn("n_chars", F.length("text"))
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
+    docs = docs.withColumn("n_chars", F.length("text"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
 
     def checked(stage):
@@ -44,3 +45,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path, monkeyp
         (7, third): 1,
         (None, fourth): 1,
     }
+
+
+def test_a_corpus_of_which_nothing_is_kept_gives_no_tokens(spark, tmp_path):
+    frame(spark, DOCUMENTS, [(1, "", None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

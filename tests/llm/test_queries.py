@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from kerbline.llm import queries, sql
+from kerbline.llm.__main__ import main
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import DOCUMENTS
@@ -18,7 +19,9 @@ def no_corpus(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name, table", [("jaccard_groups", "documents"), ("url_verdicts", "pages")])
+@pytest.mark.parametrize(
+    "name, table", [("jaccard_groups", "documents"), ("url_verdicts", "pages")]
+)
 def test_query_matches_its_statement(spark, medium_dir, name, table):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{medium_dir}/{table}.parquet").create_view(table)
@@ -26,22 +29,14 @@ def test_query_matches_its_statement(spark, medium_dir, name, table):
     assert_same_rows(getattr(queries, name)(spark, medium_dir), expected)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.suffix_dedup,
-        queries.secret_scan,
-        queries.personal_data,
-        queries.embedding_dedup,
-        queries.jaccard_groups,
-        queries.url_verdicts,
-        queries.source_mixing,
-        queries.bpe_round_trip,
-        queries.quality_report,
-        queries.shard_placement,
-    ],
-)
+@pytest.mark.parametrize("query", queries.QUERIES.values())
 def test_empty_tables_give_no_rows_and_leave_the_session_as_it_was(spark, no_corpus, query):
     before = spark.conf.getAll
     assert query(spark, no_corpus).collect() == []
     assert spark.conf.getAll == before
+
+
+def test_the_command_line_stores_a_query_s_result(spark, small_dir, tmp_path):
+    main(["quality_report", small_dir, f"{tmp_path}/report"])
+    stored = spark.read.parquet(f"{tmp_path}/report")
+    assert_same_rows(stored, queries.quality_report(spark, small_dir))

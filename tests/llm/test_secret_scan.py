@@ -11,9 +11,12 @@ from kerbline.llm.secret_scan import SecretScan, looks_generated
 from tests.building import frame
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns
 
-COPIED, LEAKED, FORKED = "q7Zt2Lw9Xb4Nc8Vd1Rf5Hg3Kj6M", "p0Ys8Ue3Ia6Od2Tk9Wn4Bm7Cx1Q", "h4Jk9Lm2Np7Qr1St"
+COPIED = "q7Zt2Lw9Xb4Nc8Vd1Rf5Hg3Kj6M"
+LEAKED = "p0Ys8Ue3Ia6Od2Tk9Wn4Bm7Cx1Q"
+FORKED = "h4Jk9Lm2Np7Qr1St"
+KEYWORDS = "password|passwd|secret|token|api_?key"
 PLAIN_PATTERNS = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", rf"""(?ai)(?:{KEYWORDS})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
     ("access", "(AKIA[A-Z0-9]+)", 20),
     ("hex", "([0-9a-f]+)", 24),
 ]

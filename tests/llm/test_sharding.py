@@ -17,7 +17,9 @@ def test_shards_own_equally_many_slots_in_whatever_order_they_are_named():
     assert ShardTable([*range(9, -1, -1), 3], slots=1009).owners == owners
 
 
-@pytest.mark.parametrize("shards, slots", [([], 7), ([1], 9), ([1], 1), (range(8), 7), ([1], 2**31 - 1)])
+@pytest.mark.parametrize(
+    "shards, slots", [([], 7), ([1], 9), ([1], 1), (range(8), 7), ([1], 2**31 - 1)]
+)
 def test_impossible_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):
         ShardTable(shards, slots)

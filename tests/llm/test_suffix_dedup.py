@@ -55,7 +55,7 @@ def test_front_coding_leaves_out_shared_prefixes():
 
 def test_a_hot_anchor_is_spread_over_many_routes():
     sampling, passage = Sampling(100), prose(0, 14)
-    texts = [(n, f"{prose(n + 1, 20)} {passage} {prose(-n - 900, 20)}".encode()) for n in range(200)]
+    texts = [(n, f"{prose(n + 1, 20)} {passage} {prose(n + 900, 20)}".encode()) for n in range(200)]
 
     def distinct_keys_by_route(hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         suffixes = Suffixes.joined(list(sampling.suffixes(texts, hot)))
@@ -91,7 +91,8 @@ def test_removal_equals_brute_force(spark, window, settings):
 def test_a_very_long_text_is_searched_to_its_end(spark):
     long = prose(3, 60_000)
     texts = [long + long[30_000:70_000], long[-150:]]
-    assert found(remove_repeats(documents(spark, texts))) == brute_force(dict(enumerate(texts)), 100)
+    expected = brute_force(dict(enumerate(texts)), 100)
+    assert found(remove_repeats(documents(spark, texts))) == expected
 
 
 def test_rows_without_an_id_stay_whole_and_repeated_rows_fare_alike(spark):

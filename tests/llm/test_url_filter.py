@@ -27,7 +27,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://a.net/fr": ("a.net", "/fr", None, "allow"),
     }
     rows = [*enumerate(cases), (None, "http://a.net/es/"), (None, "http://a.net/es/")]
-    judged = judge_urls(with_clashing_columns(frame(spark, PAGES, rows)), rule_table(spark, URL_RULES))
+    pages = with_clashing_columns(frame(spark, PAGES, rows))
+    judged = judge_urls(pages, rule_table(spark, URL_RULES))
     assert [row[1:] for row in judged.orderBy("page_id").collect()] == [
         *[("a.net", "/es/", "net/es/", "block")] * 2,
         *cases.values(),
