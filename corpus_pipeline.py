@@ -5,29 +5,36 @@ given, whatever these are. What they make of null and repeated values is stated
 operators.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.llm.byte_bpe import ByteBpe
 from kerbline.llm.jaccard_join import JaccardJoin
 from kerbline.llm.mixing import word_count
 from kerbline.llm.quality import QualityRules
-from kerbline.llm.queries import MIXTURE, RANK_FILE, read_table
+from kerbline.llm.queries import MIXTURE, RANK_FILE, read_documents
 from kerbline.llm.secret_scan import SecretScan
+from kerbline.llm.shipping import ship_library
+from kerbline.session import build_session
 from kerbline.sources.scratch import materialize, scratch_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, too repetitive or incompressible, null and empty texts included."""
+    ship_library(spark)
     return QualityRules().keep(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows with the smallest id of each group of near copies, and rows without an id."""
+    ship_library(spark)
     return JaccardJoin().deduplicate(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by marks. All rows stay, and those without secrets are unchanged."""
+    ship_library(spark)
     return SecretScan().redact(docs)
 
 
@@ -38,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of ``doc_id``, ``n_tokens`` and ``ids`` for each row. A null text has no tokens."""
+    ship_library(spark)
     tokens = ByteBpe.from_file(RANK_FILE).encode(docs)
     return tokens.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids")
 
@@ -53,9 +61,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is stored as Parquet before the next one reads it."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *filters, (_, last) = STAGES
     with scratch_tables(spark) as store:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=run.__doc__)
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
