@@ -134,6 +134,13 @@ def test_harvesting_counts_the_stored_files(kerbline, lake, small_dir):
     assert counts["timetable_files"] == lake.bronze.timetable_files.read().count() > 0
 
 
+def test_the_gtfs_export_names_its_folder(kerbline, small_dir):
+    agency = "--agency Trams --agency-url https://example.org"
+    result = kerbline(f"export-gtfs --input {small_dir} --output @/gtfs {agency}")
+    (part,) = Path(result["folder"], "agency.txt").glob("*.csv")
+    assert result["exported"] > 0 and "1,Trams,https://example.org,Etc/UTC" in part.read_text()
+
+
 def test_a_query_is_stored_in_the_format_asked_for(kerbline, spark, small_dir, tmp_path):
     kerbline(f"query stop_times_dedup --input {small_dir} --output @/calls --format csv")
     stored = spark.read.csv(str(tmp_path / "calls"), header=True)
