@@ -11,6 +11,7 @@ N-grams are compared by 58 bits of a hash: two different ones pass for equal onc
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -190,7 +191,7 @@ class JaccardJoin:
         return connected_components(self._joined(tiles, sets, spanning, LINKS))
 
     @staticmethod
-    def _joined(tiles: DataFrame, sets: DataFrame, work, schema: str) -> DataFrame:
+    def _joined(tiles: DataFrame, sets: DataFrame, work: Callable, schema: str) -> DataFrame:
         filled = tiles.join(sets.select("doc_id", "size", "ranks"), "doc_id")
         return map_groups(filled, ["cell", "row", "column"], work, schema)
 

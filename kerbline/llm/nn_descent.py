@@ -6,69 +6,54 @@ neighbour's neighbour is likely to be a neighbour. A list that holds nothing but
 it may hide more of them, and is doubled until it does not. Passes go on until they find no more
 links and an audit against brute force confirms the recall.
 
-Equal vectors are folded into one before the search. Other links are all kept, so a group of n
-distinct vectors that are all alike costs n lists of n entries.
+Equal vectors are folded into one before the search. A vector that saturates even the longest list
+is *crowded*, and so is whatever links with it. Its links then serve only to find its component,
+inside which all links are counted exactly afterwards (``vectors.Crowds``).
 """
 
 import logging
 from dataclasses import dataclass, replace
 from functools import cache, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import (
-    Batches,
-    Store,
-    map_groups,
-    opens_run,
-    packed,
-    run_starts,
-    stored_steps,
-    unpacked,
-)
-from kerbline.llm.hashing import combined
-from kerbline.llm.linking import LINKS, in_components, spanning_links
+from kerbline.llm.batches import Batches, Store, map_groups, stored_steps
+from kerbline.llm.linking import LINKS, in_components
+from kerbline.llm.neighbour_lists import LISTS, NODE, Listing
+from kerbline.llm.vectors import Crowds, by_space
 from kerbline.operators.graphs import connected_components
 from kerbline.sources.scratch import materialize
 
 log = logging.getLogger("kerbline")
 
-_ENTRY = np.dtype([("node", "<i8"), ("cosine", "<f8"), ("copies", "<i8")])
-_NODE = ("node", "space", "vector", "copies", "true_links")
-_LISTS = (
-    "entries BINARY, floor DOUBLE, links BIGINT, linked_copies BIGINT, gained BIGINT,"
-    " nearest ARRAY<STRUCT<other: BIGINT, fresh: BOOLEAN>>, hosts ARRAY<BIGINT>"
-)
-_ENTRIES_AT_ONCE = 1 << 19
 _CODE_BITS = 40
+# Counting makes no lists, so its blocks can be this many times larger than those of a meeting.
+_CROWD_BLOCK_TILES = 6
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The outcome of a search. Its audited ``recall`` is None if the audit met no link."""
+    """The outcome of a search. ``recall`` is audited outside crowds; None without links."""
 
     members: DataFrame
-    lists: DataFrame
-    threshold: float
+    components: DataFrame
+    counts: DataFrame
+    node_links: DataFrame
     passes: int
     recall: float | None
 
     def links(self) -> DataFrame:
         """``vec_id`` < ``other_id`` and ``cosine``. The first of equal vectors stands for all."""
-        found = self.lists.mapInArrow(partial(_links, self.threshold), f"{LINKS}, cosine DOUBLE")
         equal = self.members.where("node <> vec_id").selectExpr("node", "vec_id", "1D")
-        return found.union(equal).toDF("vec_id", "other_id", "cosine")
+        return self.node_links.union(equal).toDF("vec_id", "other_id", "cosine")
 
     def groups(self) -> DataFrame:
         """Each ``vec_id`` with ``n_links``, the least id that links reach, and if it is that."""
-        spanning = self.lists.mapInArrow(partial(_spanning, self.threshold), LINKS)
-        counted = self.members.join(self.lists.select("node", "n_links"), "node", "left")
-        placed = in_components(counted, connected_components(spanning))
-        return placed.selectExpr(
+        counted = self.members.join(self.counts, "node", "left")
+        return in_components(counted, self.components).selectExpr(
             "vec_id",
             "coalesce(n_links, 0L) AS n_links",
             "node AS component_id",
@@ -80,15 +65,17 @@ class NeighbourGraph:
 class NeighbourDescent:
     """Links vectors of the same ``label`` and length whose cosine is ``threshold`` or more.
 
-    Lists start with room for ``neighbours``. They are seeded from ``trees`` random partitions into
-    leaves of about ``leaf_size``. A task compares at most about ``tile_size`` vectors with as many.
-    The audit compares ``audit_size`` vectors, drawn by hash, with all. While it finds less than
-    ``target_recall`` of their links and passes gain nothing, lists are made longer. If
-    ``max_passes`` do not suffice, a warning is logged, and the graph says what recall it reached.
+    Lists start with room for ``neighbours`` and grow up to ``longest_list``. They are seeded from
+    ``trees`` random partitions into leaves of about ``leaf_size``. A task compares at most about
+    ``tile_size`` vectors with as many. The audit compares ``audit_size`` vectors, drawn by hash,
+    with all. While it finds less than ``target_recall`` of their links and passes gain nothing,
+    lists are made longer. If ``max_passes`` do not suffice, a warning is logged, and the graph says
+    what recall it reached.
     """
 
     threshold: float = 0.93
     neighbours: int = 8
+    longest_list: int = 512
     trees: int = 12
     leaf_size: int = 48
     tile_size: int = 256
@@ -107,13 +94,15 @@ class NeighbourDescent:
         with stored_steps(vectors.sparkSession) as store:
             members, nodes = _folded(vectors, store)
             graph = store(nodes.join(self._audit(nodes), "node", "left")).withColumns(
-                {"entries": F.lit(b""), "floor": F.lit(-2.0)}
+                {"entries": F.lit(b""), "floor": F.lit(-np.inf), "crowded": F.lit(False)}
             )
-            graph, progress = self._refined(graph, self._leaves(graph, store), 0, store)
-            search, passes = self, 0
+            seeding = replace(self, tile_size=2 * self.leaf_size)
+            graph, progress = seeding._refined(graph, self._leaves(graph, store), 0, store)
+            search, passes, unlisted = self, 0, graph.select(F.inline("unlisted"))
             while passes < self.max_passes:
                 passes += 1
                 graph, progress = search._refined(graph, _meetings(graph), passes, store)
+                unlisted = unlisted.union(graph.select(F.inline("unlisted")))
                 if progress["gaining"] <= progress["linked"] / 1000:
                     if self._confirmed(progress["recall"]):
                         break
@@ -121,9 +110,30 @@ class NeighbourDescent:
                     search = replace(search, neighbours=longer)
             if not self._confirmed(progress["recall"]):
                 log.warning("NN-descent ended at an audited recall of %.3f", progress["recall"])
-            lists = graph.selectExpr("node", "entries", "linked_copies + copies - 1 AS n_links")
-            lists = materialize(lists.where("n_links > 0"))
-            return NeighbourGraph(members, lists, self.threshold, passes, progress["recall"])
+
+            linked = graph.where("links > 0").select("node", "entries")
+            spanning = linked.mapInArrow(self._listing.spanning, LINKS)
+            components = connected_components(spanning.union(unlisted))
+            crowds = self._crowds(graph.where(F.lit(progress["crowded"] > 0)), components, store)
+            lists = materialize(_counted(graph, crowds))
+        listed = lists.mapInArrow(self._listing.links, f"{LINKS}, cosine DOUBLE")
+        links = listed.where("node < neighbour").union(crowds.links())
+        counts = lists.drop("entries")
+        return NeighbourGraph(members, components, counts, links, passes, progress["recall"])
+
+    @property
+    def _listing(self) -> Listing:
+        return Listing(self.threshold, self.neighbours, self.longest_list)
+
+    def _crowds(self, graph: DataFrame, components: DataFrame, store: Store) -> Crowds:
+        """The components that hold a crowded node."""
+        placed = graph.select("node", "vector", "copies", "crowded").join(components, "node")
+        sizes = placed.groupBy("component").agg(
+            F.expr(f"ceil(count(*) / {_CROWD_BLOCK_TILES * self.tile_size}) AS blocks"),
+            F.bool_or("crowded").alias("is_crowd"),
+        )
+        members = placed.join(store(sizes.where("is_crowd")), "component")
+        return Crowds(materialize(members.drop("crowded", "is_crowd")), self.threshold)
 
     def _confirmed(self, recall: float | None) -> bool:
         return recall is None or recall >= self.target_recall
@@ -131,14 +141,14 @@ class NeighbourDescent:
     def _audit(self, nodes: DataFrame) -> DataFrame:
         """The ``true_links`` of a bounded sample of nodes, counted against all nodes in blocks."""
         drawn = nodes.orderBy(F.xxhash64(F.lit(self.seed), "node")).limit(self.audit_size)
-        sample = nodes.sparkSession.sparkContext.broadcast(list(_by_space(drawn.toArrow())))
+        sample = nodes.sparkSession.sparkContext.broadcast(list(by_space(drawn.toArrow())))
         threshold = self.threshold
 
         def count(batches: Batches) -> Batches:
             asked = {space: (ids, units) for space, ids, units in sample.value}
             for batch in batches:
                 for first in range(0, batch.num_rows, 1024):
-                    for space, ids, units in _by_space(pa.table(batch.slice(first, 1024))):
+                    for space, ids, units in by_space(pa.table(batch.slice(first, 1024))):
                         if space in asked:
                             asking, queries = asked[space]
                             near = (queries @ units.T >= threshold) & (asking[:, None] != ids)
@@ -152,7 +162,7 @@ class NeighbourDescent:
 
         def sides(batches: Batches) -> Batches:
             for batch in batches:
-                for space, ids, units in _by_space(pa.table(batch)):
+                for space, ids, units in by_space(pa.table(batch)):
                     above = units @ _planes(self.seed, units.shape[1], self.trees * _CODE_BITS) > 0
                     codes = above.reshape(-1, _CODE_BITS) @ (1 << np.arange(_CODE_BITS))
                     offsets = pa.array(np.arange(len(ids) + 1) * self.trees, pa.int32())
@@ -173,29 +183,30 @@ class NeighbourDescent:
         self, graph: DataFrame, seats: DataFrame, number: int, store: Store
     ) -> tuple[DataFrame, dict]:
         """Hold the meetings, and merge what they find into the lists."""
-        vectors = graph.select("node", "space", "vector", "copies", "floor")
+        vectors = graph.select("node", "space", "vector", "copies", "floor", "crowded")
         offers = map_groups(
             self._tiles(store(seats)).join(vectors, "node"),
             ["space", "meeting", "row", "column"],
-            self._offers,
+            self._listing.offers,
             "node BIGINT, entries BINARY",
             order=["node"],
         )
-        own = graph.select(*_NODE, "entries", F.lit(False).alias("offered"))
+        own = graph.select(*NODE, "entries", "crowded", F.lit(False).alias("offered"))
         merged = map_groups(
             own.unionByName(offers.withColumn("offered", F.lit(True)), allowMissingColumns=True),
             ["node"],
-            partial(self._merged, number),
-            f"{graph.select(*_NODE).schema.toNullable().toDDL()}, {_LISTS}",
+            partial(self._listing.merged, number),
+            f"{graph.select(*NODE).schema.toNullable().toDDL()}, {LISTS}",
             order=["offered"],
         )
         progress = Observation()
-        of_links = "sum(IF(true_links > 0, links, NULL)) / sum(nullif(true_links, 0))"
-        of_vectors = "avg(links / nullif(true_links, 0))"
+        due = "IF(true_links > 0 AND NOT crowded, true_links, NULL)"
+        of_links, of_vectors = f"sum(nvl2({due}, links, NULL)) / sum({due})", f"avg(links / {due})"
         observed = merged.observe(
             progress,
             F.expr("count_if(gained > 0) AS gaining"),
             F.expr("count_if(links > 0) AS linked"),
+            F.expr("count_if(crowded) AS crowded"),
             F.expr(f"least({of_links}, {of_vectors}) AS recall"),
         )
         return store(observed), progress.get
@@ -222,85 +233,6 @@ class NeighbourDescent:
             "greatest(block, faced) AS `column`",
         )
 
-    def _offers(self, table: pa.Table, bounds: np.ndarray) -> Batches:
-        """For each guest of each tile: its links there, and whoever else beats its worst entry."""
-        node, copies, floor, fresh, block = (
-            table[name].to_numpy() for name in ("node", "copies", "floor", "fresh", "block")
-        )
-        across = table["row"].to_numpy() != table["column"].to_numpy()
-        values, ends = _unit_vectors(table["vector"])
-        found, count = [], 0
-        for start, end in pairwise(bounds.tolist()):
-            guests = slice(start, end)
-            units = values[ends[start] : ends[end]].reshape(end - start, -1)
-            cosines = units @ units.T
-            due = fresh[guests, None] | fresh[guests]
-            sides = block[guests] if across[start] else node[guests]
-            cosines[~due | (sides[:, None] == sides)] = -np.inf
-            better = cosines > floor[guests, None]
-            if end - start > self.neighbours + 1:
-                better &= cosines >= np.partition(cosines, -self.neighbours)[:, [-self.neighbours]]
-            takers, others = np.nonzero(better | (cosines >= self.threshold))
-            found.append((start + takers, start + others, cosines[takers, others]))
-            count += len(takers)
-            if count >= _ENTRIES_AT_ONCE or end == table.num_rows:
-                takers, others, cosines = map(np.concatenate, zip(*found))
-                entries = np.rec.fromarrays([node[others], cosines, copies[others]], dtype=_ENTRY)
-                starts = run_starts(takers)
-                offered = packed(entries, np.append(starts, len(takers)))
-                yield pa.record_batch({"node": node[takers[starts]], "entries": offered})
-                found, count = [], 0
-
-    def _merged(self, number: int, table: pa.Table, bounds: np.ndarray) -> Batches:
-        """Each node's new list, from its own row, which comes first, and the offers after it."""
-        nodes = table.select(_NODE).take(bounds[:-1])
-        count = nodes.num_rows
-        entries, ends = unpacked(table["entries"], _ENTRY)
-        owner = np.repeat(np.arange(count), np.diff(ends[bounds]))
-        fresh = np.repeat(table["offered"].to_numpy(), np.diff(ends))
-
-        rows = np.lexsort((-entries["cosine"], fresh, entries["node"], owner))
-        rows = rows[opens_run(owner[rows], entries["node"][rows])]
-        rows = rows[np.lexsort((-entries["cosine"][rows], owner[rows]))]
-        links = np.bincount(owner[rows[entries["cosine"][rows] >= self.threshold]], minlength=count)
-        room = np.full(count, self.neighbours)
-        while (saturated := links >= room).any():
-            room[saturated] *= 2
-        rows = rows[_places(owner[rows]) < room[owner[rows]]]
-        entries, owner, fresh = entries[rows], owner[rows], fresh[rows]
-        place, linked = _places(owner), entries["cosine"] >= self.threshold
-
-        floor = np.full(count, -2.0)
-        last = place == room[owner] - 1
-        floor[owner[last]] = entries["cosine"][last]
-        near = place < self.neighbours
-        nearest = pa.record_batch({"other": entries["node"][near], "fresh": fresh[near]})
-
-        # Vectors with much the same links draw the same hosts, and so meet there.
-        crowded = np.flatnonzero(links > 1)
-        drawing = linked & (links[owner] > 1)
-        guest = np.r_[owner[drawing], crowded]
-        host = np.r_[entries["node"][drawing], nodes["node"].to_numpy()[crowded]]
-        draws = np.lexsort((combined(host, np.full(len(host), number)), guest))
-        draws = draws[_places(guest[draws]) < max(self.neighbours // 2, 1)]
-
-        def edges_of(owners: np.ndarray) -> np.ndarray:
-            return np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
-
-        def total(weights: np.ndarray) -> np.ndarray:
-            return np.bincount(owner[linked], weights[linked], count).astype(np.int64)
-
-        lists = {
-            "entries": packed(entries, edges_of(owner)),
-            "floor": floor,
-            "links": links,
-            "linked_copies": total(entries["copies"]),
-            "gained": total(fresh),
-            "nearest": pa.ListArray.from_arrays(edges_of(owner[near]), nearest.to_struct_array()),
-            "hosts": pa.ListArray.from_arrays(edges_of(guest[draws]), host[draws]),
-        }
-        yield from pa.table({name: nodes[name] for name in _NODE} | lists).to_batches()
-
 
 def _folded(vectors: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """Each ``vec_id`` with its ``node``, and the nodes: the distinct vectors that can link."""
@@ -337,46 +269,14 @@ def _meetings(graph: DataFrame) -> DataFrame:
     )
 
 
-def _places(owners: np.ndarray) -> np.ndarray:
-    """Each row's number among the rows of its owner, which are sorted."""
-    return np.arange(len(owners)) - np.searchsorted(owners, owners)
-
-
-def _unit_vectors(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The components of all vectors, scaled to length 1 in doubles, and the bounds of each."""
-    vectors = column.combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    ends = np.r_[0, np.cumsum(lengths)]
-    values = vectors.flatten().to_numpy().astype(np.float64)
-    values /= np.repeat(np.maximum.reduceat(np.abs(values), ends[:-1]), lengths)
-    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, ends[:-1])), lengths)
-    return values, ends
-
-
-def _by_space(table: pa.Table):
-    """Each space of the table, with the ids and the matrix of its unit vectors."""
-    table = table.sort_by("space")
-    spaces, ids = table["space"].to_numpy(), table["node"].to_numpy()
-    values, ends = _unit_vectors(table["vector"])
-    for start, end in pairwise([*run_starts(spaces).tolist(), len(spaces)]):
-        units = values[ends[start] : ends[end]].reshape(end - start, -1)
-        yield int(spaces[start]), ids[start:end], units
+def _counted(graph: DataFrame, crowds: Crowds) -> DataFrame:
+    """The ``entries`` and ``n_links`` of the nodes that have links. Crowds have no entries."""
+    listed = graph.join(crowds.members, "node", "left_anti")
+    counted = crowds.link_counts().join(crowds.members, "node").withColumn("entries", F.lit(b""))
+    columns = "node", "entries", "linked_copies + copies - 1 AS n_links"
+    return listed.selectExpr(*columns).union(counted.selectExpr(*columns)).where("n_links > 0")
 
 
 @cache
 def _planes(seed: int, dimensions: int, count: int) -> np.ndarray:
     return np.random.default_rng([seed, dimensions]).standard_normal((dimensions, count))
-
-
-def _links(threshold: float, batches: Batches) -> Batches:
-    for batch in batches:
-        entries, ends = unpacked(batch["entries"], _ENTRY)
-        node = np.repeat(batch["node"].to_numpy(), np.diff(ends))
-        links = {"node": node, "neighbour": entries["node"], "cosine": entries["cosine"]}
-        once = (entries["cosine"] >= threshold) & (node < entries["node"])
-        yield pa.record_batch({name: column[once] for name, column in links.items()})
-
-
-def _spanning(threshold: float, batches: Batches) -> Batches:
-    for links in _links(threshold, batches):
-        yield spanning_links(links["node"].to_numpy(), links["neighbour"].to_numpy())

@@ -46,6 +46,23 @@ def test_passes_make_up_for_poor_seeds_and_grow_saturated_lists(spark, planted):
     ]
 
 
+def test_a_crowd_that_outgrows_every_list_loses_no_link(spark):
+    """Two tight groups and a loose one, which nearest neighbours alone do not connect."""
+    chance = np.random.default_rng(1)
+    centres = chance.normal(size=32) + 0.2 * chance.normal(size=(3, 32))
+    spreads = zip(centres, (0.02, 0.02, 0.2))
+    points = np.vstack([at + spread * chance.normal(size=(150, 32)) for at, spread in spreads])
+    graph, links = search(spark, points, longest_list=32, tile_size=16)
+
+    truth = true_links(points)
+    degrees = Counter(node for link in truth for node in link)
+    least = smallest_reachable(range(len(points)), truth)
+    assert links == truth and max(degrees.values()) > 200
+    assert sorted(graph.groups().collect()) == [
+        (node, degrees[node], least[node], node == least[node]) for node in least
+    ]
+
+
 def test_the_audit_reports_the_true_recall_of_an_unfinished_search(spark, planted, caplog):
     graph, links = search(spark, planted, trees=1, leaf_size=16, max_passes=0)
     assert graph.recall <= len(links) / len(true_links(planted)) + 1e-9 < 0.9
