@@ -35,6 +35,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def drawn(rows: DataFrame, count: int, draw: Column) -> pa.Table:
+    """Up to ``count`` distinct rows, chosen by the hash ``draw``.
+
+    The rows are thinned out first, or every task would hand in that many of its own.
+    """
+    one_in = max(rows.count() // (2 * count), 1)
+    return rows.where(F.pmod(draw, one_in) == 0).distinct().orderBy(draw).limit(count).toArrow()
+
+
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, empty where it is null."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")

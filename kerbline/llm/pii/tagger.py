@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import cuts, whole_text
+from kerbline.llm.batches import cuts, drawn, whole_text
 from kerbline.llm.pii import patterns, teaching
 from kerbline.llm.pii.crf import RandomField
 from kerbline.llm.pii.tokens import LABELS, tokenised
@@ -50,16 +50,18 @@ class Tagger:
     @staticmethod
     def from_labels(labelled: DataFrame, max_documents: int = 2000) -> "Tagger":
         """Train on at most ``max_documents`` rows of ``text`` and ``spans``, drawn by hash."""
-        rows = _drawn(labelled.select(whole_text(), "spans"), max_documents)
-        return Tagger.fit(
-            [(row.text, [Span(s.kind, s.start, s.end) for s in row.spans or ()]) for row in rows]
+        rows = drawn(labelled.select(whole_text(), "spans"), max_documents, F.xxhash64("text"))
+        spans = (
+            [Span(*(span[name] for name in Span._fields)) for span in listed or ()]
+            for listed in rows["spans"].to_pylist()
         )
+        return Tagger.fit(list(zip(rows["text"].to_pylist(), spans)))
 
     @staticmethod
     def self_taught(docs: DataFrame, max_documents: int = 600, seed: int = 0) -> "Tagger":
         """Train without labels (see ``teaching``), on at most ``max_documents`` drawn by hash."""
         fitting = docs.where(F.octet_length("text").between(*_CARRIER_BYTES)).select(whole_text())
-        carriers = list(dict.fromkeys(row.text for row in _drawn(fitting, max_documents)))
+        carriers = drawn(fitting, max_documents, F.xxhash64("text"))["text"].to_pylist()
         chance = random.Random(seed)
         carriers += (teaching.filler(chance) for _ in range(max_documents - len(carriers)))
         return Tagger.fit(teaching.taught(carriers, seed))
@@ -93,10 +95,6 @@ class Tagger:
         return tag(whole_text())
 
 
-def _drawn(rows: DataFrame, count: int) -> list:
-    return rows.orderBy(F.xxhash64("text")).limit(count).collect()
-
-
 def _in_order(matches: list[Span], added: list[Span]) -> list[tuple]:
     spans = [(*span, True) for span in matches] + [(*span, False) for span in added]
     return sorted(spans, key=lambda span: (LABELS.index(span[0]), span[1]))
