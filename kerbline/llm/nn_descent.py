@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import Batches, Store, map_groups, stored_steps
+from kerbline.llm.batches import Batches, Store, drawn, map_groups, stored_steps
 from kerbline.llm.linking import LINKS, in_components
 from kerbline.llm.neighbour_lists import LISTS, NODE, Listing
 from kerbline.llm.vectors import Crowds, by_space
@@ -140,8 +140,8 @@ class NeighbourDescent:
 
     def _audit(self, nodes: DataFrame) -> DataFrame:
         """The ``true_links`` of a bounded sample of nodes, counted against all nodes in blocks."""
-        drawn = nodes.orderBy(F.xxhash64(F.lit(self.seed), "node")).limit(self.audit_size)
-        sample = nodes.sparkSession.sparkContext.broadcast(list(by_space(drawn.toArrow())))
+        audited = drawn(nodes, self.audit_size, F.xxhash64(F.lit(self.seed), "node"))
+        sample = nodes.sparkSession.sparkContext.broadcast(list(by_space(audited)))
         threshold = self.threshold
 
         def count(batches: Batches) -> Batches:

@@ -196,7 +196,7 @@ def _hot_anchors(texts: DataFrame, sampling: Sampling, crowd: int) -> np.ndarray
         .orderBy(F.desc("keys"), "route")
         .limit(_MOST_HOT_ANCHORS)
     )
-    return np.sort(np.array([row.route for row in hot.collect()], np.int64).view(np.uint64))
+    return np.sort(hot.toArrow()["route"].to_numpy().view(np.uint64))
 
 
 def _routes_and_keys(sampling: Sampling, batches: Batches) -> Batches:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import Batches, shuffle_partitions, stored_steps
+from kerbline.llm.batches import Batches, drawn, shuffle_partitions, stored_steps
 from kerbline.sources.scratch import materialize
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -88,9 +88,9 @@ def prefix_join(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     ranges = shuffle_partitions(points.sparkSession)
     key = F.col("key").cast("binary")
     points = points.select(key, F.xxhash64("point").alias("tie"), "point")
-    sample = points.select(F.substring("key", 1, _SPLITTER_BYTES), "tie").orderBy(F.xxhash64("tie"))
-    drawn = sample.limit(min(ranges * _SAMPLE_PER_RANGE, _MOST_SAMPLED)).collect()
-    ordered = sorted((bytes(start), tie) for start, tie in drawn)
+    starts = points.select(F.substring("key", 1, _SPLITTER_BYTES), "tie")
+    sample = drawn(starts, min(ranges * _SAMPLE_PER_RANGE, _MOST_SAMPLED), F.xxhash64("tie"))
+    ordered = sorted(zip(*sample.to_pydict().values()))
     splitters = [ordered[len(ordered) * n // ranges] for n in range(1, ranges) if ordered]
 
     @F.arrow_udf("ARRAY<INT>")
