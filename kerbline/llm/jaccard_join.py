@@ -11,7 +11,7 @@ N-grams are compared by 58 bits of a hash: two different ones pass for equal onc
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -32,13 +32,16 @@ from kerbline.llm.batches import (
 )
 from kerbline.llm.linking import LINKS, in_components, spanning_links
 from kerbline.llm.prefix_tree import PrefixTree
-from kerbline.llm.shingles import SHARED, ranked_sets
+from kerbline.llm.shingles import RankedSet, ranked_sets
 from kerbline.operators.graphs import connected_components
 from kerbline.sources.scratch import materialize
 
 # Short sets weigh this many n-grams, which bounds the sets of a tile as well as its bytes.
 _LEAST_LOAD = 1024
 _LINKS_AT_ONCE = 1 << 18
+_SETS = (
+    "doc_id BIGINT, size BIGINT, ranks BINARY, stored_in ARRAY<BIGINT>, probing_in ARRAY<BIGINT>"
+)
 
 
 @dataclass(frozen=True)
@@ -118,16 +121,8 @@ class JaccardJoin:
     def _seated(self, docs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The copies, the sets that may have a link, and a seat for each in each of its cells."""
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes()).where("doc_id IS NOT NULL")
-        copies, shared = ranked_sets(texts, self.words, store, self.bucket_size, self.fan_out)
-        needed = F.col("size") * SHARED.itemsize * self._ratio.numerator
-        enough = F.length("shared").cast("long") * self._ratio.denominator >= needed
-        sets = store(
-            shared.where(enough).mapInArrow(
-                partial(_ordered_sets, self._ratio),
-                "doc_id BIGINT, size BIGINT, ranks BINARY, stored_in ARRAY<BIGINT>,"
-                " probing_in ARRAY<BIGINT>",
-            )
-        )
+        ranked = ranked_sets(texts, self.words, store, self.bucket_size, self.fan_out)
+        sets = store(ranked.map(partial(_with_cells, self._ratio), _SETS))
         seats = sets.selectExpr("*", "explode(probing_in) AS cell").selectExpr(
             "cell",
             "doc_id",
@@ -146,7 +141,8 @@ class JaccardJoin:
             )
             .where("needed")
         )
-        return copies, sets, store(seats.join(store(cells), "cell").drop("first_cell", "needed"))
+        seats = store(seats.join(store(cells), "cell").drop("first_cell", "needed"))
+        return ranked.copies, sets, seats
 
     def _tiles_for(self, which: str) -> Column:
         by_load = f"ceil(sum(IF({which}, load, 0)) / {self.tile_size})"
@@ -220,29 +216,24 @@ class JaccardJoin:
                 found, count = [], 0
 
 
-def _ordered_sets(ratio: Fraction, batches: Batches) -> Batches:
-    """Sort each set, and name its cells.
+def _with_cells(ratio: Fraction, sets: Iterator[RankedSet]) -> pa.Table:
+    """The sets that share enough with others to have a link, and their cells.
 
     A set shares at least ``ratio`` of itself with any similar one, and ``2 ratio / (1 + ratio)``
     with a larger one. So it probes where its first n-grams are at home, and is stored under fewer.
     """
     shares = {"stored_in": 2 * ratio / (1 + ratio), "probing_in": ratio}
-    for batch in batches:
-        ranks, cells = [], {name: [] for name in shares}
-        for records, size in zip(batch["shared"].to_pylist(), batch["size"].to_pylist()):
-            shared = np.frombuffer(records, SHARED)
-            ranks.append(shared["rank"].tobytes())
+    rows = []
+    for doc_id, size, shared in sets:
+        if len(shared) * ratio.denominator >= size * ratio.numerator:
+            row = {"doc_id": doc_id, "size": size, "ranks": shared["rank"].tobytes()}
             for name, share in shares.items():
                 leading = shared[: max(len(shared) - math.ceil(size * share) + 1, 0)]
-                cells[name].append(sorted(set(leading["home"].tolist())))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "size": batch["size"],
-                "ranks": pa.array(ranks, pa.binary()),
-                **{name: pa.array(homes, pa.list_(pa.int64())) for name, homes in cells.items()},
-            }
-        )
+                row[name] = sorted(set(leading["home"].tolist()))
+            rows.append(row)
+    types = {"doc_id": pa.int64(), "size": pa.int64(), "ranks": pa.binary()}
+    types |= dict.fromkeys(shares, pa.list_(pa.int64()))
+    return pa.Table.from_pylist(rows, pa.schema(types))
 
 
 def _own_tiles(seats: DataFrame) -> DataFrame:

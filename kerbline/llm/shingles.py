@@ -5,7 +5,7 @@ hash in the rest, so sorting ranks puts any two sets into the same global order.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -22,7 +22,6 @@ from kerbline.llm.batches import (
     Store,
     cuts,
     opens_run,
-    packed,
     run_starts,
     shuffle_partitions,
     text_slices,
@@ -32,6 +31,8 @@ from kerbline.llm.hashing import combined, scrambled, span_hashes
 
 # An n-gram that several sets hold. Its ``home`` is the id of one of them, the same for all.
 SHARED = np.dtype([("rank", "<u8"), ("home", "<i8")])
+# A set's id and size, and the ``SHARED`` records, by rank, of the n-grams that others hold as well.
+RankedSet = tuple[int, int, np.ndarray]
 
 _LOAD_BYTES = 8 << 20
 _BLOCK_BYTES = 1 << 18
@@ -77,15 +78,27 @@ def _block_sets(texts: Sequence[bytes], words: int) -> tuple[np.ndarray, np.ndar
     return grams[distinct], np.bincount(text[distinct], minlength=len(texts))
 
 
-def ranked_sets(
-    texts: DataFrame, words: int, store: Store, bucket_size: int, fan_out: int
-) -> tuple[DataFrame, DataFrame]:
-    """Count the n-grams of all ``texts`` (``doc_id``, binary ``text``). Returns two tables.
+@dataclass(frozen=True)
+class RankedSets:
+    """A corpus's sets. ``copies`` has each ``doc_id``, its set's ``size``, and its ``original``.
 
-    The first has each ``doc_id`` with the ``size`` of its set and its ``original``: the smallest id
-    with the same set. The second has each original's ``size`` and the ``SHARED`` records, by rank,
-    of its n-grams that another original holds as well.
+    The original is the smallest id with the same set.
     """
+
+    copies: DataFrame
+    _answers: DataFrame
+    _census: "_Census"
+
+    def map(self, work: Callable[[Iterator[RankedSet]], pa.Table], schema: str) -> DataFrame:
+        """What ``work`` makes of the originals' sets, bucket by bucket."""
+        exchange, relay = self._census.exchange, self._census.relay_answers
+        return exchange.deliver(self._answers, relay, lambda parcels: work(_sets(parcels)), schema)
+
+
+def ranked_sets(
+    texts: DataFrame, words: int, store: Store, bucket_size: int, fan_out: int
+) -> RankedSets:
+    """Count the n-grams of all ``texts``, which have a ``doc_id`` and a binary ``text``."""
     profiles = store(
         texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
             partial(_profiles, words),
@@ -127,9 +140,7 @@ def ranked_sets(
     answers = store(exchange.deliver(postings, census.relay_postings, census.answers, PARCELS))
     sizes = copies.where("original = doc_id AND size > 0").select("doc_id", "size")
     answers = answers.union(exchange.parcels(sizes, census.sizes))
-    schema = "doc_id BIGINT, size BIGINT, shared BINARY"
-    shared = exchange.deliver(answers, census.relay_answers, _by_set, schema)
-    return copies.drop("only_text"), shared
+    return RankedSets(copies.drop("only_text"), answers, census)
 
 
 def _profiles(words: int, batches: Batches) -> Batches:
@@ -271,12 +282,12 @@ def _opened(payloads: list[bytes]) -> list[np.ndarray]:
     return [np.concatenate(column) for column in zip(*parts)]
 
 
-def _by_set(payloads: list[bytes]) -> pa.Table:
+def _sets(payloads: list[bytes]) -> Iterator[RankedSet]:
     ranks, holders, homes = _opened(payloads)
     order = np.lexsort((ranks, holders))
     order = order[opens_run(holders[order], ranks[order])]
-    is_size = ranks[order] == _SIZE_RANK
-    sizes, grams = order[is_size], order[~is_size]
-    records = np.rec.fromarrays([ranks[grams], homes[grams]], dtype=SHARED)
-    shared = packed(records, np.append(np.searchsorted(holders[grams], holders[sizes]), len(grams)))
-    return pa.table({"doc_id": holders[sizes], "size": homes[sizes], "shared": shared})
+    records = np.empty(len(order), SHARED)
+    records["rank"], records["home"] = ranks[order], homes[order]
+    for start, end in pairwise([*run_starts(holders[order]).tolist(), len(order)]):
+        size_record = order[end - 1]
+        yield int(holders[size_record]), int(homes[size_record]), records[start : end - 1]
