@@ -9,7 +9,7 @@ The parser also spells numbers anew, so JSON text is never taken from it, but cu
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 _SEAL = "kerbline_end_of_text"
 _STRICT = (
@@ -36,7 +36,7 @@ _FRAGMENT = (
 )
 _MEMBER = rf"(?s)\A({_STRING})\s*+:\s*+(.*)"
 # What the parser may have made of a value that is no string.
-_PERHAPS_RESPELT = r'\A(?:[\[{"]|(?:0|-?\d+\.[\dE-]+)\z)'
+_RESPELT = r'\A(?:[\[{"]|(?:0|-?\d+\.[\dE-]+)\z)'
 
 
 def is_object(text: str) -> Column:
@@ -71,28 +71,28 @@ def object_fields(text: str, schema: str) -> Column:
     """The declared top-level fields as a struct, or null if the text is no well-formed object.
 
     A field of the wrong type is null and leaves the others intact, except that a text field takes
-    any value as it was sent. Clean text is parsed once; only text that the parser objects to is
-    read again, to tell bad syntax from a bad field.
+    any value as it was sent. Clean text is parsed once; only text that the parser objects to, or
+    may have spelt anew, is read again.
     """
     sealed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
     sealed_schema = f"{_SEAL} ARRAY<STRUCT<{schema}, {_SEAL} BOOLEAN>>, _corrupt_record STRING"
     clean = f"read._corrupt_record IS NULL AND get(read.{_SEAL}, 1).{_SEAL}"
-    parsed = (
-        f"transform(array(from_json({sealed}, '{sealed_schema}', {_STRICT})), read ->"
-        f" CASE WHEN {clean} THEN get(read.{_SEAL}, 0)"
-        f" WHEN {_is_object(text)} THEN from_json({text}, '{schema}, {_SEAL} BOOLEAN', {_STRICT})"
-        " END)"
-    )
+    fields = StructType.fromDDL(f"{schema}, {_SEAL} BOOLEAN")
+    texts = [field.name for field in fields if field.dataType == StringType()]
+    exact = (f"(get(read.{_SEAL}, 0).{name} RLIKE r'{_RESPELT}') IS NOT TRUE" for name in texts)
 
-    def exact(field: StructField) -> str:
-        name = field.name
-        if field.dataType != StringType():
-            return f"parsed.{name}"
-        as_sent = f"transform(array({_members(text)}['{name}']), sent -> {_as_text('sent')})[0]"
-        return f"IF(parsed.{name} RLIKE r'{_PERHAPS_RESPELT}', {as_sent}, parsed.{name})"
+    def value(name: str) -> str:
+        return _as_text(f"again.sent['{name}']") if name in texts else f"again.parsed.{name}"
 
-    fields = ", ".join(f"'{field.name}', {exact(field)}" for field in StructType.fromDDL(schema))
-    return F.expr(f"transform({parsed}, parsed -> nvl2(parsed, named_struct({fields}), NULL))[0]")
+    parsed = f"from_json({text}, '{schema}, {_SEAL} BOOLEAN', {_STRICT})"
+    values = ", ".join(f"'{name}', {value(name)}" for name in fields.names)
+    both = f"named_struct('parsed', {parsed}, 'sent', {_members(text) if texts else 'NULL'})"
+    read_again = f"transform(array({both}), again -> named_struct({values}))[0]"
+    return F.expr(
+        f"transform(array(from_json({sealed}, '{sealed_schema}', {_STRICT})), read ->"
+        f" CASE WHEN {' AND '.join([clean, *exact])} THEN get(read.{_SEAL}, 0)"
+        f" WHEN {_is_object(text)} THEN {read_again} END)[0]"
+    )
 
 
 def outline(text: str) -> Column:
