@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.operators.joins import look_up
 from kerbline.sources.scratch import materialize, scratch_tables
 
 
@@ -24,14 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         roots = passes.pop()
         while passes:
-            roots = (
-                passes.pop()
-                .join(roots.toDF("leader", "root"), "leader", "left")
-                .selectExpr("node", "coalesce(root, leader) AS leader")
-            )
-        roots = store(roots)
+            led = look_up(passes.pop(), roots.toDF("leader", "root"), ["leader"], "left")
+            roots = store(led.selectExpr("node", "coalesce(root, leader) AS leader"))
         names = store(roots.groupBy("leader").agg(F.min("node").alias("component")))
-        return materialize(roots.join(names, "leader").select("node", "component"))
+        return materialize(look_up(roots, names, ["leader"]).select("node", "component"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -1,11 +1,17 @@
 """Join helpers."""
 
 import re
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.sources.scratch import materialize
+
+# Salts land in tasks by hash, so each holds well under a task's share of the rows.
+_SALTS_PER_TASK = 4
+
 
 def stored_bytes(rows: DataFrame) -> int:
     """The size of all tables that ``rows`` is read from; huge where Spark does not know it."""
@@ -20,21 +26,57 @@ def broadcast_if_small(rows: DataFrame, growth: int) -> DataFrame:
     takes the size of a join for the product of its inputs, so left alone it would shuffle the big
     side before it finds out. Beyond the threshold, the join is an ordinary shuffled one.
     """
+    return F.broadcast(rows) if _fits_broadcast(rows, growth) else rows
+
+
+def _fits_broadcast(rows: DataFrame, growth: int) -> bool:
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     threshold = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-    return F.broadcast(rows) if stored_bytes(rows) * growth <= threshold else rows
+    return stored_bytes(rows) * growth <= threshold
 
 
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Like ``left.join(right, keys, how)``, but a null key matches a null key."""
-    renamed = {key: f"right_{key}" for key in keys}
+    renamed = {key: f"right_{uuid.uuid4().hex}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread: str = "*"
+) -> DataFrame:
+    """An inner or left ``join_matching_nulls`` in which one key may hold most of ``rows``.
+
+    ``table`` is stored, and is broadcast if it fits ``spark.sql.autoBroadcastJoinThreshold``.
+    Beyond that, the keys are counted first. The rows of a frequent key are dealt out to several
+    salts by the column ``spread``, or else by all, and its rows in ``table`` are repeated for each.
+    A row's salt follows from its content, so a task that is run again sends it to the same place.
+    """
+    if _fits_broadcast(table, growth=1):
+        return join_matching_nulls(rows, F.broadcast(table), keys, how)
+
+    hashed, salts, salt = (f"{name}_{uuid.uuid4().hex}" for name in ("hashed", "salts", "salt"))
+    shares = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.groupBy(F.xxhash64(*keys).alias(hashed)).count()
+    share = counted.select(F.ceil(F.sum("count") / shares)).scalar()
+    needed = counted.select(hashed, F.ceil(F.col("count") / share).alias(salts))
+    # Fewer than ``shares`` keys can hold more than one share each, which bounds this broadcast.
+    frequent = F.broadcast(materialize(needed.where(F.col(salts) > 1).hint("rebalance")))
+
+    def salted(side: DataFrame, own_salt: Column) -> DataFrame:
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        marked = side.join(frequent, key_hash == F.col(hashed), "left")
+        return marked.withColumn(salt, own_salt).drop(hashed, salts)
+
+    n_salts = F.coalesce(salts, F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread), n_salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join_matching_nulls(dealt, repeated, [*keys, salt], how).drop(salt)
+
+
 def without_rows_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys, nulls included, do not occur in ``known``."""
     return join_matching_nulls(rows, known.selectExpr(*keys), keys, "left_anti")

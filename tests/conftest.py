@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from kerbline.session import build_session
+from kerbline.session import build_session, temporary_settings
 from kerbline.sources.files import Location
 from kerbline.sources.lake import Lake
 from tests import awkward_city
@@ -41,6 +41,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def no_broadcasts(spark) -> Iterator[None]:
+    """Plan as for tables that are all too large to broadcast."""
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(Location(spark, str(tmp_path / "lake")))

@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kerbline.operators import graphs, joins, proximity, quantiles, sequences
+from kerbline.session import temporary_settings
 from kerbline.sources.scratch import materialize
 from tests.building import at, frame
 from tests.comparing import assert_same_rows, metres_between, plan_of
@@ -172,6 +173,33 @@ def test_a_broadcast_is_asked_for_only_below_the_threshold(spark):
     assert "strategy=broadcast" not in plan_of(joins.broadcast_if_small(rows, growth=5), "extended")
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_large_to_broadcast_spreads_frequent_keys(spark, no_broadcasts, how):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(9000).selectExpr("id", key, "0 AS right_key", "0 AS salt")
+    table = materialize(spark.range(6000).selectExpr("int(nullif(id, 0)) AS key", "-id AS value"))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = joins.look_up(rows, table, ["key"], how)
+        tasks = dict(found.groupBy(F.spark_partition_id()).count().collect())
+
+    assert max(tasks.values()) < 2000
+    assert_same_rows(found, joins.join_matching_nulls(rows, table, ["key"], how))
+
+
+def test_a_salted_lookup_matches_what_a_join_takes_for_equal(spark, no_broadcasts):
+    key = "array(double(element_at(array('0.0', '-0.0', 'NaN'), int(id % 3 + 1)))) AS key"
+    rows = spark.range(900).selectExpr("id", key)
+    table = materialize(spark.range(1, 3).selectExpr(key, "id AS value"))
+    assert joins.look_up(rows, table, ["key"]).count() == 900
+    assert joins.look_up(rows.limit(0), table, ["key"]).count() == 0
+
+
+def test_a_small_lookup_shuffles_nothing(spark):
+    table = materialize(spark.range(10).selectExpr("id AS key", "-id AS value"))
+    found = joins.look_up(spark.range(100).selectExpr("id % 20 AS key"), table, ["key"])
+    assert "hashpartitioning" not in plan_of(found) and found.count() == 50
+
+
 def test_a_window_with_margins_sees_what_one_over_the_whole_series_does(series):
     moments = series.groupBy("key", "time").agg(F.min("number").alias("number"))
 
