@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.plans.steps import Counts, report
+from kerbline.session import temporary_settings
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import Ledger, Table, dates_of
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# With these, a scan neither splits a file nor gives a task two of them.
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "64g",
+    "spark.sql.files.openCostInBytes": "64g",
+}
+
 
 def file_layout(table: Table) -> DataFrame:
     """Per date, its ``files``, ``bytes`` and ``rows``. No column of the table is read."""
@@ -51,7 +58,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, before: date =
         if _row_counts(copy, files) != _row_counts(table, files):
             raise RuntimeError(f"{table.name} changed while being compacted; nothing was replaced")
         Ledger(copy.location).record("_verified")
-        table.write(_in_files(copy, files), "overwrite", partitionOverwriteMode="dynamic")
+        with temporary_settings(table.location.spark, _ONE_FILE_PER_TASK):
+            table.write(copy.read(files), "overwrite", partitionOverwriteMode="dynamic")
         Ledger(copy.location).record("_applied")
         file_system, own_copy = copy.location.hadoop()
         file_system.delete(own_copy, True)
