@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import exprs
 from kerbline.llm.batches import Store, stored_steps
-from kerbline.operators.joins import join_matching_nulls
+from kerbline.operators.joins import join_matching_nulls, look_up
 from kerbline.sources.scratch import materialize
 
 # Adds a ``weight`` to a table with one row per ``source``.
@@ -67,7 +67,8 @@ class Mixture:
     So a source misses its target by at most half of a small document, and reruns agree.
 
     The null source is a source like any other. A null size is 0, and a null or negative weight is
-    0. Every row counts as a document; a source's rows with one id, or none, are taken together.
+    0. Every row counts as a document. A source's rows with one id are taken together, and so are
+    those of one size that have no id.
     """
 
     weights: Weights
@@ -78,7 +79,7 @@ class Mixture:
     def plan(self, docs: DataFrame, size: Column) -> DataFrame:
         """Each row's id, source, ``size`` and ``repeats``, and its source's size and target."""
         sizes = self._sizes(docs, size)
-        planned = join_matching_nulls(sizes, self._quotas(sizes), ["source"])
+        planned = look_up(sizes, self._quotas(sizes), ["source"], spread="draw")
         repeats = _repeats(F.col("quota"), F.col("draw")).alias("repeats")
         return planned.select(
             "doc_id", "source", "size", "quota.source_size", "quota.target", repeats
@@ -86,18 +87,19 @@ class Mixture:
 
     def apply(self, docs: DataFrame, size: Column) -> DataFrame:
         """The rows of ``docs``, each as often as the mixture takes it."""
-        name = f"quota_{uuid.uuid4().hex}"
-        quotas = self._quotas(self._sizes(docs, size)).select(F.struct("*").alias(name))
-        planned = docs.join(quotas, F.col("source").eqNullSafe(F.col(name).source))
-        repeats = _repeats(F.col(name).quota, self._draw()).cast("int")
-        return planned.withColumn(name, F.explode(F.array_repeat(F.lit(0), repeats))).drop(name)
+        quota, draw = (f"{name}_{uuid.uuid4().hex}" for name in ("quota", "draw"))
+        quotas = self._quotas(self._sizes(docs, size)).withColumnRenamed("quota", quota)
+        drawn = docs.withColumn(draw, self._draw(_whole_size(size)))
+        planned = look_up(drawn, quotas, ["source"], spread=draw)
+        copies = F.array_repeat(F.lit(0), _repeats(F.col(quota), F.col(draw)).cast("int"))
+        return planned.withColumn(quota, F.explode(copies)).drop(quota, draw)
 
-    def _draw(self) -> Column:
-        return F.xxhash64(F.lit(self.seed), "doc_id")
+    def _draw(self, size: Column) -> Column:
+        return F.xxhash64(F.lit(self.seed), "doc_id", F.when(F.isnull("doc_id"), size))
 
     def _sizes(self, docs: DataFrame, size: Column) -> DataFrame:
-        size = F.greatest(size.cast("long"), F.lit(0)).alias("size")
-        return materialize(docs.select("doc_id", "source", size)).withColumn("draw", self._draw())
+        sizes = materialize(docs.select("doc_id", "source", _whole_size(size).alias("size")))
+        return sizes.withColumn("draw", self._draw(F.col("size")))
 
     def _quotas(self, sizes: DataFrame) -> DataFrame:
         """Each ``source`` with the ``quota`` that tells how often any of its documents is taken."""
@@ -138,12 +140,16 @@ class Mixture:
         return sources.withColumn("target", target)
 
 
+def _whole_size(size: Column) -> Column:
+    return F.greatest(size.cast("long"), F.lit(0))
+
+
 def _last_slices(sizes: DataFrame, targets: DataFrame, store: Store) -> DataFrame:
     """For each source, the slice in which its fractional epoch ends, and the draws chosen there.
 
     Slices before it are taken whole, so only their sums are ever ordered, never a source's rows.
     """
-    sliced = join_matching_nulls(sizes, targets, ["source"]).selectExpr(
+    sliced = look_up(sizes, targets, ["source"], spread="draw").selectExpr(
         "source", "remainder", "draw", "size", "pmod(draw, slices) AS slice"
     )
     before = "sum(held) OVER (PARTITION BY source ORDER BY slice) - held"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm import queries
 from kerbline.llm.mixing import Mixture, named_weights, repeating_weights, word_count
+from kerbline.session import temporary_settings
 from tests.building import frame
 from tests.comparing import plan_of
 from tests.llm.corpus import DOCUMENTS, stored_rows, with_clashing_columns, words_of
@@ -47,6 +48,22 @@ def test_a_large_source_meets_its_target_whatever_the_partitioning(spark):
     assert first == repeats(docs.repartition(3)) != repeats(docs, seed=1)
 
 
+def test_rows_without_ids_come_near_their_target(spark):
+    docs = spark.range(5000).selectExpr("bigint(NULL) AS doc_id", "'a' AS source", "id % 97 AS n")
+    mixed = Mixture(repeating_weights([1]), budget=1.4).apply(docs, F.col("n"))
+    taken, size = (rows.agg(F.sum("n")).first()[0] for rows in (mixed, docs))
+    assert taken == pytest.approx(1.4 * size, rel=0.01)
+
+
+def test_a_large_source_among_too_many_to_broadcast_is_spread_over_tasks(spark, no_broadcasts):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'hot', string(id)) source")
+    mixture = Mixture(named_weights({"hot": 6000}, others=1), budget=1.25)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        mixed = mixture.apply(docs, F.lit(10)).withColumn("task", F.spark_partition_id())
+        tasks = Counter(row.task for row in mixed.collect() if row.source == "hot")
+    assert tasks.total() == 6000 and max(tasks.values()) < 2000
+
+
 def test_applying_repeats_whole_rows_as_planned_and_runs_no_python(spark):
     rows = [(n, "w " * (n % 7), f"s{n % 4}") for n in range(60)]
     rows += [(None, "x y", None), (None, "z", None), (5, None, "s1"), rows[1], rows[1]]
