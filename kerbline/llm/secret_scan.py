@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.batches import stored_steps, whole_text
 from kerbline.llm.spans import with_masked_text
+from kerbline.operators.joins import look_up
 from kerbline.sources.scratch import materialize
 
 # Patterns whose matches are always reported, each with the least length of its last group.
@@ -84,12 +85,17 @@ class SecretScan:
         return placed.selectExpr("doc_id", "coalesce(found.secrets, array()) AS secrets")
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """All rows of ``docs``, with each reported secret replaced by a mark such as ``[HEX]``."""
+        """All rows of ``docs``, with each reported secret replaced by a mark such as ``[HEX]``.
+
+        Texts in which no pattern matches pass the join by, so most of a corpus is never shuffled.
+        """
         name = f"found_{uuid.uuid4().hex}"
         found = F.col(name)
         secrets = self._scanned(docs)[1].select(F.struct("*").alias(name))
         same = F.col("doc_id").eqNullSafe(found.doc_id) & (F.xxhash64("text") == found.text_hash)
-        return with_masked_text(docs.join(secrets, same, "left"), found.secrets).drop(name)
+        suspect = F.arrow_udf(_match_any_pattern, "BOOLEAN")(whole_text())
+        masked = with_masked_text(docs.where(suspect).join(secrets, same, "left"), found.secrets)
+        return docs.where(~suspect).union(masked.drop(name))
 
     def _scanned(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every row's id and text hash, and the reported secrets of those that have some."""
@@ -104,7 +110,7 @@ class SecretScan:
                 )
             )
             candidates = rows.selectExpr("*", "inline(candidates)").drop("candidates")
-            judged = candidates.join(store(self._ownership(candidates)), "digest")
+            judged = look_up(candidates, store(self._ownership(candidates)), ["digest"])
             fields = "start, precedence, end, kind, verdict, owners, repositories"
             secrets = (
                 judged.where(f"precedence < {len(BASE_PATTERNS)} OR verdict = 'live'")
@@ -149,11 +155,14 @@ def looks_generated(value: str) -> bool:
     return entropy >= min(3, math.log2(len(value)) - 0.6) and changes >= max(2, len(value) / 12)
 
 
+def _match_any_pattern(texts: pa.Array) -> pa.Array:
+    """One linear pass that tells the few texts which are worth a closer look."""
+    return pc.match_substring_regex(texts, "|".join(pattern for pattern, _ in _PATTERNS.values()))
+
+
 def _candidates(texts: pa.Array) -> pa.Array:
     found: list[list[dict]] = [[] for _ in range(len(texts))]
-    # One linear pass tells the few texts that are worth a closer look.
-    anything = "|".join(pattern for pattern, _ in _PATTERNS.values())
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, anything)).to_pylist():
+    for row in pc.indices_nonzero(_match_any_pattern(texts)).to_pylist():
         found[row] = list(_candidates_in(texts[row].as_py()))
     return pa.array(found, pa.list_(_CANDIDATE))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kerbline.llm import queries
 from kerbline.llm.secret_scan import SecretScan, looks_generated
 from tests.building import frame
+from tests.comparing import plan_of
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns
 
 COPIED = "q7Zt2Lw9Xb4Nc8Vd1Rf5Hg3Kj6M"
@@ -49,7 +50,7 @@ def test_base_spans_equal_the_plain_patterns(spark, tmp_path):
     assert all(sum(column) > 20 for column in zip(*(row[1:4] for row in rows)))
 
 
-def test_ownership_tells_copied_examples_from_live_credentials(spark):
+def test_ownership_tells_copied_examples_from_live_credentials(spark, no_broadcasts):
     rows = [(n, f"token={COPIED} or {COPIED}", f"owner {n}") for n in range(3)]
     rows += [(10 + n, f"use {LEAKED} here", "owner 0") for n in range(2)]
     rows += [(20 + n, f"secret: {FORKED}", f"owner {max(n - 7, 0)}") for n in range(10)]
@@ -88,3 +89,10 @@ def test_redaction_changes_only_the_secrets(spark):
         *[(masked, len(masked), "extra")] * 2,
         (None, -1, "extra"),
     ]
+
+
+def test_texts_without_candidates_are_redacted_without_a_shuffle(spark, no_broadcasts):
+    redacted = SecretScan().redact(documents(spark, ["clean", f"use {LEAKED} here", None]))
+    passing, joined = plan_of(redacted, "simple").split("SortMergeJoin")
+    assert "Union" in passing and "Exchange" not in passing and "Exchange" in joined
+    assert [row.text for row in sorted(redacted.collect())] == ["clean", "use [OPAQUE] here", None]
