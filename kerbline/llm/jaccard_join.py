@@ -34,6 +34,7 @@ from kerbline.llm.linking import LINKS, in_components, spanning_links
 from kerbline.llm.prefix_tree import PrefixTree
 from kerbline.llm.shingles import RankedSet, ranked_sets
 from kerbline.operators.graphs import connected_components
+from kerbline.operators.joins import look_up
 from kerbline.sources.scratch import materialize
 
 # Short sets weigh this many n-grams, which bounds the sets of a tile as well as its bytes.
@@ -83,8 +84,8 @@ class JaccardJoin:
                 crowded = store(in_components(crowded, components))
                 weights = crowded.groupBy("cell", "node").agg(F.sum("load").alias("load"))
                 cores = weights.groupBy("cell").agg(F.expr("max(struct(load, node)).node AS core"))
-                sided = crowded.join(store(cores), "cell").selectExpr("*", "node = core AS settled")
-                tiles = self._facing_tiles(sided, store)
+                sided = look_up(crowded, store(cores), ["cell"])
+                tiles = self._facing_tiles(sided.selectExpr("*", "node = core AS settled"), store)
                 members = in_components(members, self._components(tiles, sets))
             return materialize(
                 members.selectExpr("doc_id", "size AS n_shingles", "node AS component_id")
@@ -141,7 +142,7 @@ class JaccardJoin:
             )
             .where("needed")
         )
-        seats = store(seats.join(store(cells), "cell").drop("first_cell", "needed"))
+        seats = store(look_up(seats, store(cells), ["cell"]).drop("first_cell", "needed"))
         return ranked.copies, sets, seats
 
     def _tiles_for(self, which: str) -> Column:
@@ -159,7 +160,7 @@ class JaccardJoin:
             self._tiles_for("NOT settled").alias("open_columns"),
             self._tiles_for("settled").alias("settled_columns"),
         )
-        placed = seats.join(store(grid), "cell")
+        placed = look_up(seats, store(grid), ["cell"])
 
         def side(members: DataFrame, own: str, faced: str) -> DataFrame:
             draw = "xxhash64(cell, doc_id)"

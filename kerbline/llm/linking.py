@@ -5,6 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.joins import look_up
+
 LINKS = "node BIGINT, neighbour BIGINT"
 
 
@@ -28,5 +30,5 @@ def spanning_links(nodes: np.ndarray, neighbours: np.ndarray) -> pa.RecordBatch:
 
 def in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each row's ``node`` by its component, if it is in one."""
-    placed = rows.join(components, "node", "left")
+    placed = look_up(rows, components, ["node"], "left")
     return placed.withColumn("node", F.coalesce("component", "node")).drop("component")

@@ -28,6 +28,7 @@ from kerbline.llm.batches import (
 )
 from kerbline.llm.exchange import PARCELS, Exchange, Parcels, as_table
 from kerbline.llm.hashing import combined, scrambled, span_hashes
+from kerbline.operators.joins import look_up
 
 # An n-gram that several sets hold. Its ``home`` is the id of one of them, the same for all.
 SHARED = np.dtype([("rank", "<u8"), ("home", "<i8")])
@@ -119,7 +120,7 @@ def ranked_sets(
         .drop("size")
     )
     copies = store(
-        chosen.join(originals, "digest").selectExpr(
+        look_up(chosen, originals, ["digest"]).selectExpr(
             "doc_id", "size", "IF(size > 0, original, doc_id) AS original", "only_text"
         )
     )

@@ -99,6 +99,12 @@ def test_groups_equal_brute_force(spark, texts, join):
     assert sorted(groups.collect()) == [(n, len(shingles(texts[n])), least[n]) for n in least]
 
 
+def test_groups_equal_brute_force_when_copies_and_cells_are_salted(spark, no_broadcasts, texts):
+    least = smallest_reachable(range(len(texts)), all_links(texts))
+    groups = JaccardJoin(tile_size=65_536).groups(documents(spark, texts))
+    assert sorted(groups.select("doc_id", "component_id").collect()) == sorted(least.items())
+
+
 def test_pairs_lose_no_link_between_different_sets(spark, texts):
     links = all_links(texts)
     first = smallest_reachable(range(len(texts)), (pair for pair in links if links[pair] == 1))
