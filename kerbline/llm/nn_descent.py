@@ -25,6 +25,7 @@ from kerbline.llm.linking import LINKS, in_components
 from kerbline.llm.neighbour_lists import LISTS, NODE, Listing
 from kerbline.llm.vectors import Crowds, by_space
 from kerbline.operators.graphs import connected_components
+from kerbline.operators.joins import look_up
 from kerbline.sources.scratch import materialize
 
 log = logging.getLogger("kerbline")
@@ -52,7 +53,7 @@ class NeighbourGraph:
 
     def groups(self) -> DataFrame:
         """Each ``vec_id`` with ``n_links``, the least id that links reach, and if it is that."""
-        counted = self.members.join(self.counts, "node", "left")
+        counted = look_up(self.members, self.counts, ["node"], "left")
         return in_components(counted, self.components).selectExpr(
             "vec_id",
             "coalesce(n_links, 0L) AS n_links",
@@ -132,7 +133,7 @@ class NeighbourDescent:
             F.expr(f"ceil(count(*) / {_CROWD_BLOCK_TILES * self.tile_size}) AS blocks"),
             F.bool_or("crowded").alias("is_crowd"),
         )
-        members = placed.join(store(sizes.where("is_crowd")), "component")
+        members = look_up(placed, store(sizes.where("is_crowd")), ["component"], spread="node")
         return Crowds(materialize(members.drop("crowded", "is_crowd")), self.threshold)
 
     def _confirmed(self, recall: float | None) -> bool:
@@ -175,7 +176,8 @@ class NeighbourDescent:
         coded = graph.select("node", "space", "vector").mapInArrow(
             sides, "node BIGINT, space BIGINT, codes ARRAY<BIGINT>"
         )
-        leaves = coded.join(depths, "space").selectExpr("*", "posexplode(codes) AS (tree, code)")
+        placed = look_up(coded, depths, ["space"], spread="node")
+        leaves = placed.selectExpr("*", "posexplode(codes) AS (tree, code)")
         meeting = "xxhash64(space, tree, code % shiftleft(1L, bits)) AS meeting"
         return leaves.selectExpr(meeting, "node", "true AS fresh", "false AS thorough")
 
@@ -250,7 +252,7 @@ def _folded(vectors: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
         .groupBy("label", "vector")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    members = rows.where("usable").join(nodes, ["label", "vector"]).select("vec_id", "node")
+    members = look_up(rows.where("usable"), nodes, ["label", "vector"]).select("vec_id", "node")
     alone = rows.where("NOT usable").selectExpr("vec_id", "vec_id AS node")
     nodes = nodes.selectExpr("node", "xxhash64(label, size(vector)) AS space", "vector", "copies")
     return materialize(members.union(alone)), nodes

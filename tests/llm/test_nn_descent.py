@@ -69,7 +69,7 @@ def test_the_audit_reports_the_true_recall_of_an_unfinished_search(spark, plante
     assert "audited recall" in caplog.text
 
 
-def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
+def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark, no_broadcasts):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 0.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
