@@ -6,7 +6,7 @@ band repeats itself, and text above it is encoded data or noise.
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -89,6 +89,40 @@ class QualityRules:
         """The rows of ``docs`` that pass."""
         return docs.where(self._judged().kept)
 
+    def fitted_to(
+        self, trusted: DataFrame, deviations: float = 4.0, least_documents: int = 30
+    ) -> "QualityRules":
+        """These rules with narrower bands, learnt from all documents of a ``trusted`` corpus.
+
+        Each doubling of length gets a band of ``deviations`` standard deviations around its mean
+        ratio, if ``least_documents`` of that length pass the word rules and their ratios differ.
+        Shorter and longer texts keep their bands, so an empty corpus changes nothing.
+        """
+        measured = trusted.select(F.length(text_bytes()).alias("n_bytes"), self._judged())
+        octaves = (
+            measured.toDF("n_bytes", "report")
+            .selectExpr("log2(n_bytes) AS length", "report.compression_ratio AS ratio")
+            .where("NOT report.base_failed")
+            .groupBy(F.floor("length"))
+            .agg(
+                F.expr("int(pow(2, avg(length))) AS n_bytes"),
+                F.avg("ratio").alias("mean"),
+                # What is left of the spread once the trend within the octave is taken out.
+                F.expr("stddev(ratio) * sqrt(abs(1 - nvl(regr_r2(ratio, length), 0))) AS spread"),
+                F.count("*").alias("documents"),
+            )
+            .where((F.col("documents") >= least_documents) & (F.col("spread") > 0))
+            .select("n_bytes", "mean", F.col("spread") * deviations)
+        )
+        # No text has 2 ** 31 bytes, so these are at most 31 rows.
+        fitted = sorted(Band(n, mean - room, mean + room) for n, mean, room in octaves.collect())
+        if not fitted:
+            return self
+        shortest, longest = fitted[0].n_bytes // 2, fitted[-1].n_bytes * 2
+        edges = [Band(n_bytes, *self._band(n_bytes)) for n_bytes in (shortest, longest)]
+        beyond = [band for band in self.bands if not shortest <= band.n_bytes <= longest]
+        return replace(self, bands=tuple(sorted([*fitted, *edges, *beyond])))
+
     def judge(self, text: bytes, compressor: zstandard.ZstdCompressor) -> dict:
         words = text.split()
         lines = [line for line in text.split(b"\n") if line.strip()]

@@ -88,3 +88,25 @@ def test_the_bands_reject_no_document_that_is_labelled_good(spark, large_dir):
     good = {row["doc_id"] for row in stored_rows(large_dir, "labels") if row["quality"]}
     report = queries.quality_report(spark, large_dir).where("NOT base_failed").collect()
     assert {row.kept for row in report if row.doc_id in good} == {True}
+
+
+def test_fitted_bands_catch_held_out_junk_that_the_word_rules_miss(spark, large_dir):
+    docs, labels = (spark.read.parquet(f"{large_dir}/{n}.parquet") for n in ("documents", "labels"))
+    labelled = docs.join(labels, "doc_id")
+    rules = QualityRules().fitted_to(labelled.where("quality = 1 AND doc_id % 2 = 0"))
+
+    report = rules.report(labelled.where("doc_id % 2 = 1")).where("NOT base_failed")
+    outcomes = report.join(labels, "doc_id").selectExpr("quality", "int(kept) AS kept")
+    kept = dict(outcomes.groupBy("quality").avg("kept").collect())
+    assert kept[1] > 0.99 and kept[0] < 0.6
+
+    # Far longer than any text that was fitted: only its chunks tell another kind of prose apart.
+    held_out = sorted(labelled.where("quality = 1 AND doc_id % 4 = 1 AND lang = 'en'").collect())
+    long_texts = documents(spark, ["\n".join(row.text for row in held_out), prose(4, 150_000)])
+    reasons = [row.reason for row in sorted(rules.report(long_texts).collect())]
+    assert reasons == [None, "odd_chunks"]
+
+
+def test_a_corpus_without_variety_leaves_the_bands_as_they_are(spark):
+    for texts in ([], [None, "", "too short", prose(1, 500), *[prose(2, 80)] * 50]):
+        assert QualityRules().fitted_to(documents(spark, texts)) == QualityRules()
