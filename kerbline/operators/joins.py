@@ -26,10 +26,11 @@ def broadcast_if_small(rows: DataFrame, growth: int) -> DataFrame:
     takes the size of a join for the product of its inputs, so left alone it would shuffle the big
     side before it finds out. Beyond the threshold, the join is an ordinary shuffled one.
     """
-    return F.broadcast(rows) if _fits_broadcast(rows, growth) else rows
+    return F.broadcast(rows) if fits_broadcast(rows, growth) else rows
 
 
-def _fits_broadcast(rows: DataFrame, growth: int) -> bool:
+def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether ``growth`` times the stored size of ``rows`` is within the broadcast threshold."""
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     threshold = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
@@ -55,7 +56,7 @@ def look_up(
     salts by the column ``spread``, or else by all, and its rows in ``table`` are repeated for each.
     A row's salt follows from its content, so a task that is run again sends it to the same place.
     """
-    if _fits_broadcast(table, growth=1):
+    if fits_broadcast(table):
         return join_matching_nulls(rows, F.broadcast(table), keys, how)
 
     hashed, salts, salt = (f"{name}_{uuid.uuid4().hex}" for name in ("hashed", "salts", "salt"))
