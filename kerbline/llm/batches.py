@@ -1,5 +1,7 @@
 """Handing texts and groups of rows to Python in pieces of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
@@ -93,6 +95,32 @@ def unpacked(values: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.
     return records, np.r_[0, np.cumsum(pc.binary_length(values).to_numpy())] // records.itemsize
 
 
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` whose workers hand freed memory back after each batch and after the task.
+
+    Spark keeps its Python workers, and Arrow's allocator and NumPy's each keep what they once
+    needed. A worker would otherwise hold the sum of their peaks through all later jobs.
+    """
+
+    def releasing(batches: Batches) -> Batches:
+        for batch in batches:
+            _release_memory()
+            yield batch
+
+    def run(batches: Batches) -> Batches:
+        yield from work(releasing(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -122,4 +150,4 @@ def map_groups(
             yield from work(table, bounds_of(table))
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.mapInArrow(whole_groups, schema)
+    return map_batches(ordered, whole_groups, schema)

@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import Batches, text_slices, whole_text
+from kerbline.llm.batches import Batches, map_batches, text_slices, whole_text
 
 # The pattern that splits a text into the pieces which are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,7 +53,7 @@ class ByteBpe:
     def encode(self, docs: DataFrame) -> DataFrame:
         """For each row, ``doc_id`` and the token ``ids`` of its text."""
         texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-        return texts.mapInArrow(self._encoded, "doc_id BIGINT, ids ARRAY<INT>")
+        return map_batches(texts, self._encoded, "doc_id BIGINT, ids ARRAY<INT>")
 
     def decode(self, tokens: DataFrame) -> DataFrame:
         """For each row, ``doc_id`` and the bytes ``decoded`` from its ``ids``.
@@ -62,7 +62,8 @@ class ByteBpe:
         bytes; ids that hold a null or an unknown number give null.
         """
         ids = tokens.select(F.col("doc_id").cast("long"), F.col("ids").cast("ARRAY<INT>"))
-        return ids.mapInArrow(
+        return map_batches(
+            ids,
             lambda batches: (batch.drop_columns("ids") for batch in self._decoded(batches)),
             "doc_id BIGINT, decoded BINARY",
         )
@@ -70,7 +71,8 @@ class ByteBpe:
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """``encode`` and ``decode`` in one pass, with the ``ids`` and the ``decoded`` bytes."""
         texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-        return texts.mapInArrow(
+        return map_batches(
+            texts,
             lambda batches: self._decoded(self._encoded(batches)),
             "doc_id BIGINT, ids ARRAY<INT>, decoded BINARY",
         )

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import Batches
+from kerbline.llm.batches import Batches, map_batches
 
 Parcels = Iterable[tuple[int, bytes]]
 
@@ -51,7 +51,7 @@ class Exchange:
             for load in pack(batches, self.width):
                 yield from as_table(load).to_batches()
 
-        return rows.sortWithinPartitions(*rows.columns).mapInArrow(packing, PARCELS)
+        return map_batches(rows.sortWithinPartitions(*rows.columns), packing, PARCELS)
 
     def deliver(
         self,
@@ -72,7 +72,7 @@ class Exchange:
             parcels = lanes.groupBy("address", "lane").applyInArrow(relaying(width), PARCELS)
         tasks, address = min(self.buckets, _MOST_TASKS), F.col("address").cast("int")
         by_bucket = parcels.repartitionById(tasks, address).sortWithinPartitions("address")
-        return by_bucket.mapInArrow(lambda batches: _finished(batches, finish), schema)
+        return map_batches(by_bucket, lambda batches: _finished(batches, finish), schema)
 
 
 def _finished(batches: Batches, finish: Callable[[list[bytes]], pa.Table]) -> Batches:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.batches import stored_steps, whole_text
 from kerbline.llm.spans import with_masked_text
-from kerbline.operators.joins import look_up
+from kerbline.operators.joins import fits_broadcast, look_up
 from kerbline.sources.scratch import materialize
 
 # Patterns whose matches are always reported, each with the least length of its last group.
@@ -87,15 +87,20 @@ class SecretScan:
     def redact(self, docs: DataFrame) -> DataFrame:
         """All rows of ``docs``, with each reported secret replaced by a mark such as ``[HEX]``.
 
-        Texts in which no pattern matches pass the join by, so most of a corpus is never shuffled.
+        If the secrets are too many to broadcast, only texts that match a pattern are shuffled.
         """
         name = f"found_{uuid.uuid4().hex}"
         found = F.col(name)
         secrets = self._scanned(docs)[1].select(F.struct("*").alias(name))
         same = F.col("doc_id").eqNullSafe(found.doc_id) & (F.xxhash64("text") == found.text_hash)
+
+        def masked(rows: DataFrame, listed: DataFrame) -> DataFrame:
+            return with_masked_text(rows.join(listed, same, "left"), found.secrets).drop(name)
+
+        if fits_broadcast(secrets):
+            return masked(docs, F.broadcast(secrets))
         suspect = F.arrow_udf(_match_any_pattern, "BOOLEAN")(whole_text())
-        masked = with_masked_text(docs.where(suspect).join(secrets, same, "left"), found.secrets)
-        return docs.where(~suspect).union(masked.drop(name))
+        return docs.where(~suspect).union(masked(docs.where(suspect), secrets))
 
     def _scanned(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every row's id and text hash, and the reported secrets of those that have some."""

@@ -21,6 +21,7 @@ from kerbline.llm.batches import (
     Batches,
     Store,
     cuts,
+    map_batches,
     opens_run,
     run_starts,
     shuffle_partitions,
@@ -101,7 +102,8 @@ def ranked_sets(
 ) -> RankedSets:
     """Count the n-grams of all ``texts``, which have a ``doc_id`` and a binary ``text``."""
     profiles = store(
-        texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        map_batches(
+            texts.withColumn("text_hash", F.xxhash64("text")),
             partial(_profiles, words),
             "doc_id BIGINT, text_hash BIGINT, size BIGINT, digest BINARY,"
             " repeated ARRAY<STRUCT<gram: BIGINT, sets: BIGINT>>",
