@@ -12,7 +12,7 @@ from kerbline.llm.linking import spanning_links
 from kerbline.llm.vectors import unit_vectors
 
 # The columns that a node keeps throughout, and those that each merge gives it.
-NODE = ("node", "space", "vector", "copies", "true_links")
+NODE = ("node", "space", "vector", "copies")
 LISTS = (
     "entries BINARY, floor DOUBLE, links BIGINT, linked_copies BIGINT, gained BIGINT,"
     " crowded BOOLEAN, nearest ARRAY<STRUCT<other: BIGINT, fresh: BOOLEAN>>, hosts ARRAY<BIGINT>,"

@@ -4,7 +4,7 @@ Every vector keeps a list of its nearest known neighbours. Random projections gi
 In each pass, the neighbours of a vector and those that list it *meet* and are compared, since a
 neighbour's neighbour is likely to be a neighbour. A list that holds nothing but links is saturated:
 it may hide more of them, and is doubled until it does not. Passes go on until they find no more
-links and an audit against brute force confirms the recall.
+links and an audit against brute force confirms the recall (``recall_audit``).
 
 Equal vectors are folded into one before the search. A vector that saturates even the longest list
 is *crowded*, and so is whatever links with it. Its links then serve only to find its component,
@@ -12,6 +12,7 @@ inside which all links are counted exactly afterwards (``vectors.Crowds``).
 """
 
 import logging
+import math
 from dataclasses import dataclass, replace
 from functools import cache, partial
 
@@ -20,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import Batches, Store, drawn, map_groups, stored_steps
+from kerbline.llm.batches import Batches, Store, map_groups, stored_steps
 from kerbline.llm.linking import LINKS, in_components
 from kerbline.llm.neighbour_lists import LISTS, NODE, Listing
+from kerbline.llm.recall_audit import RecallAudit
 from kerbline.llm.vectors import Crowds, by_space
 from kerbline.operators.graphs import connected_components
 from kerbline.operators.joins import look_up
@@ -31,20 +33,22 @@ from kerbline.sources.scratch import materialize
 log = logging.getLogger("kerbline")
 
 _CODE_BITS = 40
+# Trees deeper than this part more pairs, and make up for it by their number.
+_BASE_DEPTH = 7
 # Counting makes no lists, so its blocks can be this many times larger than those of a meeting.
 _CROWD_BLOCK_TILES = 6
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The outcome of a search. ``recall`` is audited outside crowds; None without links."""
+    """The outcome of a search. ``recall`` is audited outside crowds."""
 
     members: DataFrame
     components: DataFrame
     counts: DataFrame
     node_links: DataFrame
     passes: int
-    recall: float | None
+    recall: float
 
     def links(self) -> DataFrame:
         """``vec_id`` < ``other_id`` and ``cosine``. The first of equal vectors stands for all."""
@@ -67,11 +71,12 @@ class NeighbourDescent:
     """Links vectors of the same ``label`` and length whose cosine is ``threshold`` or more.
 
     Lists start with room for ``neighbours`` and grow up to ``longest_list``. They are seeded from
-    ``trees`` random partitions into leaves of about ``leaf_size``. A task compares at most about
-    ``tile_size`` vectors with as many. The audit compares ``audit_size`` vectors, drawn by hash,
-    with all. While it finds less than ``target_recall`` of their links and passes gain nothing,
-    lists are made longer. If ``max_passes`` do not suffice, a warning is logged, and the graph says
-    what recall it reached.
+    random partitions into leaves of about ``leaf_size``: ``trees`` of them, and more for a large
+    label (``forest``). A task compares at most about ``tile_size`` vectors with as many. The audit
+    compares about ``audit_size`` vectors, drawn by hash, with all, and grows until ``audit_linked``
+    of them have links or it holds every vector. While less than ``target_recall`` of their links
+    are found and passes gain nothing, lists are made longer and new trees are drawn. If
+    ``max_passes`` do not suffice, a warning is logged, and the graph says what recall it reached.
     """
 
     threshold: float = 0.93
@@ -84,6 +89,7 @@ class NeighbourDescent:
     target_recall: float = 0.98
     max_passes: int = 16
     seed: int = 0
+    audit_linked: int = 256
 
     def search(self, vectors: DataFrame) -> NeighbourGraph:
         """Search the rows of ``vec_id``, ``embedding`` and ``label``.
@@ -94,23 +100,33 @@ class NeighbourDescent:
         """
         with stored_steps(vectors.sparkSession) as store:
             members, nodes = _folded(vectors, store)
-            graph = store(nodes.join(self._audit(nodes), "node", "left")).withColumns(
+            spaces = store(nodes.groupBy("space").agg(F.count("*").alias("population")))
+            nodes = store(look_up(nodes, spaces, ["space"], spread="node"))
+            audit = RecallAudit(nodes, store, self.threshold, self.audit_size, self.seed)
+            graph = nodes.withColumns(
                 {"entries": F.lit(b""), "floor": F.lit(-np.inf), "crowded": F.lit(False)}
             )
             seeding = replace(self, tile_size=2 * self.leaf_size)
-            graph, progress = seeding._refined(graph, self._leaves(graph, store), 0, store)
+            graph, progress = seeding._refined(graph, self._leaves(nodes, 0), 0, store)
             search, passes, unlisted = self, 0, graph.select(F.inline("unlisted"))
+            seats = _meetings(graph)
             while passes < self.max_passes:
                 passes += 1
-                graph, progress = search._refined(graph, _meetings(graph), passes, store)
+                graph, progress = search._refined(graph, seats, passes, store)
                 unlisted = unlisted.union(graph.select(F.inline("unlisted")))
+                seats = _meetings(graph)
                 if progress["gaining"] <= progress["linked"] / 1000:
-                    if self._confirmed(progress["recall"]):
+                    recall = audit.recall(graph, self.audit_linked)
+                    if recall >= self.target_recall:
                         break
                     longer = min(2 * search.neighbours, 8 * self.neighbours)
                     search = replace(search, neighbours=longer)
-            if not self._confirmed(progress["recall"]):
-                log.warning("NN-descent ended at an audited recall of %.3f", progress["recall"])
+                    # A lone pair among unrelated vectors may have no common neighbour to meet at.
+                    seats = seats.unionByName(self._leaves(nodes, passes))
+            else:
+                recall = audit.recall(graph, self.audit_linked)
+            if recall < self.target_recall:
+                log.warning("NN-descent ended at an audited recall of %.3f", recall)
 
             linked = graph.where("links > 0").select("node", "entries")
             spanning = linked.mapInArrow(self._listing.spanning, LINKS)
@@ -120,7 +136,20 @@ class NeighbourDescent:
         listed = lists.mapInArrow(self._listing.links, f"{LINKS}, cosine DOUBLE")
         links = listed.where("node < neighbour").union(crowds.links())
         counts = lists.drop("entries")
-        return NeighbourGraph(members, components, counts, links, passes, progress["recall"])
+        return NeighbourGraph(members, components, counts, links, passes, recall)
+
+    def forest(self, population: int) -> tuple[int, int]:
+        """The number and the depth of the trees that seed so many comparable vectors.
+
+        A random plane parts two vectors with the probability angle / pi. The trees are so many that
+        a pair at the threshold is as likely to share a leaf at any depth as at ``_BASE_DEPTH``.
+        """
+        depth = min(max(math.ceil(math.log2(population / self.leaf_size)), 1), _CODE_BITS)
+        if depth <= _BASE_DEPTH or abs(self.threshold) >= 1:
+            return self.trees, depth
+        together = 1 - math.acos(self.threshold) / math.pi
+        factor = math.log1p(-(together**_BASE_DEPTH)) / math.log1p(-(together**depth))
+        return math.ceil(self.trees * factor), depth
 
     @property
     def _listing(self) -> Listing:
@@ -136,49 +165,30 @@ class NeighbourDescent:
         members = look_up(placed, store(sizes.where("is_crowd")), ["component"], spread="node")
         return Crowds(materialize(members.drop("crowded", "is_crowd")), self.threshold)
 
-    def _confirmed(self, recall: float | None) -> bool:
-        return recall is None or recall >= self.target_recall
-
-    def _audit(self, nodes: DataFrame) -> DataFrame:
-        """The ``true_links`` of a bounded sample of nodes, counted against all nodes in blocks."""
-        audited = drawn(nodes, self.audit_size, F.xxhash64(F.lit(self.seed), "node"))
-        sample = nodes.sparkSession.sparkContext.broadcast(list(by_space(audited)))
-        threshold = self.threshold
+    def _leaves(self, nodes: DataFrame, number: int) -> DataFrame:
+        """Meetings of vectors on the same sides of enough planes, drawn anew for each number."""
 
-        def count(batches: Batches) -> Batches:
-            asked = {space: (ids, units) for space, ids, units in sample.value}
-            for batch in batches:
-                for first in range(0, batch.num_rows, 1024):
-                    for space, ids, units in by_space(pa.table(batch.slice(first, 1024))):
-                        if space in asked:
-                            asking, queries = asked[space]
-                            near = (queries @ units.T >= threshold) & (asking[:, None] != ids)
-                            yield pa.record_batch({"node": asking, "found": near.sum(axis=1)})
-
-        counts = nodes.mapInArrow(count, "node BIGINT, found BIGINT")
-        return counts.groupBy("node").agg(F.sum("found").alias("true_links"))
-
-    def _leaves(self, graph: DataFrame, store: Store) -> DataFrame:
-        """The first meetings: vectors on the same sides of enough random planes."""
+        def coded(table: pa.Table) -> Batches:
+            populations = dict(zip(table["space"].to_pylist(), table["population"].to_pylist()))
+            for space, ids, units in by_space(table):
+                trees, depth = self.forest(populations[space])
+                above = units @ _planes(self.seed, number, units.shape[1], trees * depth) > 0
+                codes = above.reshape(-1, depth) @ (1 << np.arange(depth))
+                offsets = pa.array(np.arange(len(ids) + 1) * trees, pa.int32())
+                listed = pa.ListArray.from_arrays(offsets, codes)
+                spaces = np.full(len(ids), space)
+                yield pa.record_batch({"node": ids, "space": spaces, "codes": listed})
 
         def sides(batches: Batches) -> Batches:
             for batch in batches:
-                for space, ids, units in by_space(pa.table(batch)):
-                    above = units @ _planes(self.seed, units.shape[1], self.trees * _CODE_BITS) > 0
-                    codes = above.reshape(-1, _CODE_BITS) @ (1 << np.arange(_CODE_BITS))
-                    offsets = pa.array(np.arange(len(ids) + 1) * self.trees, pa.int32())
-                    listed = pa.ListArray.from_arrays(offsets, codes)
-                    spaces = np.full(len(ids), space)
-                    yield pa.record_batch({"node": ids, "space": spaces, "codes": listed})
-
-        bits = f"int(least(greatest(ceil(log2(count(*) / {self.leaf_size})), 1), {_CODE_BITS}))"
-        depths = store(graph.groupBy("space").agg(F.expr(f"{bits} AS bits")))
-        coded = graph.select("node", "space", "vector").mapInArrow(
+                for first in range(0, batch.num_rows, 2048):
+                    yield from coded(pa.table(batch.slice(first, 2048)))
+
+        placed = nodes.select("node", "space", "vector", "population").mapInArrow(
             sides, "node BIGINT, space BIGINT, codes ARRAY<BIGINT>"
         )
-        placed = look_up(coded, depths, ["space"], spread="node")
         leaves = placed.selectExpr("*", "posexplode(codes) AS (tree, code)")
-        meeting = "xxhash64(space, tree, code % shiftleft(1L, bits)) AS meeting"
+        meeting = "xxhash64(space, tree, code) AS meeting"
         return leaves.selectExpr(meeting, "node", "true AS fresh", "false AS thorough")
 
     def _refined(
@@ -202,14 +212,11 @@ class NeighbourDescent:
             order=["offered"],
         )
         progress = Observation()
-        due = "IF(true_links > 0 AND NOT crowded, true_links, NULL)"
-        of_links, of_vectors = f"sum(nvl2({due}, links, NULL)) / sum({due})", f"avg(links / {due})"
         observed = merged.observe(
             progress,
             F.expr("count_if(gained > 0) AS gaining"),
             F.expr("count_if(links > 0) AS linked"),
             F.expr("count_if(crowded) AS crowded"),
-            F.expr(f"least({of_links}, {of_vectors}) AS recall"),
         )
         return store(observed), progress.get
 
@@ -280,5 +287,5 @@ def _counted(graph: DataFrame, crowds: Crowds) -> DataFrame:
 
 
 @cache
-def _planes(seed: int, dimensions: int, count: int) -> np.ndarray:
-    return np.random.default_rng([seed, dimensions]).standard_normal((dimensions, count))
+def _planes(seed: int, number: int, dimensions: int, count: int) -> np.ndarray:
+    return np.random.default_rng([seed, dimensions, number]).standard_normal((dimensions, count))

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from kerbline.llm import recall_audit
 from kerbline.llm.nn_descent import NeighbourDescent
 from tests.building import frame
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
@@ -27,6 +28,16 @@ def true_links(points: np.ndarray) -> set[tuple[int, int]]:
     return set(map(tuple, np.argwhere(np.triu(units @ units.T >= 0.93, 1)).tolist()))
 
 
+def with_lone_pairs(count: int, pairs: int) -> np.ndarray:
+    """Random vectors, of which the first ones each have a partner just above the threshold."""
+    chance = np.random.default_rng(2)
+    points, aside = chance.normal(size=(count, 64)), chance.normal(size=(pairs, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    aside -= (aside * points[:pairs]).sum(axis=1, keepdims=True) * points[:pairs]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.vstack([points, 0.931 * points[:pairs] + np.sqrt(1 - 0.931**2) * aside])
+
+
 def search(spark, points: np.ndarray, **settings):
     rows = [(number, point, 0) for number, point in enumerate(points.tolist())]
     graph = NeighbourDescent(**settings).search(frame(spark, VECTORS, rows))
@@ -69,6 +80,36 @@ def test_the_audit_reports_the_true_recall_of_an_unfinished_search(spark, plante
     assert "audited recall" in caplog.text
 
 
+@pytest.mark.parametrize("crowd", [0, 200])
+def test_an_audit_that_meets_no_link_outside_crowds_grows_until_it_does(spark, crowd):
+    points = with_lone_pairs(1500, pairs=10)
+    dense = 1 + 0.01 * np.random.default_rng(3).normal(size=(crowd, 64))
+    points = np.vstack([points, dense])
+    graph, links = search(spark, points, audit_size=16, trees=2, neighbours=2, longest_list=16)
+    assert links == true_links(points) and graph.recall == 1
+
+
+def test_an_audit_in_small_blocks_counts_each_rare_link_once(spark, caplog, monkeypatch):
+    monkeypatch.setattr(recall_audit, "_BLOCK_VALUES", 400 * 64)
+    points = with_lone_pairs(1500, pairs=10)
+    graph, links = search(spark, points, audit_size=16, trees=1, max_passes=0)
+    assert 0 < len(links) < 10 and graph.recall == pytest.approx(len(links) / 10)
+    assert "audited recall" in caplog.text
+
+
+def test_deep_trees_seed_pairs_at_the_threshold_as_well_as_shallow_ones(spark):
+    """Small leaves make the trees as deep as those of 100,000 vectors."""
+    _, links = search(spark, with_lone_pairs(6300, pairs=2000), leaf_size=4, max_passes=0)
+    assert len(links) >= 0.99 * 2000
+
+
+@pytest.mark.parametrize("population", [100, 5000, 10**6, 10**7, 10**9])
+def test_a_pair_at_the_threshold_shares_a_leaf_at_every_size(population):
+    trees, depth = NeighbourDescent().forest(population)
+    together = 1 - np.arccos(0.93) / np.pi
+    assert population / 2**depth <= 48 and (1 - together**depth) ** trees < 0.002
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark, no_broadcasts):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 0.0]]
