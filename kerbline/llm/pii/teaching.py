@@ -1,7 +1,8 @@
 """Training labels for a corpus that has none.
 
 The patterns label what they can. To teach the rest, made-up people, numbers and harmless names are
-written into the texts: once with words that say what they are, and then again without.
+written into the texts: once with words that say what they are, and then again without. Names
+also come in lists, signatures and headings.
 """
 
 import random
@@ -24,19 +25,28 @@ PHONE_CUES = ("phone:", "call me at", "call", "tel.", "mobile:", "fax:", "Telefo
 # Phrases that introduce names and numbers which are nobody's personal data.
 THING_CUES = ("in", "the", "near", "under the", "of", "and", "is", "by", "von", "der", "de", "la")
 NUMBER_CUES = ("order", "version", "page", "invoice", "since", "no.", "item", "total:")
+# What stands before a name in a list or a signature, and what introduces those.
+TITLES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Herr", "Frau", "Madame", "Señor")
+LIST_CUES = ("Dear", "To:", "Cc:", "Authors:", "written by", "signed by", "please contact")
+CLOSINGS = ("Regards,", "Kind regards,", "Sincerely,", "Grüße", "Cordialement,", "Saludos,")
 
 _SYLLABLES = [onset + vowel for onset in "bcdfghjklmnprstvwz" for vowel in "aeiou"]
 
 # A cue, a value, and the kind of the value if the patterns cannot be left to tell.
 _Mention = tuple[str, str, str | None]
+# A mention whose cue starts like this follows the one before it directly, with the cue as it is.
+_CONTINUING = (",", ";", " ", "\n")
 
 
 def taught(carriers: Sequence[str], seed: int = 0) -> list[tuple[str, list[Span]]]:
     """Each carrier with made-up mentions written into it, and the spans of its personal data."""
     chance = random.Random(seed)
     stories = (_person, _person, _thing, _thing, _phone, _number, _formal, _stutter)
+    blocks = (_people, _people, _things, _signature, _heading)
     written = [
-        _written_into(carrier, [chance.choice(stories)(chance) for _ in range(4)], chance)
+        _written_into(
+            carrier, [chance.choice(kinds)(chance) for kinds in (*[stories] * 4, blocks)], chance
+        )
         for carrier in carriers
     ]
     matches = patterns.matches(pa.array([text for text, _ in written], pa.string()))
@@ -54,21 +64,33 @@ def _written_into(
 ) -> tuple[str, list[Span]]:
     places = [blank.start() for blank in re.finditer(r"[.,]?\s", carrier)]
     chance.shuffle(places)
-    placed: list[tuple[int, _Mention]] = []
-    for mentions in stories:
-        placed += zip(sorted(places[: len(mentions)]), mentions)
-        del places[: len(mentions)]
+    placed: list[tuple[int, list[_Mention]]] = []
+    for passages in map(_passages, stories):
+        placed += zip(sorted(places[: len(passages)]), passages)
+        del places[: len(passages)]
 
     text, spans, done = "", [], 0
-    for place, (cue, value, kind) in sorted(placed):
+    for place, passage in sorted(placed):
         place += carrier[place] in ".," and chance.random() < 0.5
-        text += f"{carrier[done:place]} {cue}{' ' * bool(cue)}"
-        if kind:
-            spans.append(Span(kind, len(text), len(text) + len(value)))
-        text, done = text + value, place
+        text, done = text + carrier[done:place], place
+        for cue, value, kind in passage:
+            text += cue + value
+            if kind:
+                spans.append(Span(kind, len(text) - len(value), len(text)))
     return text + carrier[done:], spans
 
 
+def _passages(mentions: list[_Mention]) -> list[list[_Mention]]:
+    """The mentions that stand together, with all the blanks that their cues need."""
+    passages: list[list[_Mention]] = []
+    for cue, value, kind in mentions:
+        if cue.startswith(_CONTINUING):
+            passages[-1].append((cue, value, kind))
+        else:
+            passages.append([(f" {cue}{' ' * bool(cue)}", value, kind)])
+    return passages
+
+
 def _word(chance: random.Random) -> str:
     return "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4))).capitalize()
 
@@ -94,6 +116,45 @@ def _thing(chance: random.Random) -> list[_Mention]:
     return _proper_name(chance, chance.choice(("", chance.choice(THING_CUES))), None)
 
 
+def _words(chance: random.Random, least: int, most: int) -> str:
+    return " ".join(_word(chance) for _ in range(chance.randint(least, most)))
+
+
+def _list(chance: random.Random, cue: str, kind: str | None, titled: bool) -> list[_Mention]:
+    comma = chance.choice((", ", ", ", ", ", "; ", ",\n"))
+    last = chance.choice((comma, " and ", chance.choice((", and ", " und ", " et ", " y "))))
+    names = [
+        _proper_name(chance, gap + f"{chance.choice(TITLES)} " * titled, kind)
+        for gap in (" " * bool(cue), *[comma] * chance.randint(0, 4), last)
+    ]
+    opening = [("", cue, None)] * bool(cue)
+    return [*opening, *(name[0] for name in names), *chance.choice(names)[1:]]
+
+
+def _people(chance: random.Random) -> list[_Mention]:
+    return _list(chance, chance.choice(LIST_CUES), "name", titled=chance.random() < 0.3)
+
+
+def _things(chance: random.Random) -> list[_Mention]:
+    return _list(chance, chance.choice(("", chance.choice(THING_CUES))), None, titled=False)
+
+
+def _signature(chance: random.Random) -> list[_Mention]:
+    """A name below a closing, and then lines for a post, a firm or an address."""
+    title = chance.choice(("", f"{chance.choice(TITLES)} "))
+    name, *later = _proper_name(chance, chance.choice(("\n", "\n", "\n\n")) + title, "name")
+    lines = [("\n", _words(chance, 1, 3), None) for _ in range(chance.randint(0, 3))]
+    return [("", chance.choice(CLOSINGS), None), name, *lines, *later]
+
+
+def _heading(chance: random.Random) -> list[_Mention]:
+    """A long run of capitalised words, which may end with a person."""
+    heading = _words(chance, 3, 12)
+    if chance.random() < 0.5:
+        return [("", heading, None), *_proper_name(chance, f" {chance.choice(TITLES)} ", "name")]
+    return [("", chance.choice((heading, heading.upper())), None)]
+
+
 def _stutter(chance: random.Random) -> list[_Mention]:
     word = _word(chance) + chance.choice(("", "", ",", "."))
     return [("", " ".join([word] * chance.randint(2, 6)), None)]

@@ -1,9 +1,10 @@
 """Texts as skip-chain graphs.
 
-A token is a run of letters and digits. Plain lower-case words, and runs of capitalised ones that
-are too long for a name, serve as context only; every other token is a node. Chain edges join
-neighbouring nodes. Skip edges join each node to the first similar one of its document, however far
-away: words that are equal but for case and accents, and numbers that end in the same four digits.
+A token is a run of letters and digits. Plain lower-case words serve as context only; every other
+token is a node. A capitalised one knows how long its run of such words is, which tells a name from
+a heading, and in a list it knows the words that open the list. Chain edges join neighbouring nodes.
+Skip edges join each node to the first similar one of its document, however far away: words that are
+equal but for case and accents, and numbers that end in the same four digits.
 """
 
 import unicodedata
@@ -24,7 +25,10 @@ LABELS = ("none", *KINDS, "name")
 _OTHER, _LOWER, _UPPER, _DIGIT = range(4)
 # What may stand between two tokens of one entity; a phone number may also hold ") " and " (".
 _JOINERS = [ord(mark) for mark in "-.@_'’"]
-_LONGEST_NAME = 6
+# Runs of this many capitalised words and longer ones share their features.
+_LONG_RUN = 7
+# Beside commas and semicolons, these words part the items of a list.
+_CONJUNCTIONS = (b"and", b"und", b"et", b"y")
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,7 @@ def tokenised(texts: Sequence[str], matches: Sequence[Sequence[Span]]) -> Tokens
     text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
     shape = classes[starts] * 4 + classes[ends - 1]
     matched = _labels(offsets, starts, ends, matches)
-    nodes = _nodes(shape, text, matched)
+    nodes = np.flatnonzero((shape != _LOWER * 4 + _LOWER) | (matched > 0))
 
     def beside(step: int) -> tuple[np.ndarray, np.ndarray]:
         """The word and the shape so many tokens from each node; 0 beyond its text."""
@@ -91,8 +95,16 @@ def tokenised(texts: Sequence[str], matches: Sequence[Sequence[Span]]) -> Tokens
     repeated = np.zeros(len(nodes), bool)
     repeated[repeats] = True
 
-    adjacent = (np.diff(nodes, prepend=-2) == 1) & (number | (word != before))
-    spaced = adjacent & (gap_before == _gap(32, 32, 1))
+    steps, capital = np.diff(nodes, prepend=-3), own // 4 == _UPPER
+    follows, after_blank = steps == 1, gap_before == _gap(32, 32, 1)
+    run = _run_lengths(capital, follows & after_blank)
+    parted = follows & np.isin(points[np.roll(ends, 1)], [ord(mark) for mark in ",;"])
+    parted |= (steps == 2) & np.isin(before, _conjunction_hashes())
+    opens_list = opens_run(capital, text) | ~(parted | follows & after_blank)
+    head, listed = _list_heads(opens_list, parted & capital)
+
+    adjacent = follows & (number | (word != before))
+    spaced = adjacent & after_blank
     joins = [*(_gap(mark, mark, 1) for mark in _JOINERS), _gap(41, 32, 2), _gap(32, 40, 2)]
     joined = adjacent & np.isin(gap_before, joins)
     edges = [Edges(right - 1, right, False) for right in map(np.flatnonzero, (spaced, joined))]
@@ -110,17 +122,31 @@ def tokenised(texts: Sequence[str], matches: Sequence[Sequence[Span]]) -> Tokens
         (own, after, gap_after),
         (own, repeated, gap_before, shape_before),
         (own, repeated, gap_after, shape_after),
+        (own, np.minimum(run, _LONG_RUN)),
+        (listed * word[head],),
+        (listed * before[head], listed * gap_before[head]),
+        (listed * earlier[head], listed * before[head]),
     ]
     features = [combined(np.full(len(nodes), n), *parts) for n, parts in enumerate(templates)]
     return Tokens(offsets, starts, ends, spaced | joined, Graph(text, np.array(features), edges))
 
 
-def _nodes(shape: np.ndarray, text: np.ndarray, matched: np.ndarray) -> np.ndarray:
-    """The tokens whose label is open."""
-    marked = np.flatnonzero((shape != _LOWER * 4 + _LOWER) | (matched > 0))
-    capital = (shape[marked] // 4 == _UPPER) & (matched[marked] == 0)
-    run = np.cumsum(opens_run(marked - np.arange(len(marked)), text[marked], capital))
-    return marked[~capital | (np.bincount(run)[run] <= _LONGEST_NAME)]
+def _run_lengths(capital: np.ndarray, after_blank: np.ndarray) -> np.ndarray:
+    """For each node, the capitalised words of its run, which any gap but one blank ends."""
+    run = np.cumsum(opens_run(capital) | ~after_blank)
+    return np.bincount(run)[run] * capital
+
+
+def _list_heads(opens: np.ndarray, parted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the first node of its list, and whether it stands in a later item."""
+    head, items = np.flatnonzero(opens)[np.cumsum(opens) - 1], np.cumsum(parted)
+    return head, items > items[head]
+
+
+@cache
+def _conjunction_hashes() -> np.ndarray:
+    bounds = np.cumsum([0, *map(len, _CONJUNCTIONS)])
+    return span_hashes(np.frombuffer(b"".join(_CONJUNCTIONS), np.uint8), bounds[:-1], bounds[1:])
 
 
 def _gap(first, last, width):

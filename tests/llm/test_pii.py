@@ -108,6 +108,35 @@ def test_a_name_is_followed_through_its_own_document_only(tagger):
     assert found == [["Ilinca Ostravel", "Ostravel", "Östravel"], []]
 
 
+def found_in(tagger: Tagger, text: str) -> list[str]:
+    return [text[start:end] for _, start, end in added(tagger, [text])[0]]
+
+
+def test_every_name_of_a_list_is_found(tagger):
+    # These people are made up for the test.
+    assert found_in(tagger, "Dear Mr. John Smith, Mrs. Jane Doe") == ["John Smith", "Jane Doe"]
+    names = ["Ilinca Ostravel", "Tamsin Velloway", "Corvin Maddox", "Petra Lindqvist", "Oren Halv"]
+    assert found_in(tagger, f"written by {', '.join(names[:-1])} and {names[-1]} at home") == names
+    assert found_in(tagger, f"To: {'; '.join(names)}") == names
+
+
+@pytest.mark.parametrize("title", ["Dr. ", ""])
+def test_a_name_in_a_signature_block_is_found_and_followed(tagger, title):
+    # This signature is made up for the test.
+    block = f"Regards,\n{title}Ilinca Ostravel\nSenior Engineer\nAcme Corp"
+    assert found_in(tagger, block) == ["Ilinca Ostravel"]
+    later = f"{block}\n{prose(1, 300)} then Ostravel left"
+    assert found_in(tagger, later) == ["Ilinca Ostravel", "Ostravel"]
+
+
+def test_long_capitalised_runs_are_judged_and_not_taken_for_names(tagger):
+    # This heading and its person are made up for the test.
+    heading = "Annual Report Of The Northern Harbour Transport Authority"
+    places = "we saw Paris, Berlin, Madrid, Rome, Vienna, Lisbon, Oslo and Prague"
+    assert added(tagger, [heading, heading.upper(), places]) == [[], [], []]
+    assert found_in(tagger, f"{heading} Honours Herr Corvin Maddox") == ["Corvin Maddox"]
+
+
 def test_odd_rows_are_redacted_one_by_one(spark, tagger):
     rows = [(1, "😀 write to a@b.example now")] * 2 + [(None, "at 10.0.0.1"), (2, None), (3, "")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows + [(4, "?!")]))
