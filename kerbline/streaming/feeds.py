@@ -24,6 +24,9 @@ _ORDER = {
     "bronze_vehicles": ("ingest_ts",),
     "vehicle_polls": ("polled_at", "poll_id"),
 }
+# A job with state groups each core's share of a batch in memory, where pings take about 40 times
+# their stored size.
+_BATCH_BYTES_PER_CORE = 8 * 1024 * 1024
 _ROWS_PER_FILE = 2_000_000
 
 
@@ -45,6 +48,7 @@ class Inbox:
 
     The files' modification times must follow the order of their rows, as ``deliver`` sees to. A
     backlog of any size can then be cut into batches of ``batch_bytes`` without losing that order.
+    By default they hold 8 MiB a core, so a longer backlog needs more batches but no more memory.
     """
 
     location: Location
@@ -53,7 +57,9 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         self.location.make_folder()
-        reader = bounded_reader(self.location.spark, self.batch_bytes)
+        spark = self.location.spark
+        most = self.batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = bounded_reader(spark, most)
         reader.schema(f"{SCHEMAS[self.kind]}, end_of_feed BOOLEAN")
         return reader.parquet(self.location.path, recursiveFileLookup=True)
 

@@ -4,6 +4,7 @@ from datetime import datetime
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.queries.dataset import Dataset
 from kerbline.session import temporary_settings
@@ -68,6 +69,25 @@ def test_a_backlog_comes_in_bounded_batches_in_order_even_if_it_is_a_burst(spark
     assert max(map(len, batches)) < 300
 
 
+def burst(spark, count: int):
+    """Pings of one moment that differ only in their ``id``."""
+    return spark.range(count).crossJoin(frame(spark, "vehicle_pings", [ping("08:00")]).drop("id"))
+
+
+def test_by_default_a_batch_holds_a_few_megabytes_for_each_core(spark, lake, runner):
+    cores, inbox = spark.sparkContext.defaultParallelism, inbox_of(lake)
+    # The trip ids are made up for the test: a kilobyte each, which does not compress.
+    noise = F.concat(*(F.expr(f"sha2(string(id * 8 + {part}), 512)") for part in range(8)))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        inbox.deliver(burst(spark, 10_000 * cores).withColumn("trip_id", noise))
+    appending.append_clean_pings(inbox.stream(), lake.live, runner)
+    runner.wait()
+
+    loads = dict(lake.live.clean_pings.read().groupBy("load_id").count().collect())
+    assert sum(loads.values()) == 10_000 * cores
+    assert max(loads.values()) < 9_000 * cores
+
+
 def test_a_late_poll_lands_once(spark, lake, runner):
     inbox = Inbox(lake.root / "inbox", "vehicle_polls", batch_bytes=1)
     for numbers in ([1, 3], [2, 1], [2, 3]):
