@@ -27,7 +27,8 @@ _ORDER = {
 # A job with state groups each core's share of a batch in memory, where pings take about 40 times
 # their stored size.
 _BATCH_BYTES_PER_CORE = 8 * 1024 * 1024
-_ROWS_PER_FILE = 2_000_000
+# A file is never divided between batches, so it holds less than that share.
+_ROWS_PER_FILE = 200_000
 
 
 def landed_pings(bronze: Bronze, in_order: bool = True) -> DataFrame:

@@ -88,6 +88,20 @@ def test_by_default_a_batch_holds_a_few_megabytes_for_each_core(spark, lake, run
     assert max(loads.values()) < 9_000 * cores
 
 
+def test_an_hour_that_one_task_delivers_is_cut_into_batches_and_counted_once(spark, lake, runner):
+    inbox = Inbox(lake.root / "inbox", "vehicle_pings", batch_bytes=1)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        inbox.deliver(burst(spark, 250_000).withColumn("id", F.col("id") % 1000))
+    inbox.close()
+    appending.append_hourly_speed(inbox.stream(), lake.live, runner)
+    (query,) = runner.queries
+    runner.wait()
+
+    assert sum(batch.numInputRows > 1000 for batch in query.recentProgress) == 2
+    hours = lake.live.speed_hourly.read().select("hour", "avg_speed", "sample_count")
+    assert hours.collect() == [(8, 20, 1000)]
+
+
 def test_a_late_poll_lands_once(spark, lake, runner):
     inbox = Inbox(lake.root / "inbox", "vehicle_polls", batch_bytes=1)
     for numbers in ([1, 3], [2, 1], [2, 3]):
