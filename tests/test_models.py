@@ -162,6 +162,18 @@ def test_shifting_a_track_by_half_an_hour_changes_no_prediction(spark, lake, sma
     assert_same_rows(shifted(model.predict(shifted(points, 30)), -30), model.predict(points))
 
 
+def test_judging_only_some_points_gives_them_the_same_predictions(spark, lake):
+    chance = random.Random(5)
+    rows = [
+        ping(str(at("08:00") + timedelta(minutes=minute)), chance.uniform(0, 900), trip_id=trip)
+        for minute, trip in zip(chance.sample(range(2000), 500), chance.choices("AB", k=500))
+    ]
+    points = materialize(tracks.track_points(frame(spark, "vehicle_pings", rows)))
+    model, some = trip_recognition.TripModel(lake.root), F.minute("timestamp") % 13 == 0
+    model.fit(points)
+    assert_same_rows(model.predict(points, only=some), model.predict(points).where(some))
+
+
 def test_the_shape_follows_a_bend_that_the_stops_do_not_show(spark):
     def street_east(north: float) -> float:
         return 90 * math.sin(math.pi * north / 500)

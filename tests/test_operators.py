@@ -210,3 +210,17 @@ def test_a_window_with_margins_sees_what_one_over_the_whole_series_does(series):
     sliced = sequences.with_margins(moments, ["key"], "time", reach=2)
     own = sliced.select("is_margin", around("key", "slice")).where("NOT is_margin")
     assert_same_rows(own.select("around"), moments.select(around("key")))
+
+
+def test_margins_of_time_hold_all_rows_within_reach_without_a_shuffle(spark):
+    rows = [(n % 2 or None, at("08:00") + timedelta(seconds=30 * n), n) for n in range(400)]
+    moments = frame(spark, "key INT, time TIMESTAMP_NTZ, number INT", rows)
+
+    def around(*keys: str):
+        window = Window.partitionBy(*keys).orderBy("number").rangeBetween(-4, 4)
+        return F.collect_list("number").over(window).alias("around")
+
+    sliced = sequences.with_margins(moments, ["key"], "time", reach=timedelta(minutes=2))
+    own = sliced.select("is_margin", around("key", "slice")).where("NOT is_margin")
+    assert_same_rows(own.select("around"), moments.select(around("key")))
+    assert "Exchange" not in plan_of(sliced)
