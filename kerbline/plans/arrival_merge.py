@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.plans.steps import side_by_side
 from kerbline.sources.lake import Facts
 from kerbline.sources.scratch import scratch_tables
-from kerbline.sources.tables import dates_of
+from kerbline.sources.tables import store_dated
 from kerbline.transit import arrivals
 
 _PAIR = ["vehicle_id", "stop_id"]
@@ -33,11 +33,10 @@ def merge_arrivals(
     next attempt rewrite the same dates.
     """
     with scratch_tables(load.sparkSession) as store:
-        news = store(arrivals.contacts(arrivals.sightings(load, trip_stops)))
-        dates, has_history = dates_of(news, "date_key"), facts.contacts.location.exists()
+        news, dates = store_dated(store, arrivals.contacts(arrivals.sightings(load, trip_stops)))
+        has_history = facts.contacts.location.exists()
         if dates & facts.contacts.dates():
-            news = store(arrivals.not_covered(news, facts.contacts.read(dates)))
-            dates = dates_of(news, "date_key")
+            news, dates = store_dated(store, arrivals.not_covered(news, facts.contacts.read(dates)))
         lost = _lost_dates(facts)
         pending, dates = news.unionByName(facts.contacts.read(lost)), dates | lost
         if not dates:
@@ -46,15 +45,15 @@ def merge_arrivals(
         months = {day.replace(day=1) for day in dates}
         known = facts.contact_months.read(months).selectExpr(*_PAIR, "explode(days) AS last_seen")
         if has_history:
-            affected = store(_affected_days(pending, known.union(_month_ends(facts, but=months))))
-            dates = dates_of(affected, "date_key")
+            history = known.union(_month_ends(facts, but=months))
+            affected, dates = store_dated(store, _affected_days(pending, history))
             unaffected = facts.arrivals.read(dates).join(affected, _PAIR_DAY, "left_anti")
-            contacts = facts.contacts.read(dates).unionByName(news)
-            rows = unaffected.unionByName(_arrivals_on(affected, contacts))
+            rows = unaffected.unionByName(_arrivals_on(affected, facts.contacts.read(dates), news))
+            latest = affected.where("is_new")
         else:
-            rows = arrivals.arrivals_from_contacts(news)
+            rows, latest = arrivals.arrivals_from_contacts(news), pending
 
-        summary = contact_months(known.union(pending.select(known.columns)))
+        summary = contact_months(known.union(latest.select(known.columns)))
         side_by_side(
             load.sparkSession,
             arrivals=lambda: facts.arrivals.replace_dates(rows, dates),
@@ -94,7 +93,10 @@ def _month_ends(facts: Facts, but: set[date]) -> DataFrame:
 
 
 def _affected_days(news: DataFrame, known: DataFrame) -> DataFrame:
-    """The pairs and dates that new contacts bear on, and when each pair last met ``before``."""
+    """The pairs and dates that new contacts bear on, and when each pair last met ``before``.
+
+    Those with a new contact of their own are marked ``is_new``; ``last_seen`` goes to the summary.
+    """
     by_date = Window.partitionBy(*_PAIR).orderBy("date_key")
     return (
         known.join(news, _PAIR, "left_semi")
@@ -105,16 +107,17 @@ def _affected_days(news: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("before", F.lag("last_seen").over(by_date))
         .withColumn("follows_new", F.lag("is_new").over(by_date))
         .where("is_new OR follows_new")
-        .select(*_PAIR_DAY, "before")
+        .select(*_PAIR_DAY, "before", "last_seen", "is_new")
     )
 
 
-def _arrivals_on(affected: DataFrame, contacts: DataFrame) -> DataFrame:
+def _arrivals_on(affected: DataFrame, stored: DataFrame, news: DataFrame) -> DataFrame:
     """The arrivals of the affected pairs and dates. A contact without a trip is their past."""
     past = affected.where("before IS NOT NULL").selectExpr(
         *_PAIR_DAY, "before AS detected_at", "before AS last_seen"
     )
-    relevant = contacts.join(affected, _PAIR_DAY, "left_semi")
+    # Every new contact lies on an affected day, so only the stored ones are looked up.
+    relevant = stored.join(affected, _PAIR_DAY, "left_semi").unionByName(news)
     days = relevant.unionByName(past, allowMissingColumns=True).withColumnRenamed("date_key", "day")
     found = arrivals.arrivals_from_contacts(days, by=["day"])
     return found.where("trip_id IS NOT NULL").drop("day")

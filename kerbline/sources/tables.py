@@ -22,11 +22,27 @@ Content = TypeVar("Content")
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def dates_of(rows: DataFrame, column: str) -> set[date | None]:
-    """The distinct values of a date column: a set that the calendar bounds, not the data."""
+def dates_of(rows: DataFrame | Observation, column: str) -> set[date | None]:
+    """The distinct values of a date column: a set that the calendar bounds, not the data.
+
+    That takes a pass over the rows, unless ``store_dated`` has observed them as they were written.
+    """
+    if isinstance(rows, Observation):
+        return {None if day == _NO_DATE else date.fromisoformat(day) for day in rows.get[column]}
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
+def store_dated(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, column: str = "date_key"
+) -> tuple[DataFrame, set[date | None]]:
+    """Return the rows as ``store`` keeps them, and their dates, from a single pass."""
+    written = Observation()
+    # As dates rather than text, null would be left out and 5 to 14 October 1582 would be shifted.
+    days = F.expr(f"collect_set(coalesce(string({column}), '{_NO_DATE}')) AS {column}")
+    stored = store(rows.observe(written, days))
+    return stored, dates_of(written, column)
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared schema. Writes return the rows they wrote.

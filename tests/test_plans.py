@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from kerbline.queries.catalogue import QUERIES
 from kerbline.sources import scratch
 from kerbline.sources.files import Location
+from kerbline.sources.tables import store_dated
 from kerbline.transit import arrivals, parsing, serving, speed, tracks
 from kerbline.transit.pings import with_moved
 from tests.building import at, frame, ping, trip_stops
 from tests.comparing import assert_same_rows, plan_of
+from tests.scanning import scans_by_folder
 
 SINGLE_PLAN_QUERIES = [
     "agg_speed_hourly",
@@ -107,6 +109,16 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_are_removed(spark):
     assert not Location(spark, file).exists()
 
 
+@pytest.mark.parametrize("days", [[], [None, "0001-01-01", "1582-10-10", "9999-12-31"] * 2])
+def test_the_dates_of_stored_rows_are_known_without_reading_them(spark, days):
+    rows = frame(spark, "day STRING", [(day,) for day in days]).selectExpr("date(day) AS date_key")
+    with scratch.scratch_tables(spark) as store:
+        with scans_by_folder() as scans:
+            stored, dates = store_dated(store, rows)
+        assert not scans and stored.count() == len(days)
+    assert dates == {day and date.fromisoformat(day) for day in days}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

@@ -6,14 +6,17 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.plans.arrival_merge import contact_months
 from kerbline.queries.dataset import Dataset
 from kerbline.session import temporary_settings
 from kerbline.streaming import appending, buffering, upkeep
 from kerbline.streaming.feeds import Inbox
 from kerbline.streaming.runner import Runner
+from kerbline.transit import arrivals, service
 from tests.building import at, frame, landed, ping, trip_stops
 from tests.comparing import assert_same_rows, expected_rows
 from tests.crashing import crash_on_write
+from tests.scanning import scans_by_folder
 
 
 @pytest.fixture
@@ -192,6 +195,30 @@ def test_a_late_ping_can_remove_a_day_of_arrivals(spark, lake, runner):
     assert catch_up() == [3]
 
 
+def test_a_batch_of_odd_pings_is_merged_in_few_passes_over_its_contacts(spark, lake, runner):
+    inbox, stops, facts = inbox_of(lake), trip_stops(spark), lake.silver.facts.current()
+    # The broken pings are made up for the test.
+    odd = [ping("12:00", **{name: None}) for name in ("id", "route_id", "trip_id", "ping_time")]
+    early = [*odd, ping("08:00"), ping("2025-11-05 08:00"), ping("2025-12-01 00:10")]
+    late = [*odd, *odd, ping("07:50"), ping("2025-11-30 23:55"), ping("09:00", ping_time="")]
+    for rows in (early, late):
+        inbox.deliver(frame(spark, "vehicle_pings", rows))
+        with scans_by_folder() as scans:
+            upkeep.keep_daily_arrivals(inbox.stream(), stops, lake.silver, lake.gold, runner)
+            runner.wait()
+
+    expected = arrivals.stop_arrivals(frame(spark, "vehicle_pings", early + late), stops)
+    daily = service.daily_arrivals(expected)
+    assert_same_rows(facts.arrivals.read(), expected)
+    assert_same_rows(lake.gold.arrivals_daily.read().select(daily.columns), daily)
+    summary = ("vehicle_id", "stop_id", "month", "opening", "closing", "sort_array(days)")
+    assert_same_rows(
+        facts.contact_months.read().selectExpr(*summary),
+        contact_months(facts.contacts.read()).selectExpr(*summary),
+    )
+    assert 0 < sum(n for folder, n in scans.items() if "kerbline-scratch" in folder) <= 10
+
+
 def test_an_older_report_never_replaces_a_newer_position(spark, lake):
     inbox, runner = inbox_of(lake), Runner(lake.checkpoints, interval="0 seconds")
     deliveries = [
