silver_incremental_merge: reuse what the speed merge has just written

Symptom: A first load was scanned twice, and each later load read its stored vehicle hours again only to list their dates.
Evidence: On 4 M pings, the first load's second scan read 1,750,000 rows although its 1,306,545 clean pings were being stored, and listing the dates took four stages.
Fix: A first load finds its arrivals in the speed fact that it has just written, as a rebuild does, and the dates of the hours come from their write. Later loads keep their three pruned scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1351 -> 751 s, shuffle 5.65 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5404 -> 3129 s, shuffle 39.59 -> 39.04 GB, spill 0.00 -> 0.00 GB, read 21.07 -> 21.22 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1442 -> 1272 s, shuffle 5.74 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.55 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -14,7 +14,7 @@ from kerbline.plans.arrival_merge import contact_months, merge_arrivals
 from kerbline.plans.steps import Counts, report, side_by_side
 from kerbline.sources.lake import Silver
 from kerbline.sources.scratch import scratch_tables
-from kerbline.sources.tables import Table, dates_of
+from kerbline.sources.tables import Table, store_dated
 from kerbline.transit import arrivals, network, parsing, pings, responses, speed
 
 
@@ -91,11 +91,17 @@ def apply_load(load: DataFrame, trip_stops: DataFrame, silver: Silver, load_id:
 def merge_facts(load: DataFrame, trip_stops: DataFrame, silver: Silver, load_id: int) -> Counts:
     """Merge pings, however late or repeated, so that both facts come out as in a rebuild."""
     facts = silver.facts.current()
-    counts = side_by_side(
-        load.sparkSession,
-        fact_vehicle_speed=lambda: add_unseen_pings(load, facts.speed, load_id)[0],
-        arrival_dates=lambda: len(merge_arrivals(load, trip_stops, facts)),
-    )
+    if facts.speed.location.exists():
+        counts = side_by_side(
+            load.sparkSession,
+            fact_vehicle_speed=lambda: add_unseen_pings(load, facts.speed, load_id)[0],
+            arrival_dates=lambda: len(merge_arrivals(load, trip_stops, facts)),
+        )
+    else:
+        # A first load is read once: the speed fact then holds all its clean pings and no others.
+        counts = {facts.speed.name: add_unseen_pings(load, facts.speed, load_id)[0]}
+        stored_pings = facts.speed.read().withColumnRenamed("vehicle_id", "id")
+        counts["arrival_dates"] = len(merge_arrivals(stored_pings, trip_stops, facts))
     facts.loads.record(load_id)
     return report(f"load {load_id}", counts)
 
@@ -106,8 +112,8 @@ def add_unseen_pings(load: DataFrame, fact: Table, load_id: int) -> tuple[int, s
         dates, unseen = None, pings.clean(load)
         if fact.location.exists():
             # A few late pings reach back to many dates; only their own hours are compared there.
-            hours = store(pings.vehicle_hours(load))
-            dates = dates_of(hours, "date_key") | {None}
+            hours, dates = store_dated(store, pings.vehicle_hours(load))
+            dates |= {None}
             stored = fact.read(dates).withColumnRenamed("vehicle_id", "id")
             unseen = pings.clean_without(load, pings.within_hours(stored, hours))
         added = fact.append(speed.as_readings(unseen).selectExpr("*", f"{load_id}L AS load_id"))

@@ -12,7 +12,7 @@ from kerbline.plans import gold, operation, silver, stages
 from kerbline.queries import layers
 from kerbline.sources.database import Database, Spread, open_database
 from kerbline.sources.inputs import read_input
-from kerbline.transit import arrivals
+from kerbline.transit import arrivals, speed
 from kerbline.transit.speed import SERVICE_TZ
 from tests.building import (
     STOPS,
@@ -24,9 +24,11 @@ from tests.building import (
     ping,
     refresh,
     trip_stops,
+    write_inputs,
 )
 from tests.comparing import assert_same_rows, expected_rows
 from tests.crashing import crash_on_write, files_of, unreadable
+from tests.scanning import scans_by_folder
 
 EARLY_LOAD = [
     ping("2025-11-01 10:00", 500),
@@ -132,6 +134,39 @@ def test_a_load_restores_what_a_stop_during_an_exchange_of_folders_lost(spark, l
     assert_same_rows(facts.arrivals.read(), arrivals.stop_arrivals(early.union(late), stops))
 
 
+def test_a_load_of_odd_pings_is_not_read_again_for_what_it_has_stored(spark, lake, tmp_path):
+    # The broken pings are made up for the test.
+    names = ("id", "route_id", "trip_id", "latitude", "speed", "ping_time")
+    odd = [ping("12:00", ping_time=""), *(ping("12:00", **{name: None}) for name in names)]
+    folder = write_inputs(tmp_path, {"vehicle_pings": [*odd, *odd, *EARLY_LOAD]})
+    early = read_input(spark, folder, "vehicle_pings")
+    late, stops = frame(spark, "vehicle_pings", odd + LATE_LOAD), trip_stops(spark)
+
+    with scans_by_folder() as first:
+        counts = silver.apply_load(early, stops, lake.silver, load_id=1)
+    # As from a stream, the speed fact gets the late pings before their load is applied.
+    with scans_by_folder() as later:
+        added, dates = silver.add_unseen_pings(late, lake.silver.speed, load_id=0)
+    silver.apply_load(late, stops, lake.silver, load_id=2)
+
+    assert counts == {"fact_vehicle_speed": 10, "arrival_dates": 4}
+    assert (added, dates) == (2, {None, *(date(2025, 11, day) for day in (1, 2, 3, 4))})
+    readings = speed.speed_fact(early.union(late))
+    assert_same_rows(lake.silver.speed.read().select(readings.columns), readings)
+    assert_same_rows(lake.silver.arrivals.read(), arrivals.stop_arrivals(early.union(late), stops))
+    assert first[f"{folder}/vehicle_pings.parquet"] == 1
+    assert list(later.values()) == [1, 1]
+
+
+def test_an_empty_first_load_is_recorded_and_stores_nothing(spark, lake):
+    nothing, stops = frame(spark, "vehicle_pings", []), trip_stops(spark)
+    counts = silver.apply_load(nothing, stops, lake.silver, load_id=1)
+    assert counts == {"fact_vehicle_speed": 0, "arrival_dates": 0}
+    assert silver.apply_load(nothing, stops, lake.silver, load_id=1) == {}
+    assert silver.apply_load(nothing, stops, lake.silver, load_id=2) == counts
+    assert lake.silver.arrivals.read().isEmpty()
+
+
 def test_loads_can_be_cut_anywhere(spark, awkward_dir):
     cuts = [date(2025, 10, 24), date(2025, 10, 25), date(2025, 11, 1), date(2025, 11, 11)]
     merged = layers.silver_incremental_merge(spark, awkward_dir, cuts)
