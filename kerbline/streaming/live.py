@@ -5,8 +5,8 @@ not after ``ingest_ts`` and less than 30 minutes before it. A timely ping can th
 behind a watermark of 30 minutes, and a wrong clock can never push the watermark ahead.
 
 The functions take a feed (see ``feeds``) and return a stream, for append mode unless they say
-otherwise. The end of the feed moves the watermark to the end of time, which emits all that is open
-and ends the job for good.
+otherwise. In append mode, the end of the feed moves the watermark to the end of time, which emits
+all that is open and ends the job for good.
 """
 
 from pyspark.sql import DataFrame, GroupedData
@@ -35,15 +35,17 @@ def untimely_pings(feed: DataFrame) -> DataFrame:
 
 def clean_pings(feed: DataFrame) -> DataFrame:
     """Each timely ping of a vehicle in service, in the batch that first holds it. Update mode."""
+    # No ping waits for the watermark. It only expires state, for which the pings' own times do.
+    pings = _watermarked(_timely_in_service(feed), "timestamp")
     # In a stream, the current time is that of the batch, also when the batch is repeated.
-    stamped = _timely_in_service(feed).withColumn("batch", F.current_timestamp())
+    stamped = pings.withColumn("batch", F.current_timestamp())
     return _copies(stamped).agg(F.expr("min(batch) = max(batch) AS is_new")).where("is_new")
 
 
 def hourly_speed(feed: DataFrame) -> DataFrame:
     """Each route's speed statistics for an hour, once no timely ping can add to it."""
     hours = (
-        _copies(_timely_in_service(feed))
+        _copies(_watermarked(_timely_in_service(feed), "timestamp", feed))
         .agg(F.min("timestamp").alias("timestamp"))
         .selectExpr("*", "id AS vehicle_id", "hour(timestamp) AS hour", "date(timestamp) date_key")
         .groupBy(F.window("event_time", "1 hour"), *speed.ROUTE_HOUR)
@@ -89,8 +91,7 @@ def silence_alerts(feed: DataFrame, silence_minutes: int = 5) -> DataFrame:
 
 
 def _timely_in_service(feed: DataFrame) -> DataFrame:
-    pings = timely(in_service(feed)).selectExpr(*PING_COLUMNS, "timestamp")
-    return _watermarked(pings, "timestamp", feed)
+    return timely(in_service(feed)).selectExpr(*PING_COLUMNS, "timestamp")
 
 
 def _copies(pings: DataFrame) -> GroupedData:
@@ -98,17 +99,20 @@ def _copies(pings: DataFrame) -> GroupedData:
     return pings.groupBy(*PING_COLUMNS, "event_time")
 
 
-def _watermarked(rows: DataFrame, time: str, feed: DataFrame) -> DataFrame:
-    """Add ``event_time``, with a watermark that follows the time at which the feed is received.
+def _watermarked(rows: DataFrame, time: str, feed: DataFrame | None = None) -> DataFrame:
+    """Add ``event_time``, with a watermark that follows it or the time when ``feed`` is received.
 
     Every row of the feed is a tick of that clock, so time passes even while none of them counts.
+    The ticks cost a second scan of the feed.
     """
+    timed, delay = rows.withColumn("event_time", as_instant(time)), f"{LATE_MINUTES} minutes"
+    if feed is None:
+        return timed.withWatermark("event_time", delay)
     now = F.when(F.col("end_of_feed"), F.expr(_END_OF_TIME)).otherwise(as_instant("ingest_ts"))
     ticks = feed.select(now.alias("event_time"), F.lit(True).alias("is_tick"))
     return (
-        rows.withColumn("event_time", as_instant(time))
-        .unionByName(ticks, allowMissingColumns=True)
-        .withWatermark("event_time", f"{LATE_MINUTES} minutes")
+        timed.unionByName(ticks, allowMissingColumns=True)
+        .withWatermark("event_time", delay)
         # Spark would move a filter that does not mention the event time ahead of the watermark.
         .where("is_tick IS NULL OR event_time IS NULL")
         .drop("is_tick")

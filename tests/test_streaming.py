@@ -13,6 +13,7 @@ from kerbline.streaming import appending, buffering, upkeep
 from kerbline.streaming.feeds import Inbox
 from kerbline.streaming.runner import Runner
 from kerbline.transit import arrivals, service
+from kerbline.transit.pings import PING_COLUMNS
 from tests.building import at, frame, landed, ping, trip_stops
 from tests.comparing import assert_same_rows, expected_rows
 from tests.crashing import crash_on_write
@@ -137,6 +138,30 @@ def test_results_appear_once_final_and_wrong_clocks_do_no_harm(spark, lake, runn
     assert [row.ping_time[:4] for row in lake.live.untimely_pings.read().collect()] == ["2036"]
 
 
+def test_cleaning_scans_the_feed_once_for_each_table_and_keeps_odd_pings(spark, lake, runner):
+    inbox = Inbox(lake.root / "inbox", "vehicle_pings", batch_bytes=1)
+    # The broken pings are made up for the test.
+    odd = [ping("08:00", **{name: None}) for name in ("id", "route_id", "latitude", "speed")]
+    untimely = [ping("08:00", ping_time=None), ping("2036-01-01 00:00", received="08:01")] * 2
+    prompt = ping("08:29:59.999999", received="08:29:59.999999")
+    barely_timely = [row | {"ingest_ts": prompt["ingest_ts"]} for row in (*odd, ping("08:00"))]
+    off_duty = ping("08:00", received="08:29:59.999999", trip_id=None)
+    deliveries = ([*odd, *odd, *untimely, prompt], [off_duty], barely_timely, [ping("10:00")])
+    for rows in deliveries:
+        inbox.deliver(frame(spark, "vehicle_pings", rows))
+    appending.append_clean_pings(inbox.stream(), lake.live, runner)
+    queries = list(runner.queries)
+    runner.wait()
+
+    clean = frame(spark, "vehicle_pings", [prompt, *barely_timely, ping("10:00")])
+    aside = frame(spark, "vehicle_pings", untimely)
+    assert_same_rows(lake.live.clean_pings.read().drop("load_id"), clean.select(*PING_COLUMNS))
+    assert_same_rows(lake.live.untimely_pings.read().select(aside.columns), aside)
+    batches = [batch for query in queries for batch in query.recentProgress]
+    assert sum(state.numRowsRemoved for batch in batches for state in batch.stateOperators) == 6
+    assert 0 < sum(batch.numInputRows for batch in batches) <= 2 * sum(map(len, deliveries))
+
+
 def test_buffered_polls_survive_a_crash_and_are_flushed_at_the_end(spark, lake, runner):
     inbox = inbox_of(lake, "vehicle_polls")
     polls = [(number, 1, at(f"08:0{number}"), 200, '[{"id": 1}, 2]') for number in range(8)]
